@@ -1,0 +1,128 @@
+"""From valid requests to decisions and their reasons. Batch jobs and streams share this code."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+
+from paysieve.functions.decisions import decision, fused_risk
+from paysieve.functions.literals import array, derive, double, named, text
+from paysieve.functions.numeric import denoise, round_exact
+from paysieve.functions.reasons import fallback_reasons, rounded_reasons, strongest_reasons
+from paysieve.functions.times import ELAPSED_MS
+from paysieve.models.inference import with_contributions, with_scores
+from paysieve.models.release import Release
+from paysieve.operators.features import fit_scaling, with_feature_array
+from paysieve.settings import Policy
+
+SHOWN_DECIMALS = 4
+RESPONSE_SCHEMA = """
+    message_id bigint, transaction_id string, risk_score double, decision string,
+    supervised_probability double, anomaly_score double,
+    thresholds struct<review_threshold: double, decline_threshold: double>,
+    top_reasons array<struct<feature: string, description: string, contribution: double>>,
+    model_version string, processing_time_ms double"""
+
+
+def with_release_features(requests: DataFrame, release: Release) -> DataFrame:
+    """Add ``features`` as the release's models saw them in training."""
+    return with_feature_array(requests, release.amount_figures, release.feature_names)
+
+
+def _with_model_scores(featured: DataFrame, release: Release) -> DataFrame:
+    scored = with_scores(featured, {"supervised_probability": release.classifiers}, release.detector)
+    return scored if release.detector else derive(scored, raw_score="double(NULL)", anomaly_score="0D")
+
+
+def with_decision(scored: DataFrame, policy: Policy) -> DataFrame:
+    """Fuse ``supervised_probability`` and ``anomaly_score`` into an unrounded ``risk``, and decide."""
+    risk = fused_risk("supervised_probability", "anomaly_score", *map(double, policy.weights))
+    thresholds = double(policy.review_threshold), double(policy.decline_threshold)
+    return derive(derive(scored, risk=risk), decision=decision("risk", *thresholds))
+
+
+def decide(requests: DataFrame, release: Release, policy: Policy) -> DataFrame:
+    """Add the release's probability, anomaly score, unrounded risk and decision to each request."""
+    return with_decision(_with_model_scores(with_release_features(requests, release), release), policy)
+
+
+def mean_features(featured: DataFrame, release: Release) -> Sequence[float]:
+    """The mean of each feature, as the background for explaining a linear release."""
+    scaling = fit_scaling(featured)
+    return scaling.centers if scaling else [0.0] * len(release.feature_names)
+
+
+def with_reasons(
+    featured: DataFrame,
+    release: Release,
+    descriptions: Mapping[str, str],
+    background: Sequence[float] | None = None,
+    count: int = 3,
+) -> DataFrame:
+    """Add ``reasons``: the strongest positive contributions under the release's first classifier.
+
+    A row without any gets the fallback reasons, as do all rows of a linear release if no
+    ``background`` is given.
+    """
+    explainer, names = release.classifiers[0], release.feature_names
+    fallback = fallback_reasons("features", names, descriptions, count)
+    if not explainer.trees and background is None:
+        return derive(featured, reasons=fallback)
+    explained = with_contributions(featured, explainer, background)
+    ranked = derive(explained, reasons=strongest_reasons("contributions", names, descriptions, count))
+    return derive(ranked, reasons=f"IF(size(reasons) > 0, reasons, {fallback})")
+
+
+def respond(
+    requests: DataFrame,
+    release: Release,
+    descriptions: Mapping[str, str],
+    policy: Policy,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The response to each request, followed by the request's columns named in ``keep``.
+
+    ``processing_time_ms`` runs from the start of the query or micro-batch to the row's decision.
+    """
+    scored = _with_model_scores(with_release_features(requests, release), release)
+    decided = with_decision(with_reasons(scored, release, descriptions), policy)
+    thresholds = f"""named_struct(
+        'review_threshold', {double(policy.review_threshold)},
+        'decline_threshold', {double(policy.decline_threshold)})"""
+    return decided.selectExpr(
+        "message_id",
+        "transaction_id",
+        f"{round_exact('risk', SHOWN_DECIMALS)} AS risk_score",
+        "decision",
+        "supervised_probability",
+        "anomaly_score",
+        f"{thresholds} AS thresholds",
+        f"{rounded_reasons('reasons', SHOWN_DECIMALS)} AS top_reasons",
+        f"{text(release.version)} AS model_version",
+        f"{ELAPSED_MS} AS processing_time_ms",
+        *keep,
+    )
+
+
+def feature_importance(requests: DataFrame, release: Release) -> DataFrame:
+    """Every feature's mean absolute contribution over the requests, and its rank.
+
+    For a linear release, ``requests`` is read twice and should be materialized.
+    """
+    featured, explainer = with_release_features(requests, release), release.classifiers[0]
+    background = None if explainer.trees else mean_features(featured, release)
+    explained = with_contributions(featured, explainer, background)
+    means = (
+        explained.selectExpr("posexplode(contributions) AS (feature_no, contribution)")
+        .groupBy("feature_no")
+        .agg(*named(importance=denoise("avg(abs(contribution))")))
+    )
+    return means.coalesce(1).select(
+        *named(
+            model_version=text(release.version),
+            feature=f"{array(map(text, release.feature_names))}[feature_no]",
+            importance="importance",
+            importance_rank="row_number() OVER (ORDER BY importance DESC, feature_no)",
+        )
+    )
