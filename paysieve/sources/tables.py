@@ -34,13 +34,13 @@ SCHEMAS = {
         model_version string, classifier_kind string, amount_mean double, amount_median double,
         amount_iqr double, path_norm double, anomaly_low double, anomaly_high double""",
     "model_folds": """
-        model_version string, fold_no int, intercept double, centers array<double>,
-        spreads array<double>, weights array<double>, knot_margins array<double>,
-        knot_probs array<double>""",
+        fold_key string, model_version string, fold_no int, intercept double,
+        centers array<double>, spreads array<double>, weights array<double>,
+        knot_margins array<double>, knot_probs array<double>""",
     "model_trees": """
-        model_version string, tree_kind string, fold_no int, tree_no int, split_feature array<int>,
-        split_at array<double>, left_node array<int>, right_node array<int>,
-        leaf_value array<double>, node_rows array<int>""",
+        tree_key string, model_version string, tree_kind string, fold_no int, tree_no int,
+        split_feature array<int>, split_at array<double>, left_node array<int>,
+        right_node array<int>, leaf_value array<double>, node_rows array<int>""",
     "policy_scenarios": """
         scenario string, review_threshold double, decline_threshold double,
         supervised_weight double, anomaly_weight double, fp_cost double, fn_cost double""",

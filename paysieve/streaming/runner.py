@@ -32,6 +32,8 @@ _MOUNTED_PROGRESS_DEFAULTS = {
     ),
 }
 
+_STARTING = threading.Lock()
+
 
 class Batch(NamedTuple):
     """One micro-batch. After a failure it comes again with the same rows, number and label."""
@@ -90,7 +92,7 @@ def for_each_batch(
 
     trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    with _stream_defaults(spark, run):
+    with _STARTING, _stream_defaults(spark, run):
         query = writer.start(checkpointLocation=run.progress_dir)
     try:
         while query.isActive and not enough.wait(0.02):
