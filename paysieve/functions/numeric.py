@@ -17,6 +17,14 @@ def finite(x: str) -> str:
     return f"(abs({x}) < double('inf'))"
 
 
+def all_finite(columns: Sequence[str]) -> str:
+    """True if no column is null, NaN or infinite, and never null.
+
+    Only then does multiplying 0 by all of them leave 0. One test plans far faster than one per column.
+    """
+    return f"((0D * {' * '.join(columns)}) <=> 0D)"
+
+
 def finite_or(x: str, default: float | None = None) -> str:
     """``x`` if it is finite, else the default."""
     return f"IF({finite(x)}, {x}, {'NULL' if default is None else double(default)})"
@@ -52,6 +60,14 @@ def sigmoid(x: str) -> str:
     return f"(1D / (1D + exp(-({x}))))"
 
 
+def magnitude_cell(x: str, resolution: int) -> str:
+    """A histogram cell that needs no known range: cells rise with ``x`` and widen away from 0.
+
+    All finite doubles together fall into about 1,400 times ``resolution`` cells.
+    """
+    return f"int(floor(signum({x}) * log1p(abs(double({x}))) * {resolution}))"
+
+
 def round_exact(x: str, digits: int) -> str:
     """Round the exact binary value of ``x``, halves to even, as Python's ``round`` does.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,12 +11,11 @@ import numpy as np
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 
-from paysieve.functions.literals import Scalar, derive, double, double_array, named, switch
-from paysieve.functions.numeric import interpolate, sigmoid
+from paysieve.functions.literals import Scalar, array, derive, double, double_array, named, switch
+from paysieve.functions.numeric import interpolate, magnitude_cell, sigmoid
 from paysieve.operators.metrics import CLASS_COUNTS
-from paysieve.runtime import materialize
 
-_MAX_NEWTON_PASSES = 100
+_MAX_NEWTON_STEPS = 100
 _NEWTON_TOLERANCE = 1e-6
 
 
@@ -64,14 +64,29 @@ def fit_isotonic(cases: DataFrame) -> Isotonic | None:
 
 
 class _NewtonSearch:
-    """The damped Newton search for one group's sigmoid, on scores rescaled to [0, 1]."""
+    """The damped Newton search for one group's sigmoid, on scores rescaled to [0, 1].
 
-    def __init__(self, frauds: int, legitimate: int, low: float, high: float):
-        self.constants = (low, high - low, (frauds + 1) / (frauds + 2), 1 / (legitimate + 2))
-        self.position = np.array([0.0, math.log((frauds + 1) / (legitimate + 1))])
-        self.step = np.zeros(2)
-        self.loss = math.inf
-        self.is_done = False
+    It first converges on a histogram of the scores, which leaves few steps for the cases themselves.
+    """
+
+    def __init__(self, histogram: np.ndarray):
+        frauds, legitimate, means, lows, highs = histogram.T
+        low, width = lows.min(), highs.max() - lows.min()
+        targets = (frauds.sum() + 1) / (frauds.sum() + 2), 1 / (legitimate.sum() + 2)
+        self.constants = (low, width, *targets)
+        self.position = np.array([0.0, math.log((frauds.sum() + 1) / (legitimate.sum() + 1))])
+        self.step, self.loss, self.is_done = np.zeros(2), math.inf, False
+
+        design = np.stack([(means - low) / width, np.ones(len(means))])
+        n, target = frauds + legitimate, frauds * targets[0] + legitimate * targets[1]
+        for _ in range(_MAX_NEWTON_STEPS):
+            z = self.position @ design
+            p = np.exp(-np.logaddexp(0, -z))
+            loss = n @ np.logaddexp(0, z) - target @ z
+            self.advance(loss, design @ (n * p - target), design * n * p * (1 - p) @ design.T)
+            if self.is_done:
+                break
+        self.loss, self.is_done = math.inf, False
 
     def advance(self, loss: float, gradient: Sequence[float], hessian: Sequence[float]) -> None:
         """Take a Newton step from here, or half of the last one back if it made things worse."""
@@ -86,29 +101,26 @@ class _NewtonSearch:
 
     def result(self) -> Sigmoid:
         """The curve on the original scale."""
-        (low, width, _, _), (slope, intercept) = self.constants, self.position.tolist()
-        return Sigmoid(slope / width, intercept - slope * low / width)
+        (low, width, _, _), (slope, intercept) = self.constants, self.position
+        return Sigmoid(float(slope / width), float(intercept - slope * low / width))
 
 
-def _newton_terms(counts: DataFrame, searches: Mapping[Scalar, _NewtonSearch]) -> DataFrame:
+def _newton_terms(cases: DataFrame, searches: Mapping[Scalar, _NewtonSearch]) -> DataFrame:
     """Loss, gradient and Hessian of every group at its current position, in one pass."""
     states = {group: double_array([*s.constants, *s.position]) for group, s in searches.items()}
-    rows = counts.selectExpr(
+    rows = derive(cases, state=switch("_group", states)).where("state IS NOT NULL")
+    rows = rows.selectExpr(
         "_group",
-        f"{switch('_group', states)} AS state",
-        "frauds + legitimate AS n",
         "(score - state[0]) / state[1] AS x",
-        "frauds * state[2] + legitimate * state[3] AS target",
+        "IF(is_fraud = 1, state[2], state[3]) AS target",
         "state[4] * x + state[5] AS z",
         f"{sigmoid('z')} AS p",
     )
-    residual, curvature = "(n * p - target)", "n * p * (1D - p)"
-    hessian = ", ".join(f"sum({curvature} * {factor})" for factor in ("x * x", "x", "x", "1D"))
-    return rows.where("state IS NOT NULL").groupBy("_group").agg(
+    return rows.groupBy("_group").agg(
         *named(
-            loss="sum(n * (greatest(z, 0D) + log1p(exp(-abs(z)))) - target * z)",
-            gradient=f"array(sum({residual} * x), sum({residual}))",
-            hessian=f"array({hessian})",
+            loss="sum(greatest(z, 0D) + log1p(exp(-abs(z))) - target * z)",
+            gradient="array(sum((p - target) * x), sum(p - target))",
+            hessian=array(f"sum(p * (1D - p) * {factor})" for factor in ("x * x", "x", "x", "1D")),
         )
     )
 
@@ -118,16 +130,22 @@ def fit_sigmoids(cases: DataFrame, by: str | None = None) -> dict[Scalar, Sigmoi
 
     Groups with fewer than two distinct scores have no unique fit and are left out.
     """
-    grouped = cases.groupBy(*named(_group=by or "int(NULL)"), "score")
-    counts = materialize(grouped.agg(*named(**CLASS_COUNTS)))
-    extents = counts.groupBy("_group").agg(
-        *named(frauds="sum(frauds)", legitimate="sum(legitimate)", low="min(score)", high="max(score)")
+    cases = derive(cases, _group=by or "int(NULL)")
+    cells = cases.groupBy("_group", *named(cell=magnitude_cell("score", 512))).agg(
+        *named(**CLASS_COUNTS, mean="avg(score)", low="min(score)", high="max(score)")
     )
-    searches = {group: _NewtonSearch(*rest) for group, *rest in extents.where("low < high").collect()}
-    for _ in range(_MAX_NEWTON_PASSES):
+    histograms = defaultdict(list)
+    for group, _, *cell in cells.collect():
+        histograms[group].append(cell)
+    searches = {
+        group: _NewtonSearch(np.array(sorted(histogram)))
+        for group, histogram in histograms.items()
+        if len({bound for cell in histogram for bound in cell[-2:]}) > 1
+    }
+    for _ in range(_MAX_NEWTON_STEPS):
         running = {group: search for group, search in searches.items() if not search.is_done}
         if not running:
             return {group: search.result() for group, search in searches.items()}
-        for group, *terms in _newton_terms(counts, running).collect():
+        for group, *terms in _newton_terms(cases, running).collect():
             running[group].advance(*terms)
     raise ArithmeticError("the sigmoid fit did not converge")

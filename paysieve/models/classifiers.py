@@ -6,7 +6,6 @@ be materialized.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -23,10 +22,7 @@ from paysieve.models.calibrators import UNCHANGED, Calibrator, Sigmoid, calibrat
 from paysieve.models.trees import LEAF, Tree
 from paysieve.operators.features import fit_scaling
 from paysieve.operators.resampling import balanced_weights, class_sizes
-from paysieve.runtime import concurrently, materialize, new_folder
-
-_MIN_ROWS_PER_TASK = 16_000
-_MAX_ROWS_PER_TASK = 500_000
+from paysieve.runtime import concurrently, new_folder
 
 
 @dataclass(frozen=True)
@@ -69,23 +65,11 @@ def _require_both_classes(sizes: Mapping[int, int]) -> Mapping[int, int]:
     return sizes
 
 
-def _examples(train: DataFrame, n_rows: int, weights: Mapping[int, float], features: str = "features") -> DataFrame:
-    """Spark ML's input, in evenly filled partitions whose content and order follow from the rows.
-
-    Every iteration of a fit is a job, so small inputs get few tasks. The fixed order makes the
-    fit's own random draws repeat exactly, also when a lost task is run again.
-    """
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(n_rows / _MIN_ROWS_PER_TASK)), math.ceil(n_rows / _MAX_ROWS_PER_TASK))
-    keyed = train.withColumn("_key", F.xxhash64(*train.columns))
-    examples = keyed.repartition(tasks, "_key").sortWithinPartitions("_key").select(
-        array_to_vector(F.expr(features)).alias("features"),
-        *named(
-            label="double(is_fraud)",
-            weight=switch("is_fraud", {label: double(w) for label, w in weights.items()}, "1D"),
-        ),
-    )
-    return materialize(examples)
+def _examples(train: DataFrame, weights: Mapping[int, float], features: str = "features") -> DataFrame:
+    """Spark ML's input. Classes without a weight have weight 1."""
+    weight = switch("is_fraud", {label: double(value) for label, value in weights.items()}, "1D")
+    vector = array_to_vector(F.expr(features)).alias("features")
+    return train.select(vector, *named(label="double(is_fraud)", weight=weight))
 
 
 def _saved_trees(model: MLWritable, leaf_value: str, scale: Callable[[int], float]) -> list[Tree]:
@@ -134,8 +118,7 @@ class Logistic:
             regParam=1 / (self.c * n_rows),
             standardization=False,
             maxIter=self.max_iterations,
-            tol=1e-7,
-        ).fit(_examples(train, n_rows, weights, scaling.apply("features")))
+        ).fit(_examples(train, weights, scaling.apply("features")))
         coefficients = fitted.coefficients.toArray().tolist()
         return Classifier(fitted.intercept, scaling.centers, scaling.spreads, coefficients)
 
@@ -158,8 +141,9 @@ class Forest:
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="sqrt",
+            cacheNodeIds=True,
             seed=self.seed,
-        ).fit(_examples(train, sum(sizes.values()), balanced_weights(sizes)))
+        ).fit(_examples(train, balanced_weights(sizes)))
         fraud_share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
         trees = _saved_trees(fitted, fraud_share, lambda _: 1 / self.trees)
         return Classifier(trees=trees, calibrator=UNCHANGED)
@@ -188,7 +172,7 @@ class Boosted:
             featureSubsetStrategy=str(float(self.feature_share)),
             subsamplingRate=self.row_share,
             seed=self.seed,
-        ).fit(_examples(train, sum(sizes.values()), {1: self.fraud_weight}))
+        ).fit(_examples(train, {1: self.fraud_weight}))
         # Spark ML's margin is half the log-odds.
         scales = 2 * np.array(fitted.treeWeights)
         return Classifier(trees=_saved_trees(fitted, "prediction", scales.item))

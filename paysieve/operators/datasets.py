@@ -2,42 +2,55 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from paysieve.operators.features import (
-    AmountFigures,
-    add_features,
-    summarize_amounts,
-    with_feature_array,
-)
+from paysieve.operators.features import AmountFigures, add_features, summarize_amounts, with_feature_array
 from paysieve.operators.splits import IS_TRAIN, split_history
 from paysieve.runtime import materialize, spread
 
+_MIN_TRAIN_ROWS_PER_TASK = 4_000
+_MAX_TRAIN_ROWS_PER_TASK = 500_000
+
 
 @dataclass(frozen=True)
 class SplitHistory:
     """The usable payments with their ``split_name``, and the amount figures of the train split."""
 
     payments: DataFrame
+    outline: DataFrame
     amount_figures: AmountFigures
+    n_train: int
 
     @classmethod
     def prepare(cls, history: DataFrame, method: str = "time") -> SplitHistory:
         """Find the split borders and the amount figures. No payment is shuffled for either."""
-        payments = split_history(history, method)
-        return cls(payments, summarize_amounts(payments.where(IS_TRAIN)).figures)
+        split = split_history(history, method)
+        amounts = summarize_amounts(split.outline.where(IS_TRAIN))
+        return cls(split.payments, split.outline, amounts.figures, amounts.n_rows)
 
     def feature_columns(self) -> DataFrame:
         """The payments with one column per derived feature."""
-        return add_features(self.payments, self.amount_figures)
+        return add_features(spread(self.payments), self.amount_figures)
 
-    def feature_arrays(self) -> DataFrame:
-        """Id, time, split and label of the payments, with all their features as one array."""
-        featured = with_feature_array(self.payments, self.amount_figures)
-        return featured.select("row_id", "time_s", "split_name", "is_fraud", "features")
+    def feature_arrays(self, condition: str = "true") -> DataFrame:
+        """Id, time, split and label of the payments that meet a condition, and their ``features``."""
+        return self._with_arrays(spread(self.payments.where(condition)))
 
     def model_input(self, condition: str = "true") -> DataFrame:
-        """The feature arrays that meet a condition, materialized for the many passes of a fit."""
-        return materialize(spread(self.feature_arrays().where(condition)))
+        """The same rows, materialized once for the many passes of all fits.
+
+        Partition and place follow from ``row_id`` alone, so a fit's random draws repeat exactly and
+        cannot depend on any held-out value. Each pass is a job, so small inputs get few tasks.
+        """
+        cores = self.payments.sparkSession.sparkContext.defaultParallelism
+        busy = min(cores, math.ceil(self.n_train / _MIN_TRAIN_ROWS_PER_TASK))
+        tasks = max(1, busy, math.ceil(self.n_train / _MAX_TRAIN_ROWS_PER_TASK))
+        dealt = self.payments.where(condition).repartition(tasks, "row_id").sortWithinPartitions("row_id")
+        return materialize(self._with_arrays(dealt))
+
+    def _with_arrays(self, payments: DataFrame) -> DataFrame:
+        featured = with_feature_array(payments, self.amount_figures)
+        return featured.selectExpr("row_id", "time_s", "split_name", "is_fraud", "features")

@@ -44,11 +44,15 @@ def shared_features(features: Sequence[str], *sides: DataFrame) -> list[str]:
     return shared
 
 
+def _numbered_values(wide: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    values = array(f"double({name})" for name in features)
+    numbered = wide.selectExpr(*keep, f"posexplode({values}) AS (feature_no, value)").where(finite("value"))
+    return derive(numbered, feature=f"{array(map(text, features))}[feature_no]")
+
+
 def feature_values(wide: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The finite values of some columns in long form: ``feature`` and ``value``."""
-    pairs = ", ".join(f"{text(name)}, double({name})" for name in features)
-    stacked = wide.selectExpr(*keep, f"stack({len(features)}, {pairs}) AS (feature, value)")
-    return stacked.where(finite("value"))
+    return _numbered_values(wide, features, keep).drop("feature_no")
 
 
 def _tag_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
@@ -166,32 +170,31 @@ class Bins:
     edges: Mapping[str, Sequence[float]]
 
     @classmethod
-    def from_deciles(cls, reference: DataFrame) -> Bins:
-        """Bins between the exact deciles of each feature's values."""
-        deciles = exact_quantiles(reference, "value", DECILES, by="feature")
+    def from_deciles(cls, reference: DataFrame, features: Sequence[str]) -> Bins:
+        """Bins between the exact deciles of each feature's column."""
+        deciles = exact_quantiles(feature_values(reference, features), "value", DECILES, by="feature")
         return cls(
-            {
-                feature: sorted({round(edge, EDGE_DECIMALS) + 0.0 for edge in found})
-                for feature, found in deciles.items()
-            }
+            {name: sorted({round(q, EDGE_DECIMALS) + 0.0 for q in deciles.get(name, ())}) for name in features}
         )
 
     @property
     def edges_sql(self) -> str:
         """SQL for the edges of a row's ``feature``."""
-        arrays = {feature: double_array(edges) for feature, edges in self.edges.items()}
-        return switch("feature", arrays, double_array([]))
+        return switch("feature", {name: double_array(edges) for name, edges in self.edges.items()})
 
-    def assign(self, values: DataFrame) -> DataFrame:
-        """Add each value's ``bin_no``."""
-        with_edges = derive(values, edges=self.edges_sql)
-        return derive(with_edges, bin_no=stability.bin_of("value", "edges")).drop("edges")
+    def assign(self, wide: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The finite values of the features' columns in long form: ``feature`` and ``bin_no``."""
+        all_edges = array(map(double_array, self.edges.values()))
+        values = derive(_numbered_values(wide, list(self.edges), keep), edges=f"{all_edges}[feature_no]")
+        return derive(values, bin_no=stability.bin_of("value", "edges")).drop("feature_no", "value", "edges")
 
 
-def _bin_shares(reference: DataFrame, current: DataFrame, bins: Bins, features: Sequence[str]) -> DataFrame:
+def _bin_shares(reference: DataFrame, current: DataFrame, bins: Bins) -> DataFrame:
     """Per feature: its edges, and each side's size, bin counts and bin shares."""
-    everyone = derive(listing(reference.sparkSession, feature=features), n_reference="0L", n_current="0L")
-    binned = bins.assign(_tag_sides(reference, current)).unionByName(everyone, allowMissingColumns=True)
+    everyone = derive(listing(reference.sparkSession, feature=bins.edges), n_reference="0L", n_current="0L")
+    values = _tag_sides(bins.assign(reference), bins.assign(current))
+    per_bin = values.groupBy("feature", "bin_no").agg(*named(**_BOTH_SIDES))
+    binned = per_bin.unionByName(everyone, allowMissingColumns=True).coalesce(1)
     sides = ("reference", "current")
     counted = binned.groupBy("feature").agg(
         *named(
@@ -211,8 +214,7 @@ def stability_by_bin(
 ) -> DataFrame:
     """The terms of the stability index: one row per decile bin of each feature with both sides."""
     shared = shared_features(features, reference, current)
-    reference, current = feature_values(reference, shared), feature_values(current, shared)
-    per_feature = _bin_shares(reference, current, Bins.from_deciles(reference), shared)
+    per_feature = _bin_shares(reference, current, Bins.from_deciles(reference, shared))
     per_bin = per_feature.where("n_reference > 0 AND n_current > 0").selectExpr(
         "*", "explode(sequence(0, size(edges))) AS bin_no"
     )
@@ -252,13 +254,13 @@ def screen_drift(reference: DataFrame, current: DataFrame, features: Sequence[st
     """
     steps = 1000
     shared = shared_features(features, reference, current)
-    reference, current = feature_values(reference, shared), feature_values(current, shared)
-    past, present = map_concurrently(lambda side: _sketch(side, steps), (reference, current))
-    on_both = [name for name in shared if name in past and name in present]
-    deciles = {name: [past[name][round(q * steps) - 1] for q in DECILES] for name in on_both}
+    past, present = map_concurrently(lambda side: _sketch(feature_values(side, shared), steps), (reference, current))
+    deciles, gaps = dict.fromkeys(shared, ()), {}
+    for name in past.keys() & present.keys():
+        deciles[name] = [past[name][round(q * steps) - 1] for q in DECILES]
+        gaps[name] = double(_largest_gap(past[name], present[name]))
     bins = Bins({name: sorted(set(edges)) for name, edges in deciles.items()})
-    gaps = {name: double(_largest_gap(past[name], present[name])) for name in on_both}
-    return _bin_shares(reference, current, bins, shared).select(
+    return _bin_shares(reference, current, bins).select(
         "feature",
         "n_reference",
         "n_current",

@@ -42,6 +42,6 @@ def lookup_join(
 ) -> DataFrame:
     """Join to a narrow table that is usually small: broadcast if a count proves it, else salted."""
     lookup = materialize(lookup)
-    if lookup.count() <= MAX_BROADCAST_ROWS:
+    if lookup.coalesce(1).limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, spread_by, how)

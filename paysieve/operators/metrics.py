@@ -35,7 +35,7 @@ from paysieve.settings import Costs
 
 CLASS_COUNTS = {"frauds": "count_if(is_fraud = 1)", "legitimate": "count_if(is_fraud = 0)"}
 
-_POINTS_PER_BLOCK = 1 << 14
+POINTS_PER_BLOCK = 1 << 14
 
 
 def stack_cases(
@@ -132,8 +132,8 @@ def _corners(swept: DataFrame, by: Sequence[str]) -> DataFrame:
 
     Scores are compared block by block; a block's first row also visits the block before it.
     """
-    own_block = f"points_so_far DIV {_POINTS_PER_BLOCK}"
-    blocks = f"sequence((points_so_far - 1) DIV {_POINTS_PER_BLOCK}, {own_block})"
+    own_block = f"points_so_far DIV {POINTS_PER_BLOCK}"
+    blocks = f"sequence((points_so_far - 1) DIV {POINTS_PER_BLOCK}, {own_block})"
     window = f"PARTITION BY {', '.join([*by, 'block'])} ORDER BY points_so_far"
     step = "struct(frauds, legitimate)"
     compared = derive(

@@ -22,14 +22,14 @@ from paysieve.functions.arrow import to_arrays, to_matrix
 from paysieve.functions.draws import random_fraction, random_index
 from paysieve.functions.literals import derive, double, named
 from paysieve.operators.keyed import lookup_join
-from paysieve.runtime import materialize, ship_with_tasks, shuffle_width
+from paysieve.runtime import deal_out, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 ROWS_PER_BLOCK = 1024
 
 _SAMPLE_ROWS_PER_BOX = 16
-_MAX_BOXES = 8192
+MAX_BOXES = 8192
 _VISITORS_PER_STEP = 512
 _LARGEST_COORDINATE = 1e150
 _FOUND = """row_id bigint, features array<double>, block bigint,
@@ -135,18 +135,14 @@ def _search_partition(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.
 def _search(residents: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
     """For each visitor, the k closest residents of the block that it visits."""
     columns = ("row_id", "features", "block")
-    return (
-        residents.selectExpr(*columns, "0 AS is_visitor")
-        .unionByName(visitors.selectExpr(*columns, "1 AS is_visitor"))
-        .repartition(shuffle_width(residents.sparkSession), "block")
-        .sortWithinPartitions("block", "is_visitor")
-        .mapInArrow(partial(_search_partition, k=k), _FOUND)
-    )
+    everyone = residents.selectExpr(*columns, "0 AS is_visitor").union(visitors.selectExpr(*columns, "1"))
+    lined_up = deal_out(everyone, "block").sortWithinPartitions("block", "is_visitor").drop("_task")
+    return lined_up.mapInArrow(partial(_search_partition, k=k), _FOUND)
 
 
 def _search_boxes(points: DataFrame, size: int, k: int, reach: float, block_rows: int) -> DataFrame:
     """The two-step search. Beyond the largest number of boxes, each box is dealt into blocks."""
-    depth = (min(math.ceil(size / block_rows), _MAX_BOXES) - 1).bit_length()
+    depth = (min(math.ceil(size / block_rows), MAX_BOXES) - 1).bit_length()
     shards = math.ceil(size / (block_rows * 2**depth))
     rate = _SAMPLE_ROWS_PER_BOX * 2**depth / size
     sample = points.where(f"{random_fraction('row_id', 'boxes')} < {double(rate)}").select("features")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from paysieve.functions.literals import derive, double_array, named
 from paysieve.functions.numeric import count_at_most
-from paysieve.runtime import materialize, shuffle_width
+from paysieve.runtime import deal_out, materialize, shuffle_width
 
 _RANGES_PER_TASK = 4
 _MAX_RANGES = 1 << 15
@@ -66,8 +66,11 @@ def running_totals(
     for by, names in groupings.items():
         carry = _carry_rows(ranged, by, names, direction)
         result = result.unionByName(carry, allowMissingColumns=True)
+    # Ranges are dealt to the tasks in turn, which balances them better than hashing would.
+    first_task = f"hash({', '.join([*next(iter(groupings)), '0'])})"
+    result = deal_out(result, f"bigint({first_task}) + _range")
     for by, names in groupings.items():
-        window = f"PARTITION BY {', '.join([*by, '_range'])} ORDER BY {order} {direction} NULLS FIRST"
+        window = f"PARTITION BY {', '.join(['_task', *by, '_range'])} ORDER BY {order} {direction} NULLS FIRST"
         columns = {}
         for name in names:
             columns[f"{name}_so_far"] = f"sum({name}) OVER ({window})"
@@ -76,7 +79,7 @@ def running_totals(
                 tied = f"sum({name}) OVER ({window} RANGE BETWEEN CURRENT ROW AND CURRENT ROW)"
                 columns[f"{name}_before"] = f"sum({name}) OVER ({window}) - {tied}"
         result = derive(result, **columns)
-    return result.where(f"{order} IS NOT NULL").drop("_range")
+    return result.where(f"{order} IS NOT NULL").drop("_task", "_range")
 
 
 def with_row_number(

@@ -5,7 +5,8 @@ all rows. Here each pass builds a histogram with a bounded number of cells, keep
 that hold a wanted rank and divides those further, until each holds a single key. A pass narrows
 the search about two thousand times, so a trillion rows need four passes over the key columns.
 
-Histograms are collected, so ``by`` must have few values, such as classes or feature names.
+Histograms are collected, so ``by`` must have few values, such as classes or feature names. The
+input is read once per pass; materialize its key columns first if they are costly to compute.
 """
 
 from __future__ import annotations
@@ -18,37 +19,25 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from paysieve.functions.literals import Scalar, derive, double, literal, named, switch
-from paysieve.functions.numeric import finite
+from paysieve.functions.literals import Scalar, array, literal, named, switch
+from paysieve.functions.numeric import finite, magnitude_cell
 
 Key = tuple[int | float, ...]
 Positions = Callable[[Mapping[Scalar, int]], Mapping[Scalar, Iterable[int]]]
 
 CELLS_PER_PASS = 2048
 
-# The first pass knows no range yet, so its cells widen with the magnitude of the leading key.
-_MAGNITUDE_CELL = "floor(signum(_k0) * log1p(abs(double(_k0))) * 128)"
-
 
 class _Cell(NamedTuple):
-    """The rows of a group from position ``start`` on whose keys lie within the bounds."""
+    """The rows of a group, from position ``start`` on, whose keys lie within the bounds."""
 
     group: Scalar
+    magnitude: int
     start: int
     size: int
     lows: Key
     highs: Key
 
-    def contains(self) -> str:
-        bounds = (
-            f"_k{i} >= {literal(low)} AND _k{i} <= {literal(high)}"
-            for i, (low, high) in enumerate(zip(self.lows, self.highs))
-        )
-        return " AND ".join([f"_group <=> {literal(self.group)}", *bounds])
-
-    def open_key(self) -> int:
-        return next(i for i, low in enumerate(self.lows) if low != self.highs[i])
-
 
 class Ranked(NamedTuple):
     """A group's row count and the keys found at the wanted positions."""
@@ -57,23 +46,29 @@ class Ranked(NamedTuple):
     keys: dict[int, Key]
 
 
-def _histograms(placed: DataFrame, n_keys: int) -> dict[Scalar, list[tuple[Key, Key, int]]]:
-    """Bounds and size of every ``_place``, in key order, for each ``_parent``."""
-    lows = ", ".join(f"min(_k{i})" for i in range(n_keys))
-    highs = ", ".join(f"max(_k{i})" for i in range(n_keys))
-    cells = placed.groupBy("_parent", "_place").agg(
-        *named(lows=f"struct({lows})", highs=f"struct({highs})", size="count(*)")
-    )
+Histogram = list[tuple[Key, Key, int, int]]
+
+
+def _histograms(placed: DataFrame, keys: Sequence[str], place: str | None) -> dict[Scalar, Histogram]:
+    """Lows, highs, size and magnitude of each place, in key order, for each ``_parent``.
+
+    Without a place every row stands for itself, which is only for parents known to be small.
+    """
+    if place is None:
+        cells = placed.selectExpr("_parent", "_magnitude", "0", "1", *keys, *keys)
+    else:
+        bounds = {f"{bound}{key}": f"{bound}({key})" for bound in ("min", "max") for key in keys}
+        cells = placed.groupBy("_parent", "_magnitude", *named(place=place)).agg(*named(size="count(*)", **bounds))
     histograms = defaultdict(list)
-    for parent, _, low, high, size in cells.collect():
-        histograms[parent].append((tuple(low), tuple(high), size))
+    for parent, magnitude, _, size, *limits in cells.collect():
+        histograms[parent].append((tuple(limits[: len(keys)]), tuple(limits[len(keys) :]), size, magnitude))
     return {parent: sorted(histogram) for parent, histogram in histograms.items()}
 
 
-def _as_cells(histogram: list[tuple[Key, Key, int]], group: Scalar, start: int) -> list[_Cell]:
+def _as_cells(histogram: Histogram, group: Scalar, start: int) -> list[_Cell]:
     cells = []
-    for lows, highs, size in histogram:
-        cells.append(_Cell(group, start, size, lows, highs))
+    for lows, highs, size, magnitude in histogram:
+        cells.append(_Cell(group, magnitude, start, size, lows, highs))
         start += size
     return cells
 
@@ -82,24 +77,36 @@ def _cell_at(cells: list[_Cell], position: int) -> _Cell:
     return cells[bisect_right(cells, position, key=lambda cell: cell.start) - 1]
 
 
-def _place_within(cell: _Cell) -> str:
-    """Equal steps along the first key that varies in the cell."""
-    i = cell.open_key()
-    low, high = cell.lows[i], cell.highs[i]
-    if isinstance(low, int):
-        return f"_k{i} DIV {(high - low) // CELLS_PER_PASS + 1}"
-    return f"floor((_k{i} - {double(low)}) / {double(high - low)} * {CELLS_PER_PASS})"
-
-
-def _divide(keyed: DataFrame, parents: list[_Cell]) -> dict[_Cell, list[_Cell]]:
-    """One pass that cuts all the given cells into smaller ones, small ones into single keys."""
-    n_keys = len(parents[0].lows)
-    owner = " ".join(f"WHEN {cell.contains()} THEN {i}" for i, cell in enumerate(parents))
-    steps = {i: _place_within(cell) for i, cell in enumerate(parents) if cell.size > CELLS_PER_PASS}
-    owned = derive(keyed, _parent=f"CASE {owner} END").where("_parent IS NOT NULL")
-    stepped = derive(owned, _step=switch("_parent", steps, "bigint(NULL)"))
-    whole_key = ", ".join(f"IF(_step IS NULL, _k{i}, NULL)" for i in range(n_keys))
-    histograms = _histograms(derive(stepped, _place=f"struct(_step, {whole_key})"), n_keys)
+def _step_within_parent(keys: Sequence[str], example: Key) -> str:
+    """Equal steps along the first key that varies in a row's ``_cell``."""
+    cases = []
+    for key, value in zip(keys, example):
+        low, high = f"_cell.low{key}", f"_cell.high{key}"
+        if isinstance(value, int):
+            step = f"{key} DIV greatest({high} DIV {CELLS_PER_PASS} - {low} DIV {CELLS_PER_PASS}, 1)"
+        else:
+            step = f"floor(({key} - {low}) / ({high} - {low}) * {CELLS_PER_PASS})"
+        cases.append(f"WHEN {low} < {high} THEN {step}")
+    return f"CASE {' '.join(cases)} END"
+
+
+def _divide(keyed: DataFrame, keys: Sequence[str], parents: list[_Cell]) -> dict[_Cell, list[_Cell]]:
+    """One pass that cuts all the given cells into smaller ones, or into rows once all are small."""
+
+    def describe(number: int, cell: _Cell) -> str:
+        bounds = (
+            f"{literal(low)} AS low{key}, {literal(high)} AS high{key}"
+            for key, low, high in zip(keys, cell.lows, cell.highs)
+        )
+        return f"struct({number} AS number, {literal(cell.group)} AS owner, {', '.join(bounds)})"
+
+    holds_row = " AND ".join([*(f"{k} >= c.low{k} AND {k} <= c.high{k}" for k in keys), "_group <=> c.owner"])
+    magnitudes = ", ".join(sorted({str(cell.magnitude) for cell in parents}))
+    holders = f"filter({array(describe(*numbered) for numbered in enumerate(parents))}, c -> {holds_row})"
+    inside = keyed.where(f"_magnitude IN ({magnitudes})").selectExpr("*", f"explode({holders}) AS _cell")
+    is_small = all(cell.size <= CELLS_PER_PASS for cell in parents)
+    place = None if is_small else _step_within_parent(keys, parents[0].lows)
+    histograms = _histograms(inside.selectExpr("*", "_cell.number AS _parent"), keys, place)
     return {cell: _as_cells(histograms[i], cell.group, cell.start) for i, cell in enumerate(parents)}
 
 
@@ -112,25 +119,26 @@ def order_statistics(
     size of every group and returns the positions wanted in each; those beyond the end are ignored.
     Without ``by``, the one group is called ``None``. An empty input has no groups.
     """
-    keyed = df.select(*named(_group=by or "int(NULL)", **{f"_k{i}": k for i, k in enumerate(keys)}))
-    keyed.persist()
-    try:
-        first = _histograms(derive(keyed, _parent="_group", _place=_MAGNITUDE_CELL), len(keys))
-        cells = {group: _as_cells(histogram, group, 0) for group, histogram in first.items()}
-        sizes = {group: found[-1].start + found[-1].size for group, found in cells.items()}
-        targets = {
-            (group, position): _cell_at(cells[group], position)
-            for group, wanted in positions(sizes).items()
-            for position in wanted
-            if position < sizes.get(group, 0)
-        }
-        while unsettled := {cell for cell in targets.values() if cell.lows != cell.highs}:
-            parts = _divide(keyed, list(unsettled))
-            for (group, position), cell in targets.items():
-                if cell in parts:
-                    targets[group, position] = _cell_at(parts[cell], position)
-    finally:
-        keyed.unpersist()
+    names = [f"_k{i}" for i in range(len(keys))]
+    keyed = df.selectExpr(
+        f"{by or 'int(NULL)'} AS _group",
+        *(f"{key} AS {name}" for key, name in zip(keys, names)),
+        f"{magnitude_cell(keys[0], 128)} AS _magnitude",
+    )
+    first = _histograms(keyed.withColumnRenamed("_group", "_parent"), names, "_magnitude")
+    cells = {group: _as_cells(histogram, group, 0) for group, histogram in first.items()}
+    sizes = {group: found[-1].start + found[-1].size for group, found in cells.items()}
+    targets = {
+        (group, position): _cell_at(cells[group], position)
+        for group, wanted in positions(sizes).items()
+        for position in wanted
+        if position < sizes.get(group, 0)
+    }
+    while unsettled := [cell for cell in dict.fromkeys(targets.values()) if cell.lows != cell.highs]:
+        parts = _divide(keyed, names, unsettled)
+        for (group, position), cell in targets.items():
+            if cell in parts:
+                targets[group, position] = _cell_at(parts[cell], position)
     ranked = {group: Ranked(size, {}) for group, size in sizes.items()}
     for (group, position), cell in targets.items():
         ranked[group].keys[position] = cell.lows

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from paysieve.functions.draws import DEFAULT_SEED, random_key
 from paysieve.functions.literals import derive, listing, named
-from paysieve.functions.numeric import finite, finite_or, is_label
+from paysieve.functions.numeric import all_finite, finite_or, is_label
 from paysieve.functions.times import epoch_micros
-from paysieve.operators.selection import run_number
+from paysieve.operators.selection import Positions, run_number
+from paysieve.runtime import materialize
 from paysieve.sources.tables import RAW_INPUTS, require_columns
 
 SPLITS = ("train", "validation", "test")
 IS_TRAIN = "split_name = 'train'"
 IS_VALIDATION = "split_name = 'validation'"
 IS_HELD_OUT = "split_name != 'train'"
-IS_USABLE = " AND ".join([*map(finite, RAW_INPUTS), is_label("is_fraud")])
+IS_USABLE = f"{all_finite(RAW_INPUTS)} AND {is_label('is_fraud')}"
 
 # Aggregates that describe a set of payments.
 PROFILE = {
@@ -49,60 +51,51 @@ def _split_starts(validation_share: float, test_share: float) -> tuple[float, fl
     return 1.0 - validation_share - test_share, 1.0 - test_share
 
 
-def _split_name(run: str) -> str:
-    return f"array('train', 'validation', 'test')[{run}]"
+class Split(NamedTuple):
+    """A history's usable rows with their ``split_name``.
 
+    Telling usable rows from others reads every column, so that is done once, for the narrow
+    ``outline``. The passes that find borders, folds and amount figures then read only that.
+    """
 
-def _time_split_name(usable: DataFrame, validation_share: float, test_share: float) -> str:
-    shares = _split_starts(validation_share, test_share)
+    payments: DataFrame
+    outline: DataFrame
+    rule: str
 
-    def starts(sizes: Mapping[None, int]) -> dict[None, list[int]]:
-        return {group: [math.floor(n * share) for share in shares] for group, n in sizes.items()}
 
-    return _split_name(run_number(usable, _TIME_ORDER, starts))
+def _split(history: DataFrame, keys: Sequence[str], starts: Positions, by: str | None = None) -> Split:
+    usable = usable_rows(history)
+    outline = materialize(usable.selectExpr("row_id", "time_s", "amount", "is_fraud"))
+    rule = f"array('train', 'validation', 'test')[{run_number(outline, keys, starts, by)}]"
+    return Split(derive(usable, split_name=rule), derive(outline, split_name=rule), rule)
 
 
-def split_by_time(
-    history: DataFrame, validation_share: float = 0.15, test_share: float = 0.15
-) -> DataFrame:
-    """The usable rows with a ``split_name``: the oldest train and the newest test.
+def split_by_time(history: DataFrame, validation_share: float = 0.15, test_share: float = 0.15) -> Split:
+    """The oldest rows train and the newest test.
 
     Equal times are ordered by ``row_id``, so the sizes are exact even inside a burst.
     """
-    usable = usable_rows(history)
-    return derive(usable, split_name=_time_split_name(usable, validation_share, test_share))
+    shares = _split_starts(validation_share, test_share)
 
+    def starts(sizes: Mapping[None, int]) -> dict[None, list[int]]:
+        return {group: [math.floor(n * share) for share in shares] for group, n in sizes.items()}
 
-def profile_time_split(
-    history: DataFrame, validation_share: float = 0.15, test_share: float = 0.15
-) -> DataFrame:
-    """The profile of each time split, of the ``unusable`` rows and of ``all`` rows."""
-    split_name = _time_split_name(usable_rows(history), validation_share, test_share)
-    parts = f"explode(array('all', IF({IS_USABLE}, {split_name}, 'unusable'))) AS split_name"
-    every_part = listing(history.sparkSession, split_name=(*SPLITS, "unusable", "all"))
-    rows = history.selectExpr("row_id", "time_s", "is_fraud", parts)
-    grouped = rows.unionByName(every_part, allowMissingColumns=True).groupBy("split_name")
-    return grouped.agg(*named(**{**PROFILE, "n_rows": "count(row_id)"}))
+    return _split(history, _TIME_ORDER, starts)
 
 
 def split_by_class(
-    history: DataFrame,
-    validation_share: float = 0.15,
-    test_share: float = 0.15,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """The usable rows with a random ``split_name``; every split has the same fraud ratio."""
+    history: DataFrame, validation_share: float = 0.15, test_share: float = 0.15, seed: int = DEFAULT_SEED
+) -> Split:
+    """A random split with the same fraud ratio in every part."""
     shares = _split_starts(validation_share, test_share)
-    usable = usable_rows(history)
 
     def starts(sizes: Mapping[int, int]) -> dict[int, list[int]]:
         return {label: [round(n * share) for share in shares] for label, n in sizes.items()}
 
-    shuffled = (random_key("row_id", "split", seed), "row_id")
-    return derive(usable, split_name=_split_name(run_number(usable, shuffled, starts, "is_fraud")))
+    return _split(history, (random_key("row_id", "split", seed), "row_id"), starts, by="is_fraud")
 
 
-def split_history(history: DataFrame, method: str) -> DataFrame:
+def split_history(history: DataFrame, method: str) -> Split:
     """Split by the named method, ``time`` or ``stratified``, in the default shares."""
     methods = {"time": split_by_time, "stratified": split_by_class}
     if method not in methods:
@@ -110,6 +103,15 @@ def split_history(history: DataFrame, method: str) -> DataFrame:
     return methods[method](history)
 
 
+def profile_split(history: DataFrame, split: Split) -> DataFrame:
+    """The profile of each part of a split, of the ``unusable`` rows and of ``all`` rows."""
+    parts = f"explode(array('all', IF({IS_USABLE}, {split.rule}, 'unusable'))) AS split_name"
+    every_part = listing(history.sparkSession, split_name=(*SPLITS, "unusable", "all"))
+    rows = history.selectExpr("row_id", "time_s", "is_fraud", parts)
+    grouped = rows.unionByName(every_part, allowMissingColumns=True).groupBy("split_name")
+    return grouped.agg(*named(**{**PROFILE, "n_rows": "count(row_id)"}))
+
+
 def with_folds(train: DataFrame, folds: int = 3) -> DataFrame:
     """Add ``fold_no``: each class in time order, cut into equal runs with the longer ones first."""
     if folds < 2:

@@ -65,7 +65,7 @@ def approx_drift_screen(spark: SparkSession, data_dir: str, features: Sequence[s
 
 def split_drift(spark: SparkSession, data_dir: str, features: Sequence[str] = MEASURED_INPUTS) -> DataFrame:
     """Every raw input in the validation and the test period against the train period."""
-    split = spread(split_by_time(read_history(spark, data_dir)).selectExpr("split_name", *features))
+    split = spread(split_by_time(read_history(spark, data_dir)).payments.selectExpr("split_name", *features))
     later = ("validation", "test")
     return drift.compare_distributions(
         feature_values(split.where(IS_TRAIN), features),

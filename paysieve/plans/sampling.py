@@ -16,7 +16,7 @@ from paysieve.sources.tables import read_history
 
 
 def _train_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.split_by_time(read_history(spark, data_dir)).where(IS_TRAIN)
+    return splits.split_by_time(read_history(spark, data_dir)).outline.where(IS_TRAIN)
 
 
 def time_split(
@@ -24,12 +24,13 @@ def time_split(
 ) -> DataFrame:
     """Assign the usable history to train, validation and test in time order, so no future leaks."""
     split = splits.split_by_time(read_history(spark, data_dir), validation_share, test_share)
-    return split.select("row_id", "time_s", "is_fraud", "split_name")
+    return split.outline.select("row_id", "time_s", "is_fraud", "split_name")
 
 
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, fraud rate and time range of each time split, of the unusable rows and of everything."""
-    return splits.profile_time_split(read_history(spark, data_dir))
+    history = read_history(spark, data_dir)
+    return splits.profile_split(history, splits.split_by_time(history))
 
 
 def stratified_split(
@@ -41,7 +42,7 @@ def stratified_split(
 ) -> DataFrame:
     """Assign the usable history to the splits at random, with the same fraud ratio in each."""
     split = splits.split_by_class(read_history(spark, data_dir), validation_share, test_share, seed)
-    return split.select("row_id", "is_fraud", "split_name")
+    return split.outline.select("row_id", "is_fraud", "split_name")
 
 
 def stratified_sample(
@@ -75,7 +76,7 @@ def undersample_legitimate(
 def fraud_neighbours(spark: SparkSession, data_dir: str, k: int = 5, reach: float = 1.0) -> DataFrame:
     """Each train fraud's exact k nearest other train frauds, over all features unscaled."""
     prepared = SplitHistory.prepare(read_history(spark, data_dir))
-    return nearest_neighbours(prepared.model_input(f"{IS_TRAIN} AND is_fraud = 1"), k, reach)
+    return nearest_neighbours(materialize(prepared.feature_arrays(f"{IS_TRAIN} AND is_fraud = 1")), k, reach)
 
 
 def approx_fraud_neighbours(spark: SparkSession, data_dir: str, k: int = 5, reach: float = 0.5) -> DataFrame:
@@ -95,7 +96,7 @@ def smote_oversample(
 
     Writes ``resampled``, all train rows plus the synthetic ones, and returns the synthetic ones.
     """
-    train = SplitHistory.prepare(read_history(spark, data_dir)).model_input(IS_TRAIN)
+    train = SplitHistory.prepare(read_history(spark, data_dir)).feature_arrays(IS_TRAIN)
     synthetic = materialize(resampling.synthesize_frauds(train, fraud_ratio, k, seed))
     output_dir = output_dir or new_folder(spark, "oversample")
     publish(resampling.oversampled(train, synthetic), f"{output_dir}/resampled")

@@ -61,15 +61,21 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def deal_out(df: DataFrame, number: str) -> DataFrame:
+    """Shuffle so that consecutive values of ``number`` go to consecutive tasks, noted in ``_task``."""
+    tasks = shuffle_width(df.sparkSession)
+    return df.selectExpr("*", f"int(pmod({number}, {tasks})) AS _task").repartitionById(tasks, "_task")
+
+
+def spread(df: DataFrame, below_bytes: int = _ROW_GROUP_BYTES) -> DataFrame:
     """Deal a small input out to all cores before work that is heavy per row.
 
-    A Parquet row group is read by one task, so an input with fewer row groups than cores would
-    leave most of them idle. Larger inputs are returned as they are, without a shuffle.
+    Spark gives a Parquet row group, or a few megabytes of shuffle, to a single task, so a small
+    input would leave most cores idle. Larger inputs are returned as they are, without a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return df.repartition(cores) if estimated_bytes < cores * _ROW_GROUP_BYTES else df
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    source_bytes = sum(int(str(sources.apply(i).computeStats().sizeInBytes())) for i in range(sources.size()))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if source_bytes < below_bytes else df
 
 
 def map_concurrently(work: Callable[[T], R], items: Iterable[T]) -> list[R]:

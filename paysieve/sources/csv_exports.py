@@ -76,7 +76,7 @@ def _read_lines(spark: SparkSession, path: str) -> DataFrame:
 def _fields(line: str) -> str:
     """The values in a line, without their quotes and surrounding spaces."""
     quoted = f"regexp_extract_all(concat(',', {line}), {text(_FIELD)}, 1)"
-    raw = f"""IF(contains({line}, '"'), {quoted}, split({line}, ','))"""
+    raw = f"""IF({line} RLIKE '"', {quoted}, split({line}, ','))"""
     unquoted = """IF(value LIKE '"%"', trim(substr(value, 2, length(value) - 2)), value)"""
     return f"transform(transform({raw}, value -> trim(value)), value -> {unquoted})"
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.literals import array, derive, double, double_array, switch, text
 from paysieve.functions.numeric import finite
+from paysieve.runtime import spread
 from paysieve.sources.tables import COMPONENTS, RAW_INPUTS, read_table
 
 DEFAULT_TIME_S = 3600.0
@@ -73,7 +74,7 @@ def _decode(messages: DataFrame) -> DataFrame:
     Nearly all payloads are read once, with numbers typed as doubles. That reading cannot take quoted
     numbers or tell null from absent, so such payloads are read again with variant fields.
     """
-    plain = derive(messages, _plain=f"IF(contains(payload, 'null'), NULL, {_parse('double')})")
+    plain = derive(messages, _plain=f"IF(payload RLIKE 'null', NULL, {_parse('double')})")
     plain = derive(plain, _plain=_unwrap("_plain"))
     both = derive(plain, _mixed=f"IF(_plain IS NULL, {_parse('variant')}, NULL)")
     both = derive(both, _mixed=_unwrap("_mixed"))
@@ -143,8 +144,13 @@ def check_requests(messages: DataFrame) -> DataFrame:
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. A stream remembers every id, because a copy may come at any later time."""
-    return messages.dropDuplicates(["message_id"])
+    """Each message once. A stream remembers every id, because a copy may come at any later time.
+
+    Copies are equal in every column, so a table can drop them by hashing whole rows, without a sort.
+    """
+    if messages.isStreaming:
+        return messages.dropDuplicates(["message_id"])
+    return spread(messages.distinct(), below_bytes=8 << 20)
 
 
 def accepted(checked: DataFrame) -> DataFrame:

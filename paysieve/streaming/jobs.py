@@ -130,7 +130,7 @@ def stream_drift_monitor(
     messages, baseline = concurrently(
         lambda: _replay(spark, data_dir, "request_messages", output_dir), saved_baseline
     )
-    statuses = monitors.daily_stability(messages, baseline, features)
+    statuses = monitors.daily_stability(messages, baseline)
     key = ["sent_date", "feature"]
     return keep_table_current(statuses, key, f"{output_dir}/statuses", _run(output_dir, max_batches))
 

@@ -15,7 +15,7 @@ from paysieve.functions.numeric import is_probability
 from paysieve.functions.times import day_of, window_of
 from paysieve.models.release import Release
 from paysieve.operators.audit import WRITE_ORDER
-from paysieve.operators.drift import Bins, feature_values
+from paysieve.operators.drift import Bins
 from paysieve.operators.feedback import REPORT_ORDER, conclusive_reports
 from paysieve.operators.scoring import decide
 from paysieve.settings import Policy
@@ -63,17 +63,16 @@ class DriftBaseline:
 
     @classmethod
     def fit(cls, history: DataFrame, features: Sequence[str]) -> DriftBaseline:
-        """The baseline of a history. Features without values there are left out."""
-        values = feature_values(history, features)
-        bins = Bins.from_deciles(values)
+        """The baseline of a history. Features without values there have no shares."""
+        bins = Bins.from_deciles(history, features)
         shares = stability.bin_shares(stability.bin_counts("bin_no"), "count(*)", f"size({bins.edges_sql}) + 1")
-        return cls(bins.edges, dict(bins.assign(values).groupBy("feature").agg(*named(shares=shares)).collect()))
+        return cls(bins.edges, dict(bins.assign(history).groupBy("feature").agg(*named(shares=shares)).collect()))
 
 
-def daily_stability(messages: DataFrame, baseline: DriftBaseline, features: Sequence[str]) -> DataFrame:
+def daily_stability(messages: DataFrame, baseline: DriftBaseline) -> DataFrame:
     """The stability index and status of each feature on each day on which requests were sent."""
-    values = feature_values(valid_requests(messages), features, keep=[f"{day_of('sent_at')} AS sent_date"])
-    counted = Bins(baseline.edges).assign(values).groupBy("sent_date", "feature").agg(
+    binned = Bins(baseline.edges).assign(valid_requests(messages), keep=[f"{day_of('sent_at')} AS sent_date"])
+    counted = binned.groupBy("sent_date", "feature").agg(
         *named(n_current="count(*)", in_bins=stability.bin_counts("bin_no"))
     )
     expected = switch(
