@@ -22,11 +22,12 @@ from paysieve.sources.outputs import Output, publish_documents, read_documents
 from paysieve.sources.releases import LIVE_RELEASE, find_release, read_descriptions
 from paysieve.sources.tables import read_history, read_table
 from paysieve.streaming import monitors
+from paysieve.streaming.kafka import Topic
 from paysieve.streaming.learning import OnlineLearner, deliver_days
 from paysieve.streaming.live_metrics import keep_metrics_current
 from paysieve.streaming.runner import Run, for_each_batch, keep_table_current
 from paysieve.streaming.scoring import alert_files, score_stream
-from paysieve.streaming.sources import folder_stream, replay
+from paysieve.streaming.sources import folder_stream, live_messages, replay
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> DataFrame:
@@ -44,17 +45,28 @@ def stream_fraud_alerts(
     max_batches: int | None = None,
     release: str = LIVE_RELEASE,
     policy: Policy | None = None,
+    source: str | None = None,
+    alert_sink: str | None = None,
+    progress_dir: str | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
-    """Score the request topic and publish one JSON line to ``alerts`` for each REVIEW or DECLINE."""
+    """Score a stream of requests and publish one JSON alert for each REVIEW or DECLINE.
+
+    ``source`` and ``alert_sink`` are folders or ``kafka://servers/topic``; by default the stored topic
+    is replayed and alerts go to ``alerts``. The job ends with its input, unless an ``interval`` such
+    as "10 seconds" keeps it running. Returns the alerts that were written as files.
+    """
     output_dir = output_dir or new_folder(spark, "alerts")
     messages, served, descriptions = concurrently(
-        lambda: _replay(spark, data_dir, "request_messages", output_dir),
+        lambda: live_messages(spark, source) if source else _replay(spark, data_dir, "request_messages", output_dir),
         lambda: find_release(spark, data_dir, release),
         lambda: read_descriptions(spark, data_dir),
     )
-    alerts = alert_files(spark, f"{output_dir}/alerts")
-    score_stream(messages, served, descriptions, output_dir, _run(output_dir, max_batches), alerts, policy)
-    return alerts.read()
+    topic = Topic.at(alert_sink or "")
+    written = alert_files(spark, alert_sink if alert_sink and not topic else f"{output_dir}/alerts")
+    run = Run(progress_dir or f"{output_dir}/progress", interval, max_batches)
+    score_stream(messages, served, descriptions, output_dir, run, topic or written, policy)
+    return written.read()
 
 
 def stream_audit_restart(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,27 +30,6 @@ def alert_files(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, RESPONSE_SCHEMA, "json")
 
 
-def as_kafka_records(responses: DataFrame) -> DataFrame:
-    """One JSON record per response, keyed by its message id."""
-    return responses.selectExpr("string(message_id) AS key", "to_json(struct(*)) AS value")
-
-
-@dataclass(frozen=True)
-class KafkaAlerts:
-    """An alert sink on a Kafka topic. Needs Spark's Kafka connector.
-
-    Spark writes to Kafka at least once, so consumers should drop repeated keys.
-    """
-
-    servers: str
-    topic: str
-
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Publish one batch of responses."""
-        settings = {"kafka.bootstrap.servers": self.servers, "topic": self.topic}
-        as_kafka_records(rows).write.save(format="kafka", **settings)
-
-
 def score_stream(
     messages: DataFrame,
     release: Release,

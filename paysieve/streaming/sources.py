@@ -6,11 +6,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.functions.literals import named
-from paysieve.functions.times import utc
 from paysieve.sources import files
 from paysieve.sources.outputs import Table
 from paysieve.sources.tables import SCHEMAS, read_table, table_path
+from paysieve.streaming.kafka import Topic
 
 REPLAY_BATCHES = 3
 
@@ -43,19 +42,7 @@ def replay(
     return folder_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
-def messages_from_kafka(records: DataFrame) -> DataFrame:
-    """Kafka records as request messages. The id rises with the offset and is unique in the topic."""
-    return records.select(
-        *named(
-            message_id="shiftleft(`offset`, 16) + `partition`",
-            account_id="try_cast(string(`key`) AS bigint)",
-            sent_at=utc("`timestamp`"),
-            payload="string(`value`)",
-        )
-    )
-
-
-def kafka_messages(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
-    """The request messages of a Kafka topic, from its end on. Needs Spark's Kafka connector."""
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "latest"}
-    return messages_from_kafka(spark.readStream.load(format="kafka", **{**settings, **options}))
+def live_messages(spark: SparkSession, address: str) -> DataFrame:
+    """Request messages from ``kafka://servers/topic``, or from a folder that Parquet files arrive in."""
+    topic = Topic.at(address)
+    return topic.messages(spark) if topic else folder_stream(spark, address, "request_messages")

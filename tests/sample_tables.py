@@ -58,6 +58,7 @@ PAYLOADS = [
     ('{"amount": 1, "V28": null, "v28": 1}', "v28"),
     ('{"amount": 1, "V5": {"x": 1}, "V6": 2}', "v5"),
 ]
+N_REFUSED = sum(field is not None for _, field in PAYLOADS)
 
 
 def _pick(random, options):
@@ -213,9 +214,9 @@ def settings(seed=6):
         add_trees("boosted_r4", "classifier", fold_no, (-1, 1.5))
     for version in ("linear_r3", "boosted_r4"):
         add_trees(version, "detector", 0, (2, 12))
+    wording = ' "isn\'t" \\ ${usual} – é'
     return {
-        "feature_catalog": [(name, i, f'"{name}" isn\'t \\ ${{usual}} – é' if i % 4 == 2 else None)
-                            for i, name in enumerate(FEATURES)],
+        "feature_catalog": [(name, i, name + wording if i % 4 == 2 else None) for i, name in enumerate(FEATURES)],
         "model_releases": [
             ("linear_r3", "linear", 60.0, 25.0, 45.0, 10.0, -0.7, -0.55),
             ("boosted_r4", "boosted", 70.0, 30.0, 50.0, 9.0, -0.68, -0.5),

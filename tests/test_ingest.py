@@ -94,7 +94,7 @@ def test_realistic_exports_load_as_a_plain_csv_reader_would(spark, realistic):
             if sorted(header) != sorted(NAMES) or len(fields) != len(header):
                 continue
             if all(re.fullmatch(r"|NA|NaN|[-+]?\d*\.?\d+([eE][-+]?\d+)?", field) for field in fields):
-                given = {key: None if field in ("", "NA", "NaN") else float(field) for key, field in zip(header, fields)}
+                given = dict(zip(header, (None if field in ("", "NA", "NaN") else float(field) for field in fields)))
                 values = {column: given[key] for column, key in csv_exports.HEADERS.items()}
                 if values["is_fraud"] in (0, 1, None):
                     expected.append(payment(name, **{**values, "is_fraud": {0: 0, 1: 1}.get(values["is_fraud"])}))

@@ -141,14 +141,14 @@ def test_the_approximate_search_keeps_its_error_bound(spark):
     points = np.random.default_rng(1).normal(size=(1500, 20)) * [200, 30, 10, *[1] * 17]
     exact = np.array([row["distance"] for row in all_pairs_search(points, 5)]).reshape(-1, 5)
     rows = search(points, reach=0.5, block_rows=32).orderBy("row_id", "neighbour_no").toPandas()
-    assert rows.distance.to_numpy() == pytest.approx(np.linalg.norm(points[rows.row_id] - points[rows.neighbour_row_id], axis=1))
     found = rows.distance.to_numpy().reshape(-1, 5)
+    assert found.ravel() == pytest.approx(np.linalg.norm(points[rows.row_id] - points[rows.neighbour_row_id], axis=1))
     assert (found <= 2 * exact).all()
     assert np.mean(found <= exact[:, -1:] * (1 + 1e-12)) >= 0.9
 
 
 def test_approximate_fraud_neighbours_find_the_true_ones(spark, realistic):
     exact = {(row["row_id"], row["neighbour_row_id"]) for row in defined("fraud_neighbours", realistic)}
-    found = [(row["row_id"], row["neighbour_row_id"]) for row in records(sampling.approx_fraud_neighbours(spark, realistic))]
+    found = sampling.approx_fraud_neighbours(spark, realistic).select("row_id", "neighbour_row_id").collect()
     assert len(found) == len(exact)
     assert len(exact.intersection(found)) >= 0.9 * len(exact)

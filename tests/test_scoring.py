@@ -50,7 +50,8 @@ def attributions(awkward):
 
 def test_a_deep_tree_is_walked_and_attributed_exactly():
     random = np.random.default_rng(11)
-    record = max((sample_tables.random_tree(random, 12, (-1, 1), range(5)) for _ in range(30)), key=lambda t: len(t["split_at"]))
+    grown = [sample_tables.random_tree(random, 12, (-1, 1), range(5)) for _ in range(30)]
+    record = max(grown, key=lambda tree: len(tree["split_at"]))
     x = random.normal(size=(40, 6)).round(0)
     tree, found = Tree.from_record(record), np.zeros((6, 40))
     tree.add_shapley_values(x.T, found)
@@ -96,7 +97,7 @@ def test_scoring_answers_logs_and_quarantines_once_however_often_it_runs(spark,
     for _ in range(2):
         assert_responses(scoring.score_requests(spark, awkward, str(tmp_path)), expected)
     assert_audited(AuditLog(spark, f"{tmp_path}/audit").read(), expected)
-    assert Table(spark, f"{tmp_path}/quarantine").read().count() == sum(bool(fault) for _, fault in sample_tables.PAYLOADS)
+    assert Table(spark, f"{tmp_path}/quarantine").read().count() == sample_tables.N_REFUSED
 
 
 def test_realistic_requests_get_the_defined_responses(spark, realistic):

@@ -13,12 +13,11 @@ from paysieve.operators.splits import usable_rows
 from paysieve.sources.audit_log import AuditLog
 from paysieve.sources.outputs import Output, Table
 from paysieve.sources.tables import read_table
-from paysieve.streaming import jobs
+from paysieve.streaming import jobs, kafka
 from paysieve.streaming.runner import Run, for_each_batch
-from paysieve.streaming.scoring import as_kafka_records
-from paysieve.streaming.sources import messages_from_kafka, replay
+from paysieve.streaming.sources import replay
 from tests.expected import assert_audited, assert_responses, expected_responses
-from tests.sample_tables import PAYLOADS, history
+from tests.sample_tables import N_REFUSED, history
 from tests.support import assert_same_rows, by_key, defined, frame, records, roc_auc, write_tables
 
 
@@ -61,7 +60,7 @@ def test_alerts_are_neither_lost_nor_repeated(spark, awkward, tmp_path):
     crash_after_writing(jobs.stream_fraud_alerts, spark, awkward, str(tmp_path), output="alerts")
     assert_responses(jobs.stream_fraud_alerts(spark, awkward, str(tmp_path)), alerts)
     assert_audited(AuditLog(spark, f"{tmp_path}/audit").read(), responses)
-    assert len(by_key(Table(spark, f"{tmp_path}/quarantine").read(), "message_id")) == sum(bool(f) for _, f in PAYLOADS)
+    assert len(by_key(Table(spark, f"{tmp_path}/quarantine").read(), "message_id")) == N_REFUSED
 
 
 def test_a_restart_keeps_the_audit_table_right(spark, awkward):
@@ -85,15 +84,29 @@ def test_a_table_of_many_files_streams_in_place_and_leaves_the_session_as_it_was
     assert spark.conf.getAll == settings
 
 
+def test_a_live_folder_is_served_until_the_stream_is_stopped(spark, awkward, tmp_path):
+    inbox, sink, progress = (f"{tmp_path}/{name}" for name in ("inbox", "sink", "progress"))
+    alerts = [row for row in expected_responses(awkward, "linear_r3") if row["decision"] != "APPROVE"]
+    for until_stopped in ({"interval": "1 second", "max_batches": 1}, {}):
+        read_table(spark, awkward, "request_messages").write.parquet(inbox, mode="append")
+        places = {"source": inbox, "alert_sink": sink, "progress_dir": progress}
+        assert_responses(jobs.stream_fraud_alerts(spark, awkward, **places, **until_stopped), alerts)
+
+
+def test_only_kafka_addresses_name_topics():
+    assert kafka.Topic.at("kafka://a:9092,b:9092/payments") == kafka.Topic("a:9092,b:9092", "payments")
+    assert kafka.Topic.at("hdfs://a/payments") is None
+
+
 def test_kafka_records_map_to_messages_and_back(spark):
     sent = datetime(2031, 3, 9, 7, tzinfo=timezone.utc)
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = messages_from_kafka(frame([(b"12", b"{}", 1, 5, sent), (b"x", None, 0, 6, sent)], schema))
+    messages = kafka.as_messages(frame([(b"12", b"{}", 1, 5, sent), (b"x", None, 0, 6, sent)], schema))
     first, second = records(messages)
     assert first["message_id"] < second["message_id"]
     assert [first[name] for name in ("account_id", "sent_at", "payload")] == [12, datetime(2031, 3, 9, 7), "{}"]
     assert (second["account_id"], second["payload"]) == (None, None)
-    record = as_kafka_records(messages).first()
+    record = kafka.as_records(messages).first()
     assert json.loads(record.value)["message_id"] == int(record.key)
 
 
@@ -106,7 +119,10 @@ def test_the_online_model_finds_the_next_days_fraud(spark, realistic):
 
 
 def test_no_day_is_learned_twice_and_no_label_reaches_its_own_day(spark, awkward, tmp_path):
-    flipped = [{**row, "is_fraud": {0: 1, 1: 0}.get(row["is_fraud"])} if (row["time_s"] or 0) >= 2 * 86400 else row for row in history()]
+    flipped = history()
+    for row in flipped:
+        if (row["time_s"] or 0) >= 2 * 86400:
+            row["is_fraud"] = {0: 1, 1: 0}.get(row["is_fraud"])
     arguments = spark, write_tables(tmp_path / "in", card_transactions=flipped), f"{tmp_path}/out"
     jobs.stream_online_learning(*arguments, max_batches=1)
     crash_after_writing(jobs.stream_online_learning, *arguments, output="models")
@@ -118,5 +134,6 @@ def test_no_day_is_learned_twice_and_no_label_reaches_its_own_day(spark, awkward
 def test_learning_in_steps_equals_learning_at_once(spark, awkward):
     payments = usable_rows(read_table(spark, awkward, "card_transactions"))
     stepwise = OnlineModel().updated(payments.where("time_s < 90000")).updated(payments.where("time_s >= 90000"))
-    scores = np.array(payments.selectExpr(stepwise.probability(), OnlineModel().updated(payments).probability()).collect())
+    at_once = OnlineModel().updated(payments)
+    scores = np.array(payments.selectExpr(stepwise.probability(), at_once.probability()).collect())
     assert scores[:, 0] == pytest.approx(scores[:, 1], abs=1e-9)

@@ -53,7 +53,8 @@ def exact_logistic(train, balanced=True):
     beta = np.zeros(len(penalty))
     for _ in range(80):
         p = 1 / (1 + np.exp(-a @ beta))
-        beta -= 0.5 * np.linalg.solve(a.T * weights * p * (1 - p) @ a + penalty, a.T @ (weights * (p - y)) + penalty @ beta)
+        gradient = a.T @ (weights * (p - y)) + penalty @ beta
+        beta -= 0.5 * np.linalg.solve(a.T * weights * p * (1 - p) @ a + penalty, gradient)
     return lambda rows: np.exp(-np.logaddexp(0, -design(rows) @ beta))
 
 
@@ -88,7 +89,7 @@ def test_a_forest_finds_held_out_fraud(spark, realistic):
 
 
 def test_boosted_trees_find_held_out_fraud(spark, realistic, tmp_path):
-    learners = Boosted(trees=15, depth=3, learning_rate=0.2), Boosted(trees=15, depth=3, learning_rate=0.2, row_share=0.8)
+    learners = (Boosted(trees=15, depth=3, learning_rate=0.2, row_share=share) for share in (1.0, 0.8))
     scored = experiments.train_boosted_trees(spark, realistic, str(tmp_path), *learners).toPandas()
     assert set(scored.model_name) == set(read_documents(spark, f"{tmp_path}/models")) == {"boosted_a", "boosted_b"}
     for _, rows in scored.groupby("model_name"):
@@ -109,7 +110,10 @@ def test_extracted_trees_score_as_spark_ml_does(spark, history, monkeypatch, nam
 
 def test_held_out_labels_influence_no_probability(spark, awkward, tmp_path):
     held_out = {row["row_id"] for row in defined("time_split", awkward) if row["split_name"] != "train"}
-    flipped = [{**row, "is_fraud": 1 - row["is_fraud"]} if row["row_id"] in held_out else row for row in sample_tables.history()]
+    flipped = sample_tables.history()
+    for row in flipped:
+        if row["row_id"] in held_out:
+            row["is_fraud"] = 1 - row["is_fraud"]
     first, second = (
         by_key(experiments.train_random_forest(spark, data_dir, learner=SMALL["forest"]).drop("is_fraud"), "row_id")
         for data_dir in (awkward, write_tables(tmp_path, card_transactions=flipped[::-1]))
@@ -130,7 +134,7 @@ def test_the_detector_isolates_fraud_within_exact_bounds(spark, realistic, tmp_p
     low, high = np.quantile(part(scored, "train").query("is_fraud == 0").raw_score, (0.005, 0.995))
     validation = part(scored, "validation")
     assert scored.raw_score.between(-1, 0, "left").all()
-    assert scored.anomaly_score.to_numpy() == pytest.approx(np.clip((high - scored.raw_score) / (high - low + 1e-6), 0, 1))
+    assert np.allclose(scored.anomaly_score, np.clip((high - scored.raw_score) / (high - low + 1e-6), 0, 1), 0, 1e-12)
     assert saved["validation"]["roc_auc"] == pytest.approx(roc_auc(validation.is_fraud, validation.anomaly_score))
     assert roc_auc(scored.is_fraud, scored.anomaly_score) > 0.75
     assert saved["detector"]["path_norm"] == pytest.approx(10.244771)
@@ -170,7 +174,8 @@ def test_the_imbalance_experiment_resamples_train_rows_only(spark, realistic, hi
         "undersampled": (11 * frauds, frauds),
         "smote": (legitimate + legitimate // 20, legitimate // 20),
     }
-    assert {(row["n_rows"], row["n_frauds"]) for row in table.values()} == {(len(validation), validation.is_fraud.sum())}
+    for row in table.values():
+        assert (row["n_rows"], row["n_frauds"]) == (len(validation), validation.is_fraud.sum())
     for name in ("unweighted", "balanced"):
         optimum = exact_logistic(train, name == "balanced")(validation)
         assert table[name]["pr_auc"] == pytest.approx(average_precision(validation.is_fraud, optimum), abs=0.01)
@@ -198,13 +203,15 @@ def test_the_published_release_repeats_the_reported_figures(spark, realistic, hi
     }
     assert rows["validation", "detector"]["tp"] is None and rows["validation", "detector"]["roc_auc"] > 0.75
 
-    release, documents = releases.load_release(spark, f"{tmp_path}/release"), read_documents(spark, f"{tmp_path}/release")
+    release = releases.load_release(spark, f"{tmp_path}/release")
+    uncalibrated = Classifier.from_record(read_documents(spark, f"{tmp_path}/release")["uncalibrated"])
     assert (release.version, release.feature_names) == (winner, FEATURES)
     assert release.metadata["test_metrics"] == rows["test", "calibrated"]
-    loaded = {("test", "calibrated"): release.classifiers, ("validation", winner): [Classifier.from_record(documents["uncalibrated"])]}
+    loaded = {("test", "calibrated"): release.classifiers, ("validation", winner): [uncalibrated]}
     for key, classifiers in loaded.items():
         split = part(history, key[0])
-        assert rows[key]["brier_score"] == pytest.approx(np.square(probabilities(split, classifiers) - split.is_fraud).mean())
+        errors = probabilities(split, classifiers) - split.is_fraud
+        assert rows[key]["brier_score"] == pytest.approx(np.square(errors).mean())
         assert rows[key]["total_cost"] == rows[key]["fp"] + 7 * rows[key]["fn"]
     gain = Table(spark, f"{tmp_path}/brier_scores").read().first()
     assert gain.brier_calibrated == pytest.approx(rows["validation", "calibrated"]["brier_score"])
@@ -243,13 +250,16 @@ def test_a_release_needs_classifiers_and_amount_figures_but_nothing_else(spark,
 def test_a_challenger_is_published_only_if_it_wins(spark, request, tmp_path, tables):
     data_dir = request.getfixturevalue(tables)
     outcome = training.retrain_on_drift(spark, data_dir, str(tmp_path)).first()
-    inputs, scores, labels = (pd.DataFrame(defined(name, data_dir)) for name in ("release_inputs", "release_probabilities", "latest_labels"))
+    tables = ("release_inputs", "release_probabilities", "latest_labels")
+    inputs, scores, labels = (pd.DataFrame(defined(name, data_dir)) for name in tables)
     requests = inputs.merge(scores).query("model_version == 'linear_r3'").sort_values("message_id")
-    examples = requests.drop_duplicates("transaction_id", keep="last").merge(labels).sort_values(["sent_at", "message_id"])
+    last_tries = requests.drop_duplicates("transaction_id", keep="last")
+    examples = last_tries.merge(labels).sort_values(["sent_at", "message_id"])
     fitting, later = examples[: 7 * len(examples) // 10], examples[7 * len(examples) // 10 :]
     assert outcome[:4] == (True, len(fitting), len(later), later.is_fraud.sum())
     assert outcome.deployed_pr_auc == pytest.approx(average_precision(later.is_fraud, later.probability.round(9)))
-    assert outcome.candidate_pr_auc == pytest.approx(average_precision(later.is_fraud, exact_logistic(fitting)(later)), abs=0.01)
+    optimum = exact_logistic(fitting)(later)
+    assert outcome.candidate_pr_auc == pytest.approx(average_precision(later.is_fraud, optimum), abs=0.01)
     assert outcome.published == (outcome.candidate_pr_auc > outcome.deployed_pr_auc)
     assert outcome.published == bool(Output(spark, f"{tmp_path}/release").current_folders)
 
