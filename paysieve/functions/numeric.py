@@ -60,6 +60,11 @@ def sigmoid(x: str) -> str:
     return f"(1D / (1D + exp(-({x}))))"
 
 
+def array_sum(values: str, start: float = 0.0) -> str:
+    """``start`` plus all entries of an array of doubles."""
+    return f"aggregate({values}, {double(start)}, (so_far, entry) -> so_far + entry)"
+
+
 def magnitude_cell(x: str, resolution: int) -> str:
     """A histogram cell that needs no known range: cells rise with ``x`` and widen away from 0.
 

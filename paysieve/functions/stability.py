@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from paysieve.functions.literals import array, double
-from paysieve.functions.numeric import denoise, round_exact
+from paysieve.functions.numeric import array_sum, denoise, round_exact
 
 DECILES = tuple(step / 10 for step in range(1, 10))
 EDGE_DECIMALS = 9
@@ -45,7 +45,7 @@ def psi_term(reference_share: str, current_share: str) -> str:
 def psi(reference_shares: str, current_shares: str) -> str:
     """The index over two arrays of shares; 0 if a side has no values."""
     terms = f"zip_with({reference_shares}, {current_shares}, (r, c) -> {psi_term('r', 'c')})"
-    return f"coalesce(aggregate({terms}, 0D, (so_far, term) -> so_far + term), 0D)"
+    return f"coalesce({array_sum(terms)}, 0D)"
 
 
 def drift_status(index: str) -> str:

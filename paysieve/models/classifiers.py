@@ -6,6 +6,7 @@ be materialized.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import DEFAULT_SEED
-from paysieve.functions.literals import double, named, switch
+from paysieve.functions.literals import double, double_array, named, switch
+from paysieve.functions.numeric import array_sum
 from paysieve.models.calibrators import UNCHANGED, Calibrator, Sigmoid, calibrator_from_record
 from paysieve.models.trees import LEAF, Tree
 from paysieve.operators.features import fit_scaling
@@ -37,12 +39,12 @@ class Classifier:
     calibrator: Calibrator = Sigmoid()
 
     def linear_margin(self, features: str) -> str:
-        """SQL for the intercept plus the linear terms."""
-        terms = (
-            f"{double(weight / spread)} * ({features}[{i}] - {double(center)})"
-            for i, (weight, center, spread) in enumerate(zip(self.weights, self.centers, self.spreads))
-        )
-        return " + ".join([double(self.intercept), *terms])
+        """SQL for the intercept plus the sum of weight * (feature - center) / spread."""
+        if not self.weights:
+            return double(self.intercept)
+        slopes = np.divide(self.weights, self.spreads)
+        terms = f"zip_with({features}, {double_array(slopes)}, (x, slope) -> x * slope)"
+        return array_sum(terms, self.intercept - math.fsum(slopes * self.centers))
 
     @classmethod
     def from_record(cls, record: Mapping) -> Classifier:

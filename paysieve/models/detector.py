@@ -20,7 +20,7 @@ from paysieve.functions.draws import DEFAULT_SEED, random_fraction
 from paysieve.functions.literals import derive, double
 from paysieve.models.trees import LEAF, Tree, ensemble_sums
 from paysieve.operators.selection import exact_quantiles
-from paysieve.runtime import ship_with_tasks
+from paysieve.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -37,8 +37,8 @@ class Detector:
 
     trees: Sequence[Tree]
     path_norm: float
-    low: float = -1.0
-    high: float = 0.0
+    low: float | None = None
+    high: float | None = None
 
     def raw_score(self, total_path: str) -> str:
         """SQL for the score in [-1, 0), lower for stranger rows, from the sum of the path lengths."""
@@ -46,6 +46,8 @@ class Detector:
 
     def anomaly_score(self, raw_score: str) -> str:
         """SQL for the score in [0, 1], higher for stranger rows."""
+        if not self.trees or self.low is None or self.high is None:
+            raise ValueError("the detector lacks its trees or its bounds; fit it before scoring")
         return normalized_anomaly(raw_score, self.low, self.high)
 
     @classmethod
@@ -109,25 +111,33 @@ def _grow_trees(rows: DataFrame, n_rows: int, n_trees: int, sample_rows: int, se
     return [Tree.from_record(record) for record in sorted(grown)]
 
 
-def fit_detector(
-    train: DataFrame,
-    legitimate_only: bool = True,
-    n_trees: int = 100,
-    sample_rows: int = 256,
-    seed: int = DEFAULT_SEED,
-) -> Detector:
-    """Learn what normal looks like from the legitimate rows, or from all rows without any labels."""
-    rows = (train.where("is_fraud = 0") if legitimate_only else train).select("row_id", "features")
+def grow_detector(rows: DataFrame, n_trees: int = 100, sample_rows: int = 256, seed: int = DEFAULT_SEED) -> Detector:
+    """Grow the trees from the rows that count as normal. The bounds of the score are not learned yet."""
     n_rows = rows.count()
     if n_rows < 2:
         raise ValueError(f"the detector needs at least two training rows, but there are {n_rows}")
-    trees = _grow_trees(rows, n_rows, n_trees, sample_rows, seed)
-    detector = Detector(trees, expected_path(min(n_rows, sample_rows)))
-    raw = derive(rows.withColumn("paths", ensemble_sums([trees])), raw=detector.raw_score("paths[0]"))
-    low, high = exact_quantiles(raw, "raw", BOUND_QUANTILES)[None]
+    return Detector(_grow_trees(rows, n_rows, n_trees, sample_rows, seed), expected_path(min(n_rows, sample_rows)))
+
+
+def with_raw_score(rows: DataFrame, detector: Detector) -> DataFrame:
+    """Add ``raw_score``."""
+    walked = rows.withColumn("_paths", ensemble_sums([detector.trees]))
+    return derive(walked, raw_score=detector.raw_score("_paths[0]")).drop("_paths")
+
+
+def fit_bounds(detector: Detector, scored: DataFrame) -> Detector:
+    """The detector with bounds from the ``raw_score`` of its training rows."""
+    low, high = exact_quantiles(scored, "raw_score", BOUND_QUANTILES)[None]
     return replace(detector, low=low, high=high)
 
 
+def fit_detector(train: DataFrame) -> Detector:
+    """Learn trees and bounds from the legitimate training rows."""
+    legitimate = train.where("is_fraud = 0")
+    detector = grow_detector(legitimate)
+    return fit_bounds(detector, materialize(with_raw_score(legitimate, detector).select("raw_score")))
+
+
 def with_normalized_anomaly(cases: DataFrame, raw: str) -> DataFrame:
     """Add ``anomaly_score`` for a given raw column, with bounds from the legitimate cases."""
     bounds = exact_quantiles(cases.where("is_fraud = 0"), raw, BOUND_QUANTILES).get(None)

@@ -21,8 +21,6 @@ def with_scores(
     ``<name>_margin`` is the margin of its first classifier. A detector adds ``raw_score`` and
     ``anomaly_score``. All trees are walked in one Python call; without trees there is none.
     """
-    if detector is not None and not detector.trees:
-        raise ValueError("the detector has no trees; fit it before scoring")
     ensembles: list[Sequence[Tree]] = []
 
     def tree_sum(trees: Sequence[Tree]) -> str:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.literals import array, double_array
-from paysieve.functions.numeric import sigmoid
+from paysieve.functions.numeric import array_sum, sigmoid
 from paysieve.operators.features import CLOCK_FEATURES, LOG_AMOUNT
 from paysieve.sources.tables import COMPONENTS
 
@@ -77,9 +77,8 @@ class OnlineModel:
             log_odds += sign * (math.log(known.weight) - np.log(variances).sum() / 2)
             surprises.append(f"pow(x - {double_array(known.means)}[i], 2) / {double_array(2 * variances)}[i]")
         evidence = f"transform({_INPUTS}, (x, i) -> {' - '.join(surprises)})"
-        total = f"aggregate(concat({double_array([log_odds])}, {evidence}), 0D, (so_far, e) -> so_far + e)"
         # Inputs large enough to overflow under both classes are as strange as a payment can be.
-        return f"nanvl({sigmoid(total)}, 1D)"
+        return f"nanvl({sigmoid(array_sum(evidence, log_odds))}, 1D)"
 
     @classmethod
     def from_record(cls, record: Mapping) -> OnlineModel:

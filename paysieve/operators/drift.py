@@ -194,7 +194,7 @@ def _bin_shares(reference: DataFrame, current: DataFrame, bins: Bins) -> DataFra
     everyone = derive(listing(reference.sparkSession, feature=bins.edges), n_reference="0L", n_current="0L")
     values = _tag_sides(bins.assign(reference), bins.assign(current))
     per_bin = values.groupBy("feature", "bin_no").agg(*named(**_BOTH_SIDES))
-    binned = per_bin.unionByName(everyone, allowMissingColumns=True).coalesce(1)
+    binned = per_bin.unionByName(everyone, allowMissingColumns=True)
     sides = ("reference", "current")
     counted = binned.groupBy("feature").agg(
         *named(

@@ -110,7 +110,7 @@ def rank_models(metrics: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``model_rank`` by average precision at 4 decimals; ties keep the order of ``names``."""
     place = switch("model_name", {name: str(i) for i, name in enumerate(names)})
     order = f"{round_exact('pr_auc', 4)} DESC, {place}"
-    return derive(metrics.coalesce(1), model_rank=f"row_number() OVER (ORDER BY {order})")
+    return derive(metrics, model_rank=f"row_number() OVER (ORDER BY {order})")
 
 
 def precision_recall_curve(cases: DataFrame, groups: DataFrame) -> DataFrame:

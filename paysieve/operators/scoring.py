@@ -118,7 +118,7 @@ def feature_importance(requests: DataFrame, release: Release) -> DataFrame:
         .groupBy("feature_no")
         .agg(*named(importance=denoise("avg(abs(contribution))")))
     )
-    return means.coalesce(1).select(
+    return means.select(
         *named(
             model_version=text(release.version),
             feature=f"{array(map(text, release.feature_names))}[feature_no]",

@@ -137,7 +137,7 @@ def threshold_recommendations(
     """
     output_dir = output_dir or new_folder(spark, "thresholds")
     table = publish(threshold_table(spark, data_dir, costs), f"{output_dir}/threshold_table")
-    advice = thresholds.recommend_thresholds(table.coalesce(1), ["model_name"], min_recall, min_precision)
+    advice = thresholds.recommend_thresholds(table, ["model_name"], min_recall, min_precision)
     return publish(advice, f"{output_dir}/recommendations")
 
 

@@ -7,11 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.confusion import OUTCOMES
-from paysieve.functions.literals import listing, named, switch
+from paysieve.functions.literals import derive, listing, named, switch
 from paysieve.models import comparison
 from paysieve.models.classifiers import CANDIDATES, Boosted, Classifier, Forest, Learner, Logistic
 from paysieve.models.cross_validation import METHODS, calibrate
-from paysieve.models.detector import fit_detector
+from paysieve.models.detector import fit_bounds, grow_detector, with_raw_score
 from paysieve.models.inference import with_scores
 from paysieve.operators import metrics, resampling
 from paysieve.operators.datasets import SplitHistory
@@ -78,18 +78,23 @@ def train_anomaly_detector(
 ) -> DataFrame:
     """Fit the isolation forest and give every usable payment its anomaly score.
 
-    Saves the detector, with its ROC area and average precision on validation, as ``models``.
+    It learns from the legitimate train rows or, without ``legitimate_only``, from all train rows
+    whatever their label. Saves the detector and its quality on validation as ``models``.
     """
-    rows = _model_input(spark, data_dir)
-    detector = fit_detector(rows.where(IS_TRAIN), legitimate_only)
-    cases = comparison.score_cases(rows.where(IS_VALIDATION), {}, detector)
+    rows = SplitHistory.prepare(read_history(spark, data_dir)).feature_arrays()
+    is_normal = f"{IS_TRAIN} AND is_fraud = 0" if legitimate_only else IS_TRAIN
+    detector = grow_detector(rows.where(is_normal))
+    raw = materialize(with_raw_score(rows, detector).select(*ROW_COLUMNS, "raw_score"))
+    detector = fit_bounds(detector, raw.where(is_normal))
+    scored = derive(raw, anomaly_score=detector.anomaly_score("raw_score"))
+    cases = derive(scored.where(IS_VALIDATION), score="anomaly_score")
     publish_documents(
         spark,
         f"{output_dir or new_folder(spark, 'experiment')}/models",
         detector=detector.to_record(),
         validation=metrics.evaluate(cases).select("roc_auc", "pr_auc").first().asDict(),
     )
-    return with_scores(rows, {}, detector).select(*ROW_COLUMNS, "raw_score", "anomaly_score")
+    return scored
 
 
 def cross_validated_calibration(

@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.confusion import OUTCOMES, losses
 from paysieve.functions.decisions import IS_ALERT, decision_counts
-from paysieve.functions.literals import derive, named
+from paysieve.functions.literals import derive, named, text
+from paysieve.functions.numeric import is_probability
+from paysieve.functions.reasons import NO_REASON
 from paysieve.functions.times import week_of
 from paysieve.operators import feedback
 from paysieve.operators.audit import KNOWN_VERSION, current_rows
-from paysieve.operators.metrics import evaluate
+from paysieve.operators.metrics import evaluate, reliability_curve
 from paysieve.runtime import concurrently, materialize, new_folder
 from paysieve.settings import Costs, Policy
 from paysieve.sources.outputs import publish
@@ -77,6 +79,27 @@ def decision_cost(spark: SparkSession, data_dir: str, costs: Costs = Costs()) ->
     return derive(counts, **losses(costs))
 
 
+def deployed_reliability(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Each deployed model's logged probabilities beside the real fraud share: is it still calibrated?"""
+    labelled = feedback.with_labels(*_log_and_reports(spark, data_dir, "supervised_prob", "model_version"))
+    cases = derive(labelled, model_version=KNOWN_VERSION, score="supervised_prob")
+    return reliability_curve(cases.where(is_probability("score")), ["model_version"], bins)
+
+
+def reason_code_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many alerts each top reason stood on, and how often they turned out to be fraud."""
+    current, reports = _log_and_reports(spark, data_dir, "decision", "top_reason")
+    alerts = feedback.with_labels(current.where(IS_ALERT), reports, how="left")
+    return alerts.groupBy(*named(top_reason=f"coalesce(top_reason, {text(NO_REASON)})")).agg(
+        *named(
+            n_alerts="count(*)",
+            n_labelled="count(is_fraud)",
+            n_frauds="count_if(is_fraud = 1)",
+            precision="avg(is_fraud)",
+        )
+    )
+
+
 def policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review load and loss that each of the ``policy_scenarios`` would have had on the logged scores."""
     current, reports = _log_and_reports(spark, data_dir, "supervised_prob", "anomaly_score")

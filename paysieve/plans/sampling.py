@@ -62,7 +62,7 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 3) -> Data
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row weight of each class that lets rare fraud weigh as much as all other train rows."""
     sizes = _train_rows(spark, data_dir).groupBy("is_fraud").agg(*named(n_rows="count(*)"))
-    return derive(sizes.coalesce(1), class_weight="sum(n_rows) OVER () / (count(*) OVER () * n_rows)")
+    return derive(sizes, class_weight="sum(n_rows) OVER () / (count(*) OVER () * n_rows)")
 
 
 def undersample_legitimate(

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.literals import array, derive, double, named, text
 from paysieve.functions.numeric import is_probability, round_exact
+from paysieve.functions.times import day_of
 from paysieve.models.detector import with_normalized_anomaly
 from paysieve.models.inference import with_margin_breakdown, with_scores
 from paysieve.models.release import Release
@@ -40,6 +41,13 @@ def rejected_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     return publish(refused, f"{output_dir or new_folder(spark, 'requests')}/quarantine")
 
 
+def daily_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refused messages per day and field at fault, to spot the day on which a sender broke."""
+    counts = _checked_messages(spark, data_dir).groupBy(*named(sent_date=day_of("sent_at")), "failed_field").count()
+    figures = named(n_rejected="count", share_pct="100D * count / sum(count) OVER (PARTITION BY sent_date)")
+    return counts.select("sent_date", "failed_field", *figures).where(f"NOT {requests.IS_VALID}")
+
+
 def request_features(spark: SparkSession, data_dir: str, version: str = LIVE_RELEASE) -> DataFrame:
     """The model input of every valid request, from a release's saved amount figures."""
     figures = releases.read_amount_figures(spark, data_dir, version)

@@ -31,6 +31,10 @@ def create_session(name: str = "paysieve", settings: dict[str, str] | None = Non
     return builder.config(map={**_SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+def _is_on_one_machine(spark: SparkSession) -> bool:
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -39,7 +43,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not configured and not _is_on_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="paysieve-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -57,8 +61,11 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def shuffle_width(spark: SparkSession) -> int:
-    """How many tasks a shuffle has: the cluster's own statement of how finely to divide work."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many tasks to divide work: the session's own setting, or else at least one per core."""
+    key, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if chosen := spark.conf.get(key, None):
+        return int(chosen)
+    return cores if _is_on_one_machine(spark) else max(cores, int(spark.conf.get(key)))
 
 
 def deal_out(df: DataFrame, number: str) -> DataFrame:

@@ -106,7 +106,7 @@ class AuditLog:
                 with self._table.writing(name.replace("log_date=", _DAY)) as folder:
                     files.move(self._spark, f"{staged}/{name}", folder)
         self._table.compact_if_due()
-        merged = journal.read().where(self._is_merged()).coalesce(1)
+        merged = journal.read().where(self._is_merged())
         return derive(merged, n_table_rows="sum(n_inserted) OVER (ORDER BY log_date)")
 
     def _is_merged(self) -> str:

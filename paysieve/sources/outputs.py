@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -110,7 +111,8 @@ class KeyedTable(Table):
     """A Parquet table with one row per key: the one that comes last in ``order``.
 
     An upsert writes only the changed rows and leaves it to readers to pick the winners, so its cost
-    follows the batch and not the table. Once ``max_changes`` have piled up they are folded in.
+    follows the batch and not the table. Changes are folded in once there are more than ``max_changes``
+    and they are no longer small beside the table, which keeps the cost of that in proportion too.
     """
 
     def __init__(
@@ -126,6 +128,7 @@ class KeyedTable(Table):
         self.key = list(key)
         self.order = list(order)
         self._max_changes = max_changes
+        self._bytes_in = cache(partial(files.size_in_bytes, spark))
 
     def upsert(self, rows: DataFrame, label: str, unique: bool = False) -> None:
         """Insert or replace rows, once per label. ``unique`` says that no key is among them twice."""
@@ -137,8 +140,8 @@ class KeyedTable(Table):
         self.replace(self._winners(super().read().unionByName(rows)))
 
     def compact_if_due(self) -> None:
-        """Fold the changes into a new full version if there are too many of them."""
-        if len(self.current_folders) > self._max_changes:
+        """Fold the changes into a new full version if they have piled up."""
+        if len(self.current_folders) > self._max_changes and not self._is_mostly_unchanged():
             self.replace(self.read())
 
     def read(self) -> DataFrame:
@@ -146,8 +149,7 @@ class KeyedTable(Table):
         folders = self.current_folders
         if len(folders) <= 1:
             return self._scan(folders)
-        base_bytes, *change_bytes = (files.size_in_bytes(self.spark, folder) for folder in folders)
-        if base_bytes < 8 * sum(change_bytes):
+        if not self._is_mostly_unchanged():
             return self._winners(self._scan(folders))
         # Most of the table is untouched, so only the changed keys need to meet in a shuffle.
         base, changes = self._scan(folders[:1]), self._scan(folders[1:])
@@ -155,6 +157,10 @@ class KeyedTable(Table):
         contested = base.join(changes, same_key, "left_semi").unionByName(changes)
         return base.join(changes, same_key, "left_anti").unionByName(self._winners(contested))
 
+    def _is_mostly_unchanged(self) -> bool:
+        base_bytes, *change_bytes = map(self._bytes_in, self.current_folders)
+        return base_bytes > 8 * sum(change_bytes)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.key, self.order)
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.literals import array, derive, double, double_array, switch, text
 from paysieve.functions.numeric import finite
+from paysieve.operators.keyed import drop_nearby_copies
 from paysieve.runtime import spread
 from paysieve.sources.tables import COMPONENTS, RAW_INPUTS, read_table
 
@@ -149,7 +150,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     Copies are equal in every column, so a table can drop them by hashing whole rows, without a sort.
     """
     if messages.isStreaming:
-        return messages.dropDuplicates(["message_id"])
+        return drop_nearby_copies(messages, "message_id").dropDuplicates(["message_id"])
     return spread(messages.distinct(), below_bytes=8 << 20)
 
 

@@ -19,7 +19,7 @@ def _figures_by_decision(current: DataFrame) -> DataFrame:
     known = ", ".join(map(text, DECISIONS))
     means = {f"average_{name}": f"coalesce(avg({finite_or(name)}), 0D)" for name in ("risk_score", "latency_ms")}
     grouped = current.groupBy(*named(decision=f"IF(decision IN ({known}), decision, 'OTHER')"))
-    totals = grouped.agg(*named(n_transactions="count(*)", **means)).coalesce(1)
+    totals = grouped.agg(*named(n_transactions="count(*)", **means))
     share = named(share_pct="100D * n_transactions / sum(n_transactions) OVER ()")
     return totals.select("decision", "n_transactions", *share, *means)
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.literals import derive
+from paysieve.runtime import shuffle_width
 from paysieve.sources import files
 from paysieve.sources.outputs import KeyedTable
 
@@ -60,8 +61,7 @@ class Run:
 def _stream_defaults(spark: SparkSession, run: Run) -> Iterator[None]:
     """Apply settings that the session has not made itself; a stream copies them when it starts."""
     # State has one store per shuffle partition, and no adaptive execution to merge small ones.
-    cores = spark.sparkContext.defaultParallelism
-    settings = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+    settings = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(shuffle_width(spark))}
     if files.is_mounted(spark, run.progress_dir):
         settings.update(_MOUNTED_PROGRESS_DEFAULTS)
     unset = [key for key in settings if spark.conf.get(key, None) is None]
@@ -109,19 +109,11 @@ def keep_table_current(aggregates: DataFrame, key: list[str], path: str, run: Ru
     table = KeyedTable(aggregates.sparkSession, path, schema, key, order=["batch_no"])
 
     def upsert(batch: Batch) -> None:
-        table.upsert(derive(batch.rows, batch_no=f"{batch.number}L"), batch.label, unique=True)
-
-    for_each_batch(aggregates, once_per_label(table, upsert), run, output_mode="update")
-    return table.read().drop("batch_no")
-
-
-def once_per_label(output: KeyedTable, handle: Callable[[Batch], None]) -> Callable[[Batch], None]:
-    """Skip a batch that ``output`` already holds, but still compute it, so that its state is saved."""
-
-    def handle_if_new(batch: Batch) -> None:
-        if batch.label in output.labels:
-            batch.rows.write.format("noop").mode("append").save()
+        if batch.label in table.labels:
+            # A batch that is already stored must still be computed, or its state would not be saved.
+            batch.rows.write.save(format="noop", mode="append")
         else:
-            handle(batch)
+            table.upsert(derive(batch.rows, batch_no=f"{batch.number}L"), batch.label, unique=True)
 
-    return handle_if_new
+    for_each_batch(aggregates, upsert, run, output_mode="update")
+    return table.read().drop("batch_no")

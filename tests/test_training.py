@@ -12,7 +12,7 @@ from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector
 
 from paysieve.models.classifiers import CANDIDATES, Boosted, Classifier, Forest, Logistic
-from paysieve.models.detector import Detector, expected_path, fit_detector
+from paysieve.models.detector import Detector, expected_path
 from paysieve.models.inference import with_scores
 from paysieve.operators.features import FEATURES
 from paysieve.plans import experiments, scoring, training
@@ -143,13 +143,19 @@ def test_the_detector_isolates_fraud_within_exact_bounds(spark, realistic, tmp_p
         assert max(value - expected_path(n) for value, n in zip(tree["leaf_value"], tree["node_rows"])) < 8.001
 
 
-def test_frauds_enter_the_detector_only_when_labels_are_ignored(spark):
-    train = frame([(i, [5.0, 1.0 * (i > 6)], int(i > 6)) for i in range(10)], INPUT)
-    assert [tree.node_rows.tolist() for tree in fit_detector(train, n_trees=2).trees] == [[7]] * 2
-    unlabelled = fit_detector(train.drop("is_fraud"), legitimate_only=False, n_trees=2)
-    assert [tree.node_rows.tolist() for tree in unlabelled.trees] == [[10, 7, 3]] * 2
+@pytest.mark.parametrize("legitimate_only, node_rows", [(True, [5]), (False, [7, 5, 2])])
+def test_frauds_enter_the_detector_only_when_labels_are_ignored(spark, tmp_path, legitimate_only, node_rows):
+    typical = sample_tables.history()[0]
+    payments = [{**typical, "row_id": i, "v1": float(i > 4), "is_fraud": int(i > 4)} for i in range(10)]
+    data_dir = write_tables(tmp_path / "in", card_transactions=payments)
+    experiments.train_anomaly_detector(spark, data_dir, str(tmp_path), legitimate_only)
+    trees = read_documents(spark, f"{tmp_path}/models")["detector"]["trees"]
+    assert [tree["node_rows"] for tree in trees] == [node_rows] * 100
+
+
+def test_an_unfitted_detector_cannot_score(spark):
     with pytest.raises(ValueError, match="fit it"):
-        with_scores(train, {}, Detector([], path_norm=1.0))
+        with_scores(frame([], INPUT), {}, Detector([], path_norm=1.0))
 
 
 def test_calibration_over_folds_turns_scores_into_fraud_rates(spark, realistic, history, tmp_path):
