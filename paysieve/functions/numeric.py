@@ -11,6 +11,8 @@ from paysieve.functions.literals import array, double, double_array
 
 NOISE = 1e-12
 
+_MAX_UNROLLED_EDGES = 64
+
 
 def finite(x: str) -> str:
     """True for an ordinary number. Spark orders NaN above infinity, so one comparison is enough."""
@@ -94,14 +96,23 @@ def round_exact(x: str, digits: int) -> str:
         ELSE rint({scaled}) / {scale} END"""
 
 
-def count_at_most(sorted_array: str, x: str, max_size: int, then: str = "seen") -> str:
-    """How many entries of a sorted array are at or below ``x``, found by binary search.
+def _search_loop(edges: Sequence[float], x: str, result: str) -> str:
+    """A binary search of any size; ``result`` knows the number of edges at or below ``x`` as ``seen``."""
+    strides = array(str(1 << bit) for bit in reversed(range(len(edges).bit_length())))
+    advance = f"IF(get({double_array(edges)}, seen + stride - 1) <= {x}, seen + stride, seen)"
+    return f"aggregate({strides}, 0, (seen, stride) -> {advance}, seen -> {result})"
 
-    ``then`` may turn that number, which it knows as ``seen``, into another result.
-    """
-    strides = array(str(1 << bit) for bit in reversed(range(max(max_size, 1).bit_length())))
-    advance = f"IF(get({sorted_array}, seen + stride - 1) <= {x}, seen + stride, seen)"
-    return f"aggregate({strides}, 0, (seen, stride) -> {advance}, seen -> {then})"
+
+def count_at_most(edges: Sequence[float], x: str) -> str:
+    """How many of the rising edges are at or below ``x``. A short search is unrolled, so that it compiles."""
+
+    def between(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        return f"IF({x} < {double(edges[middle])}, {between(first, middle)}, {between(middle + 1, last)})"
+
+    return between(0, len(edges)) if len(edges) <= _MAX_UNROLLED_EDGES else _search_loop(edges, x, "seen")
 
 
 def interpolate(x: str, knots_x: Sequence[float], knots_y: Sequence[float]) -> str:
@@ -113,4 +124,4 @@ def interpolate(x: str, knots_x: Sequence[float], knots_y: Sequence[float]) -> s
         WHEN seen = 0 THEN {double(knots_y[0])}
         WHEN seen = {len(knots_x)} THEN {double(knots_y[-1])}
         ELSE {ys}[seen - 1] + ({ys}[seen] - {ys}[seen - 1]) * ({progress}) END"""
-    return count_at_most(xs, x, len(knots_x), then=value)
+    return _search_loop(knots_x, x, value)

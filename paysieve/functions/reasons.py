@@ -18,9 +18,7 @@ def _reason(feature: str, description: str, contribution: str) -> str:
         'feature', {feature}, 'description', {description}, 'contribution', {contribution})"""
 
 
-def fallback_reasons(
-    features: str, names: Sequence[str], descriptions: Mapping[str, str], count: int
-) -> str:
+def fallback_reasons(features: str, names: Sequence[str], descriptions: Mapping[str, str], count: int) -> str:
     """The first ``count`` well-known signals in the feature array, each with its absolute value."""
     present = [name for name in FALLBACK_FEATURES if name in names][:count]
     return array(
@@ -33,9 +31,7 @@ def fallback_reasons(
     )
 
 
-def strongest_reasons(
-    contributions: str, names: Sequence[str], descriptions: Mapping[str, str], count: int
-) -> str:
+def strongest_reasons(contributions: str, names: Sequence[str], descriptions: Mapping[str, str], count: int) -> str:
     """Up to ``count`` positive contributions, largest first; ties go to the earlier feature."""
     keyed = f"transform({contributions}, (c, i) -> named_struct('negated', -c, 'place', i))"
     strongest = f"slice(sort_array(filter({keyed}, c -> c.negated < 0D)), 1, {count})"

@@ -111,9 +111,10 @@ def _grow_trees(rows: DataFrame, n_rows: int, n_trees: int, sample_rows: int, se
     return [Tree.from_record(record) for record in sorted(grown)]
 
 
-def grow_detector(rows: DataFrame, n_trees: int = 100, sample_rows: int = 256, seed: int = DEFAULT_SEED) -> Detector:
-    """Grow the trees from the rows that count as normal. The bounds of the score are not learned yet."""
-    n_rows = rows.count()
+def grow_detector(
+    rows: DataFrame, n_rows: int, n_trees: int = 100, sample_rows: int = 256, seed: int = DEFAULT_SEED
+) -> Detector:
+    """Grow the trees from the ``n_rows`` rows that count as normal. The bounds are not learned yet."""
     if n_rows < 2:
         raise ValueError(f"the detector needs at least two training rows, but there are {n_rows}")
     return Detector(_grow_trees(rows, n_rows, n_trees, sample_rows, seed), expected_path(min(n_rows, sample_rows)))
@@ -134,7 +135,7 @@ def fit_bounds(detector: Detector, scored: DataFrame) -> Detector:
 def fit_detector(train: DataFrame) -> Detector:
     """Learn trees and bounds from the legitimate training rows."""
     legitimate = train.where("is_fraud = 0")
-    detector = grow_detector(legitimate)
+    detector = grow_detector(legitimate, legitimate.count())
     return fit_bounds(detector, materialize(with_raw_score(legitimate, detector).select("raw_score")))
 
 

@@ -46,9 +46,7 @@ def with_scores(
     return derive(derive(rows, **margins), **scores).drop("_tree_sums", *margins)
 
 
-def with_contributions(
-    rows: DataFrame, classifier: Classifier, background: Sequence[float] | None = None
-) -> DataFrame:
+def with_contributions(rows: DataFrame, classifier: Classifier, background: Sequence[float] | None = None) -> DataFrame:
     """Add ``contributions``: each feature's exact Shapley value for the classifier's margin.
 
     Trees compare a row with the rows that they were grown on. A linear model compares it with

@@ -17,17 +17,17 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.literals import array, double_array
-from paysieve.functions.numeric import array_sum, sigmoid
+from paysieve.columns import COMPONENTS
+from paysieve.functions.literals import array, double
+from paysieve.functions.numeric import sigmoid
 from paysieve.operators.features import CLOCK_FEATURES, LOG_AMOUNT
-from paysieve.sources.tables import COMPONENTS
 
-_INPUTS = array([LOG_AMOUNT, CLOCK_FEATURES["hour_sin"], CLOCK_FEATURES["hour_cos"], *COMPONENTS])
+_INPUTS = (LOG_AMOUNT, CLOCK_FEATURES["hour_sin"], CLOCK_FEATURES["hour_cos"], *COMPONENTS)
 
 # A class's variances lean on the pooled ones as if it had this many more rows, which steadies the
 # first days, when only a handful of frauds is known.
 _PRIOR_ROWS = 50.0
-_SMALLEST_VARIANCE = 1e-9
+_SMALLEST_VARIANCE = 1e-6
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,7 @@ class OnlineModel:
         """The model after learning from more usable rows. ``memory`` below 1 fades the earlier ones."""
         if not 0 < memory <= 1:
             raise ValueError("memory must lie above 0 and at most at 1")
-        summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.expr(_INPUTS)))
+        summary = Summarizer.metrics("count", "mean", "variance").summary(array_to_vector(F.expr(array(_INPUTS))))
         classes = {label: known.faded(memory) for label, known in self.classes.items()}
         for label, (n, means, variances) in payments.groupBy("is_fraud").agg(summary).collect():
             new = _Moments(n, means.toArray(), variances.toArray() * (n - 1))
@@ -70,15 +70,18 @@ class OnlineModel:
             return "double(NULL)"
         legitimate, fraud = self.classes[0], self.classes[1]
         pooled = (legitimate.squares + fraud.squares) / (legitimate.weight + fraud.weight)
-        log_odds, surprises = 0.0, []
+        constant = linear = quadratic = 0.0
         for sign, known in ((-1, legitimate), (1, fraud)):
             variances = (known.squares + _PRIOR_ROWS * pooled) / (known.weight + _PRIOR_ROWS)
             variances = np.maximum(variances, _SMALLEST_VARIANCE)
-            log_odds += sign * (math.log(known.weight) - np.log(variances).sum() / 2)
-            surprises.append(f"pow(x - {double_array(known.means)}[i], 2) / {double_array(2 * variances)}[i]")
-        evidence = f"transform({_INPUTS}, (x, i) -> {' - '.join(surprises)})"
+            constant += sign * -(np.log(variances) + known.means**2 / variances) / 2
+            linear += sign * known.means / variances
+            quadratic += sign * -0.5 / variances
+        prior = math.log(fraud.weight / legitimate.weight)
+        terms = (f"({double(a)} * {x} + {double(b)}) * {x}" for x, a, b in zip(_INPUTS, quadratic, linear))
+        log_odds = " + ".join([double(prior + constant.sum()), *terms])
         # Inputs large enough to overflow under both classes are as strange as a payment can be.
-        return f"nanvl({sigmoid(array_sum(evidence, log_odds))}, 1D)"
+        return f"nanvl({sigmoid(log_odds)}, 1D)"
 
     @classmethod
     def from_record(cls, record: Mapping) -> OnlineModel:

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.decisions import decision_counts
 from paysieve.functions.literals import derive, double, double_array, named
-from paysieve.functions.numeric import finite, finite_or
+from paysieve.functions.numeric import count_at_most, finite, finite_or
 from paysieve.functions.times import day_of
+from paysieve.operators.drift import feature_drift
 from paysieve.operators.keyed import latest_per_key
 from paysieve.operators.selection import exact_quantiles
 
 WRITE_ORDER = ("logged_at", "write_id")
+MIN_ROWS_FOR_DRIFT = 5
 KNOWN_VERSION = "coalesce(model_version, 'unknown')"
 
 # An empty log has turned nobody away.
@@ -79,8 +81,7 @@ def risk_distribution(current: DataFrame, bins: int = 20) -> DataFrame:
     if low == high:
         low, high = (low or 0.0) - 0.5, (high or 0.0) + 0.5
     edges = [round(low + i * (high - low) / bins, 9) for i in range(bins + 1)]
-    bin_no = " + ".join(["0", *(f"int(risk_score >= {double(edge)})" for edge in edges[1:-1])])
-    placed = scores.select(*named(bin_no=bin_no, weight="1L"))
+    placed = scores.select(*named(bin_no=count_at_most(edges[1:-1], "risk_score"), weight="1L"))
     every_bin = current.sparkSession.range(0, shown, 1, 1).select(*named(bin_no="int(id)", weight="0L"))
     return (
         placed.unionByName(every_bin)
@@ -95,11 +96,16 @@ def risk_distribution(current: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
+def logged_amount_drift(history: DataFrame, current: DataFrame) -> DataFrame:
+    """The drift of the audit log's amounts from the history's; no row while the log is too short."""
+    is_long_enough = len(current.select("amount").take(MIN_ROWS_FOR_DRIFT)) == MIN_ROWS_FOR_DRIFT
+    report = feature_drift(history, current, ["amount"])
+    return report if is_long_enough else report.limit(0)
+
+
 def daily_latency(current: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Median and 95th percentile of latency per day and model, within 1/accuracy in rank."""
     groups = named(log_date=day_of("logged_at"), model_version=KNOWN_VERSION)
     sketch = f"percentile_approx(latency_ms, array(0.5D, 0.95D), {accuracy})"
-    figures = named(
-        n_transactions="count(*)", latency_p50_ms=f"{sketch}[0]", latency_p95_ms=f"{sketch}[1]"
-    )
+    figures = named(n_transactions="count(*)", latency_p50_ms=f"{sketch}[0]", latency_p95_ms=f"{sketch}[1]")
     return current.where(finite("latency_ms")).groupBy(*groups).agg(*figures)

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from paysieve.operators.features import AmountFigures, add_features, summarize_amounts, with_feature_array
 from paysieve.operators.splits import IS_TRAIN, split_history
-from paysieve.runtime import materialize, spread
+from paysieve.runtime import materialize, spread, task_count
 
-_MIN_TRAIN_ROWS_PER_TASK = 4_000
-_MAX_TRAIN_ROWS_PER_TASK = 500_000
+_TRAIN_ROWS_PER_TASK = (4_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -45,9 +43,7 @@ class SplitHistory:
         Partition and place follow from ``row_id`` alone, so a fit's random draws repeat exactly and
         cannot depend on any held-out value. Each pass is a job, so small inputs get few tasks.
         """
-        cores = self.payments.sparkSession.sparkContext.defaultParallelism
-        busy = min(cores, math.ceil(self.n_train / _MIN_TRAIN_ROWS_PER_TASK))
-        tasks = max(1, busy, math.ceil(self.n_train / _MAX_TRAIN_ROWS_PER_TASK))
+        tasks = task_count(self.payments.sparkSession, self.n_train, *_TRAIN_ROWS_PER_TASK)
         dealt = self.payments.where(condition).repartition(tasks, "row_id").sortWithinPartitions("row_id")
         return materialize(self._with_arrays(dealt))
 

@@ -14,16 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from paysieve.functions import stability
-from paysieve.functions.literals import (
-    array,
-    derive,
-    double,
-    double_array,
-    listing,
-    named,
-    switch,
-    text,
-)
+from paysieve.functions.literals import array, derive, double, double_array, listing, named, switch, text
 from paysieve.functions.numeric import finite
 from paysieve.functions.stability import DECILES, EDGE_DECIMALS
 from paysieve.operators.keyed import lookup_join
@@ -65,9 +56,7 @@ def _tag_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
 def _reference_quantile(q: float) -> str:
     """Aggregate over ranked reference values: the exact, linearly interpolated quantile."""
     position = f"(n_reference_total - 1) * {double(q)}"
-    below, above = (
-        f"min(IF(n_reference_so_far > {edge}({position}), value, NULL))" for edge in ("floor", "ceil")
-    )
+    below, above = (f"min(IF(n_reference_so_far > {edge}({position}), value, NULL))" for edge in ("floor", "ceil"))
     return f"{below} + ({above} - {below}) * ((max(n_reference_total) - 1) * {double(q)} % 1D)"
 
 
@@ -150,9 +139,7 @@ def compare_distributions(
     return derive(report, status=stability.drift_status("psi"))
 
 
-def feature_drift(
-    reference: DataFrame, current: DataFrame, features: Sequence[str] = TRACKED_FEATURES
-) -> DataFrame:
+def feature_drift(reference: DataFrame, current: DataFrame, features: Sequence[str] = TRACKED_FEATURES) -> DataFrame:
     """One row of drift figures for each of the features that both tables have."""
     shared = shared_features(features, reference, current)
     return compare_distributions(
@@ -173,9 +160,7 @@ class Bins:
     def from_deciles(cls, reference: DataFrame, features: Sequence[str]) -> Bins:
         """Bins between the exact deciles of each feature's column."""
         deciles = exact_quantiles(feature_values(reference, features), "value", DECILES, by="feature")
-        return cls(
-            {name: sorted({round(q, EDGE_DECIMALS) + 0.0 for q in deciles.get(name, ())}) for name in features}
-        )
+        return cls({name: sorted({round(q, EDGE_DECIMALS) + 0.0 for q in deciles.get(name, ())}) for name in features})
 
     @property
     def edges_sql(self) -> str:
@@ -209,9 +194,7 @@ def _bin_shares(reference: DataFrame, current: DataFrame, bins: Bins) -> DataFra
     return derive(derive(counted, edges=bins.edges_sql), **shares)
 
 
-def stability_by_bin(
-    reference: DataFrame, current: DataFrame, features: Sequence[str] = TRACKED_FEATURES
-) -> DataFrame:
+def stability_by_bin(reference: DataFrame, current: DataFrame, features: Sequence[str] = TRACKED_FEATURES) -> DataFrame:
     """The terms of the stability index: one row per decile bin of each feature with both sides."""
     shared = shared_features(features, reference, current)
     per_feature = _bin_shares(reference, current, Bins.from_deciles(reference, shared))

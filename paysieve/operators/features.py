@@ -10,11 +10,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
+from paysieve.columns import COMPONENTS, RAW_INPUTS, require_columns
 from paysieve.functions.literals import array, derive, double, double_array
 from paysieve.functions.numeric import denoise, finite, finite_or
 from paysieve.operators.selection import exact_quantiles
 from paysieve.runtime import concurrently
-from paysieve.sources.tables import COMPONENTS, RAW_INPUTS, require_columns
 
 HOUR_OF_DAY = "pmod(time_s / 3600D, 24D)"
 IS_NIGHT = f"IF({HOUR_OF_DAY} < 6D, 1, 0)"
@@ -95,9 +95,7 @@ def summarize_amounts(train: DataFrame) -> AmountSummary:
     return AmountSummary(*totals, *quartiles.get(None, ()))
 
 
-def feature_formulas(
-    columns: Sequence[str], figures: AmountFigures, interactions: bool = True
-) -> dict[str, str]:
+def feature_formulas(columns: Sequence[str], figures: AmountFigures, interactions: bool = True) -> dict[str, str]:
     """SQL for every derived feature that the given input columns allow, in model order."""
     formulas = {
         "log_amount": LOG_AMOUNT,
@@ -118,9 +116,7 @@ def feature_formulas(
 FEATURES = (*RAW_INPUTS, *feature_formulas(RAW_INPUTS, AmountFigures(1.0, 1.0, 1.0)))
 
 
-def add_features(
-    payments: DataFrame, figures: AmountFigures | None, interactions: bool = True
-) -> DataFrame:
+def add_features(payments: DataFrame, figures: AmountFigures | None, interactions: bool = True) -> DataFrame:
     """Add the derived features in one projection. Those that lack an input column are left out."""
     require_columns(payments, ["amount"])
     if figures is None:

@@ -43,9 +43,7 @@ def labelled_cohort(current: DataFrame, feedback: DataFrame) -> DataFrame:
     return with_labels(current.where(is_probability("risk_score")), feedback)
 
 
-def quality_by_wait(
-    current: DataFrame, feedback: DataFrame, wait_days: Sequence[int], threshold: float
-) -> DataFrame:
+def quality_by_wait(current: DataFrame, feedback: DataFrame, wait_days: Sequence[int], threshold: float) -> DataFrame:
     """Label coverage, precision and recall as they were known some days after each scoring."""
     audited = current.where(is_probability("risk_score")).select(
         "transaction_id", "logged_at", *named(flagged=f"risk_score >= {double(threshold)}")

@@ -11,24 +11,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from paysieve.functions.confusion import (
-    OUTCOMES,
-    RATES,
-    confusion_counts,
-    cost_per_transaction,
-    total_cost,
-)
-from paysieve.functions.literals import (
-    Scalar,
-    derive,
-    double,
-    double_array,
-    listing,
-    literal,
-    named,
-    switch,
-)
-from paysieve.functions.numeric import count_at_most, is_label, is_probability, ratio, round_exact
+from paysieve.functions.confusion import OUTCOMES, RATES, confusion_counts, cost_per_transaction, total_cost
+from paysieve.functions.literals import Scalar, derive, double, listing, literal, named, switch
+from paysieve.functions.numeric import is_label, is_probability, ratio, round_exact
 from paysieve.operators.running import running_totals, with_row_number
 from paysieve.runtime import materialize
 from paysieve.settings import Costs
@@ -37,6 +22,8 @@ CLASS_COUNTS = {"frauds": "count_if(is_fraud = 1)", "legitimate": "count_if(is_f
 
 POINTS_PER_BLOCK = 1 << 14
 
+_CELLS_PER_LOG_ODDS = 1024
+
 
 def stack_cases(
     wide: DataFrame, scores: Mapping[Scalar, str], name: str = "model_name", keep: Sequence[str] = ()
@@ -180,25 +167,31 @@ def brier_gain(wide: DataFrame, before: str, after: str) -> DataFrame:
     return derive(scores, improvement_pct=gain)
 
 
-def estimate_ranking(cases: DataFrame, models: Sequence[str], steps: int = 2000) -> DataFrame:
-    """Estimate each model's ``pr_auc`` and ``roc_auc`` in two scans, without shuffling the cases.
+def estimate_ranking(
+    cases: DataFrame, models: Sequence[str], pr_error: float = 0.005, roc_error: float = 0.002
+) -> DataFrame:
+    """Each model's ``pr_auc`` and ``roc_auc`` within given errors, normally from one scan without a shuffle.
 
-    Scores are coarsened to ``steps`` quantiles of the *fraud* scores, and a score equal to one of
-    them keeps a level of its own. A level that mixes scores thus holds about 1/steps of the frauds,
-    however tied or crowded the scores are. The ROC area is off by less than that share, and the
-    average precision by at most about ln(steps)/steps.
+    Scores are pooled into narrow cells of their log-odds, which keeps those near 0 and 1 apart. Only
+    the order inside a cell is lost, so the best and the worst such order bound the error. A model
+    whose bound is too wide is evaluated exactly instead.
     """
-    shares = double_array(step / steps for step in range(steps + 1))
-    sketches = cases.where("is_fraud = 1").groupBy("model_name")
-    cuts = sketches.agg(*named(cuts=f"percentile_approx(score, {shares}, {5 * steps})")).collect()
-    levels = {}
-    for model, quantiles in cuts:
-        edges = double_array(sorted(set(quantiles)))
-        level = f"2 * seen - int(get({edges}, seen - 1) <=> score)"
-        levels[model] = count_at_most(edges, "score", steps + 1, then=level)
-    counts = _score_counts(derive(cases, score=switch("model_name", levels, "0")), ["model_name"])
-    window = "PARTITION BY model_name ORDER BY score DESC"
-    swept = derive(counts, **{f"{name}_so_far": f"sum({name}) OVER ({window})" for name in CLASS_COUNTS})
-    expected = listing(cases.sparkSession, model_name=models)
-    complete = swept.unionByName(expected, allowMissingColumns=True)
-    return complete.groupBy("model_name").agg(*named(**_RANKING))
+    log_odds = "ln(score + 1e-300D) - ln(1D - score + 1e-300D)"
+    cells = cases.groupBy("model_name", *named(cell=f"floor(({log_odds}) * {_CELLS_PER_LOG_ODDS})")).agg(
+        *named(**CLASS_COUNTS, is_pooled="min(score) < max(score)")
+    )
+    window = "PARTITION BY model_name ORDER BY cell DESC"
+    complete = cells.unionByName(listing(cases.sparkSession, model_name=models), allowMissingColumns=True)
+    swept = derive(complete, **{f"{name}_so_far": f"sum({name}) OVER ({window})" for name in CLASS_COUNTS})
+    best = "frauds_so_far / (frauds_so_far + legitimate_so_far - legitimate)"
+    worst = "(frauds_so_far - frauds + 1) / (frauds_so_far - frauds + 1 + legitimate_so_far)"
+    pr_bound = ratio(f"sum(IF(is_pooled AND frauds > 0, frauds * ({best} - {worst}), 0D))", "sum(frauds)")
+    roc_bound = ratio("sum(IF(is_pooled, frauds / 2D * legitimate, 0D))", "double(sum(frauds)) * sum(legitimate)")
+    is_close = f"{pr_bound} <= {double(pr_error)} AND {roc_bound} <= {double(roc_error)}"
+    estimates = materialize(swept.groupBy("model_name").agg(*named(**_RANKING, is_close=is_close)))
+
+    result = estimates.where("is_close").drop("is_close")
+    if doubtful := [row["model_name"] for row in estimates.where("NOT is_close").collect()]:
+        exact = evaluate(cases.where(cases["model_name"].isin(doubtful)), ["model_name"])
+        result = result.unionByName(exact.select(result.columns))
+    return result

@@ -106,9 +106,7 @@ def _closest(visitors: pa.RecordBatch, ids: np.ndarray, points: np.ndarray, k: i
     distances = np.sqrt(np.square(asking[rows] - points[columns]).sum(axis=1))
     ranked = np.lexsort((ids[columns], distances, rows))
     best = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
-    found = pa.StructArray.from_arrays(
-        [distances[best], ids[columns[best]]], ["distance", "neighbour_row_id"]
-    )
+    found = pa.StructArray.from_arrays([distances[best], ids[columns[best]]], ["distance", "neighbour_row_id"])
     return to_arrays(found, np.bincount(rows[best], minlength=len(asking)))
 
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from paysieve.functions.literals import derive, double_array, named
+from paysieve.functions.literals import derive, named
 from paysieve.functions.numeric import count_at_most
 from paysieve.runtime import deal_out, materialize, shuffle_width
 
@@ -24,12 +24,10 @@ def _with_ranges(df: DataFrame, order: str) -> DataFrame:
     ranges = min(_RANGES_PER_TASK * shuffle_width(df.sparkSession), _MAX_RANGES)
     shares = [step / ranges for step in range(1, ranges)]
     cuts = sorted(set(df.approxQuantile(order, shares, 0.25 / ranges)))
-    return derive(df, _range=count_at_most(double_array(cuts), f"double({order})", len(cuts)))
+    return derive(df, _range=count_at_most(cuts, f"double({order})"))
 
 
-def _carry_rows(
-    ranged: DataFrame, by: Sequence[str], measures: Sequence[str], direction: str
-) -> DataFrame:
+def _carry_rows(ranged: DataFrame, by: Sequence[str], measures: Sequence[str], direction: str) -> DataFrame:
     """Per group and range: the sum over the earlier ranges, and over all of them."""
     sums = ranged.groupBy(*by, "_range").agg(*named(**{name: f"sum({name})" for name in measures}))
     group = f"PARTITION BY {', '.join(by)}" if by else ""

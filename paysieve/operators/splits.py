@@ -9,13 +9,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from paysieve.columns import RAW_INPUTS, require_columns
 from paysieve.functions.draws import DEFAULT_SEED, random_key
 from paysieve.functions.literals import derive, listing, named
 from paysieve.functions.numeric import all_finite, finite_or, is_label
 from paysieve.functions.times import epoch_micros
 from paysieve.operators.selection import Positions, run_number
 from paysieve.runtime import materialize
-from paysieve.sources.tables import RAW_INPUTS, require_columns
 
 SPLITS = ("train", "validation", "test")
 IS_TRAIN = "split_name = 'train'"

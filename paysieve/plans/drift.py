@@ -6,22 +6,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.columns import COMPONENTS
 from paysieve.functions.literals import derive, double, listing, named
 from paysieve.functions.numeric import finite
 from paysieve.functions.stability import SIGNIFICANCE
 from paysieve.functions.times import day_of, week_of
 from paysieve.operators import drift
-from paysieve.operators.audit import KNOWN_VERSION, current_rows
+from paysieve.operators.audit import KNOWN_VERSION, current_rows, logged_amount_drift
 from paysieve.operators.drift import TRACKED_FEATURES, feature_values
 from paysieve.operators.keyed import lookup_join
 from paysieve.operators.splits import IS_HELD_OUT, IS_TRAIN, split_by_time
 from paysieve.runtime import materialize, new_folder, spread
 from paysieve.sources.outputs import publish
 from paysieve.sources.requests import read_requests
-from paysieve.sources.tables import COMPONENTS, read_history, read_table
+from paysieve.sources.tables import read_history, read_table
 
 MEASURED_INPUTS = ("amount", *COMPONENTS)
-MIN_LOGGED_ROWS = 5
 
 
 def _history_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -78,13 +78,6 @@ def split_drift(spark: SparkSession, data_dir: str, features: Sequence[str] = ME
     )
 
 
-def logged_amount_drift(history: DataFrame, current: DataFrame) -> DataFrame:
-    """The drift of the audit log's amounts from the history's; no row while the log is too short."""
-    is_long_enough = len(current.select("amount").take(MIN_LOGGED_ROWS)) == MIN_LOGGED_ROWS
-    report = drift.feature_drift(history, current, ["amount"])
-    return report if is_long_enough else report.limit(0)
-
-
 def audit_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amounts in the audit log against those of the history."""
     current = current_rows(read_table(spark, data_dir, "audit_writes"), "amount")

@@ -33,9 +33,7 @@ def _cases(
     return cases, listing(spark, model_name=models)
 
 
-def evaluation_metrics(
-    spark: SparkSession, data_dir: str, threshold: float = 0.5, costs: Costs = Costs()
-) -> DataFrame:
+def evaluation_metrics(spark: SparkSession, data_dir: str, threshold: float = 0.5, costs: Costs = Costs()) -> DataFrame:
     """Each model's confusion counts, rates, exact ranking quality, Brier score and money cost."""
     cases, models = _cases(spark, data_dir, ALL_MODELS)
     return metrics.evaluate(cases, ["model_name"], threshold, costs, models).drop("n_cases", "n_frauds")

@@ -23,6 +23,7 @@ from paysieve.sources.tables import read_history
 
 ROW_COLUMNS = ("row_id", "split_name", "is_fraud")
 FIGURES = ("n_rows", "n_frauds", *OUTCOMES, "precision", "recall", "f1", "pr_auc", "roc_auc", "total_cost")
+STRATEGIES = ("unweighted", "balanced", "undersampled", "smote")
 BENCHMARKED: Mapping[str, Learner] = {
     **CANDIDATES,
     "boosted_a": Boosted(trees=100, fraud_weight=100.0),
@@ -81,9 +82,10 @@ def train_anomaly_detector(
     It learns from the legitimate train rows or, without ``legitimate_only``, from all train rows
     whatever their label. Saves the detector and its quality on validation as ``models``.
     """
-    rows = SplitHistory.prepare(read_history(spark, data_dir)).feature_arrays()
+    prepared = SplitHistory.prepare(read_history(spark, data_dir))
+    rows = prepared.feature_arrays()
     is_normal = f"{IS_TRAIN} AND is_fraud = 0" if legitimate_only else IS_TRAIN
-    detector = grow_detector(rows.where(is_normal))
+    detector = grow_detector(rows.where(is_normal), prepared.outline.where(is_normal).count())
     raw = materialize(with_raw_score(rows, detector).select(*ROW_COLUMNS, "raw_score"))
     detector = fit_bounds(detector, raw.where(is_normal))
     scored = derive(raw, anomaly_score=detector.anomaly_score("raw_score"))
@@ -114,6 +116,16 @@ def cross_validated_calibration(
     return with_scores(rows.where(IS_HELD_OUT), columns).select(*ROW_COLUMNS, *columns)
 
 
+def _fit_with_strategy(train: DataFrame, strategy: str) -> tuple[dict[int, int], list[Classifier]]:
+    """The class sizes of a strategy's training set, and the baseline fitted on it."""
+    if strategy == "undersampled":
+        train = resampling.undersample(train)
+    elif strategy == "smote":
+        synthetic = resampling.synthesize_frauds(train, resampling.class_sizes(train))
+        train = resampling.oversampled(train, materialize(synthetic))
+    return resampling.class_sizes(train), [Logistic(balanced=strategy == "balanced").fit(train)]
+
+
 def imbalance_experiment(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, costs: Costs = Costs()
 ) -> DataFrame:
@@ -123,18 +135,8 @@ def imbalance_experiment(
     """
     rows = _model_input(spark, data_dir, _WITHOUT_TEST)
     train = rows.where(IS_TRAIN)
-    training_sets = {
-        "unweighted": lambda: train,
-        "balanced": lambda: train,
-        "undersampled": lambda: resampling.undersample(train),
-        "smote": lambda: resampling.oversampled(train, materialize(resampling.synthesize_frauds(train))),
-    }
-
-    def fit(strategy: str) -> tuple[dict[int, int], list[Classifier]]:
-        examples = training_sets[strategy]()
-        return resampling.class_sizes(examples), [Logistic(balanced=strategy == "balanced").fit(examples)]
-
-    sizes, models = (dict(zip(training_sets, part)) for part in zip(*map_concurrently(fit, training_sets)))
+    fits = map_concurrently(lambda strategy: _fit_with_strategy(train, strategy), STRATEGIES)
+    sizes, models = (dict(zip(STRATEGIES, part)) for part in zip(*fits))
     cases = comparison.score_cases(rows.where(IS_VALIDATION), models)
     table = comparison.measure(cases, list(models), costs).select(
         *named(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.literals import text
 from paysieve.operators import audit
-from paysieve.plans.drift import logged_amount_drift
 from paysieve.runtime import map_concurrently, materialize, new_folder
 from paysieve.sources.audit_log import AuditLog
 from paysieve.sources.outputs import Output
@@ -100,7 +99,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
         "decision": audit.decision_shares,
         "histogram": audit.risk_distribution,
         "recent": _recent,
-        "drift": lambda rows: logged_amount_drift(history, rows),
+        "drift": lambda rows: audit.logged_amount_drift(history, rows),
     }
     dashboard = Output(spark, f"{output_dir or new_folder(spark, 'monitoring')}/dashboard")
     with dashboard.writing() as folder:

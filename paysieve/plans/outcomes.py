@@ -42,9 +42,7 @@ def chargeback_cohort_metrics(
     """Write the labelled ``cohort`` and measure the logged risk scores against its labels."""
     current, reports = _log_and_reports(spark, data_dir, "risk_score", "decision", "model_version")
     path = f"{output_dir or new_folder(spark, 'chargebacks')}/cohort"
-    cohort, n_audited = concurrently(
-        lambda: publish(feedback.labelled_cohort(current, reports), path), current.count
-    )
+    cohort, n_audited = concurrently(lambda: publish(feedback.labelled_cohort(current, reports), path), current.count)
     measured = evaluate(derive(cohort, score="risk_score"), threshold=threshold, costs=costs)
     renamed = measured.withColumnRenamed("n_cases", "n_cohort").drop("n_frauds")
     return renamed.selectExpr(f"{n_audited}L AS n_audited", "*")

@@ -96,8 +96,9 @@ def smote_oversample(
 
     Writes ``resampled``, all train rows plus the synthetic ones, and returns the synthetic ones.
     """
-    train = SplitHistory.prepare(read_history(spark, data_dir)).feature_arrays(IS_TRAIN)
-    synthetic = materialize(resampling.synthesize_frauds(train, fraud_ratio, k, seed))
+    prepared = SplitHistory.prepare(read_history(spark, data_dir))
+    train, sizes = prepared.feature_arrays(IS_TRAIN), resampling.class_sizes(prepared.outline.where(IS_TRAIN))
+    synthetic = materialize(resampling.synthesize_frauds(train, sizes, fraud_ratio, k, seed))
     output_dir = output_dir or new_folder(spark, "oversample")
     publish(resampling.oversampled(train, synthetic), f"{output_dir}/resampled")
     return synthetic

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.literals import array, derive, double, named, text
 from paysieve.functions.numeric import is_probability, round_exact
 from paysieve.functions.times import day_of
+from paysieve.models import serving
 from paysieve.models.detector import with_normalized_anomaly
 from paysieve.models.inference import with_margin_breakdown, with_scores
 from paysieve.models.release import Release
-from paysieve.operators import feedback, scoring
+from paysieve.operators import feedback
 from paysieve.operators.features import with_feature_array
 from paysieve.runtime import concurrently, materialize, new_folder
 from paysieve.settings import Policy
@@ -24,6 +25,9 @@ from paysieve.sources.releases import LIVE_RELEASE, SHADOW_RELEASE
 from paysieve.sources.requests import read_requests
 from paysieve.sources.tables import read_table
 
+# What the audit log and the quarantine need to know beyond the response.
+_PASSED_ON = ("amount", "sent_at", "failed_field", "reason", "payload")
+
 
 def _checked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, "request_messages")
@@ -55,6 +59,24 @@ def request_features(spark: SparkSession, data_dir: str, version: str = LIVE_REL
     return featured.select("message_id", "transaction_id", "features")
 
 
+def judge_messages(
+    messages: DataFrame, release: Release, descriptions: Mapping[str, str], policy: Policy | None = None
+) -> DataFrame:
+    """One row per message of a table or stream: its response, or why it was refused. See ``Outcomes``."""
+    checked = requests.check_requests(requests.first_deliveries(messages))
+    return serving.respond(checked, release, descriptions, policy or Policy.resolve(), keep=_PASSED_ON)
+
+
+class Outcomes:
+    """The result of ``judge_messages``, computed once and sorted for the outputs that it goes to."""
+
+    def __init__(self, judged: DataFrame):
+        judged = materialize(judged)
+        self.refused = requests.refused(judged)
+        self.scored = judged.where(requests.IS_VALID)
+        self.responses = self.scored.drop(*_PASSED_ON)
+
+
 def score_requests(
     spark: SparkSession,
     data_dir: str,
@@ -68,17 +90,13 @@ def score_requests(
     ``responses`` and ``quarantine``, upserts ``audit``, and returns the responses.
     """
     output_dir = output_dir or new_folder(spark, "scoring")
-    served, descriptions, checked = concurrently(
-        lambda: releases.find_release(spark, data_dir, release),
-        lambda: releases.read_descriptions(spark, data_dir),
-        lambda: materialize(_checked_messages(spark, data_dir)),
-    )
-    policy = policy or Policy.resolve()
-    scored = materialize(scoring.respond(requests.accepted(checked), served, descriptions, policy, ["amount"]))
+    served, descriptions = releases.find_described_release(spark, data_dir, release)
+    messages = read_table(spark, data_dir, "request_messages")
+    outcomes = Outcomes(judge_messages(messages, served, descriptions, policy))
     responses, _, _ = concurrently(
-        lambda: publish(scored.drop("amount"), f"{output_dir}/responses"),
-        lambda: publish(requests.refused(checked), f"{output_dir}/quarantine"),
-        lambda: AuditLog(spark, f"{output_dir}/audit").record(scored),
+        lambda: publish(outcomes.responses, f"{output_dir}/responses"),
+        lambda: publish(outcomes.refused, f"{output_dir}/quarantine"),
+        lambda: AuditLog(spark, f"{output_dir}/audit").record(outcomes.scored),
     )
     return responses
 
@@ -101,7 +119,7 @@ def _under_every_release(
     for release in releases.read_releases(spark, data_dir):
         results.append(f"_result_{len(results)}")
         result = f"struct({text(release.version)} AS model_version, {', '.join(outputs)})"
-        rows = derive(apply(scoring.with_release_features(rows, release), release), **{results[-1]: result})
+        rows = derive(apply(serving.with_release_features(rows, release), release), **{results[-1]: result})
     return rows.selectExpr("message_id", f"inline({array(results)})")
 
 
@@ -135,20 +153,19 @@ def shadow_release_comparison(
     """Cross-tabulate two releases' decisions on the same requests, with what the labels said later."""
     rows = read_requests(spark, data_dir)
     for role, release in zip(("live", "shadow"), releases.read_releases(spark, data_dir, live, shadow)):
-        decided = scoring.decide(rows, release, policy or Policy.resolve())
+        decided = serving.decide(rows, release, policy or Policy.resolve())
         rows = decided.withColumnRenamed("decision", f"{role}_decision")
     return feedback.decision_agreement(rows, read_table(spark, data_dir, "label_feedback"))
 
 
 def linear_reason_codes(spark: SparkSession, data_dir: str, release: str = LIVE_RELEASE) -> DataFrame:
     """The up to three features that set each request furthest toward fraud from the mean request."""
-    served, descriptions, valid = concurrently(
-        lambda: releases.find_release(spark, data_dir, release),
-        lambda: releases.read_descriptions(spark, data_dir),
+    (served, descriptions), valid = concurrently(
+        lambda: releases.find_described_release(spark, data_dir, release),
         lambda: materialize(read_requests(spark, data_dir)),
     )
-    featured = scoring.with_release_features(valid, served)
-    explained = scoring.with_reasons(featured, served, descriptions, scoring.mean_features(featured, served))
+    featured = serving.with_release_features(valid, served)
+    explained = serving.with_reasons(featured, served, descriptions, serving.mean_features(featured, served))
     listed = explained.selectExpr("message_id", "posexplode_outer(reasons) AS (place, reason)")
     return listed.selectExpr("message_id", "place + 1 AS reason_no", "reason.*")
 
@@ -156,7 +173,7 @@ def linear_reason_codes(spark: SparkSession, data_dir: str, release: str = LIVE_
 def tree_attributions(spark: SparkSession, data_dir: str, release: str = SHADOW_RELEASE) -> DataFrame:
     """Each request's margin under a tree release, split exactly among the features (Shapley values)."""
     served = releases.find_release(spark, data_dir, release)
-    featured = scoring.with_release_features(read_requests(spark, data_dir), served)
+    featured = serving.with_release_features(read_requests(spark, data_dir), served)
     explained = with_margin_breakdown(featured, served.classifiers[0])
     return explained.select("message_id", "base_value", "margin", "contributions")
 
@@ -167,7 +184,7 @@ def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: releases.read_releases(spark, data_dir),
         lambda: materialize(read_requests(spark, data_dir)),
     )
-    return reduce(DataFrame.unionByName, (scoring.feature_importance(valid, one) for one in saved))
+    return reduce(DataFrame.unionByName, (serving.feature_importance(valid, one) for one in saved))
 
 
 def anomaly_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,13 +202,13 @@ def risk_routing(spark: SparkSession, data_dir: str, policy: Policy | None = Non
         supervised_probability="p_calibrated",
         anomaly_score="coalesce(anomaly_score, 0D)",
     )
-    return scoring.with_decision(scored, policy).select(
+    return serving.with_decision(scored, policy).select(
         "case_id",
         *named(
-            risk_score=round_exact("risk", scoring.SHOWN_DECIMALS),
+            risk_score=round_exact("risk", serving.SHOWN_DECIMALS),
             decision="decision",
-            supervised_probability=round_exact("supervised_probability", scoring.SHOWN_DECIMALS),
-            anomaly_score=round_exact("anomaly_score", scoring.SHOWN_DECIMALS),
+            supervised_probability=round_exact("supervised_probability", serving.SHOWN_DECIMALS),
+            anomaly_score=round_exact("anomaly_score", serving.SHOWN_DECIMALS),
             review_threshold=double(policy.review_threshold),
             decline_threshold=double(policy.decline_threshold),
         ),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import sys
 import tempfile
@@ -19,6 +20,7 @@ R = TypeVar("R")
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 _ROW_GROUP_BYTES = 128 << 20
@@ -68,6 +70,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return cores if _is_on_one_machine(spark) else max(cores, int(spark.conf.get(key)))
 
 
+def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
+    """One task per core, unless each would then get less than ``least`` or more than ``most`` of the work."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, math.ceil(work / least)), math.ceil(work / most))
+
+
 def deal_out(df: DataFrame, number: str) -> DataFrame:
     """Shuffle so that consecutive values of ``number`` go to consecutive tasks, noted in ``_task``."""
     tasks = shuffle_width(df.sparkSession)

@@ -63,7 +63,7 @@ class AuditLog:
         self._table.merge(derive(writes, message_id="bigint(NULL)"))
 
     def record(self, responses: DataFrame, batch: str | None = None) -> None:
-        """Log scored requests: as a change named after a stream's ``batch``, or as a full merge."""
+        """Log scored requests: as a change named after a stream's ``batch``, or as a one-off load."""
         rows = responses.select(
             "message_id",
             "transaction_id",
@@ -105,7 +105,7 @@ class AuditLog:
             if name.startswith("log_date="):
                 with self._table.writing(name.replace("log_date=", _DAY)) as folder:
                     files.move(self._spark, f"{staged}/{name}", folder)
-        self._table.compact_if_due()
+        self._table.compact()
         merged = journal.read().where(self._is_merged())
         return derive(merged, n_table_rows="sum(n_inserted) OVER (ORDER BY log_date)")
 

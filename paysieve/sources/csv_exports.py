@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.columns import COMPONENTS, RAW_INPUTS, doubles
 from paysieve.functions.literals import array, derive, named, text
 from paysieve.functions.numeric import finite
 from paysieve.operators.keyed import lookup_join
 from paysieve.runtime import materialize, spread
 from paysieve.sources import files
 from paysieve.sources.outputs import Table
-from paysieve.sources.tables import COMPONENTS, RAW_INPUTS, doubles
 
 # Name in the CSV header of each column of a labelled payment.
 HEADERS = {
@@ -111,9 +111,7 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         WHEN value RLIKE {text(_DECIMAL)} THEN double(value)
         ELSE double('nan') END"""
     body = derive(body, fields=_fields("line_text"))
-    body = derive(
-        body, numbers=f"transform(transform(positions, i -> get(fields, i)), value -> {number})"
-    )
+    body = derive(body, numbers=f"transform(transform(positions, i -> get(fields, i)), value -> {number})")
     label = f"numbers[{len(RAW_INPUTS)}]"
     reason = f"""CASE
         WHEN positions IS NULL

@@ -133,15 +133,16 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, label: str, unique: bool = False) -> None:
         """Insert or replace rows, once per label. ``unique`` says that no key is among them twice."""
         self.append(rows if unique else self._winners(rows), label)
-        self.compact_if_due()
+        self.compact()
 
     def merge(self, rows: DataFrame) -> None:
-        """Insert or replace rows and rewrite the table, for loads of about the table's own size."""
-        self.replace(self._winners(super().read().unionByName(rows)))
+        """Insert or replace a one-off load, and fold it in at once unless it is small beside the table."""
+        self.append(self._winners(rows), f"load-{self._last_number + 1}")
+        self.compact(max_folders=1)
 
-    def compact_if_due(self) -> None:
+    def compact(self, max_folders: int | None = None) -> None:
         """Fold the changes into a new full version if they have piled up."""
-        if len(self.current_folders) > self._max_changes and not self._is_mostly_unchanged():
+        if len(self.current_folders) > (max_folders or self._max_changes) and not self._is_mostly_unchanged():
             self.replace(self.read())
 
     def read(self) -> DataFrame:

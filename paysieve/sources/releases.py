@@ -18,7 +18,7 @@ from paysieve.models.detector import Detector
 from paysieve.models.release import Release
 from paysieve.models.trees import Tree
 from paysieve.operators.features import FEATURES, AmountFigures
-from paysieve.runtime import map_concurrently
+from paysieve.runtime import concurrently, map_concurrently
 from paysieve.sources import files
 from paysieve.sources.outputs import publish_documents, read_documents
 from paysieve.sources.tables import read_table, table_path
@@ -86,9 +86,7 @@ def read_descriptions(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return dict(catalog.select("feature", "description").collect())
 
 
-def save_release(
-    spark: SparkSession, release: Release, path: str, uncalibrated: Classifier | None = None
-) -> None:
+def save_release(spark: SparkSession, release: Release, path: str, uncalibrated: Classifier | None = None) -> None:
     """Publish a release at ``path``. Earlier releases there stay, but are no longer loaded."""
     publish_documents(
         spark,
@@ -118,3 +116,11 @@ def load_release(spark: SparkSession, path: str) -> Release:
 def find_release(spark: SparkSession, data_dir: str, name: str) -> Release:
     """The release published at the path ``name`` or, for a plain name, that of the model tables."""
     return load_release(spark, name) if "/" in name else read_releases(spark, data_dir, name)[0]
+
+
+def find_described_release(spark: SparkSession, data_dir: str, name: str) -> tuple[Release, dict[str, str]]:
+    """A release, as ``find_release`` finds it, and the reason texts to explain its decisions with."""
+    release, descriptions = concurrently(
+        lambda: find_release(spark, data_dir, name), lambda: read_descriptions(spark, data_dir)
+    )
+    return release, descriptions

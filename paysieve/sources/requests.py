@@ -12,11 +12,12 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.columns import COMPONENTS, RAW_INPUTS
 from paysieve.functions.literals import array, derive, double, double_array, switch, text
 from paysieve.functions.numeric import finite
 from paysieve.operators.keyed import drop_nearby_copies
 from paysieve.runtime import spread
-from paysieve.sources.tables import COMPONENTS, RAW_INPUTS, read_table
+from paysieve.sources.tables import read_table
 
 DEFAULT_TIME_S = 3600.0
 REQUEST_COLUMNS = ("message_id", "account_id", "sent_at", "transaction_id", *RAW_INPUTS)

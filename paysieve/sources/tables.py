@@ -6,14 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-COMPONENTS = tuple(f"v{number}" for number in range(1, 29))
-RAW_INPUTS = ("time_s", *COMPONENTS, "amount")
-
-
-def doubles(names: Iterable[str]) -> str:
-    """Schema text for a run of double columns."""
-    return ", ".join(f"{name} double" for name in names)
-
+from paysieve.columns import RAW_INPUTS, doubles, missing_columns, require_columns
 
 SCHEMAS = {
     "card_transactions": f"row_id bigint, account_id bigint, {doubles(RAW_INPUTS)}, is_fraud int",
@@ -57,21 +50,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def _lower_case_columns(df: DataFrame) -> set[str]:
-    return {column.lower() for column in df.columns}
-
-
-def require_columns(df: DataFrame, names: Iterable[str]) -> None:
-    """Refuse an input that lacks one of the columns."""
-    present = _lower_case_columns(df)
-    missing = [name for name in names if name not in present]
-    if missing:
-        raise ValueError(f"the input has no column {', '.join(missing)}")
-
-
-def read_history(
-    spark: SparkSession, data_dir: str, required: Iterable[str] = (*RAW_INPUTS, "is_fraud")
-) -> DataFrame:
+def read_history(spark: SparkSession, data_dir: str, required: Iterable[str] = (*RAW_INPUTS, "is_fraud")) -> DataFrame:
     """Read the labelled history: those of its declared columns that its files really hold.
 
     A declared schema alone would read an absent column as nulls and make every row unusable, so a
@@ -79,5 +58,5 @@ def read_history(
     """
     stored = spark.read.parquet(table_path(data_dir, "card_transactions"))
     require_columns(stored, required)
-    history, present = read_table(spark, data_dir, "card_transactions"), _lower_case_columns(stored)
-    return history.drop(*(name for name in history.columns if name not in present))
+    history = read_table(spark, data_dir, "card_transactions")
+    return history.drop(*missing_columns(stored, history.columns))

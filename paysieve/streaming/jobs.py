@@ -19,7 +19,7 @@ from paysieve.settings import Policy
 from paysieve.sources import files
 from paysieve.sources.audit_log import AuditLog
 from paysieve.sources.outputs import Output, publish_documents, read_documents
-from paysieve.sources.releases import LIVE_RELEASE, find_release, read_descriptions
+from paysieve.sources.releases import LIVE_RELEASE, find_described_release, find_release
 from paysieve.sources.tables import read_history, read_table
 from paysieve.streaming import monitors
 from paysieve.streaming.kafka import Topic
@@ -57,10 +57,9 @@ def stream_fraud_alerts(
     as "10 seconds" keeps it running. Returns the alerts that were written as files.
     """
     output_dir = output_dir or new_folder(spark, "alerts")
-    messages, served, descriptions = concurrently(
+    messages, (served, descriptions) = concurrently(
         lambda: live_messages(spark, source) if source else _replay(spark, data_dir, "request_messages", output_dir),
-        lambda: find_release(spark, data_dir, release),
-        lambda: read_descriptions(spark, data_dir),
+        lambda: find_described_release(spark, data_dir, release),
     )
     topic = Topic.at(alert_sink or "")
     written = alert_files(spark, alert_sink if alert_sink and not topic else f"{output_dir}/alerts")
@@ -79,10 +78,9 @@ def stream_audit_restart(
     """A recovery drill: seed ``audit``, stop the scoring stream after one batch, and restart it."""
     output_dir = output_dir or new_folder(spark, "restart")
     log = AuditLog(spark, f"{output_dir}/audit")
-    messages, served, descriptions, _ = concurrently(
+    messages, (served, descriptions), _ = concurrently(
         lambda: _replay(spark, data_dir, "request_messages", output_dir),
-        lambda: find_release(spark, data_dir, release),
-        lambda: read_descriptions(spark, data_dir),
+        lambda: find_described_release(spark, data_dir, release),
         lambda: log.exists() or log.apply_writes(read_table(spark, data_dir, "audit_writes")),
     )
     for run in (_run(output_dir, max_batches=1), _run(output_dir)):
@@ -139,9 +137,7 @@ def stream_drift_monitor(
             publish_documents(spark, path, bins=asdict(fitted))
         return monitors.DriftBaseline(**read_documents(spark, path)["bins"])
 
-    messages, baseline = concurrently(
-        lambda: _replay(spark, data_dir, "request_messages", output_dir), saved_baseline
-    )
+    messages, baseline = concurrently(lambda: _replay(spark, data_dir, "request_messages", output_dir), saved_baseline)
     statuses = monitors.daily_stability(messages, baseline)
     key = ["sent_date", "feature"]
     return keep_table_current(statuses, key, f"{output_dir}/statuses", _run(output_dir, max_batches))

@@ -1,4 +1,9 @@
-"""Decision counts and means of the audit log, kept current while writes replace each other."""
+"""Decision counts and means of the audit log, kept current while writes replace each other.
+
+Each transaction's last write lives in keyed state, so only a batch's own writes are shuffled. The
+figures are then summed afresh from that state, where it lies. This scan grows with the log, but
+unlike subtracting replaced writes from running sums it cannot build up rounding errors.
+"""
 
 from __future__ import annotations
 

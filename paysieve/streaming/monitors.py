@@ -14,10 +14,10 @@ from paysieve.functions.literals import array, derive, double, double_array, nam
 from paysieve.functions.numeric import is_probability
 from paysieve.functions.times import day_of, window_of
 from paysieve.models.release import Release
+from paysieve.models.serving import decide
 from paysieve.operators.audit import WRITE_ORDER
 from paysieve.operators.drift import Bins
 from paysieve.operators.feedback import REPORT_ORDER, conclusive_reports
-from paysieve.operators.scoring import decide
 from paysieve.settings import Policy
 from paysieve.sources.requests import IS_VALID, check_requests, first_deliveries, valid_requests
 

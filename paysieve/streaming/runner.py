@@ -74,9 +74,7 @@ def _stream_defaults(spark: SparkSession, run: Run) -> Iterator[None]:
             spark.conf.unset(key)
 
 
-def for_each_batch(
-    stream: DataFrame, handle: Callable[[Batch], None], run: Run, output_mode: str = "append"
-) -> None:
+def for_each_batch(stream: DataFrame, handle: Callable[[Batch], None], run: Run, output_mode: str = "append") -> None:
     """Hand every micro-batch to ``handle``, which must tolerate getting the last one again."""
     spark = stream.sparkSession
     enough = threading.Event()

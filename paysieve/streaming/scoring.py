@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.decisions import IS_ALERT
 from paysieve.models.release import Release
-from paysieve.operators.scoring import RESPONSE_SCHEMA, respond
-from paysieve.runtime import concurrently, materialize
+from paysieve.models.serving import RESPONSE_SCHEMA
+from paysieve.plans.scoring import Outcomes, judge_messages
+from paysieve.runtime import concurrently
 from paysieve.settings import Policy
-from paysieve.sources import requests
 from paysieve.sources.audit_log import AuditLog
 from paysieve.sources.outputs import Table
 from paysieve.streaming.runner import Batch, Run, for_each_batch
@@ -44,18 +45,14 @@ def score_stream(
     Every batch adds its refused messages to ``quarantine``, upserts its decisions into ``audit`` and
     sends each REVIEW or DECLINE to ``alerts``. All three ignore a batch that they already hold.
     """
-    spark, policy = messages.sparkSession, policy or Policy.resolve()
-    audit, quarantine = AuditLog(spark, f"{output_dir}/audit"), Table(spark, f"{output_dir}/quarantine")
-    checked = requests.check_requests(requests.first_deliveries(messages))
-    passed_on = ["amount", *(name for name in requests.REJECTION_COLUMNS if name != "message_id")]
+    audit = AuditLog(messages.sparkSession, f"{output_dir}/audit")
+    quarantine = Table(messages.sparkSession, f"{output_dir}/quarantine")
 
     def deliver(batch: Batch) -> None:
-        outcomes = materialize(batch.rows)
-        responses = outcomes.where(requests.IS_VALID)
-        concurrently(
-            lambda: quarantine.append(requests.refused(outcomes), batch.label),
-            lambda: audit.record(responses, batch.label),
-            lambda: alerts and alerts.append(responses.where(IS_ALERT).drop(*passed_on), batch.label),
-        )
-
-    for_each_batch(respond(checked, release, descriptions, policy, passed_on), deliver, run)
+        outcomes = Outcomes(batch.rows)
+        writes = [(audit.record, outcomes.scored), (quarantine.append, outcomes.refused)]
+        if alerts is not None:
+            writes.append((alerts.append, outcomes.responses.where(IS_ALERT)))
+        concurrently(*(partial(write, rows, batch.label) for write, rows in writes))
+
+    for_each_batch(judge_messages(messages, release, descriptions, policy), deliver, run)

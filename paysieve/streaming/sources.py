@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.runtime import task_count
 from paysieve.sources import files
 from paysieve.sources.outputs import Table
 from paysieve.sources.tables import SCHEMAS, read_table, table_path
@@ -13,7 +14,7 @@ from paysieve.streaming.kafka import Topic
 
 REPLAY_BATCHES = 3
 
-_BYTES_PER_SLICE = 128 << 20
+_BYTES_PER_SLICE = (1 << 20, 128 << 20)
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -24,9 +25,7 @@ def folder_stream(spark: SparkSession, folder: str, table: str, files_per_batch:
     return reader.parquet(folder)
 
 
-def replay(
-    spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def replay(spark: SparkSession, data_dir: str, table: str, work_dir: str, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A stored table as a stream of about ``batches`` batches.
 
     A table of enough files is streamed in place. Otherwise its rows are dealt into slices in
@@ -35,7 +34,7 @@ def replay(
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
     slices = Table(spark, f"{work_dir}/{table}", SCHEMAS[table])
     if not slices.current_folders and len(rows.inputFiles()) < batches:
-        per_batch = math.ceil((files.size_in_bytes(spark, folder) + 1) / (batches * _BYTES_PER_SLICE))
+        per_batch = task_count(spark, files.size_in_bytes(spark, folder) / batches, *_BYTES_PER_SLICE)
         slices.replace(rows.repartition(batches * per_batch))
     if slices.current_folders:
         rows, folder = slices.read(), slices.latest_folder()

@@ -6,8 +6,8 @@ from math import inf, nan
 
 import numpy as np
 
+from paysieve.columns import COMPONENTS
 from paysieve.operators.features import FEATURES
-from paysieve.sources.tables import COMPONENTS
 
 # The week in which New York's clocks jump forward.
 START = datetime(2031, 3, 7)

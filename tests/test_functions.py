@@ -8,7 +8,7 @@ import pytest
 
 from paysieve.functions import numeric, times
 from paysieve.functions.literals import double, double_array, text
-from paysieve.operators.scoring import with_decision
+from paysieve.models.serving import with_decision
 from paysieve.settings import POLICY_VARIABLES, Policy
 from tests.support import frame
 
@@ -40,6 +40,12 @@ def test_broken_numbers_are_neither_finite_nor_probabilities(spark):
     assert evaluate(numeric.clip("x"), [-1.0, 0.5, 2.0, None]) == [0.0, 0.5, 1.0, None]
 
 
+@pytest.mark.parametrize("n_edges", [0, 1, 5, 64, 65, 1024])
+def test_edges_are_counted_like_a_sorted_search(spark, n_edges):
+    edges, values = [float(i // 2) for i in range(n_edges)], [i / 2 for i in range(-2, n_edges + 2)]
+    assert evaluate(numeric.count_at_most(edges, "x"), values) == np.searchsorted(edges, values, "right").tolist()
+
+
 @pytest.mark.parametrize("n_knots", [1, 2, 7, 64])
 def test_interpolation_equals_numpys(spark, n_knots):
     random = np.random.default_rng(n_knots)

@@ -54,6 +54,10 @@ def test_upserts_pick_the_same_winners_before_and_after_compaction(spark, tmp_pa
 
     table.upsert(frame([("c", 0, "late")], ROWS), "three")
     table.upsert(frame([("c", 9, "replayed label")], ROWS), "two")
+    assert len(table.current_folders) == (4 if untouched else 1), "small changes must not rewrite a large table"
+    assert content(table) == expected
+
+    table.merge(frame(expected, ROWS))
     assert len(table.current_folders) == 1
     assert content(table) == expected
 

@@ -73,19 +73,20 @@ def test_undersampling_keeps_all_frauds_and_ten_legitimate_rows_each(spark, real
     assert_unbiased(kept, train.values(), "time_s")
 
 
-@pytest.mark.parametrize(
-    "rebalance, frauds, legitimate, complaint",
-    [
-        (resampling.undersample, 0, 5, "no frauds"),
-        (resampling.undersample, 2, 19, "20 legitimate"),
-        (resampling.synthesize_frauds, 1, 99, "two frauds"),
-        (resampling.synthesize_frauds, 2, 59, "already reached"),
-    ],
-)
-def test_impossible_rebalancing_is_a_clear_error(spark, rebalance, frauds, legitimate, complaint):
-    train = frame([(i, [1.0 * i], int(i < frauds)) for i in range(frauds + legitimate)], POINTS)
+def two_classes(frauds, legitimate):
+    return frame([(i, [1.0 * i], int(i < frauds)) for i in range(frauds + legitimate)], POINTS)
+
+
+@pytest.mark.parametrize("frauds, legitimate, complaint", [(0, 5, "no frauds"), (2, 19, "20 legitimate")])
+def test_impossible_undersampling_is_a_clear_error(spark, frauds, legitimate, complaint):
+    with pytest.raises(ValueError, match=complaint):
+        resampling.undersample(two_classes(frauds, legitimate))
+
+
+@pytest.mark.parametrize("frauds, legitimate, complaint", [(1, 99, "two frauds"), (2, 59, "already reached")])
+def test_impossible_oversampling_is_a_clear_error(spark, frauds, legitimate, complaint):
     with pytest.raises(ValueError, match=complaint):
-        rebalance(train)
+        resampling.synthesize_frauds(two_classes(frauds, legitimate), {0: legitimate, 1: frauds})
 
 
 def test_synthetic_frauds_lie_between_true_neighbours(spark, realistic, tmp_path):
