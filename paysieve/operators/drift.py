@@ -53,32 +53,39 @@ def _tag_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _reference_quantile(q: float) -> str:
-    """Aggregate over ranked reference values: the exact, linearly interpolated quantile."""
-    position = f"(n_reference_total - 1) * {double(q)}"
-    below, above = (f"min(IF(n_reference_so_far > {edge}({position}), value, NULL))" for edge in ("floor", "ceil"))
-    return f"{below} + ({above} - {below}) * ((max(n_reference_total) - 1) * {double(q)} % 1D)"
+def _decile_edges(summary: DataFrame) -> DataFrame:
+    """Add ``edges``, interpolated between the ``landmarks``: values with the rank at which each ends."""
+    position = "(n_ranked - 1) * q"
+    below, above = (
+        f"array_min(filter(landmarks, mark -> mark.last_rank > {edge}({position}))).value" for edge in ("floor", "ceil")
+    )
+    deciles = f"transform({double_array(DECILES)}, q -> {below} + ({above} - {below}) * ({position} % 1D))"
+    return derive(summary, edges=stability.bin_edges(deciles)).drop("n_ranked", "landmarks")
 
 
-def _rank_summary(counts: DataFrame, series: list[str], sample: list[str]) -> DataFrame:
+def _rank_summary(counts: DataFrame, series: Sequence[str], periods: Sequence[str]) -> DataFrame:
     """The KS statistic of each current sample and the decile edges of each reference sample.
 
     Between two current values the gap between the two distributions moves in one direction only,
     so its extremes lie at a current value or just before one.
     """
-    ranked = running_totals(counts, "value", {"n_reference": series, "n_current": sample}, ties=True)
+    measures = {"n_reference": series, "n_current": [*series, *periods]}
+    ranked = running_totals(counts, "value", measures, ties=True)
     gaps = (
-        f"""abs(try_divide(n_current_{upto}, n_current_total)
-            - try_divide(n_reference_{upto}, n_reference_total))"""
+        f"abs(try_divide(n_current_{upto}, n_current_total) - try_divide(n_reference_{upto}, n_reference_total))"
         for upto in ("so_far", "before")
     )
-    summary = ranked.groupBy(*sample).agg(
+    # At most five values per tenth of the reference lie within two ranks of its border.
+    is_landmark = """NOT is_current AND
+        (n_reference_before - 2) * 10 DIV n_reference_total < (n_reference_so_far + 2) * 10 DIV n_reference_total"""
+    summary = ranked.groupBy(*series, "is_current", *periods).agg(
         *named(
             ks_statistic=f"max(greatest({', '.join(gaps)}))",
-            deciles=array(map(_reference_quantile, DECILES)),
+            n_ranked="max(n_reference_total)",
+            landmarks=f"collect_list(IF({is_landmark}, struct(n_reference_so_far AS last_rank, value), NULL))",
         )
     )
-    return materialize(summary)
+    return materialize(_decile_edges(summary))
 
 
 def compare_distributions(
@@ -96,9 +103,9 @@ def compare_distributions(
     series, sample = list(series), [*series, "is_current", *periods]
     sides = _tag_sides(reference, current)
     counts = materialize(sides.groupBy(*sample, "value").agg(*named(**_BOTH_SIDES)))
-    summary = _rank_summary(counts, series, sample)
+    summary = _rank_summary(counts, series, periods)
 
-    edges = summary.where("NOT is_current").select(*series, *named(edges=stability.bin_edges("deciles")))
+    edges = summary.where("NOT is_current").select(*series, "edges")
     binned = lookup_join(counts, edges, series, spread_by="value", how="left").select(
         *sample,
         *named(
@@ -107,7 +114,7 @@ def compare_distributions(
             weight="n_reference + n_current",
         ),
     )
-    parts = binned.unionByName(summary.drop("deciles"), allowMissingColumns=True)
+    parts = binned.unionByName(summary.drop("edges"), allowMissingColumns=True)
     if expected is not None:
         parts = parts.unionByName(derive(expected, is_current="true"), allowMissingColumns=True)
     samples = parts.groupBy(*sample).agg(

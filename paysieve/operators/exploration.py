@@ -11,6 +11,7 @@ from paysieve.functions.literals import derive, double, named, switch
 from paysieve.functions.numeric import denoise, finite
 from paysieve.operators.keyed import lookup_join
 from paysieve.operators.selection import exact_quantiles
+from paysieve.runtime import materialize
 
 _FENCE_IQRS = 1.5
 
@@ -57,7 +58,7 @@ def density_curves(values: DataFrame, by: Sequence[str], points: int = 200) -> D
             highest="max(value)",
         )
     )
-    grids = spans.where("lowest < highest AND bandwidth > 0D").select(
+    grids = materialize(spans).where("lowest < highest AND bandwidth > 0D").select(
         *by,
         "n_values",
         "bandwidth",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.draws import random_index
 from paysieve.functions.literals import derive, named
-from paysieve.runtime import materialize, shuffle_width
+from paysieve.runtime import shuffle_width
 
 MAX_BROADCAST_ROWS = 200_000
 
@@ -55,8 +55,11 @@ def salted_join(
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join to a narrow table that is usually small: broadcast if a count proves it, else salted."""
-    lookup = materialize(lookup)
+    """Join to a narrow table that is usually small: broadcast if a count proves it, else salted.
+
+    ``lookup`` is read twice and should be materialized.
+    """
+    # The count stops at the limit, so one task can do it.
     if lookup.coalesce(1).limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(key), how)
     return salted_join(rows, lookup, key, spread_by, how)

@@ -47,6 +47,7 @@ class _Boxes:
 
     axes: np.ndarray
     cuts: np.ndarray
+    largest_share: float
 
     @classmethod
     def from_sample(cls, sample: np.ndarray, depth: int) -> _Boxes:
@@ -63,7 +64,8 @@ class _Boxes:
                 parts += [part, part]
             axes.append(axis)
             cuts.append(cut)
-        return cls(np.array(axes, dtype=int), np.array(cuts))
+        fullest = max(map(len, parts[len(cuts) :]))
+        return cls(np.array(axes, dtype=int), np.array(cuts), (fullest + 1) / (len(sample) + 1))
 
     def within(self, points: np.ndarray, radii: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of point and box, by point: its own box, and with radii every box within reach."""
@@ -139,12 +141,12 @@ def _search(residents: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
 
 
 def _search_boxes(points: DataFrame, size: int, k: int, reach: float, block_rows: int) -> DataFrame:
-    """The two-step search. Beyond the largest number of boxes, each box is dealt into blocks."""
+    """The two-step search. If boxes would be too large for a task, each is dealt into several blocks."""
     depth = (min(math.ceil(size / block_rows), MAX_BOXES) - 1).bit_length()
-    shards = math.ceil(size / (block_rows * 2**depth))
     rate = _SAMPLE_ROWS_PER_BOX * 2**depth / size
     sample = points.where(f"{random_fraction('row_id', 'boxes')} < {double(rate)}").select("features")
     boxes = _Boxes.from_sample(_points(sample.toArrow()["features"]), depth)
+    shards = math.ceil(size * boxes.largest_share / (2 * block_rows))
 
     @F.arrow_udf("bigint")
     def own_box(features: pa.Array) -> pa.Array:
@@ -152,8 +154,12 @@ def _search_boxes(points: DataFrame, size: int, k: int, reach: float, block_rows
 
     @F.arrow_udf("array<bigint>")
     def boxes_in_reach(features: pa.Array, radii: pa.Array) -> pa.Array:
-        owners, reached = boxes.within(_points(features), radii.to_numpy())
-        return to_arrays(reached, np.bincount(owners, minlength=len(features)))
+        parts = []
+        for first in range(0, len(features), _VISITORS_PER_STEP):
+            some = slice(first, first + _VISITORS_PER_STEP)
+            owners, reached = boxes.within(_points(features[some]), radii[some].to_numpy())
+            parts.append(to_arrays(reached, np.bincount(owners)))
+        return pa.concat_arrays(parts)
 
     boxed = points.withColumn("box", own_box("features"))
     housed = materialize(derive(boxed, block=f"box * {shards} + {random_index('row_id', shards, 'shard')}"))
@@ -173,7 +179,7 @@ def _search_boxes(points: DataFrame, size: int, k: int, reach: float, block_rows
 def _neighbours_of_copies(points: DataFrame, firsts: DataFrame, k: int) -> DataFrame:
     """For the rows beyond the first k + 1 of an equal group: the group's first k, at distance 0."""
     groups = firsts.groupBy("features").agg(*named(ids="sort_array(collect_list(row_id))"))
-    copies = lookup_join(points, groups.where(f"size(ids) > {k}"), ["features"], spread_by="row_id")
+    copies = lookup_join(points, materialize(groups.where(f"size(ids) > {k}")), ["features"], spread_by="row_id")
     listed = copies.where(f"row_id > ids[{k}]").selectExpr("row_id", f"posexplode(slice(ids, 1, {k}))")
     return listed.select("row_id", *named(neighbour_no="pos + 1", neighbour_row_id="col", distance="0D"))
 

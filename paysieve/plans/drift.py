@@ -91,7 +91,7 @@ def risk_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = named(model_version=KNOWN_VERSION, week_start=week_of("logged_at"), value="risk_score")
     scores = materialize(current.where(finite("risk_score")).select("write_id", *columns))
     first_weeks = scores.groupBy("model_version").agg(*named(first_week="min(week_start)"))
-    dated = lookup_join(scores, first_weeks, ["model_version"], spread_by="write_id")
+    dated = lookup_join(scores, materialize(first_weeks), ["model_version"], spread_by="write_id")
     report = drift.compare_distributions(
         dated.where("week_start = first_week").select("model_version", "value"),
         dated.where("week_start > first_week").select("model_version", "week_start", "value"),

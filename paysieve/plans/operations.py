@@ -34,7 +34,10 @@ def audit_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def audit_daily_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the writes into ``audit`` day by day, skipping finished days, and report on each merge."""
+    """Merge the writes into ``audit`` day by day, and report on each merge.
+
+    Finished days are skipped, so writes that turn up for one of them later belong in ``audit_upsert``.
+    """
     log = AuditLog(spark, f"{output_dir or new_folder(spark, 'merge')}/audit")
     return log.merge_days(read_table(spark, data_dir, "audit_writes"))
 

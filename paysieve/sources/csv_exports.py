@@ -104,7 +104,7 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     Every line that is neither blank nor a file's first is in exactly one of the two results.
     """
     lines = _read_lines(spark, path)
-    body = lookup_join(lines, _layouts(lines), ["file_path"], spread_by="line_text")
+    body = lookup_join(lines, materialize(_layouts(lines)), ["file_path"], spread_by="line_text")
     body = body.where(f"place != header_place AND line_text RLIKE {text(_NOT_BLANK)}")
     number = f"""CASE
         WHEN value IN ({', '.join(map(text, NULL_WORDS))}) THEN NULL

@@ -7,6 +7,7 @@ previous one in place, and nothing is ever deleted. Each output has one writer a
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from pyspark.sql.types import StructType
 from paysieve.operators.keyed import latest_per_key
 from paysieve.sources import files
 
+log = logging.getLogger(__name__)
+
 _FULL = "full"
 _MARKER = "_SUCCESS"
 _FOLDER_NAME = re.compile(r"(\d{8})-(.+)")
@@ -49,6 +52,7 @@ class Output:
         if not files.exists(self.spark, f"{folder}/{_MARKER}"):
             files.write_bytes(self.spark, f"{folder}/{_MARKER}", b"")
         self._writes.append(_Write(label, folder))
+        log.info("wrote %s", folder)
 
     @property
     def labels(self) -> set[str]:

@@ -5,6 +5,7 @@ A release's size follows from its settings, such as tree count and depth, and no
 
 from __future__ import annotations
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
@@ -86,18 +87,26 @@ def read_descriptions(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return dict(catalog.select("feature", "description").collect())
 
 
+def _documents(release: Release) -> dict:
+    """Everything that decides a release's scores."""
+    return {
+        "classifiers": [classifier.to_record() for classifier in release.classifiers],
+        "detector": release.detector and release.detector.to_record(),
+        "amount_figures": asdict(release.amount_figures),
+        "feature_names": release.feature_names,
+    }
+
+
 def save_release(spark: SparkSession, release: Release, path: str, uncalibrated: Classifier | None = None) -> None:
-    """Publish a release at ``path``. Earlier releases there stay, but are no longer loaded."""
-    publish_documents(
-        spark,
-        path,
-        classifiers=[classifier.to_record() for classifier in release.classifiers],
-        uncalibrated=uncalibrated and uncalibrated.to_record(),
-        detector=release.detector and release.detector.to_record(),
-        amount_figures=asdict(release.amount_figures),
-        feature_names=release.feature_names,
-        metadata=release.metadata or None,
-    )
+    """Publish a release at ``path``, and check that it loads with every number unchanged.
+
+    Earlier releases there stay, but are no longer loaded.
+    """
+    documents = _documents(release)
+    raw = uncalibrated and uncalibrated.to_record()
+    publish_documents(spark, path, **documents, uncalibrated=raw, metadata=release.metadata or None)
+    if json.dumps(_documents(load_release(spark, path))) != json.dumps(documents):
+        raise OSError(f"the release at {path} does not load as it was saved")
 
 
 def load_release(spark: SparkSession, path: str) -> Release:

@@ -12,8 +12,8 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paysieve.columns import COMPONENTS, RAW_INPUTS
-from paysieve.functions.literals import array, derive, double, double_array, switch, text
+from paysieve.columns import COMPONENTS, RAW_INPUTS, doubles
+from paysieve.functions.literals import array, double, double_array, switch, text
 from paysieve.functions.numeric import finite
 from paysieve.operators.keyed import drop_nearby_copies
 from paysieve.runtime import spread
@@ -24,8 +24,9 @@ REQUEST_COLUMNS = ("message_id", "account_id", "sent_at", "transaction_id", *RAW
 REJECTION_COLUMNS = ("message_id", "sent_at", "failed_field", "reason", "payload")
 IS_VALID = "failed_field IS NULL"
 
-# Value of each raw input when its key is absent. NaN marks a number that is missing or broken.
-_DEFAULTS = (DEFAULT_TIME_S, *(0.0 for _ in COMPONENTS), math.nan)
+# The JSON key of each raw input, and its value when absent. NaN marks a missing or broken number.
+_NUMBER_KEYS = {"time": DEFAULT_TIME_S, **{name.upper(): 0.0 for name in COMPONENTS}, "amount": math.nan}
+_REQUEST_SCHEMA = f"struct<seal string, transaction_id string, {doubles(_NUMBER_KEYS)}>"
 
 _REASONS = {
     "payload": "the payload must be exactly one standard JSON object",
@@ -35,6 +36,12 @@ _REASONS = {
     "timestamp": "timestamp must be text or null",
 }
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
+_MARKED_STRING = r'"\$$1'
+
+# What the request schema cannot judge: nulls, lower-case or escaped keys, and ids that are not text.
+# Their first letters stand apart from the rest, which makes the search three times as fast.
+_BEYOND_THE_SCHEMA = r'[nv\\t](ull|(?<="v)[0-9]|(?<=\\)u|(ransaction_id|imestamp)"\s*:\s*+[^"])'
 _STRICT = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'unparsed')"""
@@ -42,77 +49,77 @@ _STRICT = """map(
 # Spark stops reading at the end of the first JSON value, so it would accept trailing text. Placing
 # the payload in an array between two seals, which it cannot forge, makes the parser check all of it.
 _SEAL = """concat('{"seal":', xxhash64(payload), '}')"""
-_ENVELOPE = f"""concat('{{"items":[', {_SEAL}, ',', payload, ',', {_SEAL}, ']}}')"""
 
 
-def _envelope_type(number_type: str, upper_prefix: str) -> str:
-    upper = [f"{upper_prefix}{name.upper()}" for name in COMPONENTS]
-    numbers = ", ".join(f"`{key}`: {number_type}" for key in ("time", "amount", *upper, *COMPONENTS))
-    request = f"struct<seal: string, transaction_id: variant, `timestamp`: variant, {numbers}>"
-    return f"struct<items: array<{request}>, unparsed: string>"
+def _parse_object(payload: str, schema: str) -> str:
+    """The payload read as ``schema``, or null unless it is exactly one JSON object that fits it."""
+    envelope = f"""concat('{{"items":[', {_SEAL}, ',', {payload}, ',', {_SEAL}, ']}}')"""
+    parsed = f"from_json({envelope}, 'items array<{schema}>, unparsed string', {_STRICT})"
+    seals = " AND ".join(f"get(found.items, {i}).seal = string(xxhash64(payload))" for i in (0, 2))
+    is_intact = f"found.unparsed IS NULL AND size(found.items) = 3 AND {seals}"
+    return f"transform(array({parsed}), found -> IF({is_intact}, found.items[1], NULL))[0]"
+
 
+def _typed_reading(request: str) -> str:
+    """The id and the raw inputs of a request that fits the schema."""
+    numbers = array(f"coalesce({request}.{key}, {double(default)})" for key, default in _NUMBER_KEYS.items())
+    return f"struct({request}.transaction_id AS id, true AS id_is_text, true AS stamp_is_text, {numbers} AS numbers)"
 
-def _parse(number_type: str) -> str:
-    """The parsed envelope. The cast renames V1, which Spark could not tell from v1 afterwards."""
-    parsed = f"from_json({_ENVELOPE}, '{_envelope_type(number_type, '')}', {_STRICT})"
-    return f"CAST({parsed} AS {_envelope_type(number_type, 'upper_')})"
 
+def _literal_reading(keys: str, values: str) -> str:
+    """The same from a request's keys and values, last first, in which every string begins with a $."""
 
-def _unwrap(envelope: str) -> str:
-    """The request in a parsed envelope, or null unless it is the only thing between the seals."""
-    seals = (f"get({envelope}.items, {i}).seal = string(xxhash64(payload))" for i in (0, 2))
-    intact = f"{envelope}.unparsed IS NULL AND size({envelope}.items) = 3 AND {' AND '.join(seals)}"
-    return f"IF({intact}, get({envelope}.items, 1), NULL)"
+    def place(key: str) -> str:
+        return f"nullif(int(array_position({keys}, concat('$', {key}))), 0) - 1"
 
+    def value(key: str) -> str:
+        return f"get({values}, {place(text(key))})"
 
-def _number_fields(request: str, time: str) -> list[str]:
-    components = (f"coalesce({request}.upper_{name}, {request}.{name})" for name in COMPONENTS)
-    return [time, *components, f"{request}.amount"]
+    places = f"transform({array(map(text, _NUMBER_KEYS))}, key -> coalesce({place('key')}, {place('lower(key)')}))"
+    content = f"substr({values}[place], IF(startswith({values}[place], '$'), 2, 1))"
+    numbers = f"""transform({places}, (place, i) -> CASE
+        WHEN place IS NULL OR {keys}[place] = '$time' AND {values}[place] IS NULL
+            THEN {double_array(_NUMBER_KEYS.values())}[i]
+        WHEN {content} RLIKE {text(_JSON_NUMBER)} THEN double({content})
+        ELSE double('nan') END)"""
+    return f"""struct(
+        substr({value("transaction_id")}, 2) AS id,
+        startswith({value("transaction_id")}, '$') AS id_is_text,
+        startswith({value("timestamp")}, '$') AS stamp_is_text,
+        {numbers} AS numbers)"""
 
 
 def _decode(messages: DataFrame) -> DataFrame:
-    """Add ``_numbers`` (the raw inputs with defaults, null for a bad payload), ``_id`` and ``_stamp``.
+    """Add ``_read``: the request's id and raw inputs, or null if the payload is not one JSON object.
 
-    Nearly all payloads are read once, with numbers typed as doubles. That reading cannot take quoted
-    numbers or tell null from absent, so such payloads are read again with variant fields.
+    Nearly all payloads are read against the request schema. The others, such as those with quoted
+    numbers, are read as a map of texts, which is slower but tells apart all that the rules need.
     """
-    plain = derive(messages, _plain=f"IF(payload RLIKE 'null', NULL, {_parse('double')})")
-    plain = derive(plain, _plain=_unwrap("_plain"))
-    both = derive(plain, _mixed=f"IF(_plain IS NULL, {_parse('variant')}, NULL)")
-    both = derive(both, _mixed=_unwrap("_mixed"))
-
-    plain_numbers = array(
-        f"coalesce({field}, {double(default)})"
-        for field, default in zip(_number_fields("_plain", "_plain.time"), _DEFAULTS)
-    )
-    variants = array(_number_fields("_mixed", "IF(is_variant_null(_mixed.time), NULL, _mixed.time)"))
-    mixed_numbers = f"""transform({variants}, (field, i) -> CASE
-        WHEN field IS NULL THEN {double_array(_DEFAULTS)}[i]
-        ELSE coalesce(
-            try_cast(regexp_substr(try_cast(field AS string), {text(_JSON_NUMBER)}) AS double),
-            double('nan'))
-        END)"""
-    return derive(
-        both,
-        _numbers=f"""CASE
-            WHEN _plain IS NOT NULL THEN {plain_numbers}
-            WHEN _mixed IS NOT NULL THEN {mixed_numbers} END""",
-        _id="coalesce(_plain.transaction_id, _mixed.transaction_id)",
-        _stamp="coalesce(_plain.timestamp, _mixed.timestamp)",
+    typed = _parse_object("payload", _REQUEST_SCHEMA)
+    marked = f"""regexp_replace(payload, {text(_JSON_STRING)}, {text(_MARKED_STRING)})"""
+    return messages.selectExpr(
+        "*",
+        f"IF(payload RLIKE {text(_BEYOND_THE_SCHEMA)}, NULL, {typed}) AS _typed",
+        f"IF(_typed IS NULL, {_parse_object(marked, 'map<string, string>')}, NULL) AS _entries",
+        "reverse(map_keys(_entries)) AS _keys",
+        "reverse(map_values(_entries)) AS _values",
+        f"""CASE
+            WHEN _typed IS NOT NULL THEN {_typed_reading("_typed")}
+            WHEN _keys IS NOT NULL THEN {_literal_reading("_keys", "_values")} END AS _read""",
     )
 
 
 def _failed_field() -> str:
-    number = {name: f"_numbers[{i}]" for i, name in enumerate(RAW_INPUTS)}
-    faults = {
-        "payload": "_numbers IS NULL",
-        "transaction_id": "schema_of_variant(_id) NOT IN ('STRING', 'VOID')",
-        "amount": f"NOT ({finite(number['amount'])} AND {number['amount']} > 0D)",
-        "time": f"NOT ({finite(number['time_s'])} AND {number['time_s']} >= 0D)",
-        "timestamp": "schema_of_variant(_stamp) NOT IN ('STRING', 'VOID')",
-        **{name: f"NOT {finite(number[name])}" for name in COMPONENTS},
-    }
-    return f"CASE {' '.join(f'WHEN {fault} THEN {text(name)}' for name, fault in faults.items())} END"
+    """The first field that breaks its rule, or null."""
+    time, amount = (f"_read.numbers[{RAW_INPUTS.index(name)}]" for name in ("time_s", "amount"))
+    are_finite = f"transform(slice(_read.numbers, 2, {len(COMPONENTS)}), x -> {finite('x')})"
+    return f"""CASE
+        WHEN _read IS NULL THEN 'payload'
+        WHEN NOT _read.id_is_text THEN 'transaction_id'
+        WHEN NOT ({finite(amount)} AND {amount} > 0D) THEN 'amount'
+        WHEN NOT ({finite(time)} AND {time} >= 0D) THEN 'time'
+        WHEN NOT _read.stamp_is_text THEN 'timestamp'
+        ELSE get({array(map(text, COMPONENTS))}, int(array_position({are_finite}, false)) - 1) END"""
 
 
 def check_requests(messages: DataFrame) -> DataFrame:
@@ -125,8 +132,8 @@ def check_requests(messages: DataFrame) -> DataFrame:
     made_id = "format_string('tx_%012x', message_id)"
     outcome = f"""named_struct(
         'failed_field', {_failed_field()},
-        'transaction_id', coalesce(nullif(try_cast(_id AS string), ''), {made_id}),
-        '_inputs', _numbers)"""
+        'transaction_id', coalesce(nullif(_read.id, ''), {made_id}),
+        '_inputs', _read.numbers)"""
     decoded = _decode(messages).selectExpr(*messages.columns, f"{outcome} AS _outcome")
     # A filter cannot be pushed below a generator, where it would parse every payload once more.
     checked = decoded.selectExpr(*messages.columns, "inline(array(_outcome))")

@@ -93,12 +93,12 @@ def for_each_batch(stream: DataFrame, handle: Callable[[Batch], None], run: Run,
     with _STARTING, _stream_defaults(spark, run):
         query = writer.start(checkpointLocation=run.progress_dir)
     try:
-        while query.isActive and not enough.wait(0.02):
-            pass
+        while run.max_batches and query.isActive and not enough.is_set():
+            enough.wait(timeout=0.1)
+        if not enough.is_set():
+            query.awaitTermination()
     finally:
         query.stop()
-    if not enough.is_set():
-        query.awaitTermination()
 
 
 def keep_table_current(aggregates: DataFrame, key: list[str], path: str, run: Run) -> DataFrame:

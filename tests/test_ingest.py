@@ -1,12 +1,16 @@
 """CSV exports and JSON requests. All lines and payloads, broken or not, are made up for the tests."""
 
 import csv
+import json
+import math
 import re
 from collections import Counter, defaultdict
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
+from paysieve.columns import COMPONENTS, RAW_INPUTS
 from paysieve.plans import ingest, scoring
 from paysieve.sources import csv_exports
 from paysieve.sources.outputs import Output, Table, read_documents
@@ -123,6 +127,46 @@ def test_each_payload_fails_at_its_first_broken_field(spark):
     assert [checked[0][name] for name in ("transaction_id", "time_s", "v1")] == ["tx_000000000000", 3600.0, 0.0]
 
 
+def read_strictly(payload):
+    """The field at fault, or else time, components and amount, by way of Python's own parser."""
+
+    def number(value):
+        if isinstance(value, str) and re.fullmatch(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?", value):
+            value = float(value)
+        return value if isinstance(value, float) and math.isfinite(value) else math.nan
+
+    try:
+        request = json.loads(payload, parse_int=float, parse_constant=int)
+    except ValueError:
+        return "payload"
+    if not isinstance(request, dict):
+        return "payload"
+    amount, time = number(request.get("amount")), number(3600.0 if request.get("time") is None else request["time"])
+    components = {name: number(request.get(name.upper(), request.get(name, 0.0))) for name in COMPONENTS}
+    rules = {
+        "transaction_id": isinstance(request.get("transaction_id"), str | None),
+        "amount": amount > 0,
+        "time": time >= 0,
+        "timestamp": isinstance(request.get("timestamp"), str | None),
+        **{name: math.isfinite(value) for name, value in components.items()},
+    }
+    return next((name for name, holds in rules.items() if not holds), [time, *components.values(), amount])
+
+
+def test_randomly_damaged_payloads_are_judged_as_a_strict_parser_would(spark):
+    random = Random(0)
+    scraps = [*'{}[]",:\\ \t\n-+.0e5é', "", "null", "true", "NaN", '"V7":', '"v7":"8",', '{"a":1,"a":[{}]}', "//"]
+    payloads = []
+    for payload in random.choices([payload for payload, _ in PAYLOADS if payload], k=20_000):
+        for _ in range(random.choice((1, 1, 2))):
+            start = random.randrange(len(payload) + 1)
+            payload = payload[:start] + random.choice(scraps) + payload[start + random.choice((0, 0, 1, 4)) :]
+        payloads.append(payload)
+    for row in records(check_requests(frame(enumerate(payloads), "message_id bigint, payload string"))):
+        payload = payloads[row["message_id"]]
+        assert (row["failed_field"] or [row[name] for name in RAW_INPUTS]) == read_strictly(payload), payload
+
+
 def test_refused_messages_are_quarantined_once_and_unchanged(spark, awkward, tmp_path):
     scoring.rejected_requests(spark, awkward, str(tmp_path))
     quarantine = by_key(Table(spark, f"{tmp_path}/quarantine").read(), "message_id")
