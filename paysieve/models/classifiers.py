@@ -24,7 +24,9 @@ from paysieve.models.calibrators import UNCHANGED, Calibrator, Sigmoid, calibrat
 from paysieve.models.trees import LEAF, Tree
 from paysieve.operators.features import fit_scaling
 from paysieve.operators.resampling import balanced_weights, class_sizes
-from paysieve.runtime import concurrently, new_folder
+from paysieve.runtime import concurrently, new_folder, task_count
+
+_ROWS_PER_LIGHT_TASK = (18_000, 500_000)
 
 
 @dataclass(frozen=True)
@@ -74,6 +76,11 @@ def _examples(train: DataFrame, weights: Mapping[int, float], features: str = "f
     return train.select(vector, *named(label="double(is_fraud)", weight=weight))
 
 
+def _in_fewer_tasks(train: DataFrame, n_rows: int) -> DataFrame:
+    """Merge small partitions for fits whose many passes do so little per row that task starts dominate."""
+    return train.coalesce(task_count(train.sparkSession, n_rows, *_ROWS_PER_LIGHT_TASK))
+
+
 def _saved_trees(model: MLWritable, leaf_value: str, scale: Callable[[int], float]) -> list[Tree]:
     """The trees of a Spark ML ensemble, read from its saved node table, which its depth bounds."""
     spark = SparkSession.active()
@@ -120,7 +127,7 @@ class Logistic:
             regParam=1 / (self.c * n_rows),
             standardization=False,
             maxIter=self.max_iterations,
-        ).fit(_examples(train, weights, scaling.apply("features")))
+        ).fit(_examples(_in_fewer_tasks(train, n_rows), weights, scaling.apply("features")))
         coefficients = fitted.coefficients.toArray().tolist()
         return Classifier(fitted.intercept, scaling.centers, scaling.spreads, coefficients)
 
@@ -174,7 +181,7 @@ class Boosted:
             featureSubsetStrategy=str(float(self.feature_share)),
             subsamplingRate=self.row_share,
             seed=self.seed,
-        ).fit(_examples(train, {1: self.fraud_weight}))
+        ).fit(_examples(_in_fewer_tasks(train, sum(sizes.values())), {1: self.fraud_weight}))
         # Spark ML's margin is half the log-odds.
         scales = 2 * np.array(fitted.treeWeights)
         return Classifier(trees=_saved_trees(fitted, "prediction", scales.item))

@@ -30,8 +30,10 @@ def with_release_features(requests: DataFrame, release: Release) -> DataFrame:
     return with_feature_array(requests, release.amount_figures, release.feature_names)
 
 
-def _with_model_scores(featured: DataFrame, release: Release) -> DataFrame:
-    scored = with_scores(featured, {"supervised_probability": release.classifiers}, release.detector)
+def with_release_scores(featured: DataFrame, release: Release, classify: bool = True) -> DataFrame:
+    """Add ``anomaly_score``, which is 0 without a detector, and if asked ``supervised_probability``."""
+    models = {"supervised_probability": release.classifiers} if classify else {}
+    scored = with_scores(featured, models, release.detector)
     return scored if release.detector else derive(scored, raw_score="double(NULL)", anomaly_score="0D")
 
 
@@ -44,7 +46,7 @@ def with_decision(scored: DataFrame, policy: Policy) -> DataFrame:
 
 def decide(requests: DataFrame, release: Release, policy: Policy) -> DataFrame:
     """Add the release's probability, anomaly score, unrounded risk and decision to each request."""
-    return with_decision(_with_model_scores(with_release_features(requests, release), release), policy)
+    return with_decision(with_release_scores(with_release_features(requests, release), release), policy)
 
 
 def mean_features(featured: DataFrame, release: Release) -> Sequence[float]:
@@ -85,7 +87,7 @@ def respond(
 
     ``processing_time_ms`` runs from the start of the query or micro-batch to the row's decision.
     """
-    scored = _with_model_scores(with_release_features(requests, release), release)
+    scored = with_release_scores(with_release_features(requests, release), release)
     decided = with_decision(with_reasons(scored, release, descriptions), policy)
     thresholds = f"""named_struct(
         'review_threshold', {double(policy.review_threshold)},

@@ -81,7 +81,7 @@ def quality_by_wait(current: DataFrame, feedback: DataFrame, wait_days: Sequence
 
 @dataclass(frozen=True)
 class Scenario:
-    """A decision policy to try, with the costs by which to judge it."""
+    """A decision policy to try, with the costs of its errors."""
 
     policy: Policy = Policy()
     costs: Costs = Costs()

@@ -1,4 +1,4 @@
-"""Jobs that judge the scores handed in as ``holdout_scores`` and choose thresholds for them.
+"""Jobs that measure the scores handed in as ``holdout_scores`` and choose thresholds for them.
 
 A model's scores are in the column ``p_<model name>``. Unlabelled cases and scores outside [0, 1]
 are left out, model by model.

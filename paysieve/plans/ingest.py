@@ -9,14 +9,17 @@ from paysieve.operators.splits import PROFILE
 from paysieve.runtime import concurrently, new_folder
 from paysieve.sources import csv_exports
 from paysieve.sources.outputs import publish, publish_documents
-from paysieve.sources.tables import read_table
+from paysieve.sources.tables import read_table, write_history
 
 
-def load_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_exports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, history_dir: str | None = None
+) -> DataFrame:
     """Load the CSV exports at ``data_dir`` into a typed table and quarantine what cannot be read.
 
     Replaces ``transactions``, ``quarantine`` (file, reason and line) and ``report`` (rows, frauds
-    and fraud rate) in the output folder, and returns the transactions.
+    and fraud rate) in the output folder, and returns the transactions. With ``history_dir``, they also
+    become the new ``card_transactions`` table of that data folder, ready for the training jobs.
     """
     output_dir = output_dir or new_folder(spark, "load")
     payments, quarantined = csv_exports.read_exports(spark, data_dir)
@@ -26,6 +29,8 @@ def load_csv_exports(spark: SparkSession, data_dir: str, output_dir: str | None
         payments.agg(*named(**PROFILE)).first,
     )
     publish_documents(spark, f"{output_dir}/report", profile=profile.asDict())
+    if history_dir:
+        write_history(loaded, history_dir)
     return loaded
 
 

@@ -1,4 +1,4 @@
-"""Jobs that judge logged decisions by the chargebacks and all-clears that arrive months later.
+"""Jobs that measure logged decisions against the chargebacks and all-clears that arrive months later.
 
 A transaction counts with its last audit write and its last conclusive report. One without a report
 is never taken for legitimate.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,7 +59,7 @@ def request_features(spark: SparkSession, data_dir: str, version: str = LIVE_REL
     return featured.select("message_id", "transaction_id", "features")
 
 
-def judge_messages(
+def score_messages(
     messages: DataFrame, release: Release, descriptions: Mapping[str, str], policy: Policy | None = None
 ) -> DataFrame:
     """One row per message of a table or stream: its response, or why it was refused. See ``Outcomes``."""
@@ -68,12 +68,12 @@ def judge_messages(
 
 
 class Outcomes:
-    """The result of ``judge_messages``, computed once and sorted for the outputs that it goes to."""
+    """The result of ``score_messages``, computed once and sorted for the outputs that it goes to."""
 
-    def __init__(self, judged: DataFrame):
-        judged = materialize(judged)
-        self.refused = requests.refused(judged)
-        self.scored = judged.where(requests.IS_VALID)
+    def __init__(self, rows: DataFrame):
+        rows = materialize(rows)
+        self.refused = requests.refused(rows)
+        self.scored = rows.where(requests.IS_VALID)
         self.responses = self.scored.drop(*_PASSED_ON)
 
 
@@ -92,7 +92,7 @@ def score_requests(
     output_dir = output_dir or new_folder(spark, "scoring")
     served, descriptions = releases.find_described_release(spark, data_dir, release)
     messages = read_table(spark, data_dir, "request_messages")
-    outcomes = Outcomes(judge_messages(messages, served, descriptions, policy))
+    outcomes = Outcomes(score_messages(messages, served, descriptions, policy))
     responses, _, _ = concurrently(
         lambda: publish(outcomes.responses, f"{output_dir}/responses"),
         lambda: publish(outcomes.refused, f"{output_dir}/quarantine"),
@@ -138,7 +138,7 @@ def release_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _under_every_release(
         spark,
         data_dir,
-        lambda rows, release: with_scores(rows, {}, release.detector),
+        partial(serving.with_release_scores, classify=False),
         ["raw_score", "anomaly_score"],
     )
 

@@ -82,7 +82,9 @@ def read_amount_figures(spark: SparkSession, data_dir: str, version: str) -> Amo
 
 
 def read_descriptions(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    """The reason text of each feature that has one in the catalog."""
+    """The reason text of each feature that has one in the catalog; none without a catalog."""
+    if not files.exists(spark, table_path(data_dir, "feature_catalog")):
+        return {}
     catalog = read_table(spark, data_dir, "feature_catalog").where("description IS NOT NULL")
     return dict(catalog.select("feature", "description").collect())
 

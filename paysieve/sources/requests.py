@@ -39,7 +39,7 @@ _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _MARKED_STRING = r'"\$$1'
 
-# What the request schema cannot judge: nulls, lower-case or escaped keys, and ids that are not text.
+# What the request schema cannot tell apart: nulls, lower-case or escaped keys, and ids that are not text.
 # Their first letters stand apart from the rest, which makes the search three times as fast.
 _BEYOND_THE_SCHEMA = r'[nv\\t](ull|(?<="v)[0-9]|(?<=\\)u|(ransaction_id|imestamp)"\s*:\s*+[^"])'
 _STRICT = """map(

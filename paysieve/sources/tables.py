@@ -50,7 +50,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_history(spark: SparkSession, data_dir: str, required: Iterable[str] = (*RAW_INPUTS, "is_fraud")) -> DataFrame:
+def write_history(payments: DataFrame, data_dir: str) -> None:
+    """Create the history table from labelled payments without accounts, giving each a ``row_id``."""
+    ids = ("monotonically_increasing_id() AS row_id", "bigint(NULL) AS account_id")
+    payments.selectExpr(*ids, *RAW_INPUTS, "is_fraud").write.parquet(table_path(data_dir, "card_transactions"))
+
+
+def read_history(
+    spark: SparkSession, data_dir: str, required: Iterable[str] = ("row_id", *RAW_INPUTS, "is_fraud")
+) -> DataFrame:
     """Read the labelled history: those of its declared columns that its files really hold.
 
     A declared schema alone would read an absent column as nulls and make every row unusable, so a

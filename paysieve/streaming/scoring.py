@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from paysieve.functions.decisions import IS_ALERT
 from paysieve.models.release import Release
 from paysieve.models.serving import RESPONSE_SCHEMA
-from paysieve.plans.scoring import Outcomes, judge_messages
+from paysieve.plans.scoring import Outcomes, score_messages
 from paysieve.runtime import concurrently
 from paysieve.settings import Policy
 from paysieve.sources.audit_log import AuditLog
@@ -55,4 +55,4 @@ def score_stream(
             writes.append((alerts.append, outcomes.responses.where(IS_ALERT)))
         concurrently(*(partial(write, rows, batch.label) for write, rows in writes))
 
-    for_each_batch(judge_messages(messages, release, descriptions, policy), deliver, run)
+    for_each_batch(score_messages(messages, release, descriptions, policy), deliver, run)

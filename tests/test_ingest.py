@@ -11,12 +11,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from paysieve.columns import COMPONENTS, RAW_INPUTS
-from paysieve.plans import ingest, scoring
+from paysieve.plans import ingest, sampling, scoring
 from paysieve.sources import csv_exports
 from paysieve.sources.outputs import Output, Table, read_documents
 from paysieve.sources.requests import check_requests
 from tests.sample_tables import PAYLOADS, messages
-from tests.support import assert_same_rows, by_key, frame, records, write_tables
+from tests.support import assert_same_rows, by_key, defined, frame, records, write_tables
 
 NAMES = list(csv_exports.HEADERS.values())
 
@@ -120,6 +120,16 @@ def test_an_export_reads_back_bit_for_bit_and_replaces_the_last(spark, awkward,
     assert header.split(",") == ["row_id", "account_id", *NAMES[1:29], "Time", "Amount", "Class"]
 
 
+def test_an_export_can_become_the_history_of_a_new_data_folder(spark, awkward, tmp_path):
+    ingest.export_transaction_files(spark, awkward, str(tmp_path))
+    exports = Output(spark, f"{tmp_path}/transactions_csv").latest_folder()
+    ingest.load_csv_exports(spark, exports, history_dir=f"{tmp_path}/data")
+    split = by_key(sampling.time_split(spark, f"{tmp_path}/data"), "row_id").values()
+    assert Counter((row["time_s"], row["split_name"]) for row in split) == Counter(
+        (row["time_s"], row["split_name"]) for row in defined("time_split", awkward)
+    )
+
+
 def test_each_payload_fails_at_its_first_broken_field(spark):
     table = frame(enumerate(payload for payload, _ in PAYLOADS), "message_id bigint, payload string")
     checked = by_key(check_requests(table), "message_id")

@@ -123,6 +123,13 @@ def test_a_release_without_detector_scores_no_anomaly(spark, tmp_path):
         assert (row["anomaly_score"], row["risk_score"]) == (0, round(0.8 * row["supervised_probability"], 4))
 
 
+def test_a_release_without_detector_does_not_borrow_anothers(spark, tmp_path):
+    tables = sample_tables.everything()
+    tables["model_trees"] = [tree for tree in tables["model_trees"] if tree["model_version"] == "boosted_r4"]
+    scores = scoring.release_anomaly_scores(spark, write_tables(tmp_path, **tables)).toPandas()
+    assert scores.raw_score.isna().equals(scores.model_version == "linear_r3")
+
+
 @pytest.mark.parametrize(
     "damage, complaint",
     [
