@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.literals import derive, named, text
 from paysieve.functions.reasons import top_reason
 from paysieve.functions.times import day_of, utc
-from paysieve.operators.audit import WRITE_ORDER
+from paysieve.operators.audit import WRITE_ORDER, current_rows
 from paysieve.operators.keyed import latest_per_key
 from paysieve.runtime import concurrently
 from paysieve.sources import files
 from paysieve.sources.outputs import KeyedTable, Table
-from paysieve.sources.tables import SCHEMAS
+from paysieve.sources.tables import SCHEMAS, read_table
 
 AUDIT_COLUMNS = (
     "transaction_id",
@@ -27,8 +29,7 @@ AUDIT_COLUMNS = (
     "top_reason",
 )
 
-_DAY = "day-"
-_JOURNAL_SCHEMA = "log_date date, n_writes bigint, n_inserted bigint, n_replaced bigint"
+_JOURNAL_SCHEMA = "transaction_id string, log_date date, write_id bigint"
 
 
 class AuditLog:
@@ -58,6 +59,10 @@ class AuditLog:
         """The current row of every transaction; none if the table does not exist yet."""
         return self._table.read().select(*AUDIT_COLUMNS)
 
+    def read_in_order(self) -> DataFrame:
+        """The same with a ``write_id`` that orders rows of equal time: that of the write, or else of the message."""
+        return self._table.read().selectExpr(*AUDIT_COLUMNS, "coalesce(write_id, message_id) AS write_id")
+
     def apply_writes(self, writes: DataFrame) -> None:
         """Merge imported writes into the table, creating it if need be."""
         self._table.merge(derive(writes, message_id="bigint(NULL)"))
@@ -86,39 +91,59 @@ class AuditLog:
             self._table.upsert(rows, batch)
 
     def merge_days(self, writes: DataFrame) -> DataFrame:
-        """Merge the days that are not merged yet, in date order; return the report of all days.
+        """Merge the days that are new or have other writes than before, in date order; report on all days.
 
-        One shuffle prepares the changes of all pending days, where a merge job per day would read
-        the growing table once per day. Each day then enters the table in a commit of its own, so a
-        run that stops leaves the table as of a finished day, and the next run goes on from there.
+        A day is known by a fingerprint of its writes. One shuffle prepares the changes of all pending
+        days, where a merge job per day would read the growing table once per day. Each day then enters
+        the table in a commit of its own, so a run that stops leaves the table as of a finished day, and
+        the next run goes on from there.
         """
         journal = Table(self._spark, f"{self._path}/journal", _JOURNAL_SCHEMA)
-        staging = Table(self._spark, f"{self._path}/staging")
         dated = derive(writes, log_date=day_of("logged_at"), message_id="bigint(NULL)")
-        pending = dated.where(f"NOT {self._is_merged()}")
-        changes = latest_per_key(pending, ["log_date", "transaction_id"], WRITE_ORDER)
-        effects = journal.read().where(self._is_merged()).unionByName(self._effects(pending))
-        concurrently(lambda: staging.replace(changes, ["log_date"]), lambda: journal.replace(effects))
-
-        staged = staging.latest_folder()
-        for name in files.list_names(self._spark, staged):
-            if name.startswith("log_date="):
-                with self._table.writing(name.replace("log_date=", _DAY)) as folder:
-                    files.move(self._spark, f"{staged}/{name}", folder)
-        self._table.compact()
-        merged = journal.read().where(self._is_merged())
-        return derive(merged, n_table_rows="sum(n_inserted) OVER (ORDER BY log_date)")
-
-    def _is_merged(self) -> str:
-        days = [text(label.removeprefix(_DAY)) for label in self._table.labels if label.startswith(_DAY)]
-        return f"(string(log_date) IN ({', '.join(days)}))" if days else "false"
-
-    def _effects(self, pending: DataFrame) -> DataFrame:
-        """What merging the pending days in order does. An id is inserted on the first day it occurs."""
-        per_id = pending.groupBy("transaction_id", "log_date").agg(*named(writes="count(DISTINCT write_id)"))
-        stored = self._table.read().select("transaction_id")
-        is_first = "row_number() OVER (PARTITION BY transaction_id ORDER BY log_date NULLS FIRST) = 1"
-        marked = derive(per_id.unionByName(stored, allowMissingColumns=True), is_new=is_first)
-        return marked.where("log_date IS NOT NULL").groupBy("log_date").agg(
-            *named(n_writes="sum(writes)", n_inserted="count_if(is_new)", n_replaced="count_if(NOT is_new)")
-        )
+        fingerprint = "hex(xxhash64(count(*), sum(CAST(xxhash64(write_id) AS decimal(28)))))"
+        days = dated.groupBy(*named(day="string(log_date)")).agg(*named(fingerprint=fingerprint))
+        labels = {day: f"day-{day}-{fingerprint}" for day, fingerprint in sorted(days.collect())}
+        if pending_days := [day for day, label in labels.items() if not self._table.has(label)]:
+            pending = dated.where(f"string(log_date) IN ({', '.join(map(text, pending_days))})")
+            staging = Table(self._spark, f"{self._path}/staging")
+            changes = latest_per_key(pending, ["log_date", "transaction_id"], WRITE_ORDER)
+            concurrently(
+                lambda: staging.replace(changes, ["log_date"]),
+                lambda: journal.append(self._journal_entries(pending, journal), f"merge-{uuid.uuid4().hex}"),
+            )
+            for day in pending_days:
+                with self._table.writing(labels[day]) as folder:
+                    files.move(self._spark, f"{staging.latest_folder()}/log_date={day}", folder)
+            self._table.compact()
+        return _merge_report(journal.read())
+
+    def _journal_entries(self, pending: DataFrame, journal: Table) -> DataFrame:
+        """The pending writes, and without a date those of their ids that reached the table in another way."""
+        entries = pending.select("transaction_id", "log_date", "write_id")
+        if not self.exists():
+            return entries
+        known = self._table.read().select("transaction_id").join(entries, "transaction_id", "semi")
+        return entries.unionByName(known.join(journal.read(), "transaction_id", "anti"), allowMissingColumns=True)
+
+
+def _merge_report(journal: DataFrame) -> DataFrame:
+    """What merging the journal's days in order does. An id is inserted on the first day it occurs."""
+    per_id = journal.groupBy("transaction_id", "log_date").agg(*named(writes="count(DISTINCT write_id)"))
+    is_first = "row_number() OVER (PARTITION BY transaction_id ORDER BY log_date NULLS FIRST) = 1"
+    figures = named(n_writes="sum(writes)", n_inserted="count_if(is_new)", n_replaced="count_if(NOT is_new)")
+    days = derive(per_id, is_new=is_first).where("log_date IS NOT NULL").groupBy("log_date").agg(*figures)
+    return derive(days, n_table_rows="sum(n_inserted) OVER (ORDER BY log_date)")
+
+
+def read_current_rows(spark: SparkSession, data_dir: str, audit_dir: str | None, *columns: str) -> DataFrame:
+    """The row of every transaction, with its id, time, ``write_id`` and only the named other columns.
+
+    They come from the audit table that scoring stored at ``audit_dir`` or, without one, from the data
+    folder's ``audit_writes``.
+    """
+    if audit_dir is None:
+        return current_rows(read_table(spark, data_dir, "audit_writes"), *columns)
+    log = AuditLog(spark, audit_dir)
+    if not log.exists():
+        raise FileNotFoundError(f"there is no audit table at {audit_dir}")
+    return log.read_in_order().select("transaction_id", *WRITE_ORDER, *columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from typing import Any
 
@@ -32,6 +33,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(located))
 
 
+def list_files(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]:
+    """The path below the folder, the size and the time of last change of every file in it, at any depth."""
+    system, located = _locate(spark, folder)
+    root, statuses, found = system.makeQualified(located).toString(), system.listFiles(located, True), []
+    while statuses.hasNext():
+        status = statuses.next()
+        found.append((status.getPath().toString()[len(root) + 1 :], status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name that changes whenever a file at or below the path is added, removed or rewritten."""
+    return hashlib.sha256(json.dumps(list_files(spark, path)).encode()).hexdigest()[:16]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The total size of the files at or below a path."""
     system, located = _locate(spark, path)

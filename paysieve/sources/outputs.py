@@ -3,6 +3,9 @@
 Every write goes to a new numbered folder below the output's path, and counts once that folder
 holds a ``_SUCCESS`` file. Readers therefore never see half a result, a failed job leaves the
 previous one in place, and nothing is ever deleted. Each output has one writer at a time.
+
+A folder is a ``full`` version, a labelled addition, or ``since-<number>``, which stands for all
+additions from that number on. Only the folders that make up the current content are ever opened.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache, partial
+from functools import lru_cache, partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,15 +25,26 @@ from paysieve.sources import files
 
 log = logging.getLogger(__name__)
 
+MAX_ADDITIONS = 32
+
 _FULL = "full"
+_FOLDED = "since-"
 _MARKER = "_SUCCESS"
-_FOLDER_NAME = re.compile(r"(\d{8})-(.+)")
+_FOLDER_NAME = re.compile(r"(\d{8,})-(.+)")
 
 
 class _Write(NamedTuple):
+    number: int
     label: str
     folder: str
 
+    @property
+    def first_number(self) -> int:
+        """The earliest write whose rows this one holds."""
+        if self.label == _FULL:
+            return 0
+        return int(self.label.removeprefix(_FOLDED)) if self.label.startswith(_FOLDED) else self.number
+
 
 class Output:
     """The finished writes below one path: full versions, and labelled additions to them."""
@@ -38,42 +52,51 @@ class Output:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        found = [m for m in map(_FOLDER_NAME.fullmatch, files.list_names(spark, path)) if m]
-        self._last_number = max((int(match[1]) for match in found), default=0)
-        attempts = [_Write(match[2], f"{path}/{match[0]}") for match in found]
-        self._writes = [w for w in attempts if files.exists(spark, f"{w.folder}/{_MARKER}")]
+        found = filter(None, map(_FOLDER_NAME.fullmatch, files.list_names(spark, path)))
+        attempts = sorted(_Write(int(match[1]), match[2], f"{path}/{match[0]}") for match in found)
+        self._last_number = attempts[-1].number if attempts else 0
+        self._last_attempts = {write.label: write for write in attempts}
+        self._current: list[_Write] = []
+        for write in reversed(attempts):
+            if (not self._current or write.number < self._current[0].first_number) and self._is_finished(write):
+                self._current.insert(0, write)
+
+    def _is_finished(self, write: _Write) -> bool:
+        return files.exists(self.spark, f"{write.folder}/{_MARKER}")
 
     @contextmanager
     def writing(self, label: str = _FULL) -> Iterator[str]:
         """Yield a new folder to fill, and make it count if that succeeds."""
         self._last_number += 1
-        folder = f"{self.path}/{self._last_number:08d}-{label}"
-        yield folder
-        if not files.exists(self.spark, f"{folder}/{_MARKER}"):
-            files.write_bytes(self.spark, f"{folder}/{_MARKER}", b"")
-        self._writes.append(_Write(label, folder))
-        log.info("wrote %s", folder)
-
-    @property
-    def labels(self) -> set[str]:
-        """The labels of all additions that were ever finished."""
-        return {write.label for write in self._writes} - {_FULL}
+        write = _Write(self._last_number, label, f"{self.path}/{self._last_number:08d}-{label}")
+        yield write.folder
+        if not self._is_finished(write):
+            files.write_bytes(self.spark, f"{write.folder}/{_MARKER}", b"")
+        self._last_attempts[label] = write
+        self._current = [*(earlier for earlier in self._current if earlier.number < write.first_number), write]
+        log.info("wrote %s", write.folder)
+
+    def has(self, label: str) -> bool:
+        """Whether an addition with this label was ever finished."""
+        return label in self._last_attempts and self._is_finished(self._last_attempts[label])
 
     @property
     def current_folders(self) -> list[str]:
         """The last full version and the additions since, oldest first."""
-        fulls = [place for place, write in enumerate(self._writes) if write.label == _FULL]
-        return [write.folder for write in self._writes[max(fulls, default=0) :]]
+        return [write.folder for write in self._current]
 
     def latest_folder(self) -> str:
         """The folder of the last finished write."""
-        if not self._writes:
+        if not self._current:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._writes[-1].folder
+        return self._current[-1].folder
 
 
 class Table(Output):
-    """An output of rows that can be replaced as a whole or added to exactly once per label."""
+    """An output of rows that can be replaced as a whole or added to exactly once per label.
+
+    Beyond ``max_additions`` folders, the newer ones are folded into one.
+    """
 
     def __init__(
         self,
@@ -81,42 +104,66 @@ class Table(Output):
         path: str,
         schema: StructType | str | None = None,
         file_format: str = "parquet",
-        **options: str,
+        max_additions: int = MAX_ADDITIONS,
     ):
         super().__init__(spark, path)
         self.schema = schema
         self._format = file_format
-        self._options = options
+        self._max_additions = max_additions
+        self._bytes_in = lru_cache(4 * max_additions)(partial(files.size_in_bytes, spark))
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` the whole content."""
         with self.writing() as folder:
-            rows.write.options(**self._options).partitionBy(*partition_by).save(folder, self._format)
+            rows.write.partitionBy(*partition_by).save(folder, self._format)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows, unless an addition with this label is already there."""
-        if label not in self.labels:
+        if not self.has(label):
             with self.writing(label) as folder:
-                rows.write.options(**self._options).save(folder, self._format)
+                rows.write.save(folder, self._format)
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the additions that have piled up.
+
+        A folder is rewritten only along with at least as many newer bytes, so each row is rewritten
+        a few times in all, however long a stream runs.
+        """
+        additions = [write for write in self._current if write.label != _FULL]
+        if len(additions) <= self._max_additions:
+            return
+        sizes = [self._bytes_in(write.folder) for write in additions]
+        first = next(i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :]) or i == len(sizes) - 2)
+        rows = self._content([write.folder for write in additions[first:]])
+        with self.writing(f"{_FOLDED}{additions[first].first_number}") as folder:
+            rows.hint("rebalance").write.save(folder, self._format)
 
     def read(self) -> DataFrame:
         """The current content. Later writes do not disturb the returned DataFrame."""
         return self._scan(self.current_folders)
 
+    def read_addition(self, label: str) -> DataFrame:
+        """The rows that were added under a label."""
+        return self._scan([self._last_attempts[label].folder])
+
+    def _content(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders)
+
     def _scan(self, folders: list[str]) -> DataFrame:
         if self.schema is None and not folders:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         if not folders:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.load(folders, self._format, self.schema, **self._options)
+        return self.spark.read.load(folders, self._format, self.schema)
 
 
 class KeyedTable(Table):
     """A Parquet table with one row per key: the one that comes last in ``order``.
 
     An upsert writes only the changed rows and leaves it to readers to pick the winners, so its cost
-    follows the batch and not the table. Changes are folded in once there are more than ``max_changes``
-    and they are no longer small beside the table, which keeps the cost of that in proportion too.
+    follows the batch and not the table. Beyond ``max_changes`` folders the changes are folded together,
+    and into the table once they are no longer small beside it, which keeps that cost in proportion too.
     """
 
     def __init__(
@@ -128,26 +175,24 @@ class KeyedTable(Table):
         order: Sequence[str],
         max_changes: int = 64,
     ):
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, max_additions=max_changes)
         self.key = list(key)
         self.order = list(order)
-        self._max_changes = max_changes
-        self._bytes_in = cache(partial(files.size_in_bytes, spark))
 
     def upsert(self, rows: DataFrame, label: str, unique: bool = False) -> None:
         """Insert or replace rows, once per label. ``unique`` says that no key is among them twice."""
         self.append(rows if unique else self._winners(rows), label)
-        self.compact()
 
     def merge(self, rows: DataFrame) -> None:
         """Insert or replace a one-off load, and fold it in at once unless it is small beside the table."""
-        self.append(self._winners(rows), f"load-{self._last_number + 1}")
+        self.upsert(rows, f"load-{self._last_number + 1}")
         self.compact(max_folders=1)
 
     def compact(self, max_folders: int | None = None) -> None:
-        """Fold the changes into a new full version if they have piled up."""
-        if len(self.current_folders) > (max_folders or self._max_changes) and not self._is_mostly_unchanged():
+        """Fold the changes that have piled up into a new full version or, while they are small, into each other."""
+        if len(self.current_folders) > (max_folders or self._max_additions) and not self._is_mostly_unchanged():
             self.replace(self.read())
+        super().compact()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -155,13 +200,16 @@ class KeyedTable(Table):
         if len(folders) <= 1:
             return self._scan(folders)
         if not self._is_mostly_unchanged():
-            return self._winners(self._scan(folders))
+            return self._content(folders)
         # Most of the table is untouched, so only the changed keys need to meet in a shuffle.
         base, changes = self._scan(folders[:1]), self._scan(folders[1:])
         same_key = [base[name].eqNullSafe(changes[name]) for name in self.key]
         contested = base.join(changes, same_key, "left_semi").unionByName(changes)
         return base.join(changes, same_key, "left_anti").unionByName(self._winners(contested))
 
+    def _content(self, folders: list[str]) -> DataFrame:
+        return self._winners(self._scan(folders))
+
     def _is_mostly_unchanged(self) -> bool:
         base_bytes, *change_bytes = map(self._bytes_in, self.current_folders)
         return base_bytes > 8 * sum(change_bytes)

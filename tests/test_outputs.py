@@ -1,7 +1,11 @@
 """Versioned outputs, the audit table and the shared folder."""
 
+from datetime import timedelta
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -9,8 +13,9 @@ from paysieve import runtime
 from paysieve.plans import operations
 from paysieve.sources import files
 from paysieve.sources.audit_log import AuditLog
-from paysieve.sources.outputs import KeyedTable, Output, Table, publish
-from tests.support import assert_same_rows, defined, frame
+from paysieve.sources.outputs import MAX_ADDITIONS, KeyedTable, Output, Table, publish
+from tests import sample_tables
+from tests.support import assert_same_rows, defined, frame, write_tables
 
 ROWS = "k string, version int, v string"
 
@@ -52,9 +57,10 @@ def test_upserts_pick_the_same_winners_before_and_after_compaction(spark, tmp_pa
     expected = sorted([*untouched, ("a", 5, "stored"), ("b", 3, None), ("c", 1, "new"), (None, 2, "new")], key=repr)
     assert content(table) == expected
 
+    base = table.current_folders[0]
     table.upsert(frame([("c", 0, "late")], ROWS), "three")
     table.upsert(frame([("c", 9, "replayed label")], ROWS), "two")
-    assert len(table.current_folders) == (4 if untouched else 1), "small changes must not rewrite a large table"
+    assert table.current_folders[:-1] == ([base] if untouched else []), "small changes must not rewrite a large table"
     assert content(table) == expected
 
     table.merge(frame(expected, ROWS))
@@ -62,6 +68,39 @@ def test_upserts_pick_the_same_winners_before_and_after_compaction(spark, tmp_pa
     assert content(table) == expected
 
 
+def test_opening_a_table_of_200_additions_touches_few_folders(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path), "id bigint")
+    for number in range(200):
+        with table.writing(f"batch-{number}") as folder:
+            Path(folder).mkdir()
+            pq.write_table(pa.table({"id": [number]}), f"{folder}/part.parquet")
+        table.compact()
+    touched, exists = [], files.exists
+    monkeypatch.setattr(files, "exists", lambda session, path: touched.append(path) or exists(session, path))
+    reopened = Table(spark, str(tmp_path), "id bigint")
+    assert len(touched) <= MAX_ADDITIONS + 1
+    reopened.append(spark.range(5), "batch-7")
+    assert sorted(row.id for row in reopened.read().collect()) == list(range(200))
+
+
+def test_half_a_day_and_then_all_writes_merge_to_the_whole_table(spark, awkward, tmp_path):
+    noon = sample_tables.START + timedelta(days=9, hours=12)
+    early = [write for write in sample_tables.audit_writes() if write["logged_at"] < noon and write["write_id"] % 50]
+    operations.audit_daily_merge(spark, write_tables(tmp_path / "early", audit_writes=early), str(tmp_path))
+    folders = []
+    for _ in range(2):
+        report = operations.audit_daily_merge(spark, awkward, str(tmp_path))
+        assert_same_rows(report, defined("daily_merge_report", awkward))
+        assert_same_rows(AuditLog(spark, f"{tmp_path}/audit").read(), defined("audit_table", awkward))
+        folders.append(sorted((tmp_path / "audit").rglob("*")))
+    assert folders[0] == folders[1]
+
+
+def test_a_daily_merge_replaces_rows_that_another_job_stored(spark, awkward, tmp_path):
+    operations.audit_upsert(spark, awkward, str(tmp_path))
+    assert {day.n_inserted for day in operations.audit_daily_merge(spark, awkward, str(tmp_path)).collect()} == {0}
+
+
 def test_applying_the_same_writes_again_changes_nothing(spark, awkward, tmp_path):
     operations.audit_upsert(spark, awkward, str(tmp_path))
     assert_same_rows(operations.audit_upsert(spark, awkward, str(tmp_path)), defined("audit_table", awkward))
