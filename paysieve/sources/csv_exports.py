@@ -7,15 +7,17 @@ files just as well, and matched to their own header.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.columns import COMPONENTS, RAW_INPUTS, doubles
-from paysieve.functions.literals import array, derive, named, text
+from paysieve.functions.literals import array, derive, listing, named, text
 from paysieve.functions.numeric import finite
 from paysieve.operators.keyed import lookup_join
 from paysieve.runtime import materialize, spread
 from paysieve.sources import files
-from paysieve.sources.outputs import Table
+from paysieve.sources.outputs import Output
 
 # Name in the CSV header of each column of a labelled payment.
 HEADERS = {
@@ -30,6 +32,10 @@ LINES_PER_PART = 500_000
 _EXPORT_ORDER = ("row_id", "account_id", *COMPONENTS, "time_s", "amount", "is_fraud")
 _DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _NOT_BLANK = r"\S"
+_RESTORED = re.compile(r"file_name=[^/]*/part=\d+/")
+_BOOKKEEPING = re.compile(r"(^|/)(_SUCCESS|\..*\.crc)$")
+_HIDDEN = re.compile(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
+_HIDDEN_REASON = "the file was not read, because its path marks it as hidden or unfinished"
 _FIELD = r',( *+"(?:[^"]++|"")*+" *+(?=,|\z)|[^,]*+)'
 
 
@@ -56,13 +62,12 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     )
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line with its file and a ``place`` that rises within a file split."""
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"there are no exports at {path}")
-    lines, file_name = spark.read.text(path), "_metadata.file_name"
-    if "file_name" in lines.columns:
+def _read_lines(spark: SparkSession, path: str, is_restored: bool) -> DataFrame:
+    """Every line with its file, and a ``place`` that rises within a file but may differ between two scans."""
+    if is_restored:
         lines, file_name = spark.read.schema("value string, file_name string").text(path), "file_name"
+    else:
+        lines, file_name = spark.read.text(path, recursiveFileLookup=True), "_metadata.file_name"
     return lines.select(
         *named(
             file_path="_metadata.file_path",
@@ -82,7 +87,7 @@ def _fields(line: str) -> str:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file: its header's place and field count, and where each column is, if all are there once."""
+    """Per file: its header and field count, and where each column is, if all are there once."""
     headers = lines.groupBy("file_path").agg(*named(header="min(struct(place, line_text))"))
     headers = derive(headers, names=_fields("header.line_text"))
     wanted = array(map(text, HEADERS.values()))
@@ -91,7 +96,7 @@ def _layouts(lines: DataFrame) -> DataFrame:
     return headers.select(
         "file_path",
         *named(
-            header_place="header.place",
+            header_text="header.line_text",
             n_fields="size(names)",
             positions=f"IF({complete}, {positions}, NULL)",
         ),
@@ -99,13 +104,18 @@ def _layouts(lines: DataFrame) -> DataFrame:
 
 
 def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read a CSV export or a folder of them; return the payments and the quarantined lines.
+    """Read a CSV export, or all at any depth below a folder; return the payments and the quarantined lines.
 
-    Every line that is neither blank nor a file's first is in exactly one of the two results.
+    Every line that is neither blank nor a file's first is in exactly one of the two results. A file
+    that Spark takes for hidden is quarantined as a whole, in one row without a line.
     """
-    lines = _read_lines(spark, path)
-    body = lookup_join(lines, materialize(_layouts(lines)), ["file_path"], spread_by="line_text")
-    body = body.where(f"place != header_place AND line_text RLIKE {text(_NOT_BLANK)}")
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"there are no exports at {path}")
+    names = [name for name, size, _ in files.list_files(spark, path) if size and not _BOOKKEEPING.search(name)]
+    hidden = [name for name in names if _HIDDEN.search(name)]
+    lines = _read_lines(spark, path, is_restored=bool(names) and all(map(_RESTORED.match, names)))
+    body = lookup_join(lines.drop("place"), materialize(_layouts(lines)), ["file_path"], spread_by="line_text")
+    body = body.where(f"line_text RLIKE {text(_NOT_BLANK)}")
     number = f"""CASE
         WHEN value IN ({', '.join(map(text, NULL_WORDS))}) THEN NULL
         WHEN value RLIKE {text(_DECIMAL)} THEN double(value)
@@ -120,7 +130,11 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         WHEN exists(numbers, x -> NOT {finite('x')}) THEN 'a field is not a finite decimal number'
         WHEN {label} NOT IN (0D, 1D) THEN 'Class is neither 0 nor 1' END"""
     judged = derive(body, reason=reason).selectExpr(
-        "file_name", "numbers", "reason", "IF(reason IS NULL, NULL, line_text) AS line_text"
+        "file_name",
+        "numbers",
+        "reason",
+        "IF(reason IS NULL, NULL, line_text) AS line_text",
+        "IF(line_text = header_text, file_path, NULL) AS header_of",
     )
     judged = materialize(judged)
     payments = judged.where("reason IS NULL").selectExpr(
@@ -128,22 +142,36 @@ def read_exports(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         *(f"numbers[{i}] AS {name}" for i, name in enumerate(RAW_INPUTS)),
         f"int({label}) AS is_fraud",
     )
-    return payments, judged.where("reason IS NOT NULL").select("file_name", "reason", "line_text")
-
-
-def _export_table(spark: SparkSession, path: str) -> Table:
-    measures = doubles(HEADERS[name] for name in _EXPORT_ORDER if name in RAW_INPUTS)
-    schema = f"row_id bigint, account_id bigint, {measures}, Class int"
-    return Table(spark, path, schema, "csv", header="true", mode="FAILFAST")
+    # No header passes for a payment. Of the lines that read like a file's header, all but one are repeats.
+    columns = "file_name", "reason", "line_text"
+    headers = judged.where("header_of IS NOT NULL").groupBy("header_of", *columns).count()
+    repeats = headers.where("count > 1").selectExpr("*", "explode(sequence(2, count))")
+    quarantined = judged.where("reason IS NOT NULL AND header_of IS NULL").select(*columns)
+    quarantined = quarantined.union(repeats.select(*columns))
+    if hidden:
+        unread = listing(spark, file_name=hidden).selectExpr("file_name", text(_HIDDEN_REASON), "NULL")
+        quarantined = quarantined.union(unread)
+    return payments, quarantined
 
 
 def write_history_export(history: DataFrame, path: str) -> None:
-    """Replace the CSV export at ``path``. Null is an empty field; NaN and infinities are spelled out."""
+    """Make the folder ``path`` hold the history as CSV files, and nothing else.
+
+    Null is an empty field; NaN and infinities are spelled out. The files are finished elsewhere first.
+    An earlier export then gives way to them, and is kept below ``<path>_versions``.
+    """
+    spark = history.sparkSession
     renamed = history.selectExpr(*(f"{name} AS {HEADERS.get(name, name)}" for name in _EXPORT_ORDER))
-    _export_table(history.sparkSession, path).replace(spread(renamed))
+    with Output(spark, f"{path}_versions").writing() as folder:
+        spread(renamed).write.csv(f"{folder}/new", header=True)
+        if files.exists(spark, path):
+            files.move(spark, path, f"{folder}/replaced")
+        files.move(spark, f"{folder}/new", path)
 
 
 def read_history_export(spark: SparkSession, path: str) -> DataFrame:
     """Read what ``write_history_export`` wrote, under the history's own column names."""
+    measures = doubles(HEADERS[name] for name in _EXPORT_ORDER if name in RAW_INPUTS)
+    schema = f"row_id bigint, account_id bigint, {measures}, Class int"
     columns = (f"{header} AS {name}" for name, header in HEADERS.items())
-    return _export_table(spark, path).read().selectExpr("row_id", "account_id", *columns)
+    return spark.read.csv(path, schema, header=True, mode="FAILFAST").selectExpr("row_id", "account_id", *columns)

@@ -13,7 +13,7 @@ import pytest
 from paysieve.columns import COMPONENTS, RAW_INPUTS
 from paysieve.plans import ingest, sampling, scoring
 from paysieve.sources import csv_exports
-from paysieve.sources.outputs import Output, Table, read_documents
+from paysieve.sources.outputs import Table, read_documents
 from paysieve.sources.requests import check_requests
 from tests.sample_tables import PAYLOADS, messages
 from tests.support import assert_same_rows, by_key, defined, frame, records, write_tables
@@ -89,6 +89,34 @@ def test_a_file_read_in_many_splits_keeps_its_one_header(spark, tmp_path):
     assert quarantined.isEmpty()
 
 
+def test_subfolders_are_loaded_and_hidden_files_are_reported(spark, tmp_path):
+    for number, name in enumerate(["a.csv", "sub/deep/c.csv", "day=1/d.csv", "_b.csv", ".old/e.csv"]):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text("\n".join([",".join(NAMES), line(Time=number)]))
+    (tmp_path / "_SUCCESS").touch()
+    payments, quarantined = csv_exports.read_exports(spark, str(tmp_path))
+    assert_same_rows(payments, [payment(f"{name}.csv", time_s=float(number)) for number, name in enumerate("acd")])
+    assert {row.file_name for row in quarantined.collect() if "not read" in row.reason} == {"_b.csv", ".old/e.csv"}
+
+
+def test_headers_are_found_when_files_are_packed_anew_between_scans(spark, tmp_path, monkeypatch):
+    for name in "abcdef":
+        (tmp_path / name).write_text("\n".join([",".join(NAMES), *(line(Time=i) for i in range(30)), ",".join(NAMES)]))
+    materialize = csv_exports.materialize
+
+    def repack_afterwards(rows):
+        stored = materialize(rows)
+        spark.conf.set("spark.sql.files.minPartitionNum", "1")
+        return stored
+
+    monkeypatch.setattr(csv_exports, "materialize", repack_afterwards)
+    try:
+        payments, quarantined = csv_exports.read_exports(spark, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert (payments.count(), quarantined.count()) == (180, 6)
+
+
 def test_realistic_exports_load_as_a_plain_csv_reader_would(spark, realistic):
     exports, expected = defaultdict(list), []
     for entry in pq.read_table(f"{realistic}/export_lines.parquet").sort_by("line_no").to_pylist():
@@ -116,14 +144,14 @@ def test_an_export_reads_back_bit_for_bit_and_replaces_the_last(spark, awkward,
         exported = ingest.export_transaction_files(spark, data_dir, str(tmp_path))
         original = pq.read_table(f"{data_dir}/card_transactions.parquet").to_pylist()
         assert sorted(map(repr, records(exported))) == sorted(map(repr, original))
-    header = spark.read.text(Output(spark, f"{tmp_path}/transactions_csv").latest_folder()).first().value
-    assert header.split(",") == ["row_id", "account_id", *NAMES[1:29], "Time", "Amount", "Class"]
+    exports = [path.read_text().splitlines() for path in (tmp_path / "transactions_csv").rglob("*.csv")]
+    assert {lines[0] for lines in exports} == {",".join(["row_id", "account_id", *NAMES[1:29], "Time,Amount,Class"])}
+    assert sum(len(lines) - 1 for lines in exports) == len(original)
 
 
 def test_an_export_can_become_the_history_of_a_new_data_folder(spark, awkward, tmp_path):
     ingest.export_transaction_files(spark, awkward, str(tmp_path))
-    exports = Output(spark, f"{tmp_path}/transactions_csv").latest_folder()
-    ingest.load_csv_exports(spark, exports, history_dir=f"{tmp_path}/data")
+    ingest.load_csv_exports(spark, f"{tmp_path}/transactions_csv", history_dir=f"{tmp_path}/data")
     split = by_key(sampling.time_split(spark, f"{tmp_path}/data"), "row_id").values()
     assert Counter((row["time_s"], row["split_name"]) for row in split) == Counter(
         (row["time_s"], row["split_name"]) for row in defined("time_split", awkward)
