@@ -2,14 +2,15 @@
 
 The feature space is cut into boxes with about equally many rows. Each row first searches its own
 box, which bounds the distance of its k-th neighbour, and then visits only the other boxes that lie
-within that bound. The cuts come from a sample, but they only divide the work: the result is exact
-wherever they fall.
+within that bound. The cuts come from samples, but they only divide the work: the result is exact
+wherever they fall. The first levels of cuts are known to all tasks. Where those leave the boxes too
+full, tasks cut each box again, as often as it takes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -27,9 +28,9 @@ from paysieve.runtime import deal_out, materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 ROWS_PER_BLOCK = 1024
+LEVELS_PER_STEP = 13
 
 _SAMPLE_ROWS_PER_BOX = 16
-MAX_BOXES = 8192
 _VISITORS_PER_STEP = 512
 _LARGEST_COORDINATE = 1e150
 _FOUND = """row_id bigint, features array<double>, block bigint,
@@ -37,8 +38,22 @@ _FOUND = """row_id bigint, features array<double>, block bigint,
 
 
 def _points(features: pa.Array) -> np.ndarray:
-    """Coordinates whose squares cannot overflow."""
-    return np.clip(np.nan_to_num(to_matrix(features)), -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
+    """Coordinates whose squares cannot overflow. They are never further apart than the true ones."""
+    return _tamed(to_matrix(features))
+
+
+def _tamed(coordinates: np.ndarray) -> np.ndarray:
+    return np.clip(np.nan_to_num(coordinates), -_LARGEST_COORDINATE, _LARGEST_COORDINATE)
+
+
+def _distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The true distances of paired rows, also where squares overflow. One that is not defined is infinite."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        gaps = left - right
+        distances = np.sqrt(np.square(gaps).sum(axis=1))
+        huge = ~np.isfinite(distances)
+        distances[huge] = np.fmin(np.hypot.reduce(np.abs(gaps[huge]), axis=1), np.inf)
+    return distances
 
 
 @dataclass(frozen=True)
@@ -47,7 +62,6 @@ class _Boxes:
 
     axes: np.ndarray
     cuts: np.ndarray
-    largest_share: float
 
     @classmethod
     def from_sample(cls, sample: np.ndarray, depth: int) -> _Boxes:
@@ -64,8 +78,7 @@ class _Boxes:
                 parts += [part, part]
             axes.append(axis)
             cuts.append(cut)
-        fullest = max(map(len, parts[len(cuts) :]))
-        return cls(np.array(axes, dtype=int), np.array(cuts), (fullest + 1) / (len(sample) + 1))
+        return cls(np.array(axes, dtype=int), np.array(cuts))
 
     def within(self, points: np.ndarray, radii: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of point and box, by point: its own box, and with radii every box within reach."""
@@ -95,17 +108,18 @@ def _closest(visitors: pa.RecordBatch, ids: np.ndarray, points: np.ndarray, k: i
     One matrix product, with its rounding error bounded, picks the candidates. Their distances are
     then computed directly, so that equal distances come out exactly equal.
     """
-    asking, asking_ids = _points(visitors["features"]), visitors["row_id"].to_numpy()
-    center = points[len(points) // 2]
-    left, right = asking - center, points - center
+    asking, asking_ids = to_matrix(visitors["features"]), visitors["row_id"].to_numpy()
+    left, right = _tamed(asking), _tamed(points)
+    is_true = (left == asking).all(axis=1)[:, None] & (right == points).all(axis=1)
+    left, right = left - right[len(right) // 2], right - right[len(right) // 2]
     lengths = np.square(left).sum(axis=1)[:, None] + np.square(right).sum(axis=1)
     estimate, slack = lengths - 2 * left @ right.T, lengths * 1e-13
     is_other = asking_ids[:, None] != ids
     last = min(k, len(ids)) - 1
-    bound = np.partition(np.where(is_other, estimate + slack, np.inf), last, axis=1)[:, [last]]
+    bound = np.partition(np.where(is_other & is_true, estimate + slack, np.inf), last, axis=1)[:, [last]]
     rows, columns = np.nonzero(is_other & (estimate - slack <= bound))
 
-    distances = np.sqrt(np.square(asking[rows] - points[columns]).sum(axis=1))
+    distances = _distances(asking[rows], points[columns])
     ranked = np.lexsort((ids[columns], distances, rows))
     best = ranked[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
     found = pa.StructArray.from_arrays([distances[best], ids[columns[best]]], ["distance", "neighbour_row_id"])
@@ -125,7 +139,7 @@ def _search_partition(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.
                 residents.append(batch[start:end])
             elif residents:
                 housed = pa.Table.from_batches(residents)
-                ids, points = housed["row_id"].to_numpy(), _points(housed["features"])
+                ids, points = housed["row_id"].to_numpy(), to_matrix(housed["features"])
                 for first in range(start, end, _VISITORS_PER_STEP):
                     visitors = batch[first : min(first + _VISITORS_PER_STEP, end)]
                     nearest = _closest(visitors, ids, points, k)
@@ -140,37 +154,75 @@ def _search(residents: DataFrame, visitors: DataFrame, k: int) -> DataFrame:
     return lined_up.mapInArrow(partial(_search_partition, k=k), _FOUND)
 
 
+def _route(rows: pa.RecordBatch, boxes: _Boxes) -> Iterator[pa.RecordBatch]:
+    """Each row once for every part of its ``box`` within its ``radius``; without one, for its own part."""
+    for first in range(0, len(rows), _VISITORS_PER_STEP):
+        some = rows[first : first + _VISITORS_PER_STEP]
+        radii = None if some["radius"].null_count else some["radius"].to_numpy()
+        owners, parts = boxes.within(_points(some["features"]), radii)
+        routed = some.take(owners)
+        inner = routed["box"].to_numpy() * (len(boxes.cuts) + 1) + parts
+        yield routed.set_column(routed.schema.get_field_index("box"), "box", pa.array(inner))
+
+
+def _route_partition(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
+    """Stream the rows of one box after the other past its cuts, which come first. A box without any stays whole."""
+    box, boxes = None, None
+    for batch in batches:
+        starts = [0, *(np.flatnonzero(np.diff(batch["box"].to_numpy())) + 1)]
+        for rows in (batch[start:end] for start, end in zip(starts, [*starts[1:], len(batch)])):
+            if rows["cuts"][0].is_valid:
+                box, boxes = rows["box"][0], _Boxes(*(rows[name][0].values.to_numpy() for name in ("axes", "cuts")))
+                rows = rows[1:]
+            elif rows["box"][0] != box:
+                box, boxes = rows["box"][0], _Boxes.from_sample(np.zeros((0, 1)), depth)
+            yield from _route(rows.drop_columns(["axes", "cuts"]), boxes)
+
+
+def _cut_boxes(boxed: DataFrame, rate: float, depth: int, is_first: bool) -> Callable[[DataFrame], DataFrame]:
+    """Halve every box ``depth`` times by a sample of its rows, and return what routes rows into the parts."""
+    sample = boxed.where(f"{random_fraction('row_id', 'boxes')} < {double(rate)}").select("box", "features")
+    if is_first:
+        boxes = _Boxes.from_sample(_points(sample.toArrow()["features"]), depth)
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (routed for batch in batches for routed in _route(batch, boxes))
+
+        return lambda rows: rows.mapInArrow(route, rows.schema)
+
+    def cut(rows: pa.Table) -> pa.Table:
+        parts = _Boxes.from_sample(_points(rows["features"]), depth)
+        return pa.table({"box": rows["box"][:1], "axes": [parts.axes], "cuts": [parts.cuts]})
+
+    cuts = materialize(sample.groupBy("box").applyInArrow(cut, "box bigint, axes array<bigint>, cuts array<double>"))
+
+    def route_by_box(rows: DataFrame) -> DataFrame:
+        lined_up = deal_out(rows.unionByName(cuts, allowMissingColumns=True), "box").drop("_task")
+        lined_up = lined_up.sortWithinPartitions("box", F.isnull("cuts"))
+        return lined_up.mapInArrow(partial(_route_partition, depth=depth), rows.schema)
+
+    return route_by_box
+
+
 def _search_boxes(points: DataFrame, size: int, k: int, reach: float, block_rows: int) -> DataFrame:
-    """The two-step search. If boxes would be too large for a task, each is dealt into several blocks."""
-    depth = (min(math.ceil(size / block_rows), MAX_BOXES) - 1).bit_length()
-    rate = _SAMPLE_ROWS_PER_BOX * 2**depth / size
-    sample = points.where(f"{random_fraction('row_id', 'boxes')} < {double(rate)}").select("features")
-    boxes = _Boxes.from_sample(_points(sample.toArrow()["features"]), depth)
-    shards = math.ceil(size * boxes.largest_share / (2 * block_rows))
-
-    @F.arrow_udf("bigint")
-    def own_box(features: pa.Array) -> pa.Array:
-        return pa.array(boxes.within(_points(features), None)[1])
-
-    @F.arrow_udf("array<bigint>")
-    def boxes_in_reach(features: pa.Array, radii: pa.Array) -> pa.Array:
-        parts = []
-        for first in range(0, len(features), _VISITORS_PER_STEP):
-            some = slice(first, first + _VISITORS_PER_STEP)
-            owners, reached = boxes.within(_points(features[some]), radii[some].to_numpy())
-            parts.append(to_arrays(reached, np.bincount(owners)))
-        return pa.concat_arrays(parts)
-
-    boxed = points.withColumn("box", own_box("features"))
-    housed = materialize(derive(boxed, block=f"box * {shards} + {random_index('row_id', shards, 'shard')}"))
+    """The two-step search. Should ties leave a box too large for a task, boxes are dealt into several blocks."""
+    depth = (math.ceil(size / block_rows) - 1).bit_length()
+    boxed, routers = derive(points, box="0L", radius="double(NULL)"), []
+    for done in range(0, depth, LEVELS_PER_STEP):
+        levels = min(LEVELS_PER_STEP, depth - done)
+        routers.append(_cut_boxes(boxed, _SAMPLE_ROWS_PER_BOX * 2 ** (done + levels) / size, levels, not done))
+        boxed = materialize(routers[-1](boxed))
+    fullest = boxed.groupBy("box").count().agg(F.max("count")).first()[0] if size > 4 * block_rows else size
+    shards = math.ceil(fullest / (4 * block_rows))
+
+    housed = derive(boxed, block=f"box * {shards} + {random_index('row_id', shards, 'shard')}")
     at_home = materialize(_search(housed, housed, k))
     radius = f"coalesce(get(nearest, {k - 1}).distance * {double(reach)}, double('inf'))"
+    trips = at_home.select("row_id", "features", *named(home="block", box="0L", radius=radius))
+    for route in routers:
+        trips = route(trips)
     blocks = f"sequence(box * {shards}, box * {shards} + {shards - 1})"
-    trips = (
-        at_home.withColumn("box", F.explode(boxes_in_reach("features", F.expr(radius))))
-        .selectExpr("row_id", "features", "block AS home", f"explode({blocks}) AS block")
-        .where("block != home")
-    )
+    trips = trips.selectExpr("*", f"explode({blocks}) AS block").where("block != home")
     candidates = at_home.unionByName(_search(housed, trips, k)).selectExpr("row_id", "inline(nearest)")
     place = "row_number() OVER (PARTITION BY row_id ORDER BY distance, neighbour_row_id)"
     return derive(candidates, neighbour_no=place).where(f"neighbour_no <= {k}")

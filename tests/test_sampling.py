@@ -121,9 +121,9 @@ def search(points, **options):
     return neighbours.nearest_neighbours(frame([(i, p, 1) for i, p in enumerate(points.tolist())], POINTS), **options)
 
 
-@pytest.mark.parametrize("max_boxes", [4, 1000], ids=["boxes dealt into blocks", "one block per box"])
-def test_the_search_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, max_boxes):
-    monkeypatch.setattr(neighbours, "MAX_BOXES", max_boxes)
+@pytest.mark.parametrize("levels", [2, 13], ids=["boxes cut again in tasks", "one step of cuts"])
+def test_the_search_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, levels):
+    monkeypatch.setattr(neighbours, "LEVELS_PER_STEP", levels)
     random = np.random.default_rng(0)
     lattice = random.integers(0, 5, (200, 4)) + [1e9, 0, 0, 0]
     points = random.permutation(
@@ -132,6 +132,22 @@ def test_the_search_is_exact_with_ties_copies_and_outliers(spark, monkeypatch, m
     assert_same_rows(search(points, block_rows=8), all_pairs_search(points, 5))
 
 
+def test_visits_per_row_stay_level_as_the_first_boxes_fill_up(spark, monkeypatch):
+    visits, search_blocks = [], neighbours._search
+    monkeypatch.setattr(neighbours, "LEVELS_PER_STEP", 5)
+    monkeypatch.setattr(neighbours, "_search", lambda *given: visits.append(given[1].count()) or search_blocks(*given))
+    for size in (1024, 16_384):
+        search(np.random.default_rng(size).random((size, 2)), block_rows=32)
+    assert visits[3] / 16_384 < 1.5 * visits[1] / 1024 < 2
+
+
+def test_huge_coordinates_get_their_true_distances(spark):
+    points = np.array([[1e200, 0], [3e200, 0], [4e200, 0], [0, 0], [3, 4], [np.nan, 0]])
+    found = {row.row_id: (row.neighbour_row_id, row.distance) for row in search(points, k=1).collect()}
+    near = pytest.approx(1e200)
+    assert found == {0: (3, 1e200), 1: (2, near), 2: (1, near), 3: (4, 5.0), 4: (3, 5.0), 5: (0, np.inf)}
+
+
 @pytest.mark.parametrize("n_points", [0, 1, 2, 5])
 def test_few_points_have_fewer_neighbours(spark, n_points):
     points = np.arange(2.0 * n_points).reshape(-1, 2)
