@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 from paysieve.functions.literals import Scalar, array, derive, double, double_array, named, switch
 from paysieve.functions.numeric import interpolate, magnitude_cell, sigmoid
 from paysieve.operators.metrics import CLASS_COUNTS
+from paysieve.runtime import materialize, task_count
 
+_SCORES_PER_TASK = (50_000, 1_000_000)
 _MAX_NEWTON_STEPS = 100
 _NEWTON_TOLERANCE = 1e-6
 
@@ -56,8 +58,10 @@ def fit_isotonic(cases: DataFrame) -> Isotonic | None:
     """The never-falling least-squares fit of ``is_fraud`` to ``score``; ``None`` without cases.
 
     Equal scores are pooled first, so a score that a third of all cases share is one weighted row.
+    Spark ML holds each partition in memory and collects its steps, so their number follows the scores'.
     """
-    pooled = cases.groupBy("score").agg(*named(rate="avg(is_fraud)", weight="double(count(*))"))
+    pooled = materialize(cases.groupBy("score").agg(*named(rate="avg(is_fraud)", weight="double(count(*))")))
+    pooled = pooled.repartition(task_count(pooled.count(), *_SCORES_PER_TASK))
     fitted = IsotonicRegression(featuresCol="score", labelCol="rate", weightCol="weight").fit(pooled)
     margins, probabilities = fitted.boundaries.toArray(), fitted.predictions.toArray()
     return Isotonic(margins.tolist(), probabilities.clip(0, 1).tolist()) if len(margins) else None

@@ -23,8 +23,8 @@ from paysieve.functions.numeric import array_sum
 from paysieve.models.calibrators import UNCHANGED, Calibrator, Sigmoid, calibrator_from_record
 from paysieve.models.trees import LEAF, Tree
 from paysieve.operators.features import fit_scaling
-from paysieve.operators.resampling import balanced_weights, class_sizes
-from paysieve.runtime import concurrently, new_folder, task_count
+from paysieve.operators.resampling import balanced_weights, class_sizes, sample_by_class
+from paysieve.runtime import concurrently, materialize, new_folder, task_count
 
 _ROWS_PER_LIGHT_TASK = (18_000, 500_000)
 
@@ -78,7 +78,7 @@ def _examples(train: DataFrame, weights: Mapping[int, float], features: str = "f
 
 def _in_fewer_tasks(train: DataFrame, n_rows: int) -> DataFrame:
     """Merge small partitions for fits whose many passes do so little per row that task starts dominate."""
-    return train.coalesce(task_count(train.sparkSession, n_rows, *_ROWS_PER_LIGHT_TASK))
+    return train.coalesce(task_count(n_rows, *_ROWS_PER_LIGHT_TASK))
 
 
 def _saved_trees(model: MLWritable, leaf_value: str, scale: Callable[[int], float]) -> list[Tree]:
@@ -160,7 +160,11 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees for log loss, with extra weight on fraud."""
+    """Gradient-boosted trees for log loss, with extra weight on fraud.
+
+    Each level of each tree is a pass over the rows. ``max_fit_rows`` bounds those rows by a random
+    sample with the same fraud ratio, give or take one row for rounding; by default all are used.
+    """
 
     trees: int = 120
     depth: int = 5
@@ -168,11 +172,15 @@ class Boosted:
     fraud_weight: float = 50.0
     feature_share: float = 0.8
     row_share: float = 1.0
+    max_fit_rows: int | None = None
     seed: int = DEFAULT_SEED
 
     def fit(self, train: DataFrame) -> Classifier:
         """Fit the trees; the margin is in log-odds."""
-        sizes = _require_both_classes(class_sizes(train))
+        if self.max_fit_rows is not None:
+            train = sample_by_class(train, self.max_fit_rows, seed=self.seed)
+        tasks = task_count(sum(_require_both_classes(class_sizes(train)).values()), *_ROWS_PER_LIGHT_TASK)
+        train = materialize(train.repartition(tasks, "row_id").sortWithinPartitions("row_id"))
         fitted = GBTClassifier(
             weightCol="weight",
             maxIter=self.trees,
@@ -181,7 +189,7 @@ class Boosted:
             featureSubsetStrategy=str(float(self.feature_share)),
             subsamplingRate=self.row_share,
             seed=self.seed,
-        ).fit(_examples(_in_fewer_tasks(train, sum(sizes.values())), {1: self.fraud_weight}))
+        ).fit(_examples(train, {1: self.fraud_weight}))
         # Spark ML's margin is half the log-odds.
         scales = 2 * np.array(fitted.treeWeights)
         return Classifier(trees=_saved_trees(fitted, "prediction", scales.item))

@@ -25,6 +25,7 @@ from paysieve.runtime import materialize, ship_with_tasks
 ship_with_tasks(__name__)
 
 BOUND_QUANTILES = (0.005, 0.995)
+DETECTOR_TREES = 100
 
 _TREE_SCHEMA = """tree_no int, split_feature array<bigint>, split_at array<double>,
     left_node array<bigint>, right_node array<bigint>, leaf_value array<double>,
@@ -89,15 +90,18 @@ def _grow(sample: np.ndarray, random: np.random.Generator) -> Tree:
 def _grow_trees(rows: DataFrame, n_rows: int, n_trees: int, sample_rows: int, seed: int) -> list[Tree]:
     """Draw an independent sample for every tree and grow the trees in parallel.
 
-    A pool of bounded size is drawn first, and each tree takes the pool rows with its lowest lots.
-    Only lots low enough to be needed, with a wide safety margin, are shuffled.
+    Every row is offered to every tree with a chance that fills the sample with a wide margin. The first
+    tree that a row is offered to follows a geometric law, so the rows that none gets are never multiplied.
     """
-    offered = 2 * sample_rows + 64
-    pool_rows = min(n_rows, n_trees * offered)
-    pool = rows.where(f"{random_fraction('row_id', 'pool', seed)} < {double(pool_rows / n_rows)}")
-    lots = derive(
-        pool.selectExpr("row_id", "features", f"explode(sequence(0, {n_trees - 1})) AS tree_no"),
-        lot=random_fraction("row_id, tree_no", "lot", seed),
+    chance = min(1.0, (2 * sample_rows + 64) / n_rows)
+    misses = f"ln(1D - {random_fraction('row_id', 'first tree', seed)})"
+    first_tree = "0" if chance == 1 else f"floor({misses} / {double(math.log1p(-chance))})"
+    offers = (
+        derive(rows, first_tree=first_tree)
+        .where(f"first_tree < {n_trees}")
+        .selectExpr("*", f"explode(sequence(int(first_tree), {n_trees - 1})) AS tree_no")
+        .where(f"tree_no = first_tree OR {random_fraction('row_id, tree_no', 'offer', seed)} < {double(chance)}")
+        .selectExpr("tree_no", "features", f"{random_fraction('row_id, tree_no', 'lot', seed)} AS lot")
     )
 
     def grow(drawn: pa.Table) -> pa.Table:
@@ -106,13 +110,12 @@ def _grow_trees(rows: DataFrame, n_rows: int, n_trees: int, sample_rows: int, se
         record = _grow(sample, np.random.default_rng([seed, tree_no])).to_record()
         return pa.Table.from_pylist([record]).add_column(0, "tree_no", drawn["tree_no"][:1])
 
-    drawn = lots.where(f"lot < {double(offered / pool_rows)}")
-    grown = drawn.groupBy("tree_no").applyInArrow(grow, _TREE_SCHEMA).collect()
+    grown = offers.groupBy("tree_no").applyInArrow(grow, _TREE_SCHEMA).collect()
     return [Tree.from_record(record) for record in sorted(grown)]
 
 
 def grow_detector(
-    rows: DataFrame, n_rows: int, n_trees: int = 100, sample_rows: int = 256, seed: int = DEFAULT_SEED
+    rows: DataFrame, n_rows: int, n_trees: int = DETECTOR_TREES, sample_rows: int = 256, seed: int = DEFAULT_SEED
 ) -> Detector:
     """Grow the trees from the ``n_rows`` rows that count as normal. The bounds are not learned yet."""
     if n_rows < 2:
@@ -132,10 +135,10 @@ def fit_bounds(detector: Detector, scored: DataFrame) -> Detector:
     return replace(detector, low=low, high=high)
 
 
-def fit_detector(train: DataFrame) -> Detector:
+def fit_detector(train: DataFrame, n_trees: int = DETECTOR_TREES) -> Detector:
     """Learn trees and bounds from the legitimate training rows."""
     legitimate = train.where("is_fraud = 0")
-    detector = grow_detector(legitimate, legitimate.count())
+    detector = grow_detector(legitimate, legitimate.count(), n_trees)
     return fit_bounds(detector, materialize(with_raw_score(legitimate, detector).select("raw_score")))
 
 

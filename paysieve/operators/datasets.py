@@ -43,7 +43,7 @@ class SplitHistory:
         Partition and place follow from ``row_id`` alone, so a fit's random draws repeat exactly and
         cannot depend on any held-out value. Each pass is a job, so small inputs get few tasks.
         """
-        tasks = task_count(self.payments.sparkSession, self.n_train, *_TRAIN_ROWS_PER_TASK)
+        tasks = task_count(self.n_train, *_TRAIN_ROWS_PER_TASK)
         dealt = self.payments.where(condition).repartition(tasks, "row_id").sortWithinPartitions("row_id")
         return materialize(self._with_arrays(dealt))
 

@@ -11,7 +11,7 @@ from paysieve.functions.literals import derive, listing, named, switch
 from paysieve.models import comparison
 from paysieve.models.classifiers import CANDIDATES, Boosted, Classifier, Forest, Learner, Logistic
 from paysieve.models.cross_validation import METHODS, calibrate
-from paysieve.models.detector import fit_bounds, grow_detector, with_raw_score
+from paysieve.models.detector import DETECTOR_TREES, fit_bounds, grow_detector, with_raw_score
 from paysieve.models.inference import with_scores
 from paysieve.operators import metrics, resampling
 from paysieve.operators.datasets import SplitHistory
@@ -75,7 +75,11 @@ def train_boosted_trees(
 
 
 def train_anomaly_detector(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legitimate_only: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    legitimate_only: bool = True,
+    trees: int = DETECTOR_TREES,
 ) -> DataFrame:
     """Fit the isolation forest and give every usable payment its anomaly score.
 
@@ -85,7 +89,7 @@ def train_anomaly_detector(
     prepared = SplitHistory.prepare(read_history(spark, data_dir))
     rows = prepared.feature_arrays()
     is_normal = f"{IS_TRAIN} AND is_fraud = 0" if legitimate_only else IS_TRAIN
-    detector = grow_detector(rows.where(is_normal), prepared.outline.where(is_normal).count())
+    detector = grow_detector(rows.where(is_normal), prepared.outline.where(is_normal).count(), trees)
     raw = materialize(with_raw_score(rows, detector).select(*ROW_COLUMNS, "raw_score"))
     detector = fit_bounds(detector, raw.where(is_normal))
     scored = derive(raw, anomaly_score=detector.anomaly_score("raw_score"))

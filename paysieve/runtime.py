@@ -25,6 +25,7 @@ _SESSION_DEFAULTS = {
 }
 _ROW_GROUP_BYTES = 128 << 20
 _MAX_CONCURRENT_JOBS = 8
+_USUAL_TASKS = 8
 
 
 def create_session(name: str = "paysieve", settings: dict[str, str] | None = None) -> SparkSession:
@@ -70,10 +71,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return cores if _is_on_one_machine(spark) else max(cores, int(spark.conf.get(key)))
 
 
-def task_count(spark: SparkSession, work: float, least: float, most: float) -> int:
-    """One task per core, unless each would then get less than ``least`` or more than ``most`` of the work."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(work / least)), math.ceil(work / most))
+def task_count(work: float, least: float, most: float) -> int:
+    """Eight tasks, unless each would then get less than ``least`` or more than ``most`` of the work.
+
+    The cluster's size plays no part, because Spark ML seeds its draws per partition.
+    """
+    return max(1, min(_USUAL_TASKS, math.ceil(work / least)), math.ceil(work / most))
 
 
 def deal_out(df: DataFrame, number: str) -> DataFrame:
