@@ -2,39 +2,54 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from paysieve.functions.literals import array, double
 from paysieve.functions.numeric import array_sum, denoise, round_exact
 
-DECILES = tuple(step / 10 for step in range(1, 10))
 EDGE_DECIMALS = 9
 WARNING_PSI = 0.10
 ALERT_PSI = 0.25
 SIGNIFICANCE = 0.01
 
-# Added to every bin's share, so that an empty bin has a finite logarithm.
-_SMOOTHING = 1e-4
 
+@dataclass(frozen=True)
+class Binning:
+    """The index compares ``bins`` bins of equal reference share.
 
-def bin_edges(quantiles: str) -> str:
-    """An array of rising quantiles as bin edges: rounded, so that near-equal ones merge."""
-    return f"array_distinct(transform({quantiles}, q -> {round_exact('q', EDGE_DECIMALS)} + 0D))"
+    ``smoothing`` is added to every share, so that an empty bin has a finite logarithm.
+    """
 
+    bins: int = 10
+    smoothing: float = 1e-4
 
-def bin_of(value: str, edges: str) -> str:
-    """The number of edges at or below the value."""
-    return " + ".join(f"IF(get({edges}, {i}) <= {value}, 1, 0)" for i in range(len(DECILES)))
+    def __post_init__(self) -> None:
+        if self.bins < 2 or not self.smoothing > 0:
+            raise ValueError("the stability index needs at least two bins and a positive smoothing")
 
+    @property
+    def quantiles(self) -> tuple[float, ...]:
+        """The reference quantiles between the bins."""
+        return tuple(step / self.bins for step in range(1, self.bins))
 
-def bin_counts(bin_no: str, weight: str = "1L") -> str:
-    """Aggregate: an array with the weight that falls into each possible bin."""
-    return array(f"sum(IF({bin_no} = {i}, {weight}, 0L))" for i in range(len(DECILES) + 1))
+    def bin_of(self, value: str, edges: str) -> str:
+        """The number of edges at or below the value."""
+        return " + ".join(f"IF(get({edges}, {i}) <= {value}, 1, 0)" for i in range(self.bins - 1))
 
+    def counts(self, bin_no: str, weight: str = "1L") -> str:
+        """Aggregate: an array with the weight that falls into each possible bin."""
+        return array(f"sum(IF({bin_no} = {i}, {weight}, 0L))" for i in range(self.bins))
 
-def bin_shares(counts: str, total: str, n_bins: str) -> str:
-    """Smoothed shares of the first ``n_bins`` counts; they add up to 1."""
-    smoothing = double(_SMOOTHING)
-    share = f"(try_divide(in_bin, {total}) + {smoothing}) / (1D + ({n_bins}) * {smoothing})"
-    return f"transform(slice({counts}, 1, {n_bins}), in_bin -> {share})"
+    def shares(self, counts: str, total: str, n_bins: str) -> str:
+        """Smoothed shares of the first ``n_bins`` counts; they add up to 1."""
+        smoothing = double(self.smoothing)
+        share = f"(try_divide(in_bin, {total}) + {smoothing}) / (1D + ({n_bins}) * {smoothing})"
+        return f"transform(slice({counts}, 1, {n_bins}), in_bin -> {share})"
+
+
+def bin_edges(quantiles: str) -> str:
+    """An array of rising quantiles as bin edges: rounded, so that near-equal ones merge."""
+    return f"array_distinct(transform({quantiles}, q -> {round_exact('q', EDGE_DECIMALS)} + 0D))"
 
 
 def psi_term(reference_share: str, current_share: str) -> str:

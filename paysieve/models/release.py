@@ -9,19 +9,21 @@ from typing import Any
 from paysieve.models.classifiers import Classifier
 from paysieve.models.detector import Detector
 from paysieve.operators.features import FEATURES, AmountFigures
+from paysieve.settings import Policy
 
 DEFAULT_VERSION = "1.0.0"
 
 
 @dataclass(frozen=True)
 class Release:
-    """Calibrated classifiers, one per fold, with their feature recipe and an optional detector."""
+    """Calibrated classifiers, one per fold, with their feature recipe, and optionally a detector and a policy."""
 
     amount_figures: AmountFigures
     classifiers: Sequence[Classifier]
     detector: Detector | None = None
     feature_names: Sequence[str] = FEATURES
     metadata: Mapping[str, Any] = field(default_factory=dict)
+    policy: Policy | None = None
 
     def __post_init__(self) -> None:
         if not self.classifiers:
@@ -33,3 +35,7 @@ class Release:
     def version(self) -> str:
         """The name under which the release's decisions are logged."""
         return self.metadata.get("model_name", DEFAULT_VERSION)
+
+    def policy_in_force(self, given: Policy | None = None) -> Policy:
+        """The caller's policy, else the one published with the release, else that of the environment."""
+        return given or self.policy or Policy.resolve()

@@ -17,6 +17,7 @@ from paysieve.operators.features import fit_scaling, with_feature_array
 from paysieve.settings import Policy
 
 SHOWN_DECIMALS = 4
+REASONS = 3
 RESPONSE_SCHEMA = """
     message_id bigint, transaction_id string, risk_score double, decision string,
     supervised_probability double, anomaly_score double,
@@ -44,9 +45,14 @@ def with_decision(scored: DataFrame, policy: Policy) -> DataFrame:
     return derive(derive(scored, risk=risk), decision=decision("risk", *thresholds))
 
 
-def decide(requests: DataFrame, release: Release, policy: Policy) -> DataFrame:
-    """Add the release's probability, anomaly score, unrounded risk and decision to each request."""
-    return with_decision(with_release_scores(with_release_features(requests, release), release), policy)
+def decide(requests: DataFrame, release: Release, policy: Policy | None = None, only: str = "true") -> DataFrame:
+    """Add the release's probability, anomaly score, unrounded risk and decision to each request.
+
+    Rows that fail the condition ``only`` are not scored, and have neither a risk nor a decision.
+    """
+    featured = derive(with_release_features(requests, release), features=f"IF({only}, features, NULL)")
+    decided = with_decision(with_release_scores(featured, release), release.policy_in_force(policy))
+    return derive(decided, risk=f"IF({only}, risk, NULL)", decision=f"IF({only}, decision, NULL)")
 
 
 def mean_features(featured: DataFrame, release: Release) -> Sequence[float]:
@@ -60,7 +66,7 @@ def with_reasons(
     release: Release,
     descriptions: Mapping[str, str],
     background: Sequence[float] | None = None,
-    count: int = 3,
+    count: int = REASONS,
 ) -> DataFrame:
     """Add ``reasons``: the strongest positive contributions under the release's first classifier.
 
@@ -80,15 +86,19 @@ def respond(
     requests: DataFrame,
     release: Release,
     descriptions: Mapping[str, str],
-    policy: Policy,
+    policy: Policy | None = None,
     keep: Sequence[str] = (),
+    reasons: int = REASONS,
 ) -> DataFrame:
     """The response to each request, followed by the request's columns named in ``keep``.
 
     ``processing_time_ms`` runs from the start of the query or micro-batch to the row's decision.
     """
+    if reasons < 1:
+        raise ValueError("a response gives at least one reason")
+    policy = release.policy_in_force(policy)
     scored = with_release_scores(with_release_features(requests, release), release)
-    decided = with_decision(with_reasons(scored, release, descriptions), policy)
+    decided = with_decision(with_reasons(scored, release, descriptions, count=reasons), policy)
     thresholds = f"""named_struct(
         'review_threshold', {double(policy.review_threshold)},
         'decline_threshold', {double(policy.decline_threshold)})"""

@@ -124,16 +124,19 @@ def _columns(features: pa.Array) -> np.ndarray:
 
 
 def ensemble_sums(ensembles: Sequence[Sequence[Tree]], features: str = "features") -> Column:
-    """An array with the sum of the trees' outputs for each ensemble."""
+    """An array with the sum of the trees' outputs for each ensemble. Rows without features are not walked."""
 
     @F.arrow_udf("array<double>")
     def walk_trees(batch: pa.Array) -> pa.Array:
-        columns = _columns(batch)
-        sums = np.zeros((len(ensembles), len(batch)))
+        absent = batch.is_null().to_numpy(zero_copy_only=False)
+        if absent.all():
+            return pa.nulls(len(batch), pa.list_(pa.float64()))
+        columns = _columns(batch.drop_null())
+        sums = np.zeros((len(ensembles), columns.shape[1]))
         for total, trees in zip(sums, ensembles):
             for tree in trees:
                 total += tree.output(columns)
-        return from_matrix(sums.T)
+        return from_matrix(sums.T).take(pa.array(np.cumsum(~absent) - 1, mask=absent))
 
     return walk_trees(features)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from paysieve.functions import stability
 from paysieve.functions.literals import array, derive, double, double_array, listing, named, switch, text
 from paysieve.functions.numeric import finite
-from paysieve.functions.stability import DECILES, EDGE_DECIMALS
+from paysieve.functions.stability import EDGE_DECIMALS, Binning
 from paysieve.operators.keyed import lookup_join
 from paysieve.operators.running import running_totals
 from paysieve.operators.selection import exact_quantiles
@@ -53,18 +53,18 @@ def _tag_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def _decile_edges(summary: DataFrame) -> DataFrame:
+def _with_edges(summary: DataFrame, binning: Binning) -> DataFrame:
     """Add ``edges``, interpolated between the ``landmarks``: values with the rank at which each ends."""
     position = "(n_ranked - 1) * q"
     below, above = (
         f"array_min(filter(landmarks, mark -> mark.last_rank > {edge}({position}))).value" for edge in ("floor", "ceil")
     )
-    deciles = f"transform({double_array(DECILES)}, q -> {below} + ({above} - {below}) * ({position} % 1D))"
-    return derive(summary, edges=stability.bin_edges(deciles)).drop("n_ranked", "landmarks")
+    borders = f"transform({double_array(binning.quantiles)}, q -> {below} + ({above} - {below}) * ({position} % 1D))"
+    return derive(summary, edges=stability.bin_edges(borders)).drop("n_ranked", "landmarks")
 
 
-def _rank_summary(counts: DataFrame, series: Sequence[str], periods: Sequence[str]) -> DataFrame:
-    """The KS statistic of each current sample and the decile edges of each reference sample.
+def _rank_summary(counts: DataFrame, series: Sequence[str], periods: Sequence[str], binning: Binning) -> DataFrame:
+    """The KS statistic of each current sample and the bin edges of each reference sample.
 
     Between two current values the gap between the two distributions moves in one direction only,
     so its extremes lie at a current value or just before one.
@@ -75,9 +75,9 @@ def _rank_summary(counts: DataFrame, series: Sequence[str], periods: Sequence[st
         f"abs(try_divide(n_current_{upto}, n_current_total) - try_divide(n_reference_{upto}, n_reference_total))"
         for upto in ("so_far", "before")
     )
-    # At most five values per tenth of the reference lie within two ranks of its border.
-    is_landmark = """NOT is_current AND
-        (n_reference_before - 2) * 10 DIV n_reference_total < (n_reference_so_far + 2) * 10 DIV n_reference_total"""
+    # At most five reference values lie within two ranks of each border between bins.
+    is_landmark = f"""NOT is_current AND (n_reference_before - 2) * {binning.bins} DIV n_reference_total
+        < (n_reference_so_far + 2) * {binning.bins} DIV n_reference_total"""
     summary = ranked.groupBy(*series, "is_current", *periods).agg(
         *named(
             ks_statistic=f"max(greatest({', '.join(gaps)}))",
@@ -85,7 +85,7 @@ def _rank_summary(counts: DataFrame, series: Sequence[str], periods: Sequence[st
             landmarks=f"collect_list(IF({is_landmark}, struct(n_reference_so_far AS last_rank, value), NULL))",
         )
     )
-    return materialize(_decile_edges(summary))
+    return materialize(_with_edges(summary, binning))
 
 
 def compare_distributions(
@@ -94,6 +94,7 @@ def compare_distributions(
     series: Sequence[str],
     periods: Sequence[str] = (),
     expected: DataFrame | None = None,
+    binning: Binning = Binning(),
 ) -> DataFrame:
     """Exact PSI, KS statistic, p-value and status for each series and period of the current side.
 
@@ -103,13 +104,13 @@ def compare_distributions(
     series, sample = list(series), [*series, "is_current", *periods]
     sides = _tag_sides(reference, current)
     counts = materialize(sides.groupBy(*sample, "value").agg(*named(**_BOTH_SIDES)))
-    summary = _rank_summary(counts, series, periods)
+    summary = _rank_summary(counts, series, periods, binning)
 
     edges = summary.where("NOT is_current").select(*series, "edges")
     binned = lookup_join(counts, edges, series, spread_by="value", how="left").select(
         *sample,
         *named(
-            bin_no=stability.bin_of("value", "edges"),
+            bin_no=binning.bin_of("value", "edges"),
             n_bins="array_size(edges) + 1",
             weight="n_reference + n_current",
         ),
@@ -120,12 +121,12 @@ def compare_distributions(
     samples = parts.groupBy(*sample).agg(
         *named(
             n_values="coalesce(sum(weight), 0L)",
-            in_bins=stability.bin_counts("bin_no", "weight"),
+            in_bins=binning.counts("bin_no", "weight"),
             n_bins="max(n_bins)",
             ks_statistic="coalesce(max(ks_statistic), 0D)",
         )
     )
-    samples = derive(samples, shares=stability.bin_shares("in_bins", "n_values", "n_bins"))
+    samples = derive(samples, shares=binning.shares("in_bins", "n_values", "n_bins"))
 
     def of_reference(column: str) -> str:
         return f"max(IF(is_current, NULL, {column})) OVER (PARTITION BY {', '.join(series)})"
@@ -146,7 +147,9 @@ def compare_distributions(
     return derive(report, status=stability.drift_status("psi"))
 
 
-def feature_drift(reference: DataFrame, current: DataFrame, features: Sequence[str] = TRACKED_FEATURES) -> DataFrame:
+def feature_drift(
+    reference: DataFrame, current: DataFrame, features: Sequence[str] = TRACKED_FEATURES, binning: Binning = Binning()
+) -> DataFrame:
     """One row of drift figures for each of the features that both tables have."""
     shared = shared_features(features, reference, current)
     return compare_distributions(
@@ -154,6 +157,7 @@ def feature_drift(reference: DataFrame, current: DataFrame, features: Sequence[s
         feature_values(current, shared),
         series=["feature"],
         expected=listing(reference.sparkSession, feature=shared),
+        binning=binning,
     )
 
 
@@ -162,12 +166,14 @@ class Bins:
     """Fixed bin edges per feature. A feature without edges has a single bin."""
 
     edges: Mapping[str, Sequence[float]]
+    binning: Binning = Binning()
 
     @classmethod
-    def from_deciles(cls, reference: DataFrame, features: Sequence[str]) -> Bins:
-        """Bins between the exact deciles of each feature's column."""
-        deciles = exact_quantiles(feature_values(reference, features), "value", DECILES, by="feature")
-        return cls({name: sorted({round(q, EDGE_DECIMALS) + 0.0 for q in deciles.get(name, ())}) for name in features})
+    def fit(cls, reference: DataFrame, features: Sequence[str], binning: Binning = Binning()) -> Bins:
+        """Bins between the exact quantiles of each feature's column."""
+        found = exact_quantiles(feature_values(reference, features), "value", binning.quantiles, by="feature")
+        edges = {name: sorted({round(q, EDGE_DECIMALS) + 0.0 for q in found.get(name, ())}) for name in features}
+        return cls(edges, binning)
 
     @property
     def edges_sql(self) -> str:
@@ -178,7 +184,7 @@ class Bins:
         """The finite values of the features' columns in long form: ``feature`` and ``bin_no``."""
         all_edges = array(map(double_array, self.edges.values()))
         values = derive(_numbered_values(wide, list(self.edges), keep), edges=f"{all_edges}[feature_no]")
-        return derive(values, bin_no=stability.bin_of("value", "edges")).drop("feature_no", "value", "edges")
+        return derive(values, bin_no=self.binning.bin_of("value", "edges")).drop("feature_no", "value", "edges")
 
 
 def _bin_shares(reference: DataFrame, current: DataFrame, bins: Bins) -> DataFrame:
@@ -191,20 +197,22 @@ def _bin_shares(reference: DataFrame, current: DataFrame, bins: Bins) -> DataFra
     counted = binned.groupBy("feature").agg(
         *named(
             **_BOTH_SIDES,
-            **{f"{side}_counts": stability.bin_counts("bin_no", f"n_{side}") for side in sides},
+            **{f"{side}_counts": bins.binning.counts("bin_no", f"n_{side}") for side in sides},
         )
     )
     shares = {
-        f"{side}_shares": stability.bin_shares(f"{side}_counts", f"n_{side}", "size(edges) + 1")
+        f"{side}_shares": bins.binning.shares(f"{side}_counts", f"n_{side}", "size(edges) + 1")
         for side in sides
     }
     return derive(derive(counted, edges=bins.edges_sql), **shares)
 
 
-def stability_by_bin(reference: DataFrame, current: DataFrame, features: Sequence[str] = TRACKED_FEATURES) -> DataFrame:
-    """The terms of the stability index: one row per decile bin of each feature with both sides."""
+def stability_by_bin(
+    reference: DataFrame, current: DataFrame, features: Sequence[str] = TRACKED_FEATURES, binning: Binning = Binning()
+) -> DataFrame:
+    """The terms of the stability index: one row per bin of each feature with both sides."""
     shared = shared_features(features, reference, current)
-    per_feature = _bin_shares(reference, current, Bins.from_deciles(reference, shared))
+    per_feature = _bin_shares(reference, current, Bins.fit(reference, shared, binning))
     per_bin = per_feature.where("n_reference > 0 AND n_current > 0").selectExpr(
         "*", "explode(sequence(0, size(edges))) AS bin_no"
     )
@@ -247,7 +255,7 @@ def screen_drift(reference: DataFrame, current: DataFrame, features: Sequence[st
     past, present = map_concurrently(lambda side: _sketch(feature_values(side, shared), steps), (reference, current))
     deciles, gaps = dict.fromkeys(shared, ()), {}
     for name in past.keys() & present.keys():
-        deciles[name] = [past[name][round(q * steps) - 1] for q in DECILES]
+        deciles[name] = [past[name][round(q * steps) - 1] for q in Binning().quantiles]
         gaps[name] = double(_largest_gap(past[name], present[name]))
     bins = Bins({name: sorted(set(edges)) for name, edges in deciles.items()})
     return _bin_shares(reference, current, bins).select(

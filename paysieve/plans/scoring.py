@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,9 @@ from paysieve.sources.releases import LIVE_RELEASE, SHADOW_RELEASE
 from paysieve.sources.requests import read_requests
 from paysieve.sources.tables import read_table
 
-# What the audit log and the quarantine need to know beyond the response.
-_PASSED_ON = ("amount", "sent_at", "failed_field", "reason", "payload")
-
 
 def _checked_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    messages = read_table(spark, data_dir, "request_messages")
-    return requests.check_requests(requests.first_deliveries(messages))
+    return requests.checked_messages(read_table(spark, data_dir, "request_messages"))
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,53 +55,42 @@ def request_features(spark: SparkSession, data_dir: str, version: str = LIVE_REL
     return featured.select("message_id", "transaction_id", "features")
 
 
-def score_messages(
-    messages: DataFrame, release: Release, descriptions: Mapping[str, str], policy: Policy | None = None
-) -> DataFrame:
-    """One row per message of a table or stream: its response, or why it was refused. See ``Outcomes``."""
-    checked = requests.check_requests(requests.first_deliveries(messages))
-    return serving.respond(checked, release, descriptions, policy or Policy.resolve(), keep=_PASSED_ON)
-
-
-class Outcomes:
-    """The result of ``score_messages``, computed once and sorted for the outputs that it goes to."""
-
-    def __init__(self, rows: DataFrame):
-        rows = materialize(rows)
-        self.refused = requests.refused(rows)
-        self.scored = rows.where(requests.IS_VALID)
-        self.responses = self.scored.drop(*_PASSED_ON)
-
-
 def score_requests(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     release: str = LIVE_RELEASE,
     policy: Policy | None = None,
+    reasons: int = serving.REASONS,
 ) -> DataFrame:
-    """Decide on every request, with reasons, and log the decisions.
+    """Decide on every valid request, with up to ``reasons`` reasons, and log the decisions.
 
     ``release`` is a version in the model tables or the path of a published release. Replaces
-    ``responses`` and ``quarantine``, upserts ``audit``, and returns the responses.
+    ``responses`` (with their amounts) and ``quarantine``, upserts ``audit``, and returns the responses.
     """
     output_dir = output_dir or new_folder(spark, "scoring")
-    served, descriptions = releases.find_described_release(spark, data_dir, release)
-    messages = read_table(spark, data_dir, "request_messages")
-    outcomes = Outcomes(score_messages(messages, served, descriptions, policy))
-    responses, _, _ = concurrently(
-        lambda: publish(outcomes.responses, f"{output_dir}/responses"),
-        lambda: publish(outcomes.refused, f"{output_dir}/quarantine"),
-        lambda: AuditLog(spark, f"{output_dir}/audit").record(outcomes.scored),
+    (served, descriptions), checked = concurrently(
+        lambda: releases.find_described_release(spark, data_dir, release),
+        lambda: materialize(_checked_messages(spark, data_dir)),
+    )
+    answers = serving.respond(requests.accepted(checked), served, descriptions, policy, ["amount"], reasons)
+    responses, _ = concurrently(
+        lambda: publish(answers, f"{output_dir}/responses"),
+        lambda: publish(requests.refused(checked), f"{output_dir}/quarantine"),
     )
-    return responses
+    AuditLog(spark, f"{output_dir}/audit").record(responses)
+    return responses.drop("amount")
 
 
 def score_requests_explained(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    policy: Policy | None = None,
+    reasons: int = serving.REASONS,
 ) -> DataFrame:
     """Run ``score_requests`` with the boosted release, whose reasons are exact tree attributions."""
-    return score_requests(spark, data_dir, output_dir, SHADOW_RELEASE, policy)
+    return score_requests(spark, data_dir, output_dir, SHADOW_RELEASE, policy, reasons)
 
 
 def _under_every_release(
@@ -153,19 +138,21 @@ def shadow_release_comparison(
     """Cross-tabulate two releases' decisions on the same requests, with what the labels said later."""
     rows = read_requests(spark, data_dir)
     for role, release in zip(("live", "shadow"), releases.read_releases(spark, data_dir, live, shadow)):
-        decided = serving.decide(rows, release, policy or Policy.resolve())
+        decided = serving.decide(rows, release, policy)
         rows = decided.withColumnRenamed("decision", f"{role}_decision")
     return feedback.decision_agreement(rows, read_table(spark, data_dir, "label_feedback"))
 
 
-def linear_reason_codes(spark: SparkSession, data_dir: str, release: str = LIVE_RELEASE) -> DataFrame:
-    """The up to three features that set each request furthest toward fraud from the mean request."""
+def linear_reason_codes(
+    spark: SparkSession, data_dir: str, release: str = LIVE_RELEASE, reasons: int = serving.REASONS
+) -> DataFrame:
+    """The up to ``reasons`` features that set each request furthest toward fraud from the mean request."""
     (served, descriptions), valid = concurrently(
         lambda: releases.find_described_release(spark, data_dir, release),
         lambda: materialize(read_requests(spark, data_dir)),
     )
     featured = serving.with_release_features(valid, served)
-    explained = serving.with_reasons(featured, served, descriptions, serving.mean_features(featured, served))
+    explained = serving.with_reasons(featured, served, descriptions, serving.mean_features(featured, served), reasons)
     listed = explained.selectExpr("message_id", "posexplode_outer(reasons) AS (place, reason)")
     return listed.selectExpr("message_id", "place + 1 AS reason_no", "reason.*")
 

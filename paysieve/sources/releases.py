@@ -20,6 +20,7 @@ from paysieve.models.release import Release
 from paysieve.models.trees import Tree
 from paysieve.operators.features import FEATURES, AmountFigures
 from paysieve.runtime import concurrently, map_concurrently
+from paysieve.settings import Policy
 from paysieve.sources import files
 from paysieve.sources.outputs import publish_documents, read_documents
 from paysieve.sources.tables import read_table, table_path
@@ -90,12 +91,13 @@ def read_descriptions(spark: SparkSession, data_dir: str) -> dict[str, str]:
 
 
 def _documents(release: Release) -> dict:
-    """Everything that decides a release's scores."""
+    """Everything that decides a release's scores and decisions."""
     return {
         "classifiers": [classifier.to_record() for classifier in release.classifiers],
         "detector": release.detector and release.detector.to_record(),
         "amount_figures": asdict(release.amount_figures),
         "feature_names": release.feature_names,
+        "policy": release.policy and asdict(release.policy),
     }
 
 
@@ -121,6 +123,7 @@ def load_release(spark: SparkSession, path: str) -> Release:
         detector and Detector.from_record(detector),
         tuple(documents.get("feature_names", FEATURES)),
         documents.get("metadata", {}),
+        Policy(**documents["policy"]) if "policy" in documents else None,
     )
 
 

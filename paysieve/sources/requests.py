@@ -9,6 +9,7 @@ finite. Unknown keys are ignored, and of a repeated key the last value counts.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -152,14 +153,20 @@ def check_requests(messages: DataFrame) -> DataFrame:
     )
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Each message once. A stream remembers every id, because a copy may come at any later time.
+def first_deliveries(checked: DataFrame) -> DataFrame:
+    """Each parsed message once. A stream remembers every id, because a copy may come at any later time.
 
-    Copies are equal in every column, so a table can drop them by hashing whole rows, without a sort.
+    Copies are dropped after parsing, so that no valid payload is shuffled, and of a table only the
+    columns that are used later.
     """
-    if messages.isStreaming:
-        return drop_nearby_copies(messages, "message_id").dropDuplicates(["message_id"])
-    return spread(messages.distinct(), below_bytes=8 << 20)
+    if checked.isStreaming:
+        return drop_nearby_copies(checked, "message_id").dropDuplicates(["message_id"])
+    return spread(checked.dropDuplicates(["message_id"]), below_bytes=8 << 20)
+
+
+def checked_messages(messages: DataFrame) -> DataFrame:
+    """The result of ``check_requests`` for a table or stream, each message once."""
+    return first_deliveries(check_requests(messages))
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -172,9 +179,9 @@ def refused(checked: DataFrame) -> DataFrame:
     return checked.where(f"NOT {IS_VALID}").select(*REJECTION_COLUMNS)
 
 
-def valid_requests(messages: DataFrame) -> DataFrame:
+def valid_requests(messages: DataFrame, columns: Sequence[str] = REQUEST_COLUMNS) -> DataFrame:
     """The valid requests of a table or stream of messages, each once, with defaults filled in."""
-    return accepted(check_requests(first_deliveries(messages)))
+    return first_deliveries(accepted(check_requests(messages)).select(*dict.fromkeys(("message_id", *columns))))
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

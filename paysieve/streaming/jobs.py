@@ -12,22 +12,29 @@ from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysieve.functions.literals import named, text
+from paysieve.functions.reasons import top_reason
+from paysieve.models.serving import REASONS
 from paysieve.operators.drift import TRACKED_FEATURES
 from paysieve.operators.velocity import WINDOW_HOURS
-from paysieve.runtime import concurrently, map_concurrently, new_folder
+from paysieve.runtime import concurrently, map_concurrently, new_folder, task_count
 from paysieve.settings import Policy
 from paysieve.sources import files
 from paysieve.sources.audit_log import AuditLog
 from paysieve.sources.outputs import Output, publish_documents, read_documents
-from paysieve.sources.releases import LIVE_RELEASE, find_described_release, find_release
-from paysieve.sources.tables import read_history, read_table
+from paysieve.sources.releases import LIVE_RELEASE, SHADOW_RELEASE, find_described_release, find_release, save_release
+from paysieve.sources.tables import read_history, read_table, table_path
 from paysieve.streaming import monitors
 from paysieve.streaming.kafka import Topic
 from paysieve.streaming.learning import OnlineLearner, deliver_days
-from paysieve.streaming.live_metrics import keep_metrics_current
+from paysieve.streaming.live_metrics import bucket_count, keep_metrics_current
 from paysieve.streaming.runner import Run, for_each_batch, keep_table_current
-from paysieve.streaming.scoring import alert_files, score_stream
-from paysieve.streaming.sources import folder_stream, live_messages, replay
+from paysieve.streaming.scoring import alert_files, score_stream, stored_responses
+from paysieve.streaming.sources import BYTES_PER_SLICE, folder_stream, live_messages, replay
+
+DEFAULT_GROUP = "scoring"
+
+_BATCHES_PER_PHASE = 2
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str, output_dir: str) -> DataFrame:
@@ -49,25 +56,98 @@ def stream_fraud_alerts(
     alert_sink: str | None = None,
     progress_dir: str | None = None,
     interval: str | None = None,
+    group: str = DEFAULT_GROUP,
+    batch_size: int | None = None,
+    idle_seconds: float | None = None,
+    reasons: int = REASONS,
 ) -> DataFrame:
     """Score a stream of requests and publish one JSON alert for each REVIEW or DECLINE.
 
     ``source`` and ``alert_sink`` are folders or ``kafka://servers/topic``; by default the stored topic
-    is replayed and alerts go to ``alerts``. The job ends with its input, unless an ``interval`` such
-    as "10 seconds" keeps it running. Returns the alerts that were written as files.
+    is replayed and alerts go to ``alerts``. A batch takes at most ``batch_size`` of a source's messages
+    or files. The job ends with its input, unless an ``interval`` such as "10 seconds" or ``idle_seconds``
+    make it wait for more. Without an ``output_dir``, the responses, the audit table and the quarantine
+    stay with the progress. Returns the alerts that were written as files.
     """
-    output_dir = output_dir or new_folder(spark, "alerts")
-    messages, (served, descriptions) = concurrently(
-        lambda: live_messages(spark, source) if source else _replay(spark, data_dir, "request_messages", output_dir),
-        lambda: find_described_release(spark, data_dir, release),
-    )
+    output_dir = output_dir or (f"{progress_dir}/outputs" if progress_dir else new_folder(spark, "alerts"))
+
+    def messages() -> DataFrame:
+        if source:
+            return live_messages(spark, source, group, batch_size)
+        return _replay(spark, data_dir, "request_messages", output_dir)
+
+    stream, (served, descriptions) = concurrently(messages, lambda: find_described_release(spark, data_dir, release))
     topic = Topic.at(alert_sink or "")
     written = alert_files(spark, alert_sink if alert_sink and not topic else f"{output_dir}/alerts")
-    run = Run(progress_dir or f"{output_dir}/progress", interval, max_batches)
-    score_stream(messages, served, descriptions, output_dir, run, topic or written, policy)
+    run = Run(progress_dir or f"{output_dir}/progress", interval, max_batches, idle_seconds)
+    score_stream(stream, served, descriptions, output_dir, run, topic or written, policy, reasons)
     return written.read()
 
 
+def consume_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    source: str,
+    release_dir: str,
+    alert_sink: str | None = None,
+    group: str = DEFAULT_GROUP,
+    reasons: int = REASONS,
+    batch_size: int | None = None,
+    idle_seconds: float = 10.0,
+) -> DataFrame:
+    """Serve a live source as one consumer group, with the release that is now published at ``release_dir``.
+
+    The consumer works off its backlog, waits for more, and ends after ``idle_seconds`` without input.
+    Each group keeps its progress and outputs in a folder of its own below ``output_dir``; the data folder
+    only supplies reason texts. Returns all responses that the group has stored.
+    """
+    home = f"{output_dir}/{group}"
+    places = {"source": source, "alert_sink": alert_sink, "release": f"{release_dir}/"}
+    pace = {"group": group, "batch_size": batch_size, "idle_seconds": idle_seconds}
+    stream_fraud_alerts(spark, data_dir, home, **places, **pace, reasons=reasons)
+    return stored_responses(spark, home).read().drop("amount")
+
+
+def stream_release_rollout(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rollout_at: str = "2031-04-04 00:00:00",
+    old_release: str = LIVE_RELEASE,
+    new_release: str = SHADOW_RELEASE,
+    group: str = DEFAULT_GROUP,
+    reasons: int = REASONS,
+    batch_size: int | None = None,
+) -> DataFrame:
+    """A rollout drill: a consumer stops, a new release replaces the old one, and the consumer resumes.
+
+    Messages sent before ``rollout_at`` (UTC) reach ``inbox`` first, and the others while the consumer is
+    down. Both runs are ``consume_requests``, without idle time, since each finds all its input waiting.
+    Returns every stored response with its number of records in ``alerts``.
+    """
+    output_dir = output_dir or new_folder(spark, "rollout")
+    inbox, release_dir, alerts = Output(spark, f"{output_dir}/inbox"), f"{output_dir}/release", f"{output_dir}/alerts"
+    messages = read_table(spark, data_dir, "request_messages")
+    table_bytes = files.size_in_bytes(spark, table_path(data_dir, "request_messages"))
+    per_batch = task_count(table_bytes / (2 * _BATCHES_PER_PHASE), *BYTES_PER_SLICE)
+    is_early = f"sent_at < CAST({text(rollout_at)} AS timestamp_ntz)"
+    for phase, release, condition in (("before", old_release, is_early), ("after", new_release, f"NOT {is_early}")):
+        save_release(spark, find_release(spark, data_dir, release), release_dir)
+        if not inbox.has(phase):
+            with inbox.writing(phase) as folder:
+                messages.where(condition).repartition(_BATCHES_PER_PHASE * per_batch).write.parquet(folder)
+        # A drill that is taken up again must not give the later messages to the old release.
+        if phase == "after" or not inbox.has("after"):
+            places = output_dir, f"{inbox.path}/*", release_dir, alerts
+            responses = consume_requests(spark, data_dir, *places, group, reasons, batch_size or per_batch, 0.0)
+    sent = alert_files(spark, alerts).read().groupBy("message_id").count()
+    return responses.join(sent, "message_id", "left").select(
+        *("message_id", "transaction_id", "model_version", "supervised_probability", "anomaly_score"),
+        *("risk_score", "decision", *named(top_reason=top_reason("top_reasons"), n_alerts="coalesce(count, 0L)")),
+    )
+
+
 def stream_audit_restart(
     spark: SparkSession,
     data_dir: str,
@@ -102,7 +182,7 @@ def stream_hourly_decisions(
         lambda: _replay(spark, data_dir, "request_messages", output_dir),
         lambda: find_release(spark, data_dir, release),
     )
-    hours = monitors.hourly_decisions(messages, served, policy or Policy.resolve())
+    hours = monitors.hourly_decisions(messages, served, policy)
     return keep_table_current(hours, ["hour_start"], f"{output_dir}/hours", _run(output_dir, max_batches))
 
 
@@ -144,12 +224,24 @@ def stream_drift_monitor(
 
 
 def stream_live_metrics(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_batches: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    max_batches: int | None = None,
+    expected_transactions: int | None = None,
 ) -> DataFrame:
-    """Keep ``figures`` current: count, share, mean risk and mean latency of each logged decision."""
+    """Keep ``figures`` current: count, share, mean risk and mean latency of each logged decision.
+
+    The first run lays the state out for ``expected_transactions``, by default as many as there are
+    writes. A log that outgrows this stays right, but makes each write dearer.
+    """
     output_dir = output_dir or new_folder(spark, "metrics")
-    writes = _replay(spark, data_dir, "audit_writes", output_dir)
-    return keep_metrics_current(writes, f"{output_dir}/figures", _run(output_dir, max_batches))
+    layout = f"{output_dir}/layout"
+    if not Output(spark, layout).current_folders:
+        expected = expected_transactions or read_table(spark, data_dir, "audit_writes").count()
+        publish_documents(spark, layout, buckets=bucket_count(expected))
+    writes, buckets = _replay(spark, data_dir, "audit_writes", output_dir), read_documents(spark, layout)["buckets"]
+    return keep_metrics_current(writes, output_dir, _run(output_dir, max_batches), buckets)
 
 
 def stream_label_join(
@@ -187,6 +279,7 @@ def stream_online_learning(
     # A day that an interrupted run left unfinished must not share a batch with the next one.
     if files.exists(spark, inbox):
         work_off_inbox()
-    for _ in islice(deliver_days(read_history(spark, data_dir), f"{output_dir}/replay", inbox), max_batches):
+    state = files.fingerprint(spark, table_path(data_dir, "card_transactions"))
+    for _ in islice(deliver_days(read_history(spark, data_dir), state, f"{output_dir}/replay", inbox), max_batches):
         work_off_inbox()
     return learner.scores()

@@ -41,10 +41,18 @@ class Topic:
         match = re.fullmatch(r"kafka://([^/]+)/(.+)", address)
         return match and cls(*match.groups())
 
-    def messages(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream of request messages. A new stream starts at its end."""
-        settings = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "startingOffsets": "latest"}
-        return as_messages(spark.readStream.load(format="kafka", **settings))
+    def reader_options(self, group: str, batch_size: int | None = None) -> dict[str, str]:
+        """How a consumer group reads the topic: at first from its start, so that no backlog is lost.
+
+        Spark keeps the offsets in the stream's progress folder and not on the brokers.
+        """
+        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "kafka.group.id": group}
+        limit = {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
+        return {**options, "startingOffsets": "earliest", **limit}
+
+    def messages(self, spark: SparkSession, group: str, batch_size: int | None = None) -> DataFrame:
+        """The topic as a stream of request messages, at most ``batch_size`` at a time."""
+        return as_messages(spark.readStream.load(format="kafka", **self.reader_options(group, batch_size)))
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Publish a batch of responses. Spark writes at least once, so consumers should drop repeated keys."""

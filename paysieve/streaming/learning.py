@@ -38,7 +38,7 @@ class OnlineLearner:
 
     def __call__(self, batch: Batch) -> None:
         """Handle one batch of payments."""
-        if batch.label in self._models.labels:
+        if self._models.has(batch.label):
             return
         payments = usable_rows(batch.rows)
         scored = payments.select(
@@ -57,17 +57,21 @@ class OnlineLearner:
         return self._scores.read()
 
 
-def deliver_days(history: DataFrame, work_dir: str, inbox: str) -> Iterator[int]:
+def deliver_days(history: DataFrame, state: str, work_dir: str, inbox: str) -> Iterator[int]:
     """Hand a history's usable rows to the inbox one whole day at a time, pausing after each day.
 
-    The days are laid out in ``work_dir`` once, so a later run delivers only those still waiting.
+    The days are laid out in ``work_dir`` once for each ``state`` of the history, so a later run delivers
+    only the rows that are still waiting or have been added since.
     """
     spark = history.sparkSession
-    waiting = Table(spark, work_dir)
-    if not waiting.current_folders:
-        waiting.replace(derive(usable_rows(history), day_no=DAY_NO), partition_by=["day_no"])
+    waiting, rows = Output(spark, work_dir), usable_rows(history)
+    if not waiting.has(state):
+        if files.exists(spark, inbox):
+            rows = rows.join(spark.read.schema("row_id bigint").parquet(f"{inbox}/*"), "row_id", "anti")
+        with waiting.writing(state) as folder:
+            derive(rows, day_no=DAY_NO).write.parquet(folder, partitionBy="day_no")
     folder, prefix = waiting.latest_folder(), "day_no="
     names = files.list_names(spark, folder)
     for day_no in sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)):
-        files.move(spark, f"{folder}/{prefix}{day_no}", f"{inbox}/day{day_no}")
+        files.move(spark, f"{folder}/{prefix}{day_no}", f"{inbox}/day{day_no}-{state}")
         yield day_no

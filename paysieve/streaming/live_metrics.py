@@ -1,37 +1,120 @@
 """Decision counts and means of the audit log, kept current while writes replace each other.
 
-Each transaction's last write lives in keyed state, so only a batch's own writes are shuffled. The
-figures are then summed afresh from that state, where it lies. This scan grows with the log, but
-unlike subtracting replaced writes from running sums it cannot build up rounding errors.
+Each transaction's last write lives in keyed state, in small buckets. A batch opens only the buckets
+of its own writes, and emits the writes that became current and, negated, those that they replace.
+The running sums are whole numbers, one per binary exponent, so taking a value out again is exact.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState
 
 from paysieve.functions.decisions import DECISIONS
 from paysieve.functions.literals import named, text
 from paysieve.functions.numeric import finite_or
-from paysieve.operators.audit import current_rows
+from paysieve.functions.times import epoch_micros
+from paysieve.operators.audit import WRITE_ORDER
+from paysieve.runtime import ship_with_tasks
 from paysieve.sources.outputs import Table
-from paysieve.streaming.runner import Run, for_each_batch
+from paysieve.streaming.runner import Batch, Run, for_each_batch, save_state_only
+
+ship_with_tasks(__name__)
 
-_SCHEMA = """decision string, n_transactions bigint, share_pct double, average_risk_score double,
+_TRANSACTIONS_PER_BUCKET = 256
+_MEASURES = ("risk_score", "latency_ms")
+_MANTISSA_BITS = 53
+_CHANGES = "decision string, sign int, " + ", ".join(f"{name} bigint, {name}_exponent int" for name in _MEASURES)
+_TOTALS = "decision string, measure string, exponent int, n bigint, total decimal(38), batch string"
+_FIGURES = """decision string, n_transactions bigint, share_pct double, average_risk_score double,
     average_latency_ms double"""
 
 
-def _figures_by_decision(current: DataFrame) -> DataFrame:
-    known = ", ".join(map(text, DECISIONS))
-    means = {f"average_{name}": f"coalesce(avg({finite_or(name)}), 0D)" for name in ("risk_score", "latency_ms")}
-    grouped = current.groupBy(*named(decision=f"IF(decision IN ({known}), decision, 'OTHER')"))
-    totals = grouped.agg(*named(n_transactions="count(*)", **means))
+def bucket_count(expected_transactions: int) -> int:
+    """Enough buckets to keep each small while the log grows to the expected size."""
+    return max(1, math.ceil(expected_transactions / _TRANSACTIONS_PER_BUCKET))
+
+
+def _last_writes(writes: pd.DataFrame) -> pd.DataFrame:
+    return writes.sort_values(list(WRITE_ORDER)).drop_duplicates("transaction_id", keep="last")
+
+
+def _signed(writes: pd.DataFrame, sign: int) -> pd.DataFrame:
+    """The writes with each measure as a whole mantissa and an exponent, which is null for a missing value."""
+    columns = {"decision": writes["decision"].to_numpy(), "sign": sign}
+    for name in _MEASURES:
+        fractions, exponents = np.frexp(writes[name].to_numpy())
+        columns[name] = np.ldexp(np.nan_to_num(fractions), _MANTISSA_BITS).astype(np.int64)
+        columns[f"{name}_exponent"] = pd.arrays.IntegerArray(exponents - _MANTISSA_BITS, np.isnan(fractions))
+    return pd.DataFrame(columns)
+
+
+def _update_bucket(_: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    before = after = pa.ipc.deserialize_pandas(state.get[0]) if state.exists else None
+    for writes in arrivals:
+        after = _last_writes(pd.concat([after, writes]))
+    state.update((pa.ipc.serialize_pandas(after, preserve_index=False).to_pybytes(),))
+    before = after[:0] if before is None else before
+    entered, left = after[~after.write_id.isin(before.write_id)], before[~before.write_id.isin(after.write_id)]
+    yield from (_signed(writes, sign) for writes, sign in ((entered, 1), (left, -1)) if len(writes))
+
+
+def changed_writes(writes: DataFrame, buckets: int) -> DataFrame:
+    """A stream of the writes that become a transaction's last, with ``sign`` 1, and that cease to be, with -1."""
+    narrow = writes.select(
+        "write_id",
+        *named(
+            bucket=f"pmod(xxhash64(transaction_id), {buckets})",
+            transaction_id="binary(transaction_id)",
+            logged_at=epoch_micros("logged_at"),
+            decision=f"IF(decision IN ({', '.join(map(text, DECISIONS))}), decision, 'OTHER')",
+            **{name: finite_or(name) for name in _MEASURES},
+        ),
+    )
+    # A hot transaction shrinks to one write per Arrow batch before the shuffle.
+    thinned = narrow.mapInPandas(lambda parts: map(_last_writes, parts), narrow.schema).groupBy("bucket")
+    return thinned.applyInPandasWithState(_update_bucket, _CHANGES, "writes binary", "append", "NoTimeout")
+
+
+def _new_totals(totals: DataFrame, batch: Batch) -> DataFrame:
+    terms = ", ".join(f"{text(name)}, {name}_exponent, bigint(sign), sign * {name}" for name in _MEASURES)
+    changes = batch.rows.selectExpr("decision", f"stack({len(_MEASURES)}, {terms})")
+    summed = changes.toDF(*totals.columns[:-1]).union(totals.drop("batch")).groupBy("decision", "measure", "exponent")
+    return summed.agg(*named(n="sum(n)", total="sum(total)", batch=text(batch.label))).coalesce(1)
+
+
+def _figures(totals: DataFrame) -> DataFrame:
+    def mean(name: str) -> str:
+        known = f"FILTER (WHERE measure = {text(name)} AND exponent IS NOT NULL)"
+        return f"coalesce(try_divide(sum(double(total) * pow(2D, exponent)) {known}, sum(n) {known}), 0D)"
+
+    means = {f"average_{name}": mean(name) for name in _MEASURES}
+    counted = totals.coalesce(1).groupBy("decision").agg(*named(n_transactions=f"sum(n) DIV {len(_MEASURES)}", **means))
     share = named(share_pct="100D * n_transactions / sum(n_transactions) OVER ()")
-    return totals.select("decision", "n_transactions", *share, *means)
+    return counted.where("n_transactions > 0").select("decision", "n_transactions", *share, *means)
+
+
+def keep_metrics_current(writes: DataFrame, output_dir: str, run: Run, buckets: int) -> DataFrame:
+    """Replace ``totals`` and ``figures`` after every batch of audit writes, and return the last figures.
+
+    ``buckets`` must stay the same for as long as the run's progress is kept.
+    """
+    totals = Table(writes.sparkSession, f"{output_dir}/totals", _TOTALS)
+    figures = Table(writes.sparkSession, f"{output_dir}/figures", _FIGURES)
+    counted = [row.batch for row in totals.read().take(1)]
 
+    def update(batch: Batch) -> None:
+        if batch.label in counted:
+            save_state_only(batch)
+        else:
+            totals.replace(_new_totals(totals.read(), batch))
+        figures.replace(_figures(totals.read()))
 
-def keep_metrics_current(writes: DataFrame, path: str, run: Run) -> DataFrame:
-    """Publish the figures at ``path`` after every batch of audit writes, and return the last ones."""
-    figures = Table(writes.sparkSession, path, _SCHEMA)
-    current = current_rows(writes, "decision", "risk_score", "latency_ms")
-    for_each_batch(current, lambda batch: figures.replace(_figures_by_decision(batch.rows)), run, "complete")
+    for_each_batch(changed_writes(writes, buckets), update, run)
     return figures.read()

@@ -19,21 +19,13 @@ from paysieve.operators.audit import WRITE_ORDER
 from paysieve.operators.drift import Bins
 from paysieve.operators.feedback import REPORT_ORDER, conclusive_reports
 from paysieve.settings import Policy
-from paysieve.sources.requests import IS_VALID, check_requests, first_deliveries, valid_requests
+from paysieve.sources.requests import IS_VALID, checked_messages, valid_requests
 
 
-def hourly_decisions(messages: DataFrame, release: Release, policy: Policy) -> DataFrame:
+def hourly_decisions(messages: DataFrame, release: Release, policy: Policy | None = None) -> DataFrame:
     """Messages, refusals, decisions and mean risk for each hour in which messages were sent."""
-    decided = decide(check_requests(first_deliveries(messages)), release, policy)
-    outcomes = decided.select(
-        "failed_field",
-        *named(
-            hour_start=window_of("sent_at"),
-            decision=f"IF({IS_VALID}, decision, NULL)",
-            risk=f"IF({IS_VALID}, risk, NULL)",
-        ),
-    )
-    return outcomes.groupBy("hour_start").agg(
+    decided = decide(checked_messages(messages), release, policy, only=IS_VALID)
+    return decided.groupBy(*named(hour_start=window_of("sent_at"))).agg(
         *named(
             n_messages="count(*)",
             n_rejected="count(failed_field)",
@@ -47,7 +39,7 @@ def requests_per_window(messages: DataFrame, hours: Sequence[int]) -> DataFrame:
     """Each account's valid requests in back-to-back windows of each length, counted from midnight."""
     if any(length < 1 or 24 % length for length in hours):
         raise ValueError("window lengths must divide a day")
-    requests = valid_requests(messages).where("account_id IS NOT NULL")
+    requests = valid_requests(messages, ["account_id", "sent_at"]).where("account_id IS NOT NULL")
     windows = requests.selectExpr("account_id", "sent_at", f"explode({array(map(str, hours))}) AS window_hours")
     return windows.groupBy(
         "account_id", "window_hours", *named(window_start=window_of("sent_at", "window_hours"))
@@ -64,21 +56,22 @@ class DriftBaseline:
     @classmethod
     def fit(cls, history: DataFrame, features: Sequence[str]) -> DriftBaseline:
         """The baseline of a history. Features without values there have no shares."""
-        bins = Bins.from_deciles(history, features)
-        shares = stability.bin_shares(stability.bin_counts("bin_no"), "count(*)", f"size({bins.edges_sql}) + 1")
+        bins = Bins.fit(history, features)
+        shares = bins.binning.shares(bins.binning.counts("bin_no"), "count(*)", f"size({bins.edges_sql}) + 1")
         return cls(bins.edges, dict(bins.assign(history).groupBy("feature").agg(*named(shares=shares)).collect()))
 
 
 def daily_stability(messages: DataFrame, baseline: DriftBaseline) -> DataFrame:
     """The stability index and status of each feature on each day on which requests were sent."""
-    binned = Bins(baseline.edges).assign(valid_requests(messages), keep=[f"{day_of('sent_at')} AS sent_date"])
+    bins = Bins(baseline.edges)
+    binned = bins.assign(valid_requests(messages, ["sent_at", *bins.edges]), keep=[f"{day_of('sent_at')} AS sent_date"])
     counted = binned.groupBy("sent_date", "feature").agg(
-        *named(n_current="count(*)", in_bins=stability.bin_counts("bin_no"))
+        *named(n_current="count(*)", in_bins=bins.binning.counts("bin_no"))
     )
     expected = switch(
         "feature", {name: double_array(shares) for name, shares in baseline.shares.items()}, double_array([])
     )
-    observed = stability.bin_shares("in_bins", "n_current", f"size({expected})")
+    observed = bins.binning.shares("in_bins", "n_current", f"size({expected})")
     indexed = derive(counted, psi=stability.psi(expected, observed)).drop("in_bins")
     return derive(indexed, status=stability.drift_status("psi"))
 

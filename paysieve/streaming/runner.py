@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import threading
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -34,6 +36,8 @@ _MOUNTED_PROGRESS_DEFAULTS = {
 }
 
 _STARTING = threading.Lock()
+_LOOK_AGAIN = "200 milliseconds"
+_POLL_SECONDS = 0.05
 
 
 class Batch(NamedTuple):
@@ -48,13 +52,22 @@ class Batch(NamedTuple):
 class Run:
     """How a stream runs. By default it ends once it has worked off the input that was there.
 
-    With an ``interval`` such as "10 seconds" it keeps waiting for more. ``max_batches`` stops it
-    early; the next run with the same ``progress_dir`` goes on from there.
+    With an ``interval`` such as "10 seconds" it keeps waiting for more, and with ``idle_seconds`` until
+    nothing has come for that long. ``max_batches`` stops it once that many batches are committed. The
+    next run with the same ``progress_dir`` goes on from there.
     """
 
     progress_dir: str
     interval: str | None = None
     max_batches: int | None = None
+    idle_seconds: float | None = None
+
+    @property
+    def trigger(self) -> dict[str, str | bool]:
+        """Spark's trigger for this way of running."""
+        if self.interval is None and self.idle_seconds is None:
+            return {"availableNow": True}
+        return {"processingTime": self.interval or _LOOK_AGAIN}
 
 
 @contextmanager
@@ -77,39 +90,59 @@ def _stream_defaults(spark: SparkSession, run: Run) -> Iterator[None]:
 def for_each_batch(stream: DataFrame, handle: Callable[[Batch], None], run: Run, output_mode: str = "append") -> None:
     """Hand every micro-batch to ``handle``, which must tolerate getting the last one again."""
     spark = stream.sparkSession
-    enough = threading.Event()
-    handled = 0
+    handled, idle_since = 0, time.monotonic()
+    is_holding_back, is_stopping = threading.Event(), threading.Event()
+
+    def leave_batch_to_next_run() -> None:
+        """Wait for the stop, and end with the interruption that Spark takes for an orderly one."""
+        is_holding_back.set()
+        while not is_stopping.is_set() or query.isActive:
+            time.sleep(_POLL_SECONDS)
+        spark._jvm.Thread.currentThread().interrupt()
+        spark._jvm.Thread.sleep(1)
+        raise InterruptedError("the stream has done its batches")
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        nonlocal handled
+        nonlocal handled, idle_since
+        if handled == run.max_batches:
+            leave_batch_to_next_run()
+        idle_since = math.inf
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(Batch(rows, number, f"batch-{number}-{query_id}"))
-        handled += 1
-        if handled == run.max_batches:
-            enough.set()
+        handled, idle_since = handled + 1, time.monotonic()
 
-    trigger = {"processingTime": run.interval} if run.interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    def has_done_enough() -> bool:
+        """A batch is committed once the stream offers the next one or waits."""
+        is_full = handled == run.max_batches
+        is_idle = run.idle_seconds is not None and time.monotonic() - idle_since >= run.idle_seconds
+        if (is_full or is_idle) and (status := query.status)["message"].startswith("Waiting"):
+            return is_full or not status["isDataAvailable"]
+        return is_holding_back.is_set()
+
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**run.trigger)
     with _STARTING, _stream_defaults(spark, run):
         query = writer.start(checkpointLocation=run.progress_dir)
     try:
-        while run.max_batches and query.isActive and not enough.is_set():
-            enough.wait(timeout=0.1)
-        if not enough.is_set():
-            query.awaitTermination()
+        while not query.awaitTermination(_POLL_SECONDS) and not has_done_enough():
+            pass
     finally:
+        is_stopping.set()
         query.stop()
 
 
+def save_state_only(batch: Batch) -> None:
+    """Compute a batch whose result is already stored, because its state would otherwise not be saved."""
+    batch.rows.write.save(format="noop", mode="append")
+
+
 def keep_table_current(aggregates: DataFrame, key: list[str], path: str, run: Run) -> DataFrame:
     """Upsert the groups that each batch changes into the table at ``path``; return the table."""
     schema = derive(aggregates, batch_no="0L").schema
     table = KeyedTable(aggregates.sparkSession, path, schema, key, order=["batch_no"])
 
     def upsert(batch: Batch) -> None:
-        if batch.label in table.labels:
-            # A batch that is already stored must still be computed, or its state would not be saved.
-            batch.rows.write.save(format="noop", mode="append")
+        if table.has(batch.label):
+            save_state_only(batch)
         else:
             table.upsert(derive(batch.rows, batch_no=f"{batch.number}L"), batch.label, unique=True)
 

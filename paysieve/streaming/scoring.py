@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.decisions import IS_ALERT
 from paysieve.models.release import Release
-from paysieve.models.serving import RESPONSE_SCHEMA
-from paysieve.plans.scoring import Outcomes, score_messages
-from paysieve.runtime import concurrently
+from paysieve.models.serving import REASONS, RESPONSE_SCHEMA, respond
+from paysieve.runtime import concurrently, materialize
 from paysieve.settings import Policy
 from paysieve.sources.audit_log import AuditLog
 from paysieve.sources.outputs import Table
+from paysieve.sources.requests import accepted, checked_messages, refused
 from paysieve.streaming.runner import Batch, Run, for_each_batch
 
 
@@ -31,6 +30,11 @@ def alert_files(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, RESPONSE_SCHEMA, "json")
 
 
+def stored_responses(spark: SparkSession, output_dir: str) -> Table:
+    """Every response of the stream that writes to this folder, with its request's amount."""
+    return Table(spark, f"{output_dir}/responses", f"{RESPONSE_SCHEMA}, amount double")
+
+
 def score_stream(
     messages: DataFrame,
     release: Release,
@@ -39,20 +43,28 @@ def score_stream(
     run: Run,
     alerts: AlertSink | None = None,
     policy: Policy | None = None,
+    reasons: int = REASONS,
 ) -> None:
     """Score a stream of request messages, each once however often it is delivered.
 
-    Every batch adds its refused messages to ``quarantine``, upserts its decisions into ``audit`` and
-    sends each REVIEW or DECLINE to ``alerts``. All three ignore a batch that they already hold.
+    Every batch adds its refused messages to ``quarantine`` and the answers to the others to ``responses``.
+    From there it upserts ``audit`` and sends each REVIEW or DECLINE to ``alerts``. All four ignore a
+    batch that they already hold, so they agree even if the release changes between a crash and the restart.
     """
-    audit = AuditLog(messages.sparkSession, f"{output_dir}/audit")
-    quarantine = Table(messages.sparkSession, f"{output_dir}/quarantine")
+    spark = messages.sparkSession
+    responses, quarantine = stored_responses(spark, output_dir), Table(spark, f"{output_dir}/quarantine")
+    audit = AuditLog(spark, f"{output_dir}/audit")
 
     def deliver(batch: Batch) -> None:
-        outcomes = Outcomes(batch.rows)
-        writes = [(audit.record, outcomes.scored), (quarantine.append, outcomes.refused)]
-        if alerts is not None:
-            writes.append((alerts.append, outcomes.responses.where(IS_ALERT)))
-        concurrently(*(partial(write, rows, batch.label) for write, rows in writes))
+        checked = materialize(batch.rows)
+        answers = respond(accepted(checked), release, descriptions, policy, ["amount"], reasons)
+        concurrently(
+            lambda: responses.append(answers, batch.label), lambda: quarantine.append(refused(checked), batch.label)
+        )
+        stored = responses.read_addition(batch.label)
+        concurrently(
+            lambda: audit.record(stored, batch.label),
+            lambda: alerts and alerts.append(stored.drop("amount").where(IS_ALERT), batch.label),
+        )
 
-    for_each_batch(score_messages(messages, release, descriptions, policy), deliver, run)
+    for_each_batch(checked_messages(messages), deliver, run)

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.runtime import task_count
 from paysieve.sources import files
-from paysieve.sources.outputs import Table
+from paysieve.sources.outputs import Output
 from paysieve.sources.tables import SCHEMAS, read_table, table_path
 from paysieve.streaming.kafka import Topic
 
 REPLAY_BATCHES = 3
-
-_BYTES_PER_SLICE = (1 << 20, 128 << 20)
+BYTES_PER_SLICE = (1 << 20, 128 << 20)
 
 
 def folder_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -29,19 +28,26 @@ def replay(spark: SparkSession, data_dir: str, table: str, work_dir: str, batche
     """A stored table as a stream of about ``batches`` batches.
 
     A table of enough files is streamed in place. Otherwise its rows are dealt into slices in
-    ``work_dir``, once, so that a restarted stream finds the same files.
+    ``work_dir``. A restarted stream finds the same slices there, and new ones for rows added since.
     """
     rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
-    slices = Table(spark, f"{work_dir}/{table}", SCHEMAS[table])
-    if not slices.current_folders and len(rows.inputFiles()) < batches:
-        per_batch = task_count(spark, files.size_in_bytes(spark, folder) / batches, *_BYTES_PER_SLICE)
-        slices.replace(rows.repartition(batches * per_batch))
-    if slices.current_folders:
-        rows, folder = slices.read(), slices.latest_folder()
-    return folder_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
-
-
-def live_messages(spark: SparkSession, address: str) -> DataFrame:
-    """Request messages from ``kafka://servers/topic``, or from a folder that Parquet files arrive in."""
-    topic = Topic.at(address)
-    return topic.messages(spark) if topic else folder_stream(spark, address, "request_messages")
+    slices = Output(spark, f"{work_dir}/{table}")
+    if not slices.current_folders and len(rows.inputFiles()) >= batches:
+        return folder_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    per_batch = task_count(files.size_in_bytes(spark, folder) / batches, *BYTES_PER_SLICE)
+    if not slices.has(state := files.fingerprint(spark, folder)):
+        if slices.current_folders:
+            rows = rows.exceptAll(spark.read.schema(rows.schema).parquet(*slices.current_folders))
+        with slices.writing(state) as new_slices:
+            rows.repartition(batches * per_batch).write.parquet(new_slices)
+    return folder_stream(spark, f"{slices.path}/*", table, per_batch)
+
+
+def live_messages(spark: SparkSession, address: str, group: str, batch_size: int | None = None) -> DataFrame:
+    """Request messages from ``kafka://servers/topic``, or from a folder that Parquet files arrive in.
+
+    A batch holds at most ``batch_size`` of a topic's messages, or of a folder's files.
+    """
+    if topic := Topic.at(address):
+        return topic.messages(spark, group, batch_size)
+    return folder_stream(spark, address, "request_messages", batch_size)

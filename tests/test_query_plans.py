@@ -9,7 +9,7 @@ from paysieve.operators.splits import split_by_time
 from paysieve.plans import drift, evaluation, features, operations, outcomes, sampling, scoring
 from paysieve.settings import Policy
 from paysieve.sources.releases import read_releases
-from paysieve.sources.requests import accepted, check_requests
+from paysieve.sources.requests import accepted, check_requests, checked_messages
 from paysieve.sources.tables import read_table
 
 
@@ -59,6 +59,17 @@ def test_filters_and_releases_do_not_repeat_the_two_json_readings(spark, awkward
     assert plan_of(job(spark, awkward)).count("from_json(") == 2
 
 
+@pytest.mark.parametrize("job, unused", [(scoring.parse_requests, "payload#"), (drift.psi_bins, "payload#|v1#")])
+def test_requests_are_parsed_and_narrowed_before_any_shuffle(spark, awkward, plan_of, job, unused):
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(job(spark, awkward)))
+    assert shuffled and not any(re.search(unused, columns) for columns in shuffled)
+
+
+def test_scoring_shuffles_only_the_payloads_that_it_refuses(spark, awkward, plan_of):
+    plan = plan_of(checked_messages(read_table(spark, awkward, "request_messages")))
+    assert re.search(r"if \(isnull\(failed_field#\d+\)\) null else payload#", plan.partition(") Exchange\n")[0])
+
+
 def test_scans_read_only_what_is_needed(spark, awkward, plan_of):
     assert "top_reason" not in plan_of(operations.service_metrics(spark, awkward))
     plan = plan_of(evaluation.calibration_gain(spark, awkward))

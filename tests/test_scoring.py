@@ -7,12 +7,16 @@ from math import comb
 import numpy as np
 import pytest
 
+from paysieve.models.serving import decide
 from paysieve.models.trees import Tree
 from paysieve.operators.features import FEATURES
 from paysieve.plans import scoring
 from paysieve.settings import Policy
 from paysieve.sources.audit_log import AuditLog
 from paysieve.sources.outputs import Table
+from paysieve.sources.releases import find_release
+from paysieve.sources.requests import IS_VALID, checked_messages
+from paysieve.sources.tables import read_table
 from tests import sample_tables
 from tests.expected import assert_audited, assert_responses, expected_responses
 from tests.support import assert_same_rows, by_key, defined, records, write_tables
@@ -110,6 +114,18 @@ def test_a_tree_release_gives_its_strongest_contributions_as_reasons(spark, awkw
     assert_audited(AuditLog(spark, f"{tmp_path}/audit").read(), expected)
 
 
+def test_the_number_of_reasons_can_be_set(spark, awkward):
+    response = scoring.score_requests(spark, awkward, reasons=5).first()
+    assert [reason.feature for reason in response.top_reasons] == ["v14", "v10", "v4", "v12", "amount_to_median_ratio"]
+
+
+def test_refused_messages_are_not_scored(spark, awkward):
+    checked = checked_messages(read_table(spark, awkward, "request_messages"))
+    decided = decide(checked, find_release(spark, awkward, "boosted_r4"), only=IS_VALID).toPandas()
+    for column in ("raw_score", "risk", "decision"):
+        assert decided[column].isna().equals(decided.failed_field.notna())
+
+
 def test_a_lone_request_equals_the_mean_and_gets_the_fallback_reasons(spark, tmp_path):
     data_dir = write_tables(tmp_path, **sample_tables.settings(), request_messages=sample_tables.messages()[:1])
     reasons = scoring.linear_reason_codes(spark, data_dir)

@@ -1,6 +1,8 @@
 """Streams give the batch results, also across stops, crashes and redeliveries."""
 
 import json
+import threading
+import time
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -10,14 +12,17 @@ from pyspark.errors import StreamingQueryException
 
 from paysieve.models.online import OnlineModel
 from paysieve.operators.splits import usable_rows
+from paysieve.plans import scoring
 from paysieve.sources.audit_log import AuditLog
 from paysieve.sources.outputs import Output, Table
-from paysieve.sources.tables import read_table
+from paysieve.sources.releases import find_release, save_release
+from paysieve.sources.tables import SCHEMAS, read_table
 from paysieve.streaming import jobs, kafka
+from paysieve.streaming.live_metrics import changed_writes
 from paysieve.streaming.runner import Run, for_each_batch
-from paysieve.streaming.sources import replay
+from paysieve.streaming.sources import folder_stream, replay
 from tests.expected import assert_audited, assert_responses, expected_responses
-from tests.sample_tables import N_REFUSED, history
+from tests.sample_tables import N_REFUSED, audit_writes, history
 from tests.support import assert_same_rows, by_key, defined, frame, records, roc_auc, write_tables
 
 
@@ -68,7 +73,10 @@ def test_a_restart_keeps_the_audit_table_right(spark, awkward):
     assert_audited(log, expected_responses(awkward, "linear_r3"), defined("audit_table", awkward))
 
 
-@pytest.mark.parametrize("job", [jobs.stream_fraud_alerts, jobs.stream_audit_restart, jobs.stream_online_learning])
+@pytest.mark.parametrize(
+    "job",
+    [jobs.stream_fraud_alerts, jobs.stream_audit_restart, jobs.stream_online_learning, jobs.stream_release_rollout],
+)
 def test_no_input_gives_no_rows(spark, empty, job):
     assert records(job(spark, empty)) == []
 
@@ -91,6 +99,89 @@ def test_a_live_folder_is_served_until_the_stream_is_stopped(spark, awkward, tmp
         read_table(spark, awkward, "request_messages").write.parquet(inbox, mode="append")
         places = {"source": inbox, "alert_sink": sink, "progress_dir": progress}
         assert_responses(jobs.stream_fraud_alerts(spark, awkward, **places, **until_stopped), alerts)
+    assert_audited(AuditLog(spark, f"{progress}/outputs/audit").read(), expected_responses(awkward, "linear_r3"))
+
+
+def test_each_limited_run_commits_one_batch_and_progress_alone_keeps_the_outputs_together(spark, awkward, tmp_path):
+    responses, progress = expected_responses(awkward, "linear_r3"), tmp_path / "progress"
+    places = {"alert_sink": f"{tmp_path}/sink", "progress_dir": str(progress)}
+    for done in (1, 2, 3):
+        alerts = jobs.stream_fraud_alerts(spark, awkward, max_batches=1, **places)
+        assert len(list(progress.glob("commits/[0-9]"))) == done
+        assert len(Output(spark, places["alert_sink"]).current_folders) == done
+    assert_responses(alerts, [row for row in responses if row["decision"] != "APPROVE"])
+    assert_audited(AuditLog(spark, f"{progress}/outputs/audit").read(), responses)
+    assert Table(spark, f"{progress}/outputs/quarantine").read().count() == N_REFUSED
+
+
+def test_rows_added_to_a_table_reach_a_resumed_stream(spark, awkward, tmp_path):
+    for writes in (audit_writes()[::2], audit_writes()):
+        data_dir = write_tables(tmp_path / "in", audit_writes=writes)
+        figures = jobs.stream_live_metrics(spark, data_dir, f"{tmp_path}/out")
+    assert_same_rows(figures, defined("live_metrics", awkward))
+
+
+def test_live_metrics_emit_only_what_a_batch_changes(spark, tmp_path):
+    def write(write_id, transaction_id, minute):
+        return {"write_id": write_id, "transaction_id": transaction_id, "logged_at": datetime(2031, 3, 9, 7, minute)}
+
+    signs = []
+    for writes in ([write(i, f"t{i}", 5) for i in range(500)], [write(500, "t1", 6), write(501, "t2", 4)]):
+        frame(writes, SCHEMAS["audit_writes"]).write.parquet(f"{tmp_path}/in", mode="append")
+        changes = changed_writes(folder_stream(spark, f"{tmp_path}/in", "audit_writes"), buckets=8)
+        for_each_batch(changes, lambda batch: signs.append(sorted(batch.rows.toPandas().sign)), Run(f"{tmp_path}/at"))
+    assert signs == [[1] * 500, [-1, 1]]
+
+
+def test_a_rollout_answers_every_message_once_with_the_release_of_its_phase(spark, awkward, tmp_path):
+    sent = {row["message_id"]: row["sent_at"] for row in defined("valid_requests", awkward)}
+    rollout_at = sorted(sent.values())[len(sent) // 2]
+    explained = records(scoring.score_requests_explained(spark, awkward))
+    responses = [row for row in expected_responses(awkward, "linear_r3") if sent[row["message_id"]] < rollout_at]
+    responses += [row for row in explained if sent[row["message_id"]] >= rollout_at]
+    for row in responses:
+        row.update(top_reason=row["top_reasons"][0]["description"], n_alerts=int(row["decision"] != "APPROVE"))
+
+    found = jobs.stream_release_rollout(spark, awkward, str(tmp_path), str(rollout_at))
+    expected = [{name: row[name] for name in found.columns} for row in responses]
+    assert_same_rows(found, expected)
+    read_table(spark, awkward, "request_messages").coalesce(1).write.parquet(f"{tmp_path}/inbox/redelivered")
+    assert_same_rows(jobs.stream_release_rollout(spark, awkward, str(tmp_path), str(rollout_at)), expected)
+    logged = by_key(AuditLog(spark, f"{tmp_path}/scoring/audit").read(), "transaction_id")
+    assert logged.keys() == {row["transaction_id"] for row in responses}
+
+
+def test_a_consumer_waits_for_input_and_each_group_gets_the_whole_backlog(spark, awkward, tmp_path):
+    inbox, release_dir = tmp_path / "inbox", f"{tmp_path}/release"
+    save_release(spark, find_release(spark, awkward, "linear_r3"), release_dir)
+    messages = read_table(spark, awkward, "request_messages").coalesce(1)
+    messages.where("message_id % 2 = 0").write.parquet(str(inbox))
+    messages.where("message_id % 2 = 1").write.parquet(f"{tmp_path}/late")
+
+    def consume(group, **options):
+        return jobs.consume_requests(spark, awkward, str(tmp_path), str(inbox), release_dir, group=group, **options)
+
+    def deliver_once_the_backlog_is_done():
+        while not (tmp_path / "first/progress/commits/0").exists():
+            time.sleep(0.1)
+        next((tmp_path / "late").glob("*.parquet")).rename(inbox / "late.parquet")
+
+    threading.Thread(target=deliver_once_the_backlog_is_done, daemon=True).start()
+    expected = expected_responses(awkward, "linear_r3")
+    assert_responses(consume("first", idle_seconds=4), expected)
+    brief = [{**row, "top_reasons": row["top_reasons"][:1]} for row in expected]
+    assert_responses(consume("second", reasons=1, batch_size=1, idle_seconds=0), brief)
+    assert len(Output(spark, f"{tmp_path}/second/responses").current_folders) == 2
+
+
+def test_a_kafka_consumer_names_its_group_and_reads_its_backlog_at_a_set_pace():
+    assert kafka.Topic("a:9092", "payments").reader_options("risk", 500) == {
+        "kafka.bootstrap.servers": "a:9092",
+        "subscribe": "payments",
+        "kafka.group.id": "risk",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+    }
 
 
 def test_only_kafka_addresses_name_topics():
@@ -128,7 +219,14 @@ def test_no_day_is_learned_twice_and_no_label_reaches_its_own_day(spark, awkward
     crash_after_writing(jobs.stream_online_learning, *arguments, output="models")
     resumed = jobs.stream_online_learning(*arguments).drop("is_fraud")
     assert_same_rows(resumed, records(jobs.stream_online_learning(spark, awkward).drop("is_fraud")))
-    assert len(Output(spark, f"{tmp_path}/out/models").labels) == 4
+    assert len(Output(spark, f"{tmp_path}/out/models").current_folders) == 4
+
+
+def test_payments_added_to_the_history_are_scored_once(spark, awkward, tmp_path):
+    for payments in ([row for row in history() if (row["time_s"] or 0) < 130_000], history()):
+        data_dir = write_tables(tmp_path / "in", card_transactions=payments)
+        scores = jobs.stream_online_learning(spark, data_dir, f"{tmp_path}/out")
+    assert by_key(scores, "row_id").keys() == by_key(defined("time_split", awkward), "row_id").keys()
 
 
 def test_learning_in_steps_equals_learning_at_once(spark, awkward):
