@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.decisions import decision_counts
 from paysieve.functions.literals import derive, double, double_array, named
 from paysieve.functions.numeric import count_at_most, finite, finite_or
+from paysieve.functions.stability import Binning
 from paysieve.functions.times import day_of
 from paysieve.operators.drift import feature_drift
 from paysieve.operators.keyed import latest_per_key
@@ -96,10 +97,10 @@ def risk_distribution(current: DataFrame, bins: int = 20) -> DataFrame:
     )
 
 
-def logged_amount_drift(history: DataFrame, current: DataFrame) -> DataFrame:
+def logged_amount_drift(history: DataFrame, current: DataFrame, binning: Binning = Binning()) -> DataFrame:
     """The drift of the audit log's amounts from the history's; no row while the log is too short."""
     is_long_enough = len(current.select("amount").take(MIN_ROWS_FOR_DRIFT)) == MIN_ROWS_FOR_DRIFT
-    report = feature_drift(history, current, ["amount"])
+    report = feature_drift(history, current, ["amount"], binning)
     return report if is_long_enough else report.limit(0)
 
 

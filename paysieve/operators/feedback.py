@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.functions.confusion import RATES, confusion_counts, total_if
+from paysieve.functions.confusion import OUTCOMES, RATES, confusion_counts, total_if
 from paysieve.functions.decisions import DECISIONS, decision, decision_counts, fused_risk
 from paysieve.functions.literals import array, derive, double, double_array, listing, named, text
 from paysieve.functions.numeric import finite, finite_or, is_label, is_probability, round_exact
@@ -20,7 +20,11 @@ from paysieve.operators.thresholds import rates_by_threshold, recommend_threshol
 from paysieve.settings import Costs, Policy
 
 REPORT_ORDER = ("reported_at", "feedback_id")
-MAX_SCENARIOS = 10_000
+SCENARIOS_PER_PASS = 1000
+COHORT_FIGURES = (
+    *("n_audited", "n_cohort", "threshold", *OUTCOMES, *RATES),
+    *("pr_auc", "roc_auc", "brier_score", "total_cost", "cost_per_transaction"),
+)
 
 
 def conclusive_reports(feedback: DataFrame) -> DataFrame:
@@ -43,6 +47,14 @@ def labelled_cohort(current: DataFrame, feedback: DataFrame) -> DataFrame:
     return with_labels(current.where(is_probability("risk_score")), feedback)
 
 
+def cohort_figures(
+    cohort: DataFrame, n_audited: int, threshold: float = Policy().decline_threshold, costs: Costs = Costs()
+) -> DataFrame:
+    """One row: how the cohort's logged risk scores fare against its labels."""
+    measured = evaluate(derive(cohort, score="risk_score"), threshold=threshold, costs=costs)
+    return derive(measured, n_audited=f"{n_audited}L", n_cohort="n_cases").select(*COHORT_FIGURES)
+
+
 def quality_by_wait(current: DataFrame, feedback: DataFrame, wait_days: Sequence[int], threshold: float) -> DataFrame:
     """Label coverage, precision and recall as they were known some days after each scoring."""
     audited = current.where(is_probability("risk_score")).select(
@@ -87,17 +99,17 @@ class Scenario:
     costs: Costs = Costs()
 
 
-def collect_scenarios(table: DataFrame) -> dict[str, Scenario]:
-    """The rows of a scenario table by name. Settings that are not finite take their defaults."""
-    rows = table.take(MAX_SCENARIOS + 1)
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"at most {MAX_SCENARIOS} scenarios can be replayed in one run")
+def scenario_chunks(table: DataFrame, size: int = SCENARIOS_PER_PASS) -> Iterator[dict[str, Scenario]]:
+    """The rows of a scenario table by name, about ``size`` at a time. Settings that are not finite take defaults."""
 
     def settings(kind: type, row: Mapping[str, float | None]):
         given = {field.name: row[field.name] for field in fields(kind)}
         return kind(**{k: v for k, v in given.items() if v is not None and math.isfinite(v)})
 
-    return {row["scenario"]: Scenario(settings(Policy, row), settings(Costs, row)) for row in rows}
+    chunks = max(1, math.ceil(table.count() / size))
+    for chunk in range(chunks):
+        rows = table.where(f"pmod(xxhash64(scenario), {chunks}) = {chunk}").collect()
+        yield {row["scenario"]: Scenario(settings(Policy, row), settings(Costs, row)) for row in rows}
 
 
 def replayable(current: DataFrame) -> DataFrame:

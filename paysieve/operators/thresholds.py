@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from paysieve.functions.confusion import OUTCOMES, RATES, losses, total_cost
-from paysieve.functions.literals import array, derive, double, literal, named
-from paysieve.functions.numeric import round_exact
+from paysieve.functions.literals import array, derive, double, double_array, literal, named
+from paysieve.functions.numeric import count_at_most, round_exact
 from paysieve.operators.metrics import CLASS_COUNTS
 from paysieve.settings import Costs
 
@@ -37,12 +37,32 @@ class Grid:
         nearest = f"int(least(greatest(rint({position}), 0), {self.size - 1}))"
         return f"{nearest} - int({score} < {self.point(nearest)})"
 
+    def unless_given(self, thresholds: Sequence[float] | None) -> Grid | Candidates:
+        """The given thresholds or, without any, this grid."""
+        return Candidates(thresholds) if thresholds else self
+
+
+class Candidates:
+    """A caller's own thresholds, in rising order, for use wherever a ``Grid`` is."""
+
+    def __init__(self, thresholds: Sequence[float]):
+        self.thresholds = sorted(set(map(float, thresholds)))
+        self.size = len(self.thresholds)
+
+    def point(self, step_no: str) -> str:
+        """SQL for the threshold of a step."""
+        return f"get({double_array(self.thresholds)}, {step_no})"
+
+    def last_step_reached(self, score: str) -> str:
+        """SQL for the highest step whose threshold is at or below the score, or -1."""
+        return f"{count_at_most(self.thresholds, score)} - 1"
+
 
 COARSE_GRID = Grid(0.01, 0.01, 99)
 FINE_GRID = Grid(0.01, 0.005, 197)
 
 
-def counts_by_threshold(cases: DataFrame, groups: DataFrame, grid: Grid) -> DataFrame:
+def counts_by_threshold(cases: DataFrame, groups: DataFrame, grid: Grid | Candidates) -> DataFrame:
     """Confusion counts of every listed group at every step of the grid."""
     by = groups.columns
     placed = cases.select(*by, *named(step_no=grid.last_step_reached("score")), "is_fraud")
@@ -61,7 +81,7 @@ def counts_by_threshold(cases: DataFrame, groups: DataFrame, grid: Grid) -> Data
 
 
 def losses_by_threshold(
-    cases: DataFrame, groups: DataFrame, costs: Costs = Costs(), grid: Grid = COARSE_GRID
+    cases: DataFrame, groups: DataFrame, costs: Costs = Costs(), grid: Grid | Candidates = COARSE_GRID
 ) -> DataFrame:
     """The money loss at every threshold; ``is_optimal`` marks each group's first cheapest one."""
     priced = derive(counts_by_threshold(cases, groups, grid), **losses(costs))
@@ -70,7 +90,7 @@ def losses_by_threshold(
 
 
 def rates_by_threshold(
-    cases: DataFrame, groups: DataFrame, costs: Costs = Costs(), grid: Grid = FINE_GRID
+    cases: DataFrame, groups: DataFrame, costs: Costs = Costs(), grid: Grid | Candidates = FINE_GRID
 ) -> DataFrame:
     """Rates, cost and counts at every threshold."""
     rates = named(**RATES, total_cost=total_cost(costs))

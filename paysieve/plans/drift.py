@@ -7,16 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.columns import COMPONENTS
+from paysieve.functions.exact_ks import with_exact_p_values
 from paysieve.functions.literals import derive, double, listing, named
 from paysieve.functions.numeric import finite
-from paysieve.functions.stability import SIGNIFICANCE
+from paysieve.functions.stability import SIGNIFICANCE, Binning
 from paysieve.functions.times import day_of, week_of
 from paysieve.operators import drift
-from paysieve.operators.audit import KNOWN_VERSION, current_rows, logged_amount_drift
+from paysieve.operators.audit import KNOWN_VERSION, logged_amount_drift
 from paysieve.operators.drift import TRACKED_FEATURES, feature_values
 from paysieve.operators.keyed import lookup_join
 from paysieve.operators.splits import IS_HELD_OUT, IS_TRAIN, split_by_time
 from paysieve.runtime import materialize, new_folder, spread
+from paysieve.sources.audit_log import read_current_rows
 from paysieve.sources.outputs import publish
 from paysieve.sources.requests import read_requests
 from paysieve.sources.tables import read_history, read_table
@@ -33,26 +35,33 @@ def drift_report(
     data_dir: str,
     output_dir: str | None = None,
     features: Sequence[str] = TRACKED_FEATURES,
+    binning: Binning = Binning(),
 ) -> DataFrame:
     """Write ``drift_report``: stability index, two-sample test and status of each tracked feature.
 
-    Live requests are compared with the whole history. Features that a side lacks are skipped.
+    Live requests are compared with the whole history. Features that a side lacks are skipped. The
+    p-value is exact while neither side has more than 10,000 values.
     """
-    report = drift.feature_drift(*_history_and_requests(spark, data_dir), features)
+    report = with_exact_p_values(drift.feature_drift(*_history_and_requests(spark, data_dir), features, binning))
     return publish(report, f"{output_dir or new_folder(spark, 'drift')}/drift_report")
 
 
-def psi_bins(spark: SparkSession, data_dir: str, features: Sequence[str] = TRACKED_FEATURES) -> DataFrame:
+def psi_bins(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = TRACKED_FEATURES, binning: Binning = Binning()
+) -> DataFrame:
     """The stability index bin by bin, to show where in its range a feature has moved."""
-    return drift.stability_by_bin(*_history_and_requests(spark, data_dir), features)
+    return drift.stability_by_bin(*_history_and_requests(spark, data_dir), features, binning)
 
 
-def daily_drift(spark: SparkSession, data_dir: str, features: Sequence[str] = TRACKED_FEATURES) -> DataFrame:
+def daily_drift(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = TRACKED_FEATURES, binning: Binning = Binning()
+) -> DataFrame:
     """Each day of live requests against the history, to find the day on which drift began."""
     history, requests = _history_and_requests(spark, data_dir)
     shared = drift.shared_features(features, history, requests)
     by_day = feature_values(requests, shared, keep=[f"{day_of('sent_at')} AS sent_date"])
-    report = drift.compare_distributions(feature_values(history, shared), by_day, ["feature"], ["sent_date"])
+    past = feature_values(history, shared)
+    report = drift.compare_distributions(past, by_day, ["feature"], ["sent_date"], binning=binning)
     return derive(report, significant=f"ks_p_value < {double(SIGNIFICANCE)}")
 
 
@@ -63,7 +72,9 @@ def approx_drift_screen(spark: SparkSession, data_dir: str, features: Sequence[s
     return drift.screen_drift(spread(history.select(shared)), materialize(requests.select(shared)), shared)
 
 
-def split_drift(spark: SparkSession, data_dir: str, features: Sequence[str] = MEASURED_INPUTS) -> DataFrame:
+def split_drift(
+    spark: SparkSession, data_dir: str, features: Sequence[str] = MEASURED_INPUTS, binning: Binning = Binning()
+) -> DataFrame:
     """Every raw input in the validation and the test period against the train period."""
     split = spread(split_by_time(read_history(spark, data_dir)).payments.selectExpr("split_name", *features))
     later = ("validation", "test")
@@ -75,19 +86,24 @@ def split_drift(spark: SparkSession, data_dir: str, features: Sequence[str] = ME
         expected=listing(
             spark, split_name=[name for name in later for _ in features], feature=[*features] * len(later)
         ),
+        binning=binning,
     )
 
 
-def audit_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_amount_drift(
+    spark: SparkSession, data_dir: str, audit_dir: str | None = None, binning: Binning = Binning()
+) -> DataFrame:
     """The amounts in the audit log against those of the history."""
-    current = current_rows(read_table(spark, data_dir, "audit_writes"), "amount")
+    current = read_current_rows(spark, data_dir, audit_dir, "amount")
     history = read_table(spark, data_dir, "card_transactions")
-    return logged_amount_drift(history, materialize(current.select("amount")))
+    return logged_amount_drift(history, materialize(current.select("amount")), binning)
 
 
-def risk_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_score_drift(
+    spark: SparkSession, data_dir: str, audit_dir: str | None = None, binning: Binning = Binning()
+) -> DataFrame:
     """Each model's weekly risk scores against its own first week: a warning long before labels come."""
-    current = current_rows(read_table(spark, data_dir, "audit_writes"), "risk_score", "model_version")
+    current = read_current_rows(spark, data_dir, audit_dir, "risk_score", "model_version")
     columns = named(model_version=KNOWN_VERSION, week_start=week_of("logged_at"), value="risk_score")
     scores = materialize(current.where(finite("risk_score")).select("write_id", *columns))
     first_weeks = scores.groupBy("model_version").agg(*named(first_week="min(week_start)"))
@@ -97,5 +113,6 @@ def risk_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         dated.where("week_start > first_week").select("model_version", "week_start", "value"),
         series=["model_version"],
         periods=["week_start"],
+        binning=binning,
     )
     return report.select("model_version", *(name for name in report.columns if name != "model_version"))

@@ -111,14 +111,20 @@ def sigmoid_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cost_curve(spark: SparkSession, data_dir: str, costs: Costs = Costs()) -> DataFrame:
-    """Each model's money loss at 99 thresholds, with the cheapest one marked."""
-    return thresholds.losses_by_threshold(*_cases(spark, data_dir, ALL_MODELS), costs)
+def cost_curve(
+    spark: SparkSession, data_dir: str, costs: Costs = Costs(), candidates: Sequence[float] | None = None
+) -> DataFrame:
+    """Each model's money loss at 99 thresholds, or at the ``candidates``, with the cheapest one marked."""
+    grid = thresholds.COARSE_GRID.unless_given(candidates)
+    return thresholds.losses_by_threshold(*_cases(spark, data_dir, ALL_MODELS), costs, grid)
 
 
-def threshold_table(spark: SparkSession, data_dir: str, costs: Costs = Costs()) -> DataFrame:
-    """Each model's rates, cost and counts at 197 thresholds, for choosing operating points."""
-    return thresholds.rates_by_threshold(*_cases(spark, data_dir, ALL_MODELS), costs)
+def threshold_table(
+    spark: SparkSession, data_dir: str, costs: Costs = Costs(), candidates: Sequence[float] | None = None
+) -> DataFrame:
+    """Each model's rates, cost and counts at 197 thresholds, or at the ``candidates``, to choose operating points."""
+    grid = thresholds.FINE_GRID.unless_given(candidates)
+    return thresholds.rates_by_threshold(*_cases(spark, data_dir, ALL_MODELS), costs, grid)
 
 
 def threshold_recommendations(
@@ -128,13 +134,14 @@ def threshold_recommendations(
     costs: Costs = Costs(),
     min_recall: float = 0.90,
     min_precision: float = 0.85,
+    candidates: Sequence[float] | None = None,
 ) -> DataFrame:
     """Recommend cost-optimal, F1-optimal, review and decline thresholds for each model.
 
     Replaces ``threshold_table`` and ``recommendations``, and returns the latter.
     """
     output_dir = output_dir or new_folder(spark, "thresholds")
-    table = publish(threshold_table(spark, data_dir, costs), f"{output_dir}/threshold_table")
+    table = publish(threshold_table(spark, data_dir, costs, candidates), f"{output_dir}/threshold_table")
     advice = thresholds.recommend_thresholds(table, ["model_name"], min_recall, min_precision)
     return publish(advice, f"{output_dir}/recommendations")
 

@@ -1,4 +1,7 @@
-"""Jobs that keep the audit table and report on it for the people who run the scoring service."""
+"""Jobs that keep the audit table and report on it for the people who run the scoring service.
+
+Reports read the table that a scoring job stored at ``audit_dir`` or, by default, ``audit_writes``.
+"""
 
 from __future__ import annotations
 
@@ -8,20 +11,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from paysieve.functions.literals import text
-from paysieve.operators import audit
+from paysieve.functions.stability import Binning
+from paysieve.operators import audit, feedback
+from paysieve.plans.scoring import score_requests
 from paysieve.runtime import map_concurrently, materialize, new_folder
-from paysieve.sources.audit_log import AuditLog
+from paysieve.settings import Policy
+from paysieve.sources.audit_log import AuditLog, read_current_rows
 from paysieve.sources.outputs import Output
+from paysieve.sources.releases import LIVE_RELEASE
 from paysieve.sources.tables import read_table
 
 RECENT_COLUMNS = ("amount", "risk_score", "decision", "latency_ms", "top_reason")
 RECENT_ROWS = 15
 
 
-def _current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    return audit.current_rows(read_table(spark, data_dir, "audit_writes"), *columns)
-
-
 def _recent(current: DataFrame, count: int = RECENT_ROWS) -> DataFrame:
     return audit.most_recent(current, count).select("recency", "transaction_id", *RECENT_COLUMNS)
 
@@ -36,42 +39,45 @@ def audit_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def audit_daily_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the writes into ``audit`` day by day, and report on each merge.
 
-    Finished days are skipped, so writes that turn up for one of them later belong in ``audit_upsert``.
+    A finished day is skipped while its writes stay the same, and merged again when they change.
     """
     log = AuditLog(spark, f"{output_dir or new_folder(spark, 'merge')}/audit")
     return log.merge_days(read_table(spark, data_dir, "audit_writes"))
 
 
-def operations_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def operations_summary(spark: SparkSession, data_dir: str, audit_dir: str | None = None) -> DataFrame:
     """Volume, decision rates, mean risk, exact latency percentiles and the last ten transactions."""
-    current = _current(spark, data_dir, "risk_score", "decision", "latency_ms")
+    current = read_current_rows(spark, data_dir, audit_dir, "risk_score", "decision", "latency_ms")
     return audit.operating_summary(materialize(current))
 
 
-def service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def service_metrics(spark: SparkSession, data_dir: str, audit_dir: str | None = None) -> DataFrame:
     """The service's headline figures: decision counts and rates, mean risk and mean latency."""
-    return audit.headline_figures(_current(spark, data_dir, "risk_score", "decision", "latency_ms"))
+    current = read_current_rows(spark, data_dir, audit_dir, "risk_score", "decision", "latency_ms")
+    return audit.headline_figures(current)
 
 
-def recent_transactions(spark: SparkSession, data_dir: str, count: int = RECENT_ROWS) -> DataFrame:
+def recent_transactions(
+    spark: SparkSession, data_dir: str, count: int = RECENT_ROWS, audit_dir: str | None = None
+) -> DataFrame:
     """The most recently scored transactions, newest first."""
-    return _recent(_current(spark, data_dir, *RECENT_COLUMNS), count)
+    return _recent(read_current_rows(spark, data_dir, audit_dir, *RECENT_COLUMNS), count)
 
 
-def risk_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+def risk_histogram(spark: SparkSession, data_dir: str, bins: int = 20, audit_dir: str | None = None) -> DataFrame:
     """The distribution of the logged risk scores in equal bins."""
-    scores = _current(spark, data_dir, "risk_score").select("risk_score")
+    scores = read_current_rows(spark, data_dir, audit_dir, "risk_score").select("risk_score")
     return audit.risk_distribution(materialize(scores), bins)
 
 
-def decision_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_breakdown(spark: SparkSession, data_dir: str, audit_dir: str | None = None) -> DataFrame:
     """Count and share of every decision in the log, unexpected spellings included."""
-    return audit.decision_shares(_current(spark, data_dir, "decision"))
+    return audit.decision_shares(read_current_rows(spark, data_dir, audit_dir, "decision"))
 
 
-def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_latency_percentiles(spark: SparkSession, data_dir: str, audit_dir: str | None = None) -> DataFrame:
     """Median and 95th-percentile scoring latency per day and model, from mergeable sketches."""
-    return audit.daily_latency(_current(spark, data_dir, "model_version", "latency_ms"))
+    return audit.daily_latency(read_current_rows(spark, data_dir, audit_dir, "model_version", "latency_ms"))
 
 
 def _columns_as_items(names: Sequence[str]) -> list[str]:
@@ -86,24 +92,35 @@ _PANEL_ITEMS = {
     "histogram": ["string(bin_no) AS item", "double(n_transactions) AS figure"],
     "recent": ["transaction_id AS item", "risk_score AS figure"],
     "drift": _columns_as_items(["psi", "ks_statistic"]),
+    "cohort": _columns_as_items(feedback.COHORT_FIGURES),
 }
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    audit_dir: str | None = None,
+    binning: Binning = Binning(),
+    cohort: bool = False,
+) -> DataFrame:
     """Rebuild the five panels of the monitoring page from one state of the log.
 
-    The panels are tables in one version of ``dashboard``, so they replace the earlier ones together.
-    Returns their figures in long form.
+    ``cohort`` adds a sixth, on how the logged scores fared against late labels. The panels are tables in
+    one version of ``dashboard``, so they replace the earlier ones together. Returns their figures in long form.
     """
-    current = materialize(_current(spark, data_dir, *RECENT_COLUMNS))
+    current = materialize(read_current_rows(spark, data_dir, audit_dir, *RECENT_COLUMNS))
     history = read_table(spark, data_dir, "card_transactions")
     builders = {
         "kpi": audit.operating_summary,
         "decision": audit.decision_shares,
         "histogram": audit.risk_distribution,
         "recent": _recent,
-        "drift": lambda rows: audit.logged_amount_drift(history, rows),
+        "drift": lambda rows: audit.logged_amount_drift(history, rows, binning),
     }
+    if cohort:
+        reports = read_table(spark, data_dir, "label_feedback")
+        builders["cohort"] = lambda rows: feedback.cohort_figures(feedback.labelled_cohort(rows, reports), rows.count())
     dashboard = Output(spark, f"{output_dir or new_folder(spark, 'monitoring')}/dashboard")
     with dashboard.writing() as folder:
 
@@ -115,3 +132,21 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
 
         panels = map_concurrently(refresh, builders)
     return reduce(DataFrame.unionByName, panels)
+
+
+def score_then_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    release: str = LIVE_RELEASE,
+    policy: Policy | None = None,
+    binning: Binning = Binning(),
+) -> DataFrame:
+    """Score the requests into ``audit``, then refresh all six panels of ``dashboard`` from that stored table.
+
+    Returns the figures that do not depend on the clock, which latencies and recent transactions do.
+    """
+    output_dir = output_dir or new_folder(spark, "scoring")
+    score_requests(spark, data_dir, output_dir, release, policy)
+    figures = dashboard_refresh(spark, data_dir, output_dir, f"{output_dir}/audit", binning, cohort=True)
+    return figures.where("panel != 'recent' AND NOT (panel = 'kpi' AND startswith(item, 'latency'))")

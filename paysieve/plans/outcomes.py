@@ -1,12 +1,14 @@
 """Jobs that measure logged decisions against the chargebacks and all-clears that arrive months later.
 
 A transaction counts with its last audit write and its last conclusive report. One without a report
-is never taken for legitimate.
+is never taken for legitimate. The log is the table that a scoring job stored at ``audit_dir`` or, by
+default, ``audit_writes``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,19 +19,21 @@ from paysieve.functions.numeric import is_probability
 from paysieve.functions.reasons import NO_REASON
 from paysieve.functions.times import week_of
 from paysieve.operators import feedback
-from paysieve.operators.audit import KNOWN_VERSION, current_rows
+from paysieve.operators.audit import KNOWN_VERSION
 from paysieve.operators.metrics import evaluate, reliability_curve
 from paysieve.runtime import concurrently, materialize, new_folder
 from paysieve.settings import Costs, Policy
+from paysieve.sources.audit_log import read_current_rows
 from paysieve.sources.outputs import publish
 from paysieve.sources.tables import read_table
 
 DECLINE_THRESHOLD = Policy().decline_threshold
 
 
-def _log_and_reports(spark: SparkSession, data_dir: str, *columns: str) -> tuple[DataFrame, DataFrame]:
-    current = current_rows(read_table(spark, data_dir, "audit_writes"), *columns)
-    return current, read_table(spark, data_dir, "label_feedback")
+def _log_and_reports(
+    spark: SparkSession, data_dir: str, audit_dir: str | None, *columns: str
+) -> tuple[DataFrame, DataFrame]:
+    return read_current_rows(spark, data_dir, audit_dir, *columns), read_table(spark, data_dir, "label_feedback")
 
 
 def chargeback_cohort_metrics(
@@ -38,21 +42,24 @@ def chargeback_cohort_metrics(
     output_dir: str | None = None,
     threshold: float = DECLINE_THRESHOLD,
     costs: Costs = Costs(),
+    audit_dir: str | None = None,
 ) -> DataFrame:
     """Write the labelled ``cohort`` and measure the logged risk scores against its labels."""
-    current, reports = _log_and_reports(spark, data_dir, "risk_score", "decision", "model_version")
+    current, reports = _log_and_reports(spark, data_dir, audit_dir, "risk_score", "decision", "model_version")
     path = f"{output_dir or new_folder(spark, 'chargebacks')}/cohort"
     cohort, n_audited = concurrently(lambda: publish(feedback.labelled_cohort(current, reports), path), current.count)
-    measured = evaluate(derive(cohort, score="risk_score"), threshold=threshold, costs=costs)
-    renamed = measured.withColumnRenamed("n_cases", "n_cohort").drop("n_frauds")
-    return renamed.selectExpr(f"{n_audited}L AS n_audited", "*")
+    return feedback.cohort_figures(cohort, n_audited, threshold, costs)
 
 
 def weekly_model_performance(
-    spark: SparkSession, data_dir: str, threshold: float = DECLINE_THRESHOLD, costs: Costs = Costs()
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = DECLINE_THRESHOLD,
+    costs: Costs = Costs(),
+    audit_dir: str | None = None,
 ) -> DataFrame:
     """Each deployed model's real performance week by week, to see it decay."""
-    cohort = feedback.labelled_cohort(*_log_and_reports(spark, data_dir, "risk_score", "model_version"))
+    cohort = feedback.labelled_cohort(*_log_and_reports(spark, data_dir, audit_dir, "risk_score", "model_version"))
     groups = {"week_start": week_of("logged_at"), "model_version": KNOWN_VERSION}
     cases = cohort.select(*named(**groups, score="risk_score"), "is_fraud")
     figures = ("precision", "recall", "pr_auc", "roc_auc", "brier_score", "total_cost")
@@ -65,28 +72,31 @@ def label_maturity(
     data_dir: str,
     wait_days: Sequence[int] = (30, 45, 60, 75, 90),
     threshold: float = DECLINE_THRESHOLD,
+    audit_dir: str | None = None,
 ) -> DataFrame:
     """How label coverage, precision and recall settle with the days waited since scoring."""
-    return feedback.quality_by_wait(*_log_and_reports(spark, data_dir, "risk_score"), wait_days, threshold)
+    return feedback.quality_by_wait(*_log_and_reports(spark, data_dir, audit_dir, "risk_score"), wait_days, threshold)
 
 
-def decision_cost(spark: SparkSession, data_dir: str, costs: Costs = Costs()) -> DataFrame:
+def decision_cost(
+    spark: SparkSession, data_dir: str, costs: Costs = Costs(), audit_dir: str | None = None
+) -> DataFrame:
     """Price the errors of the real decisions, taking first declines and then all alerts as flags."""
-    labelled = feedback.with_labels(*_log_and_reports(spark, data_dir, "decision"))
+    labelled = feedback.with_labels(*_log_and_reports(spark, data_dir, audit_dir, "decision"))
     counts = feedback.decision_errors(labelled, {"decline": "decision = 'DECLINE'", "alert": IS_ALERT})
     return derive(counts, **losses(costs))
 
 
-def deployed_reliability(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+def deployed_reliability(spark: SparkSession, data_dir: str, bins: int = 10, audit_dir: str | None = None) -> DataFrame:
     """Each deployed model's logged probabilities beside the real fraud share: is it still calibrated?"""
-    labelled = feedback.with_labels(*_log_and_reports(spark, data_dir, "supervised_prob", "model_version"))
+    labelled = feedback.with_labels(*_log_and_reports(spark, data_dir, audit_dir, "supervised_prob", "model_version"))
     cases = derive(labelled, model_version=KNOWN_VERSION, score="supervised_prob")
     return reliability_curve(cases.where(is_probability("score")), ["model_version"], bins)
 
 
-def reason_code_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def reason_code_outcomes(spark: SparkSession, data_dir: str, audit_dir: str | None = None) -> DataFrame:
     """How many alerts each top reason stood on, and how often they turned out to be fraud."""
-    current, reports = _log_and_reports(spark, data_dir, "decision", "top_reason")
+    current, reports = _log_and_reports(spark, data_dir, audit_dir, "decision", "top_reason")
     alerts = feedback.with_labels(current.where(IS_ALERT), reports, how="left")
     return alerts.groupBy(*named(top_reason=f"coalesce(top_reason, {text(NO_REASON)})")).agg(
         *named(
@@ -98,20 +108,20 @@ def reason_code_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def policy_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def policy_replay(spark: SparkSession, data_dir: str, audit_dir: str | None = None) -> DataFrame:
     """Review load and loss that each of the ``policy_scenarios`` would have had on the logged scores."""
-    current, reports = _log_and_reports(spark, data_dir, "supervised_prob", "anomaly_score")
-    scenarios = feedback.collect_scenarios(read_table(spark, data_dir, "policy_scenarios"))
-    rows = feedback.with_labels(feedback.replayable(current), reports, how="left")
-    replayed = feedback.replay_scenarios(rows, scenarios)
+    current, reports = _log_and_reports(spark, data_dir, audit_dir, "supervised_prob", "anomaly_score")
+    rows = materialize(feedback.with_labels(feedback.replayable(current), reports, how="left").drop("transaction_id"))
+    chunks = feedback.scenario_chunks(read_table(spark, data_dir, "policy_scenarios"))
+    replayed = reduce(DataFrame.union, (materialize(feedback.replay_scenarios(rows, chunk)) for chunk in chunks))
     return replayed.select("scenario", *decision_counts(), "fp", "fn", "total_cost")
 
 
 def tuned_threshold_backtest(
-    spark: SparkSession, data_dir: str, tuning_share: float = 0.7, costs: Costs = Costs()
+    spark: SparkSession, data_dir: str, tuning_share: float = 0.7, costs: Costs = Costs(), audit_dir: str | None = None
 ) -> DataFrame:
     """Thresholds tuned on earlier labelled traffic against the defaults, on the later traffic."""
-    cohort = feedback.labelled_cohort(*_log_and_reports(spark, data_dir, "risk_score"))
+    cohort = feedback.labelled_cohort(*_log_and_reports(spark, data_dir, audit_dir, "risk_score"))
     replayed = feedback.backtest_thresholds(materialize(cohort.drop("transaction_id")), tuning_share, costs)
     return replayed.selectExpr(
         "scenario AS policy_name",
@@ -131,9 +141,10 @@ def fusion_weight_sweep(
     anomaly_pcts: Sequence[int] = range(0, 101, 10),
     threshold: float = DECLINE_THRESHOLD,
     costs: Costs = Costs(),
+    audit_dir: str | None = None,
 ) -> DataFrame:
     """Ranking quality and cost of the fused risk as the anomaly score's weight goes from 0 to 100%."""
-    current, reports = _log_and_reports(spark, data_dir, "supervised_prob", "anomaly_score")
+    current, reports = _log_and_reports(spark, data_dir, audit_dir, "supervised_prob", "anomaly_score")
     labelled = feedback.with_labels(feedback.replayable(current), reports)
     swept = feedback.sweep_fusion_weights(labelled, anomaly_pcts, threshold, costs)
     return swept.select("anomaly_pct", "n_cases", "pr_auc", "roc_auc", "fp", "fn", "total_cost")
