@@ -1,6 +1,6 @@
 """Training jobs against exact optima, held-out quality and round trips.
 
-Ensembles are grown smaller than their defaults, which are checked as settings, to keep the tests quick.
+Most ensembles are grown smaller than their defaults to keep the tests quick; one test fits the real ones.
 """
 
 from dataclasses import replace
@@ -12,13 +12,16 @@ from pyspark.ml import classification
 from pyspark.ml.functions import array_to_vector
 
 from paysieve.models.classifiers import CANDIDATES, Boosted, Classifier, Forest, Logistic
-from paysieve.models.detector import Detector, expected_path
+from paysieve.models.detector import Detector, expected_path, grow_detector
 from paysieve.models.inference import with_scores
+from paysieve.operators.datasets import SplitHistory
 from paysieve.operators.features import FEATURES
+from paysieve.operators.splits import IS_TRAIN
 from paysieve.plans import experiments, scoring, training
 from paysieve.settings import Costs
 from paysieve.sources import releases
 from paysieve.sources.outputs import Output, Table, publish_documents, read_documents
+from paysieve.sources.tables import read_history
 from tests import sample_tables
 from tests.support import average_precision, by_key, defined, frame, records, roc_auc, write_tables
 
@@ -73,6 +76,17 @@ def test_the_candidates_have_their_agreed_settings():
     ]
 
 
+def test_the_default_candidates_beat_a_simple_rule_at_full_size(spark, data_root):
+    data_dir = str(data_root / "sf0.1")
+    rows = {(row.split_name, row.model_name): row for row in training.train_and_publish(spark, data_dir).collect()}
+    payments = pd.DataFrame(defined("split_payments", data_dir))
+    for (split, name), row in rows.items():
+        cases = part(payments, split)
+        assert row.n_frauds >= 100
+        assert name == "detector" or row.pr_auc >= average_precision(cases.is_fraud, cases.v4 - cases.v14)
+        assert name != "calibrated" or row.brier_score < cases.is_fraud.var(ddof=0)
+
+
 def test_the_baseline_reaches_the_exact_optimum(spark, realistic, history, tmp_path):
     scored = experiments.train_logistic_baseline(spark, realistic, str(tmp_path)).toPandas()
     held_out = history.loc[scored.row_id]
@@ -121,6 +135,34 @@ def test_held_out_labels_influence_no_probability(spark, awkward, tmp_path):
     assert first == second
 
 
+def test_tree_models_do_not_depend_on_the_number_of_cores(spark, realistic, monkeypatch):
+    def fitted(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        train = SplitHistory.prepare(read_history(spark, realistic)).model_input(IS_TRAIN)
+        return [SMALL[name].fit(train).to_record()["trees"] for name in ("forest", "boosted_b")]
+
+    for few, many in zip(sum(fitted(1), []), sum(fitted(6), []), strict=True):
+        assert few == {**many, "leaf_value": pytest.approx(many["leaf_value"])}
+
+
+def test_boosting_can_be_fitted_on_a_bounded_sample_while_all_rows_are_measured(spark, awkward, tmp_path):
+    options = {"learners": {"boosted": Boosted(trees=2, depth=2)}, "detector_trees": 7, "max_boosting_rows": 200}
+    report = records(training.train_and_publish(spark, awkward, str(tmp_path), **options))
+    release = releases.load_release(spark, f"{tmp_path}/release")
+    assert [classifier.trees[0].node_rows[0] for classifier in release.classifiers] == pytest.approx([200] * 3, abs=1)
+    assert len(release.detector.trees) == 7
+    sizes = pd.DataFrame(defined("time_split", awkward)).split_name.value_counts()
+    assert all(row["n_rows"] == sizes[row["split_name"]] for row in report)
+
+
+def test_each_detector_tree_draws_its_own_sample_from_all_rows(spark):
+    # One row in 2,000 differs from the rest, so a tree has a cut exactly if it drew such a row.
+    rows = spark.range(40_000).selectExpr("id AS row_id", "array(double(id % 2000 = 0) * (1 + id)) AS features")
+    trees = grow_detector(rows, 40_000, n_trees=300, sample_rows=500).trees
+    assert {tree.node_rows[0] for tree in trees} == {500}
+    assert np.mean([len(tree.node_rows) > 1 for tree in trees]) == pytest.approx(1 - (1 - 1 / 2000) ** 500, abs=0.07)
+
+
 @pytest.mark.parametrize("learner", [Logistic(), Forest(), Boosted()])
 @pytest.mark.parametrize("rows", [[], [(1, [1.0], 0), (2, [2.0], 0)]], ids=["no rows", "no frauds"])
 def test_a_missing_class_is_a_clear_error(spark, learner, rows):
@@ -270,6 +312,35 @@ def test_a_challenger_is_published_only_if_it_wins(spark, request, tmp_path, tab
     assert outcome.published == bool(Output(spark, f"{tmp_path}/release").current_folders)
 
 
+def test_a_winning_challenger_is_served_with_a_detector_of_its_own(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "_average_precision", lambda _, release, *more: float("retrained" in release.version))
+    assert training.retrain_on_drift(spark, awkward, str(tmp_path), detector_trees=9).first().published
+    assert len(releases.load_release(spark, f"{tmp_path}/release").detector.trees) == 9
+    served = scoring.score_requests(spark, awkward, release=f"{tmp_path}/release").toPandas()
+    assert (served.anomaly_score > 0).mean() > 0.9
+
+
+def test_thresholds_tuned_on_validation_decide_the_test_rows_and_later_traffic(spark, realistic, history, tmp_path):
+    candidates = [0.05, 0.1, 0.15, 0.4, 0.6, 0.8]
+    options = {"candidates": candidates, "costs": Costs(1, 7), "min_recall": 0.7, "min_precision": 0.6}
+    rows = training.train_and_tune_policy(spark, realistic, str(tmp_path), **options).toPandas()
+    validation, test = part(rows, "validation"), part(rows, "test")
+    flagged = {limit: validation.is_fraud[validation.risk_score >= limit] for limit in candidates}
+    review = max(limit for limit, labels in flagged.items() if labels.sum() >= 0.7 * validation.is_fraud.sum())
+    decline = min(limit for limit, labels in flagged.items() if labels.mean() >= 0.6)
+    assert sorted(rows.row_id) == sorted(history.row_id[history.split_name != "train"])
+    assert set(zip(rows.review_threshold, rows.decline_threshold)) == {(review, decline)}
+    assert np.allclose(rows.risk_score, 0.8 * rows.supervised_probability + 0.2 * rows.anomaly_score, 0, 1e-12)
+    reached = [rows.risk_score >= decline, rows.risk_score >= review]
+    assert list(rows.decision) == list(np.select(reached, ["DECLINE", "REVIEW"], "APPROVE"))
+
+    outcomes = by_key(Table(spark, f"{tmp_path}/test_decisions").read(), "scenario")
+    for name, declined in (("tuned", test.risk_score >= decline), ("default", test.risk_score >= 0.65)):
+        assert outcomes[name]["total_cost"] == (1 - test.is_fraud[declined]).sum() + 7 * test.is_fraud[~declined].sum()
+    response = scoring.score_requests(spark, realistic, release=f"{tmp_path}/release").first()
+    assert response.thresholds == (review, decline)
+
+
 def test_nothing_is_fitted_without_a_drift_alert(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(Logistic, "fit")
     data_dir = write_tables(tmp_path, **{**sample_tables.everything(), "card_transactions": []})
