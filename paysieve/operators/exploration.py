@@ -1,4 +1,4 @@
-"""The numbers behind exploratory charts: box plots and density curves."""
+"""The numbers behind exploratory charts: box plots, density curves and class separation."""
 
 from __future__ import annotations
 
@@ -7,16 +7,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from paysieve.functions.literals import derive, double, named, switch
-from paysieve.functions.numeric import denoise, finite
+from paysieve.functions.literals import derive, double, listing, named, switch
+from paysieve.functions.numeric import denoise, finite, round_exact
 from paysieve.operators.keyed import lookup_join
+from paysieve.operators.metrics import ranking_quality
 from paysieve.operators.selection import exact_quantiles
 from paysieve.runtime import materialize
 
 _FENCE_IQRS = 1.5
 
-# Twelve bandwidths from its center, the normal kernel has fallen below 1e-31 of its peak.
-_KERNEL_REACH = 12.0
+# From this many bandwidths off its center, the normal kernel is exactly 0 in double precision.
+_KERNEL_REACH = 39.0
 
 
 def box_plot(values: DataFrame, by: str) -> DataFrame:
@@ -85,3 +86,35 @@ def density_curves(values: DataFrame, by: Sequence[str], points: int = 200) -> D
         .groupBy(*by, "point_no")
         .agg(*named(x=denoise("max(x)"), density=denoise("sum(mass)")))
     )
+
+
+def class_separation(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rank the entries of ``features`` by how well the finite values of each alone tell the classes apart.
+
+    The rank follows the distance of the ROC area from 0.5. Values are rounded to 9 decimals for that
+    area, so that those tie which differ only by noise. ``rows`` is read twice.
+    """
+    values = rows.selectExpr("is_fraud", "posexplode(features) AS (feature_no, value)").where(finite("value"))
+    moments = values.groupBy("feature_no").agg(
+        *named(
+            n_rows="count(*)",
+            n_frauds="count_if(is_fraud = 1)",
+            mean_fraud=denoise("avg(IF(is_fraud = 1, value, NULL))"),
+            mean_legitimate=denoise("avg(IF(is_fraud = 0, value, NULL))"),
+            correlation=denoise("try_divide(covar_pop(value, is_fraud), stddev_pop(value) * stddev_pop(is_fraud))"),
+            both_vary="min(value) < max(value) AND min(is_fraud) < max(is_fraud)",
+        )
+    )
+    areas = ranking_quality(derive(values, score=round_exact("value", 9)), ["feature_no"])
+    table = listing(rows.sparkSession, feature_no=range(len(names)), feature=names)
+    table = table.join(moments, "feature_no", "left").join(areas.select("feature_no", "roc_auc"), "feature_no", "left")
+    order = f"{round_exact('abs(roc_auc - 0.5D)', 9)} DESC NULLS LAST, feature_no"
+    return table.select(
+        "feature",
+        *named(n_rows="coalesce(n_rows, 0L)", n_frauds="coalesce(n_frauds, 0L)"),
+        "mean_fraud",
+        "mean_legitimate",
+        *named(correlation="IF(both_vary, correlation, NULL)"),
+        "roc_auc",
+        *named(separation_rank=f"row_number() OVER (ORDER BY {order})"),
+    )

@@ -93,6 +93,11 @@ def evaluate(
     )
 
 
+def ranking_quality(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Only the sizes, ``pr_auc`` and ``roc_auc`` of each group; scores need not be probabilities."""
+    return _sweep(_score_counts(cases, by), by).groupBy(*by).agg(*named(**_RANKING))
+
+
 def rank_models(metrics: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``model_rank`` by average precision at 4 decimals; ties keep the order of ``names``."""
     place = switch("model_name", {name: str(i) for i, name in enumerate(names)})
