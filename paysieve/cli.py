@@ -12,7 +12,7 @@ import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass, replace
-from types import UnionType
+from types import ModuleType, UnionType
 
 from pyspark.sql import DataFrame
 
@@ -48,11 +48,11 @@ _JOB_MODULES = (
 )
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and a data folder."""
     return {
         name: function
-        for module in _JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -77,11 +77,11 @@ def _option(kind: type, default: object) -> dict | None:
     return {"type": kind}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="paysieve", description="Payment-fraud jobs on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="paysieve", description="Run a job on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -92,13 +92,16 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             if option := _option(kinds[parameter.name], parameter.default):
                 flag = f"--{parameter.name.replace('_', '-')}"
-                command.add_argument(flag, default=argparse.SUPPRESS, help=f"default: {parameter.default}", **option)
+                # Without an output folder, results would go to the shared scratch folder, which may be wiped.
+                required = parameter.default is parameter.empty or parameter.name == "output_dir"
+                hint = None if required else f"default: {parameter.default}"
+                command.add_argument(flag, required=required, default=argparse.SUPPRESS, help=hint, **option)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that the arguments name, and show or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("paysieve").setLevel(logging.INFO)
     job, destination = options.pop("job"), options.pop("save_result")

@@ -3,6 +3,7 @@
 import pytest
 
 from paysieve import cli
+from paysieve.functions.stability import Binning
 from paysieve.models.classifiers import Boosted
 from paysieve.settings import Policy
 from paysieve.sources.outputs import Table
@@ -15,14 +16,23 @@ from tests.support import records
         ("account_velocity data --hours 2 48", "hours", [2, 48]),
         ("stratified_sample data --size 7", "size", 7),
         ("reduced_schema_features data --no-interactions", "interactions", False),
-        ('score_requests data --policy {"review_threshold":0.1}', "policy", Policy(review_threshold=0.1)),
-        ('train_boosted_trees data --boosted-b {"trees":3}', "boosted_b", Boosted(trees=3, row_share=0.8)),
+        ("cost_curve data --candidates 0.2 0.7", "candidates", [0.2, 0.7]),
+        ('psi_bins data --binning {"bins":4}', "binning", Binning(bins=4)),
+        ('score_requests data --output-dir o --policy {"review_threshold":0.1}', "policy", Policy(0.1)),
+        ('train_boosted_trees data --output-dir o --boosted-b {"trees":3}', "boosted_b", Boosted(3, row_share=0.8)),
     ],
 )
 def test_options_follow_the_jobs_parameters(arguments, name, value):
     assert getattr(cli.build_parser().parse_args(arguments.split()), name) == value
 
 
+@pytest.mark.parametrize("job", ["train_and_publish", "retrain_on_drift", "score_requests"])
+def test_a_job_that_publishes_needs_a_lasting_folder(job, capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args([job, "data"])
+    assert "required: --output-dir" in capsys.readouterr().err
+
+
 def test_the_help_lists_every_job():
     listing = cli.build_parser().format_help()
     assert all(name in listing for name in cli.find_jobs())
