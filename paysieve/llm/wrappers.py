@@ -68,14 +68,16 @@ class Term:
     def _align(self, stream: Iterable[str]) -> Iterator[Term]:
         """Generalize the sequence until it accepts a stream of keys, giving the term that takes each."""
         keys, cursor = [term.key for term in self.terms], -1
+        known = set(keys)
         for key in stream:
-            if key not in keys:
+            if key not in known:
+                known.add(key)
                 term = Term(key, optional=self.seen > 0)
                 if cursor + 1 < len(keys) and self.terms[cursor + 1].joined:
                     term.optional = term.repeated = term.joined = True
                 keys.insert(cursor + 1, key)
                 self.terms.insert(cursor + 1, term)
-            place = keys.index(key)
+            place = cursor + 1 if keys[cursor + 1 : cursor + 2] == [key] else keys.index(key)
             if place <= cursor:
                 self._repeat(place, cursor)
             for skipped in self.terms[cursor + 1 : place]:

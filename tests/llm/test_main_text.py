@@ -19,7 +19,8 @@ LAYOUTS = {
     "semantic": """<header><h1>Site</h1></header><nav>{menu}</nav><main><article><header><h1>{title}</h1></header>
         {body}<div class="share-bar">Share this</div><section id="comments">{comments}</section></article></main>
         <aside>{teaser}</aside><form><label>Mail</label></form><footer>{notice}</footer>""",
-    "named": """<form><div class="page has-sidebar"><div id="topMenu">{menu}</div><div class="cookie-note">{notice}</div>
+    "named": """<form><div class="page has-sidebar"><div id="topMenu">{menu}</div>
+        <div class="cookie-note">{notice}</div>
         <div class="post-{number}"><h1>{title}</h1><div class="entry">{body}<div class="ad">{advert}</div></div></div>
         <div class="sidebar">{teaser}</div><div class="comment-list">{comments}</div></div></form>""",
     "obscure": """<div class="qa">{menu}</div><div class="qb"><p>{notice}</p></div><div class="qc"><div class="qd">
@@ -115,7 +116,7 @@ def test_odd_rows_and_copies_of_one_article_keep_their_text(spark):
 
 def test_wrappers_stay_bounded_when_every_page_has_its_own_names(spark):
     names = [paragraph(number, 3).replace(" ", "") for number in range(100)]
-    rows = [(at, "http://a.example", f'<nav>x</nav><div class="{name}"><p>{name}</div>') for at, name in enumerate(names)]
+    rows = [(at, "//a.example", f'<nav>x</nav><div class="{name}"><p>{name}</div>') for at, name in enumerate(names)]
     wrappers = infer_wrappers(frame(rows, PAGES), max_terms=10)
     assert [(row.pages, row.expression.count("</>") < 10) for row in wrappers.collect()] == [(100, True)]
     assert [row.text for row in extract_main_text(frame(rows, PAGES), wrappers).orderBy("page_id").collect()] == names

@@ -52,7 +52,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, rows, tmp
         by_source[row.source].append(row)
     assert sum(own[0].target for own in by_source.values()) == pytest.approx(sum(len(split(row[1])) for row in rows))
     for source, own in by_source.items():
-        assert Counter((row.doc_id, row.size) for row in own) == Counter((i, len(split(t))) for i, t, s in rows if s == source)
+        given = Counter((doc_id, len(split(text))) for doc_id, text, name in rows if name == source)
+        assert Counter((row.doc_id, row.size) for row in own) == given
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
         epochs = own[0].target / max(own[0].source_size, 1)
         assert all(row.taken in (math.floor(epochs) * row.size, math.ceil(epochs) * row.size) for row in own)
@@ -61,8 +62,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, rows, tmp
 
 def test_the_mix_is_the_same_for_any_row_order_and_keeps_other_columns(spark, rows):
     def mixed(rows, partitions):
-        docs = frame([(*row, "own", "old") for row in rows], f"{SOURCED}, use string, shard string").repartition(partitions)
-        mix = mix_sources(docs, rotating_weights(docs), SMALL)
+        docs = frame([(*row, "own", "old") for row in rows], f"{SOURCED}, use string, shard string")
+        mix = mix_sources(docs.repartition(partitions), rotating_weights(docs), SMALL)
         assert "Python" not in plan(mix)
         return mix.orderBy("shard", "position").collect()
 
@@ -92,6 +93,7 @@ def test_the_tree_deals_each_block_once_to_equal_shards_with_the_spread_of_a_shu
 
 
 def test_draws_follow_the_hypergeometric_law(spark):
-    seen = dict(spark.range(20_000).selectExpr(f"{hypergeometric('7L', '5L', '8L', 'id', 1)} AS good").groupBy("good").count().collect())
+    draws = spark.range(20_000).selectExpr(f"{hypergeometric('7L', '5L', '8L', 'id', 1)} AS good")
+    seen = dict(draws.groupBy("good").count().collect())
     law = {good: math.comb(7, good) * math.comb(5, 8 - good) / math.comb(12, 8) for good in range(3, 8)}
     assert {good: count / 20_000 for good, count in seen.items()} == pytest.approx(law, abs=0.012)

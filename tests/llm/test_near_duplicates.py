@@ -1,5 +1,6 @@
 """Near-duplicate groups equal those of comparing all pairs."""
 
+from collections import Counter
 from itertools import combinations
 from random import Random
 
@@ -48,12 +49,13 @@ def tangled():
     texts += [edited(prose(group, 20 * group), copy * group // 4, copy) for group in range(5, 25) for copy in range(4)]
     texts += [" ".join(long), edited(long, 400, 1), edited(long, 4000, 2), "\n".join(original).upper(), *ODD_TEXTS * 2]
     rows = list(zip(Random(5).sample(range(-500, 2**40, 2**29), len(texts)), texts))
-    shared_id = [(7, paragraph(70)), (7, paragraph(71)), (8, paragraph(70) + " a"), (6, paragraph(71) + " b"), (7, None)]
-    return [*rows, *rows[:3], (None, texts[0]), (None, None), *shared_id]
+    shared_id = [(7, paragraph(70)), (7, paragraph(71)), (8, paragraph(70) + " a"), (6, paragraph(71) + " b")]
+    return [*rows, *rows[:3], (None, texts[0]), (None, None), *shared_id, (7, None)]
 
 
 @pytest.mark.parametrize(
-    ("similarity", "block_documents"), [(Similarity(shingle_words=4), 512), (Similarity(), 8), (Similarity(2, 90, 32), 30)]
+    ("similarity", "block_documents"),
+    [(Similarity(shingle_words=4), 512), (Similarity(), 8), (Similarity(2, 90, 32), 30)],
 )
 def test_groups_equal_those_of_all_pairs_however_the_work_is_divided(spark, tangled, similarity, block_documents):
     groups = group_near_duplicates(frame(tangled, DOCUMENTS).repartition(3), similarity, block_documents)
@@ -74,7 +76,7 @@ def test_dropping_keeps_one_row_of_each_group_and_all_columns(spark):
     docs = frame([(*row, "mine", 9, "x") for row in rows], f"{DOCUMENTS}, kept string, special int, `a.row` string")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(*row, "mine", 9, "x") for row in rows[:1] + rows[3:]], key=str)
+    assert Counter(map(tuple, kept.collect())) == Counter((*row, "mine", 9, "x") for row in rows[:1] + rows[3:])
 
 
 def test_an_empty_table_has_no_groups(spark):

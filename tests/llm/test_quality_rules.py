@@ -38,11 +38,11 @@ def test_measures_equal_plain_counts_also_for_odd_rows(spark):
 
 def test_the_score_is_the_mean_log_ratio_of_the_smoothed_multinomials(spark):
     texts, buckets = ["a b a c", "a a b", "c d c d c"], 7
-    hashed = "SELECT pmod(hash(:word), 7), pmod(hash(:word, :next), 7)"
-    ngrams = [
-        [bucket for word, after in zip(own, [*own[1:], ""]) for bucket in spark.sql(hashed, {"word": word, "next": after}).first()]
-        for own in map(split, texts)
-    ]
+
+    def hashed(word, after):
+        return spark.sql("SELECT pmod(hash(?), 7), pmod(hash(?, ?), 7)", [word, word, after]).first()
+
+    ngrams = [[bucket for pair in zip(own, [*own[1:], ""]) for bucket in hashed(*pair)] for own in map(split, texts)]
     raw, good = Counter(sum(ngrams, [])), Counter(ngrams[0])
 
     def log_ratio(bucket):

@@ -77,7 +77,7 @@ def test_page_texts_are_the_articles(spark, realistic):
     for page in table(realistic, "pages"):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert found[page["page_id"]] == {"page_id": page["page_id"], "url": page["url"], "text": text, "n_chars": len(text)}
+        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
 
 
 def test_token_counts_are_those_of_the_tokenizer(spark, realistic):

@@ -50,7 +50,8 @@ def test_each_file_opens_with_the_dictionary_that_its_one_frame_per_record_needs
     for content in (archive.read_bytes() for archive in archives):
         magic, size = struct.unpack_from("<II", content)
         assert magic == 0x184D2A5D
-        dictionary, rest = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size])), content[8 + size :]
+        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content[8 : 8 + size]))
+        rest = content[8 + size :]
         assert zstandard.get_frame_parameters(rest).dict_id == dictionary.dict_id() != 0
         while rest.startswith(zstandard.FRAME_HEADER):
             decoder = zstandard.ZstdDecompressor(dictionary).decompressobj()
@@ -80,7 +81,8 @@ def test_small_payloads_are_stored_again_and_revisits_name_their_response(spark,
     write_archives(frame(rows, PAGES), str(tmp_path / "out"), min_revisit_bytes=5)
     records = read_archives(spark, str(tmp_path)).orderBy("url").collect()
     assert [(row.record_type, row.payload) for row in records[1:3]] == [("response", b"tiny"), ("revisit", b"")]
-    assert records[0].payload == b"tiny" and records[2].headers["warc-refers-to"] == records[3].headers["warc-record-id"]
+    assert records[0].payload == b"tiny"
+    assert records[2].headers["warc-refers-to"] == records[3].headers["warc-record-id"]
 
 
 def test_no_pages_give_no_records(spark, tmp_path):
