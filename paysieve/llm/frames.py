@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,12 @@ from pyspark.sql.types import DataType
 from paysieve.llm.arrays import text_slices, to_batches, to_rows
 from paysieve.operators.keyed import MAX_BROADCAST_ROWS
 from paysieve.runtime import materialize
+from paysieve.sources.tables import table_path
+
+
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, with whatever columns it has."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.literals import double_array, named
 from paysieve.llm.decontamination import mark_contamination
-from paysieve.llm.frames import broadcast_if_few
+from paysieve.llm.frames import broadcast_if_few, read_text_table
 from paysieve.llm.main_text import extract_main_text
 from paysieve.llm.mixing import Recipe, schedule, source_targets, take_stock
 from paysieve.llm.near_duplicates import group_near_duplicates
@@ -26,18 +26,12 @@ from paysieve.llm.sketches import Similarity
 from paysieve.llm.token_counts import token_count, tokenizer_file
 from paysieve.llm.warc import read_archives, write_archives
 from paysieve.runtime import materialize, new_folder, spread
-from paysieve.sources.tables import table_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 _HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 5 = 0, false)"
 
 
-def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the text tables, with whatever columns it has."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def _texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table whose rows take much work. A small one in fewer files than there are cores is dealt out first."""
     table = read_text_table(spark, data_dir, name)

@@ -10,8 +10,10 @@ import pyarrow.parquet as pq
 import pytest
 import tokenizers
 
+from paysieve import cli
 from paysieve.llm import queries
 from paysieve.llm.definitions import definition
+from paysieve.llm.sketches import Similarity
 from paysieve.llm.token_counts import tokenizer_file
 from tests.llm.test_secret_scan import rule_matches
 from tests.support import assert_same_rows, by_key, frame, roc_auc
@@ -88,3 +90,9 @@ def test_token_counts_are_those_of_the_tokenizer(spark, realistic):
         for doc, count in zip(docs, counts)
     ]
     assert_same_rows(queries.document_token_counts(spark, realistic), wanted)
+
+
+def test_all_ten_jobs_are_on_the_command_line_with_their_settings():
+    arguments = ["near_duplicate_groups", "data", "--similarity", '{"percent": 90}']
+    assert cli.build_parser([queries]).parse_args(arguments).similarity == Similarity(shingle_words=4, percent=90)
+    assert len(cli.find_jobs([queries])) == 10
