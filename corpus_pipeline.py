@@ -7,17 +7,19 @@ repeated rows and empty tables are handled as each operator's docstring says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm.decontamination import drop_contaminated
-from paysieve.llm.frames import unused_name
+from paysieve.llm.frames import read_text_table, unused_name
 from paysieve.llm.mixing import mix_sources
 from paysieve.llm.near_duplicates import drop_near_duplicates
 from paysieve.llm.quality_classifier import drop_low_quality
-from paysieve.llm.queries import learn_quality, learn_secrets, read_text_table, rotating_weights
+from paysieve.llm.queries import learn_quality, learn_secrets, rotating_weights
 from paysieve.llm.secret_scan import mask_secrets
-from paysieve.runtime import new_folder
+from paysieve.runtime import create_session, new_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +74,11 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         result.write.parquet(path)
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder that holds documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    run(create_session("corpus_pipeline"), arguments.data_dir, arguments.output_dir)
