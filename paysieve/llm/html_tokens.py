@@ -46,6 +46,8 @@ _SUSPECT_WORDS = frozenset(
     social sponsor sponsored subscribe toolbar widget""".split()
 )
 _HEADER_WORDS = frozenset("header masthead".split())
+# Names like these tell what an element is about or stands beside, and not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"\b(tag|category|has|with|no)-\S*")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""", re.DOTALL
@@ -70,13 +72,13 @@ def _describe(tag: str, markup: str) -> tuple[str, str | None]:
     """A tag's key, which leaves out the numbers that differ between pages, and its role."""
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(markup)}
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", names)}
+    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", names))}
     role, style = attributes.get("role"), attributes.get("style", "").replace(" ", "").lower()
     is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style
     key = ".".join([tag, *re.sub(r"\d+", "", names).split()[:1]])
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden:
         return key, FURNITURE
-    if tag == "header" or words & _HEADER_WORDS:
+    if tag == "header" or (words & _HEADER_WORDS and not re.fullmatch("h[1-6]", tag)):
         return key, HEADER
     if tag == "form" or words & _SUSPECT_WORDS or (words & _COMMENT_WORDS and tag not in _INLINE):
         return key, SUSPECT

@@ -91,12 +91,13 @@ def test_a_merged_wrapper_accepts_every_page_of_its_parts(teams):
         ('<article><p>a<span class="ad">no<span>no</span>no</span>b</p><p hidden>no</p></article>', "a b"),
         ("<article><p><b>open<br><p>next</p></div><svg><path/>no</svg>end", "open next end"),
         ("<nav>menu</nav><article></article><footer>a long footer</footer>", ""),
+        ('<article class="post tag-ads"><h3 class="section-header">a</h3>b</article>', "a b"),
         ("no markup", "no markup"),
         ("<p>cut off<a href='x", "cut off"),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(9),
+    ids=range(10),
 )
 def test_a_page_alone_is_read_like_a_browser_would(html, text):
     tokens = Tokenizer().parse(html)
