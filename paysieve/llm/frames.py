@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from paysieve.llm.arrays import text_slices, to_batches, to_rows
 from paysieve.operators.keyed import MAX_BROADCAST_ROWS
-from paysieve.runtime import materialize
+from paysieve.runtime import materialize, spread
 from paysieve.sources.tables import table_path
 
 
@@ -21,6 +21,12 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table whose rows take much work. A small one in fewer files than there are cores is dealt out first."""
+    table = read_text_table(spark, data_dir, name)
+    return spread(table) if len(table.inputFiles()) < spark.sparkContext.defaultParallelism else table
+
+
 def settle(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` and release the shuffle files behind it, so that a job's steps do not pile up on disk."""
     stored = materialize(df)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from paysieve.functions.literals import double_array, named
 from paysieve.llm.decontamination import mark_contamination
-from paysieve.llm.frames import broadcast_if_few, read_text_table
+from paysieve.llm.frames import broadcast_if_few, read_corpus, read_text_table
 from paysieve.llm.main_text import extract_main_text
 from paysieve.llm.mixing import Recipe, schedule, source_targets, take_stock
 from paysieve.llm.near_duplicates import group_near_duplicates
@@ -25,19 +25,13 @@ from paysieve.llm.secret_scan import RULES, SecretModel, fit_secret_model, secre
 from paysieve.llm.sketches import Similarity
 from paysieve.llm.token_counts import token_count, tokenizer_file
 from paysieve.llm.warc import read_archives, write_archives
-from paysieve.runtime import materialize, new_folder, spread
+from paysieve.runtime import materialize, new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 _HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 5 = 0, false)"
 
 
-def _texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """A table whose rows take much work. A small one in fewer files than there are cores is dealt out first."""
-    table = read_text_table(spark, data_dir, name)
-    return spread(table) if len(table.inputFiles()) < spark.sparkContext.defaultParallelism else table
-
-
 def learn_quality(docs: DataFrame, data_dir: str) -> QualityModel:
     """Fit the classifier on the folder's labels, without the fifth of the ids that is held out for testing."""
     return fit_quality_model(docs, read_text_table(docs.sparkSession, data_dir, "labels").where(f"NOT {_HELD_OUT}"))
@@ -59,7 +53,7 @@ def near_duplicate_groups(
     spark: SparkSession, data_dir: str, similarity: Similarity = Similarity(shingle_words=4)
 ) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
-    return group_near_duplicates(read_text_table(spark, data_dir, "documents"), similarity)
+    return group_near_duplicates(read_corpus(spark, data_dir), similarity)
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +65,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("found", lambda span: span.kind.isin(*kinds))
 
-    docs = _texts(spark, data_dir)
+    docs = read_corpus(spark, data_dir)
     return docs.select("doc_id", secret_spans(learn_secrets(docs)).alias("found")).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in RULES),
@@ -82,14 +76,14 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier ones, and a digest of its other words, joined by one space."""
-    cleaned = remove_repeats(_texts(spark, data_dir).select("doc_id", "text"))
+    cleaned = remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str, limits: Limits = Limits()) -> DataFrame:
     """Each document's measures and verdict under the quality rules. Documents labelled as good are the trusted text."""
-    docs = _texts(spark, data_dir).select("doc_id", "text")
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
     good = materialize(read_text_table(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct())
     log_ratios = fit_log_ratios(docs, docs.join(broadcast_if_few(good), "doc_id", "semi"))
     return apply_quality_rules(docs, log_ratios, limits).drop("text")
@@ -113,7 +107,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, archive_dir: str | No
 
 def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) -> DataFrame:
     """The words that the mix takes from each document and the shards that they go to, beside its source's target."""
-    stock = take_stock(read_text_table(spark, data_dir, "documents"))
+    stock = take_stock(read_corpus(spark, data_dir))
     targets = source_targets(stock, rotating_weights(stock), recipe)
     uses = schedule(stock, targets, recipe).groupBy("row_key", "copy")
     taken = uses.agg(*named(taken="sum(size)", shards="sort_array(collect_list(shard))"))
@@ -125,7 +119,7 @@ def source_mix(spark: SparkSession, data_dir: str, recipe: Recipe = Recipe()) ->
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each page, and its length in code points."""
-    texts = extract_main_text(_texts(spark, data_dir, "pages"))
+    texts = extract_main_text(read_corpus(spark, data_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -137,7 +131,7 @@ def document_token_counts(
     max_tokens: int = 2048,
 ) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of ``max_tokens``."""
-    counted = _texts(spark, data_dir).select(
+    counted = read_corpus(spark, data_dir).select(
         "doc_id",
         *named(n_bytes="bigint(coalesce(octet_length(text), 0))"),
         token_count(tokenizer_file(tokenizer, tokenizer_dir)).alias("n_tokens"),
@@ -147,7 +141,7 @@ def document_token_counts(
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, from which items, and whether that contaminates it."""
-    docs = read_text_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
     marked = mark_contamination(docs, read_text_table(spark, data_dir, "benchmark"))
     items = named(n_items="bigint(size(item_ids))", items_sha256="sha2(array_join(item_ids, ','), 256)")
     return marked.select("doc_id", "n_words", "n_hit", *items, "contaminated")
@@ -155,7 +149,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
     """Each document's chance of being good, the class that follows, and whether its label was held out."""
-    docs = _texts(spark, data_dir)
+    docs = read_corpus(spark, data_dir)
     score = quality_score(learn_quality(docs, data_dir))
     scored = docs.select("doc_id", *named(held_out=_HELD_OUT), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
