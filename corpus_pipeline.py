@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.llm.decontamination import drop_contaminated
-from paysieve.llm.frames import read_text_table, unused_name
+from paysieve.llm.frames import read_corpus, read_text_table, unused_name
 from paysieve.llm.mixing import mix_sources
 from paysieve.llm.near_duplicates import drop_near_duplicates
 from paysieve.llm.quality_classifier import drop_low_quality
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     ``spark.checkpoint.dir``, and read again for the next stage.
     """
     output_dir = output_dir or new_folder(spark, "corpus")
-    docs = read_text_table(spark, sf_dir, "documents")
+    docs = read_corpus(spark, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         result, path = stage(spark, docs, sf_dir), f"{output_dir}/{number}-{name}"
         result.write.parquet(path)
