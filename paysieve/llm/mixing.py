@@ -78,12 +78,26 @@ def source_targets(stock: DataFrame, weights: DataFrame, recipe: Recipe = Recipe
         level = raised
 
 
+def _with_uses(placed: DataFrame) -> DataFrame:
+    """Add ``uses``: one per whole epoch of the source, and one more for the documents of its last, partial epoch.
+
+    That takes documents in turn while they fit, and then the one other that best closes the gap.
+    """
+    rest = "target - floor(target / source_size) * source_size"
+    placed = materialize(derive(placed, rest=rest, fits=f"size_so_far <= {rest}"))
+    gaps = materialize(placed.groupBy("source_key").agg(*named(gap="max(rest) - max(IF(fits, size_so_far, 0))")))
+    helpful = placed.join(broadcast_if_few(gaps), "source_key").where("NOT fits AND size < 2 * gap")
+    closers = helpful.groupBy("source_key").agg(*named(closer="min_by(turn, struct(abs(size - gap), turn))"))
+    closed = placed.join(broadcast_if_few(materialize(closers)), "source_key", "left")
+    return derive(closed, uses="int(floor(target / source_size)) + int(fits OR turn <=> closer)")
+
+
 def schedule(stock: DataFrame, targets: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """One row per use of a document: its row of ``stock``, the ``epoch``, and its ``shard`` and ``position`` there.
 
-    A document is used if its middle lies before the target, so a source misses its target by at
-    most half a document, and its documents' numbers of uses differ by one at most. Documents without
-    words are not used. The result depends on the rows and the seed, not on their order or partitioning.
+    Documents stay whole, so a source can miss its target, by half a document at most. Its documents'
+    numbers of uses differ by one at most, and those without words are not used. The result depends on
+    the rows and the seed, not on their order or partitioning.
     """
     per_source = targets.select("source_key", "source_size", "target")
     quotas = per_source.selectExpr("source_key", f"ceil(target / {recipe.block_words}) AS quota")
@@ -92,9 +106,9 @@ def schedule(stock: DataFrame, targets: DataFrame, recipe: Recipe = Recipe()) ->
 
     lined_up = derive(stock.where("size > 0"), turn=random_key("row_key, copy", "documents", recipe.seed))
     placed = running_totals(lined_up, "turn", {"size": ["source_key"]}).join(broadcast_if_few(per_source), "source_key")
-    uses = placed.selectExpr("*", f"explode(sequence(0, {recipe.max_epochs - 1})) AS epoch")
-    uses = derive(uses, middle="epoch * source_size + size_so_far - size / 2").where("middle < target")
-    uses = derive(uses, block=f"floor(middle / {recipe.block_words})")
+    uses = _with_uses(placed).where("uses > 0").selectExpr("*", "explode(sequence(0, uses - 1)) AS epoch")
+    last_word = "least(epoch * source_size + size_so_far, target)"
+    uses = derive(uses, block=f"ceil({last_word} / {recipe.block_words}) - 1")
     uses = uses.join(broadcast_if_few(blocks), ["source_key", "block"])
     shuffled = Window.partitionBy("shard").orderBy(F.expr(random_key("turn, epoch", "shards", recipe.seed)))
     return uses.select(*stock.columns, "epoch", "shard", (F.row_number().over(shuffled) - 1).alias("position"))

@@ -60,6 +60,12 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark, rows, tmp
         assert epochs <= 3
 
 
+def test_the_document_that_best_closes_the_gap_is_taken(spark):
+    docs = frame([(number, "w " * (900 if number else 30), "a") for number in range(11)], SOURCED)
+    mix = mix_sources(docs, frame([("a", 1.0)], WEIGHTS), Recipe(share=0.104))
+    assert sorted(len(split(row.text)) for row in mix.collect()) == [30, 900]
+
+
 def test_the_mix_is_the_same_for_any_row_order_and_keeps_other_columns(spark, rows):
     def mixed(rows, partitions):
         docs = frame([(*row, "own", "old") for row in rows], f"{SOURCED}, use string, shard string")
