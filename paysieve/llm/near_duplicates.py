@@ -5,10 +5,11 @@
    in a list of their rarest ones, and boilerplate seldom makes a candidate.
 3. Each document joins the camp of the most typical document on any of its lists, and camps are
    compared in blocks that all hold their leader. This connects even a huge group in linear time.
-4. Documents that share a list but are still apart meet block against block, so no link is lost.
+4. Some documents share a list but are still apart. Exact bounds from their full sets rule out most of
+   those pairs without forming them, and the others meet block against block, so no link is lost.
 
 In both rounds the union sketch filters the pairs and the full sets verify them. Tasks hold at most
-two blocks and emit a spanning forest, never the pairs.
+two blocks and emit a spanning forest, never the pairs. No list is ever gathered in one place.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ from paysieve.llm.frames import broadcast_if_few, settle, unused_name
 from paysieve.llm.sketches import Similarity, shingle_sets, spanning_links
 
 BLOCK_DOCUMENTS = 512
+
 _SHINGLES_PER_SEAT = 1000
+_ARE_APART = "min(label) != max(label)"
+_MEETING = ["value", "at_main"]
 
 
 def _hashed(docs: DataFrame, width: int, retain: int | None) -> DataFrame:
@@ -54,40 +58,53 @@ def _hashed(docs: DataFrame, width: int, retain: int | None) -> DataFrame:
     return docs.selectExpr("bigint(doc_id)", "xxhash64(text) AS text_key", "text").mapInArrow(hash_texts, schema)
 
 
-def _inverted_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each sketch under its rarest values: one more than it can lack in a similar sketch.
+def _with_group_facts(rows: DataFrame, key: list[str], having: str = "true", **facts: str) -> DataFrame:
+    """The stored rows of the groups whose aggregates meet a condition, each beside those aggregates.
+
+    Unlike a window, this lets a hot group shrink before the shuffle, and Spark split its side of the join.
+    """
+    return rows.join(settle(rows.groupBy(*key).agg(*named(**facts)).where(having)), key)
+
+
+def _inverted_lists(sets: DataFrame, held: str, lacking: str) -> DataFrame:
+    """Each document under the rarest of its ``held`` values: one more than a similar document can be ``lacking``.
 
-    Values that no other sketch holds are the rarest of all and need no list.
+    ``skipped`` counts its values that are rarer still. Those that no other document holds need no list.
     """
-    values = sketches.selectExpr("doc_id", "hash(fingerprint) AS variant", "n_shingles", "explode(shingles) AS value")
-    shared = settle(values.groupBy("value").agg(*named(holders="count(*)")).where("holders > 1"))
-    retained = f"least(n_shingles, {similarity.sketch_size})"
-    lacking = f"least({similarity.allowed_misses}, n_shingles * {100 - similarity.percent} DIV {similarity.percent})"
+    values = sets.selectExpr("doc_id", "hash(fingerprint) AS variant", "n_shingles", "explode(shingles) AS value")
     ranked = (
-        values.join(shared, "value")
+        _with_group_facts(values, ["value"], "holders > 1", holders="count(*)")
         .repartition("doc_id", "variant")
         .groupBy("doc_id", "variant", "n_shingles")
-        .agg(*named(ranked="collect_list(struct(holders, value))", typical=f"sum(ln(holders)) / {retained}"))
+        .agg(
+            *named(
+                ranked="collect_list(struct(holders, value))",
+                unshared=f"{held} - count(*)",
+                typical=f"sum(ln(holders)) / {held}",
+            )
+        )
     )
-    listed = f"slice(sort_array(ranked).value, 1, int(greatest(0, {lacking} + 1 - ({retained} - size(ranked)))))"
-    return settle(ranked.selectExpr("doc_id", "n_shingles", "typical", f"explode({listed}) AS value"))
+    rarest = f"slice(sort_array(ranked).value, 1, int(greatest(0, {lacking} + 1 - unshared)))"
+    listed = ranked.selectExpr("*", f"posexplode({rarest}) AS (place, value)")
+    return settle(listed.selectExpr("doc_id", "n_shingles", "typical", "value", "unshared + place AS skipped"))
+
 
+def _sketch_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    by_size = f"n_shingles * {100 - similarity.percent} DIV {similarity.percent}"
+    held = f"least(n_shingles, {similarity.sketch_size})"
+    return _inverted_lists(sketches, held, f"least({similarity.allowed_misses}, {by_size})")
 
-def _block_count(block_documents: int) -> str:
-    """The blocks that a group needs; a long document takes several seats."""
-    return f"int(ceil(sum(greatest(1, n_shingles / {_SHINGLES_PER_SEAT})) / {block_documents}))"
+
+def _block_count(block_documents: int, members: str = "true") -> str:
+    """The blocks that a group's members need; a long document takes several seats."""
+    return f"int(ceil(sum(IF({members}, greatest(1, n_shingles / {_SHINGLES_PER_SEAT}), 0)) / {block_documents}))"
 
 
 def _camps(lists: DataFrame, block_documents: int) -> DataFrame:
     """Per listed document: its ``leader``, and into how many ``blocks`` that leader's camp is cut."""
-    heads = lists.groupBy("value").agg(*named(head="max(struct(typical, doc_id))", members="count(*)"))
-    followers = settle(
-        lists.join(settle(heads.where("members > 1")), "value")
-        .groupBy("doc_id")
-        .agg(*named(leader="max(head).doc_id", n_shingles="max(n_shingles)"))
-    )
-    sizes = settle(followers.groupBy("leader").agg(*named(blocks=_block_count(block_documents))))
-    return settle(followers.join(sizes, "leader"))
+    headed = _with_group_facts(lists, ["value"], "members > 1", head="max(struct(typical, doc_id))", members="count(*)")
+    followers = settle(headed.groupBy("doc_id").agg(*named(leader="max(head).doc_id", n_shingles="max(n_shingles)")))
+    return settle(_with_group_facts(followers, ["leader"], blocks=_block_count(block_documents)))
 
 
 def _seats_with_leaders(camps: DataFrame) -> DataFrame:
@@ -102,24 +119,54 @@ def _with_component(df: DataFrame, components: DataFrame, node: str, name: str)
     return joined.withColumn(name, F.coalesce(name, node))
 
 
-def _seats_for_the_rest(lists: DataFrame, camps: DataFrame, components: DataFrame, block_documents: int) -> DataFrame:
-    """Seat every two documents at one tile that share a list and have been neither compared nor connected.
+def _unsettled(lists: DataFrame, camps: DataFrame, components: DataFrame) -> DataFrame:
+    """``doc_id`` and component ``label`` for the lists whose documents are neither all connected nor all compared."""
+    placed = lists.select("doc_id", "value").join(_with_component(camps, components, "doc_id", "label"), "doc_id")
+    is_open = f"{_ARE_APART} AND (min(leader) != max(leader) OR max(blocks) > 1)"
+    still_open = _with_group_facts(settle(placed), ["value"], "is_open", is_open=is_open)
+    return settle(still_open.select("doc_id", "label").distinct())
 
-    A camp has two parties: those now connected with its leader, who have a ``home``, and the others.
-    """
-    placed = _with_component(_with_component(camps, components, "doc_id", "label"), components, "leader", "home")
-    party = "struct(leader, IF(label = home, home, NULL) AS home, blocks > 1 AS cut) AS party"
-    listed = lists.select("doc_id", "value").join(placed.selectExpr("doc_id", "n_shingles", "label", party), "doc_id")
-    listed = settle(listed)
-    present = settle(listed.selectExpr("value", "party AS other").distinct())
-    unsettled = "(party.leader != other.leader OR party.cut) AND (party.home = other.home) IS NOT TRUE"
-    visits = settle(listed.join(present, "value").where(unsettled).drop("value").distinct())
 
-    ours = visits.groupBy("party", "other").agg(*named(ours=_block_count(block_documents)))
-    sizes = settle(ours.join(ours.toDF("other", "party", "theirs"), ["party", "other"]))
-    seats = visits.join(sizes, ["party", "other"]).selectExpr("*", "explode(sequence(0, theirs - 1)) AS number")
-    own_block = "xxhash64(party, other, pmod(hash(doc_id), ours))"
-    return derive(seats, block=own_block, partner="xxhash64(other, party, number)")
+def _possible_partners(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
+    """Hosts and guests of meetings, such that any two similar documents with different labels share one.
+
+    Two documents meet at the rarest shingle that they share. What a document has skipped by then bounds
+    their overlap, and so the size of its partner: its ``reach``. The smaller of the two is the host. A
+    list's main component hosts a meeting of its own, so that it never has to meet itself.
+    """
+    labels = broadcast_if_few(labels)
+    lists = _inverted_lists(sets.join(labels, "doc_id", "semi"), "n_shingles", f"n_shingles * {100 - percent} DIV 100")
+    reach = f"(n_shingles - skipped) * {100 + percent} DIV {percent} - n_shingles"
+    lists = derive(lists.join(labels, "doc_id"), reach=reach)
+    mixed = _with_group_facts(lists, ["value"], "apart", apart=_ARE_APART, main="max_by(label, typical)")
+    roles = """stack(3,
+        true, label = main, reach >= n_shingles,
+        false, false, true,
+        false, true, label != main) AS (is_host, at_main, applies)"""
+    attending = settle(mixed.selectExpr("doc_id", "label", "n_shingles", "reach", "value", roles).where("applies"))
+    limits = {
+        "smallest_host": "min(IF(is_host, n_shingles, NULL))",
+        "host_reach": "max(IF(is_host, reach, NULL))",
+        "guest_reach": "max(IF(is_host, NULL, reach))",
+    }
+    fits = "IF(is_host, n_shingles <= guest_reach, n_shingles <= host_reach AND reach >= smallest_host)"
+    return settle(_with_group_facts(attending, _MEETING, **limits).where(fits).drop(*limits))
+
+
+def _seats_for_the_rest(partners: DataFrame, block_documents: int) -> DataFrame:
+    """Seat each block of hosts with each block of guests.
+
+    Meetings with much the same documents tend to have the same lowest hash. They share a room, so that a
+    set is not sent once for every shingle.
+    """
+    facts = {"apart": _ARE_APART, "room": "xxhash64(min(xxhash64(doc_id)), at_main)"}
+    roomed = _with_group_facts(partners, _MEETING, "apart", **facts)
+    roomed = settle(roomed.select("room", "is_host", "doc_id", "label", "n_shingles").distinct())
+    sizes = {"hosts": _block_count(block_documents, "is_host"), "guests": _block_count(block_documents, "NOT is_host")}
+    seats = _with_group_facts(roomed, ["room"], "hosts > 0 AND guests > 0", **sizes)
+    seats = seats.selectExpr("*", "explode(sequence(0, IF(is_host, guests, hosts) - 1)) AS number")
+    own_block = "xxhash64(room, is_host, pmod(hash(doc_id), IF(is_host, hosts, guests)))"
+    return derive(seats, block=own_block, partner="xxhash64(room, NOT is_host, number)")
 
 
 def _links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,7 +175,7 @@ def _links(seats: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFra
     tile = ("least(block, partner) AS low", "greatest(block, partner) AS high", "block > partner AS across")
     return (
         seats.selectExpr("doc_id", "label", *tile)
-        .join(sets, "doc_id")
+        .join(sets.select("doc_id", "shingles"), "doc_id")
         .groupBy("low", "high")
         .applyInArrow(lambda rows: spanning_links(rows, similarity, allowed_misses), "label bigint, linked bigint")
     )
@@ -141,14 +188,14 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_documents: int) -> D
     firsts = named(doc_id="min(doc_id)", n_shingles="first(n_shingles)", shingles="first(shingles)")
     sketches = settle(rows.where(linkable).groupBy("fingerprint").agg(*firsts))
 
-    lists = _inverted_lists(sketches, similarity)
+    lists = _sketch_lists(sketches, similarity)
     camps = _camps(lists, block_documents)
     candidates = docs.select("doc_id", "text").join(broadcast_if_few(camps.select("doc_id")), "doc_id", "semi")
-    sets = _hashed(candidates, similarity.shingle_words, None).dropDuplicates(["doc_id", "fingerprint"])
-    sets = settle(sets.select("doc_id", "shingles"))
+    sets = settle(_hashed(candidates, similarity.shingle_words, None).dropDuplicates(["doc_id", "fingerprint"]))
     components = connected_components(_links(_seats_with_leaders(camps), sets, similarity))
-    late_links = _links(_seats_for_the_rest(lists, camps, components, block_documents), sets, similarity)
-    components = connected_components(components.union(late_links))
+    if (unsettled := _unsettled(lists, camps, components)).count():
+        seats = _seats_for_the_rest(_possible_partners(sets, unsettled, similarity.percent), block_documents)
+        components = connected_components(components.union(_links(seats, sets, similarity)))
 
     by_set = _with_component(sketches.select("fingerprint", "doc_id"), components, "doc_id", "component_id")
     linked = rows.where(linkable).join(by_set.drop("doc_id"), "fingerprint")

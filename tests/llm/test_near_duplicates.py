@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from paysieve.llm import near_duplicates
 from paysieve.llm.components import connected_components
 from paysieve.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from paysieve.llm.sketches import Block, Similarity
@@ -62,6 +63,15 @@ def test_groups_equal_those_of_all_pairs_however_the_work_is_divided(spark, tang
     assert_same_rows(groups, all_pairs(tangled, similarity))
 
 
+def test_a_big_group_with_many_stragglers_is_not_compared_pair_by_pair(spark, monkeypatch):
+    seats, links = [], near_duplicates._links
+    monkeypatch.setattr(near_duplicates, "_links", lambda *given: seats.append(given[0].count()) or links(*given))
+    original = prose(1, 150)
+    copies = documents([edited(original, 1 + number % 7, number) for number in range(3000)] + [" ".join(original)])
+    groups = group_near_duplicates(copies, block_documents=32)
+    assert 1000 < groups.where("kept").count() < 2000 and sum(seats) < 2 * 3000
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked_and_one_below_is_not(spark):
     def text(letter, count):
         return " ".join(f"{letter}{number}" for number in range(count + 4))
