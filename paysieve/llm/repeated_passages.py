@@ -16,7 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import ahocorasick
 import numpy as np
@@ -37,18 +37,17 @@ SHARD_PHRASES = 8192
 FOLLOWERS_PER_WITNESS = 1024
 
 _BUCKET_BYTES = 4 << 20
-_LEAD = np.dtype([("fingerprint", np.int64), ("witness_id", np.int64), ("section", np.int32)])
+_LEAD = np.dtype([("doc_id", np.int64), ("fingerprint", np.int64), ("witness_id", np.int64), ("section", np.int32)])
 _PACKETS = "bucket bigint, fingerprints binary, id_steps binary, sections binary"
 _STRETCHES = "witness_id bigint, section bigint, doc_id bigint, text_key bigint, start bigint, words binary"
 
 
 def _packets(batch: pa.RecordBatch, width: int, buckets: int, shard_phrases: int) -> pa.RecordBatch:
-    """The windows of some documents, packed into one row per bucket.
+    """The windows of some documents, which come in the order of their ids, packed into one row per bucket.
 
     Only a fingerprint's first window goes to the bucket of that fingerprint, so a passage that fills
     the corpus arrives there once per batch. Windows that repeat within the batch get their own bucket.
     """
-    batch = batch.sort_by("doc_id")
     words = Words(batch["text"])
     texts, starts = words.windows(width)
     fingerprints, ids = ngram_hashes(words.hashes(), width)[starts], batch["doc_id"].to_numpy()[texts]
@@ -73,8 +72,8 @@ def _packets(batch: pa.RecordBatch, width: int, buckets: int, shard_phrases: int
     return pa.record_batch({"bucket": bucket[packets]} | {name: pack(own, packets) for name, own in columns.items()})
 
 
-def _leads(packets: pa.Table, followers: int) -> pa.Table:
-    """For each document with windows that recur in this bucket: their fingerprints and witnesses.
+def _leads(packets: pa.Table, followers: int, buckets: int) -> pa.Table:
+    """A lead to a witness for each window that recurs in this bucket, packed by the bucket of its document's id.
 
     A witness is told about itself too. After ``followers`` documents the last of them takes over as
     the witness, so that no shard has to serve all copies of a passage.
@@ -95,20 +94,40 @@ def _leads(packets: pa.Table, followers: int) -> pa.Table:
     called = witnesses[opens_run(witnesses)]
 
     told, about = order[np.concatenate([later, called])], order[np.concatenate([witnesses, called])]
-    by_document = np.argsort(ids[told])
-    told, about = ids[told[by_document]], about[by_document]
-    leads = np.rec.fromarrays([fingerprints[about], ids[about], sections[about]], dtype=_LEAD)
-    documents = np.flatnonzero(opens_run(told))
-    return pa.table({"doc_id": told[documents], "leads": pack(leads, documents)})
-
-
-def _stretches(batch: pa.RecordBatch, width: int, shard_phrases: int) -> Iterator[tuple]:
+    by_home = np.lexsort((ids[told], ids[told] % buckets))
+    told, about = ids[told[by_home]], about[by_home]
+    leads = np.rec.fromarrays([told, fingerprints[about], ids[about], sections[about]], dtype=_LEAD)
+    homes = np.flatnonzero(opens_run(told % buckets))
+    return pa.table({"bucket": told[homes] % buckets, "leads": pack(leads, homes)})
+
+
+def _with_leads(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """A few documents at a time, each with its leads. A bucket's leads come first, and its texts stream past them."""
+    parts = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*np.flatnonzero(opens_run(batch["bucket"].to_numpy())), len(batch)])
+    )
+    for _, bucket in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
+        leads, ids = np.zeros(0, _LEAD), np.zeros(0, np.int64)
+        for part in bucket:
+            if packed := part["leads"].drop_null().to_pylist():
+                leads = np.concatenate([leads, unpack(packed, _LEAD)])
+                leads = leads.take(np.argsort(leads["doc_id"]))
+                ids = leads["doc_id"].copy()
+            docs = part[len(packed) :]
+            low, high = (np.searchsorted(ids, docs["doc_id"].to_numpy(), side) for side in ("left", "right"))
+            docs, own = docs.filter(low < high), [leads[start:end] for start, end in zip(low, high) if start < end]
+            yield from ((docs[rows], own[rows]) for rows in text_slices(docs["text"]))
+
+
+def _stretches(batch: pa.RecordBatch, all_leads: list[np.ndarray], width: int, shard_phrases: int) -> Iterator[tuple]:
     """Each run of consecutive windows with the same witness, as text."""
     words = Words(batch["text"])
     fingerprints = ngram_hashes(words.hashes(), width)
     keys = zip(batch["doc_id"].to_pylist(), batch["text_key"].to_pylist())
-    for (doc_id, text_key), packed, first, count in zip(keys, batch["leads"], words.bounds, words.counts):
-        leads, own = unpack(packed.as_py(), _LEAD), fingerprints[first : first + max(count - width + 1, 0)]
+    for (doc_id, text_key), leads, first, count in zip(keys, all_leads, words.bounds, words.counts):
+        own = fingerprints[first : first + max(count - width + 1, 0)]
         order = np.argsort(own)
         lead, found = expand(*(np.searchsorted(own[order], leads["fingerprint"], side) for side in ("left", "right")))
         windows = np.stack([order[found], leads["section"][lead], leads["witness_id"][lead]])
@@ -138,6 +157,13 @@ def _occurrences(stretches: Iterator[tuple], width: int) -> Iterator[tuple]:
                     yield doc_id, text_key, first, end, witness_id
 
 
+def _next_prime(number: int) -> int:
+    """A prime number of buckets spreads ids evenly whatever their stride."""
+    while any(number % divisor == 0 for divisor in range(2, math.isqrt(number) + 1)):
+        number += 1
+    return number
+
+
 def locate_repeats(
     docs: DataFrame,
     window_words: int = WINDOW_WORDS,
@@ -153,7 +179,7 @@ def locate_repeats(
         raise ValueError("window_words must be positive")
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").selectExpr("bigint(doc_id)", "text")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_width(docs.sparkSession), math.ceil(text_bytes / _BUCKET_BYTES))
+    buckets = _next_prime(max(shuffle_width(docs.sparkSession), math.ceil(text_bytes / _BUCKET_BYTES)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,16 +189,17 @@ def locate_repeats(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = [(name, pa.int64()) for name in ("witness_id", "section", "doc_id", "text_key", "start")]
         schema = pa.schema([*numbers, ("words", pa.binary())])
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                yield from to_batches(_stretches(batch[rows], window_words, shard_phrases), schema)
+        for batch, leads in _with_leads(batches):
+            yield from to_batches(_stretches(batch, leads, window_words, shard_phrases), schema)
 
-    packets = texts.mapInArrow(send, _PACKETS).groupBy("bucket")
-    leads = settle(packets.applyInArrow(lambda bucket: _leads(bucket, followers), "doc_id bigint, leads binary"))
-    per_document = leads.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("leads").alias("leads"))
+    # The full order also makes a retried task form the same batches, and so the same packets.
+    packets = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, _PACKETS).groupBy("bucket")
+    leads = settle(packets.applyInArrow(lambda rows: _leads(rows, followers, buckets), "bucket bigint, leads binary"))
     stretches = (
-        texts.withColumn("text_key", F.xxhash64("text"))
-        .join(per_document.hint("merge"), "doc_id")
+        texts.selectExpr("*", "xxhash64(text) AS text_key", f"pmod(doc_id, {buckets}) AS bucket")
+        .unionByName(leads, allowMissingColumns=True)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket", F.isnull("leads"))
         .mapInArrow(cut, _STRETCHES)
         .repartition("witness_id", "section")
         .sortWithinPartitions("witness_id", "section", "doc_id")
