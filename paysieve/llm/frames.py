@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +17,8 @@ from paysieve.operators.keyed import MAX_BROADCAST_ROWS
 from paysieve.runtime import materialize, spread
 from paysieve.sources.tables import table_path
 
+T = TypeVar("T")
+
 
 def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder, with whatever columns it has."""
@@ -74,3 +78,13 @@ def map_rows(df: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple
     """Stream each partition through a generator of tuples, in Arrow batches of bounded size."""
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
     return df.mapInArrow(lambda batches: to_batches(function(to_rows(batches)), arrow_schema), schema)
+
+
+def fit_in_one_task(sample: DataFrame, order: str, fit: Callable[[list[pa.RecordBatch]], T]) -> T:
+    """Fit a model to a bounded sample on an executor, so that only the model, as plain data, comes back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [pickle.dumps(fit(list(batches)))]})
+
+    fitted = sample.repartition(1).sortWithinPartitions(order).mapInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit([])

@@ -1,12 +1,13 @@
 """A quality classifier: pooled word vectors, a two-layer network and a calibrated temperature.
 
-The word vectors come from the whole corpus. The network is fitted on a bounded sample of labelled
-documents, and scoring is a scan without a shuffle. A score depends on the text alone.
+The word vectors come from the whole corpus. The network is fitted in one task, on a bounded sample of
+labelled documents, and scoring is a scan without a shuffle. A score depends on the text alone.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from paysieve.functions.arrow import to_matrix
 from paysieve.functions.draws import DEFAULT_SEED, random_key
 from paysieve.functions.literals import derive, named
-from paysieve.llm.frames import per_text
+from paysieve.llm.frames import fit_in_one_task, per_text
 from paysieve.llm.learning import Weights, fit_temperature, random_layer, sigmoid, train
 from paysieve.llm.word_vectors import POOLED_SIZE, fit_word_vectors, pool
 from paysieve.runtime import materialize, ship_with_tasks
@@ -31,18 +32,25 @@ _STEPS = 2000
 _CALIBRATION_EVERY = 5
 
 
+@dataclass(frozen=True)
 class TwoLayerNetwork:
-    """Standardized inputs, one rectified hidden layer and one logit. Untrained, it gives the odds of the labels."""
+    """Standardized inputs, one rectified hidden layer and one logit."""
+
+    centers: np.ndarray | float
+    spreads: np.ndarray | float
+    weights: Weights
 
-    def __init__(self, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator):
-        self.centers = inputs.mean(axis=0) if len(labels) else 0.0
-        self.spreads = inputs.std(axis=0) + 1e-3 if len(labels) else 1.0
-        self.weights = {
+    @classmethod
+    def untrained(cls, inputs: np.ndarray, labels: np.ndarray, random: np.random.Generator) -> TwoLayerNetwork:
+        """A network scaled for these inputs, which gives every text the smoothed odds of the labels."""
+        scaling = (inputs.mean(axis=0), inputs.std(axis=0) + 1e-3) if len(labels) else (0.0, 1.0)
+        weights = {
             "hidden": random_layer(random, POOLED_SIZE, _HIDDEN_UNITS),
             "hidden_bias": np.zeros(_HIDDEN_UNITS),
             "output": np.zeros(_HIDDEN_UNITS),
             "output_bias": np.log([(labels.sum() + 1) / ((1 - labels).sum() + 1)]),
         }
+        return cls(*scaling, weights)
 
     def _layers(self, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         scaled = (inputs - self.centers) / self.spreads
@@ -79,17 +87,29 @@ class QualityModel:
         return sigmoid(self.network.logits(pool(self.word_vectors, texts)) / self.temperature).round(10)
 
 
-def _training_rows(
-    docs: DataFrame, labels: DataFrame, word_vectors: np.ndarray, max_rows: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pooled vectors and labels of at most ``max_rows`` documents, in a random but repeatable order."""
+def _training_rows(docs: DataFrame, labels: DataFrame, word_vectors: np.ndarray, max_rows: int, seed: int) -> DataFrame:
+    """The ``pooled`` vector and ``label`` of at most ``max_rows`` documents, each with a random ``turn``."""
     usable = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(*named(label="double(avg(quality))"))
     present = derive(usable.join(docs.select("doc_id"), "doc_id", "semi"), turn=random_key("doc_id", "training", seed))
     sample = materialize(present.orderBy("turn").limit(max_rows))
-    pooled = per_text(lambda texts: list(pool(word_vectors, texts)), "array<double>")("text")
+    pooled = per_text(lambda texts: list(pool(word_vectors, texts).astype(np.float32)), "array<float>")("text")
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("pooled", pooled)
-    table = rows.groupBy("turn", "label").agg(*named(pooled="min(pooled)")).toArrow().sort_by("turn")
-    return to_matrix(table["pooled"]).reshape(-1, POOLED_SIZE), table["label"].to_numpy()
+    return rows.groupBy("turn", "label").agg(*named(pooled="min(pooled)"))
+
+
+def _fit_network(batches: list[pa.RecordBatch], seed: int) -> tuple[dict, float]:
+    """The network's fields and its temperature, from the training rows."""
+    inputs = np.vstack([np.zeros((0, POOLED_SIZE), np.float32), *(to_matrix(batch["pooled"]) for batch in batches)])
+    targets = np.hstack([[], *(batch["label"].to_numpy() for batch in batches)])
+    random = np.random.default_rng(seed)
+    network = TwoLayerNetwork.untrained(inputs, targets, random)
+    if len(set(targets)) < 2:
+        return vars(network), 1.0
+    unseen = np.zeros(len(targets), bool)
+    for members in (targets < 0.5, targets >= 0.5):
+        unseen[np.flatnonzero(members)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
+    train(network, inputs[~unseen], targets[~unseen], random, _STEPS, rate=0.005, decay=0.001)
+    return vars(network), fit_temperature(network.logits(inputs[unseen]), targets[unseen])
 
 
 def fit_quality_model(
@@ -103,16 +123,9 @@ def fit_quality_model(
     present, every text gets the smoothed share of good labels, which is 0.5 without any.
     """
     word_vectors = fit_word_vectors(docs)
-    inputs, targets = _training_rows(docs, labels, word_vectors, max_training_rows, seed)
-    random = np.random.default_rng(seed)
-    network = TwoLayerNetwork(inputs, targets, random)
-    if len(set(targets)) < 2:
-        return QualityModel(word_vectors, network, 1.0)
-    unseen = np.zeros(len(targets), bool)
-    for members in (targets < 0.5, targets >= 0.5):
-        unseen[np.flatnonzero(members)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
-    train(network, inputs[~unseen], targets[~unseen], random, _STEPS, rate=0.005, decay=0.001)
-    return QualityModel(word_vectors, network, fit_temperature(network.logits(inputs[unseen]), targets[unseen]))
+    rows = _training_rows(docs, labels, word_vectors, max_training_rows, seed)
+    network, temperature = fit_in_one_task(rows, "turn", partial(_fit_network, seed=seed))
+    return QualityModel(word_vectors, TwoLayerNetwork(**network), temperature)
 
 
 def quality_score(model: QualityModel, text: Column | str = "text") -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysieve.functions.draws import DEFAULT_SEED, random_key
-from paysieve.llm.frames import per_text
+from paysieve.llm.frames import map_rows, per_text
 from paysieve.llm.secret_scan import PROPOSALS, find_candidates
 from paysieve.runtime import ship_with_tasks
 
@@ -118,15 +118,16 @@ class _Inventor:
 
 def starter_findings(spark: SparkSession, lines: int = STARTER_LINES, seed: int = DEFAULT_SEED) -> DataFrame:
     """The labelled candidates in ``lines`` made-up lines. None of the values is a real credential."""
-    inventor = _Inventor(seed)
-    drawn = [inventor.line() for _ in range(lines)]
-    findings = [
-        (found.kind, *found.context, drawn[found.row][3])
-        for found in find_candidates(pa.array(["".join(line[:3]) for line in drawn]))
-        if found.kind in PROPOSALS and found.start == len(drawn[found.row][0])
-    ]
-    names = ["kind", "before", "value", "after", "is_secret"]
-    return spark.createDataFrame(pa.table(list(zip(*findings)), names=names))
+
+    def invent(_: Iterator[tuple]) -> Iterator[tuple]:
+        inventor = _Inventor(seed)
+        drawn = [inventor.line() for _ in range(lines)]
+        for found in find_candidates(pa.array(["".join(line[:3]) for line in drawn], pa.string())):
+            before, _, _, is_secret = drawn[found.row]
+            if found.kind in PROPOSALS and found.start == len(before):
+                yield found.kind, *found.context, is_secret
+
+    return map_rows(spark.range(0, 1, 1, 1), invent, _FINDING)
 
 
 def _evident(texts: pa.Array) -> Iterator[list[tuple]]:

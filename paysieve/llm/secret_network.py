@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
@@ -41,10 +43,15 @@ def encode(candidates: list[tuple[str, str, str]]) -> tuple[np.ndarray, np.ndarr
     return matrix, np.repeat(np.arange(len(pictures)), [len(own) for own in pictures])
 
 
+@dataclass
 class CharacterNetwork:
     """Character embeddings, a rectified convolution, pooling by region, one hidden layer and one logit."""
 
-    def __init__(self, random: np.random.Generator):
+    weights: Weights
+
+    @classmethod
+    def untrained(cls, random: np.random.Generator) -> CharacterNetwork:
+        """A network with random weights."""
         weights = {
             "embedding": random.normal(0, 0.5, (_ALPHABET, _EMBEDDING)),
             "filters": random_layer(random, _KERNEL * _EMBEDDING, _FILTERS),
@@ -54,7 +61,7 @@ class CharacterNetwork:
             "output": random.normal(0, 0.05, _HIDDEN_UNITS),
             "output_bias": np.zeros(1),
         }
-        self.weights = {name: weight.astype(np.float32) for name, weight in weights.items()}
+        return cls({name: weight.astype(np.float32) for name, weight in weights.items()})
 
     def _layers(self, characters: np.ndarray) -> tuple[np.ndarray, ...]:
         weights = self.weights

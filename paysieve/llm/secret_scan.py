@@ -11,18 +11,19 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from paysieve.functions.draws import DEFAULT_SEED, random_key
-from paysieve.llm.arrays import merge_ranges, to_strings
-from paysieve.llm.frames import per_text
-from paysieve.llm.learning import fit_temperature, sigmoid, train
+from paysieve.functions.literals import derive
+from paysieve.llm.arrays import merge_ranges, to_rows, to_strings
+from paysieve.llm.frames import fit_in_one_task, per_text
+from paysieve.llm.learning import Weights, fit_temperature, sigmoid, train
 from paysieve.llm.secret_network import AFTER_CHARS, BEFORE_CHARS, CharacterNetwork, encode
 from paysieve.runtime import ship_with_tasks
 
@@ -115,6 +116,29 @@ def recall_threshold(chances: np.ndarray, min_recall: float) -> float:
     return min(float(np.sort(chances)[missed - 1]), 0.5) if missed else 0.0
 
 
+def _fit_network(batches: list[pa.RecordBatch], min_recall: float, seed: int) -> tuple[Weights, float, dict]:
+    """The network's weights, its temperature and the thresholds, from the drawn findings."""
+    rows = list(to_rows(batches))
+    contexts = [row[1:4] for row in rows]
+    kinds, labels = np.array([row[0] for row in rows], str), np.array([row[4] for row in rows], bool)
+    # All findings of one secret fall on the same side, so the recall is that of secrets that are new.
+    # Harmless values, such as placeholders, do come back and may be on both.
+    cases = [context[1] if is_secret else context for context, is_secret in zip(contexts, labels)]
+    numbers = {case: number for number, case in enumerate(dict.fromkeys(cases), 1)}
+    unseen = np.array([numbers[case] % _CALIBRATION_EVERY == 0 for case in cases], bool)
+
+    random = np.random.default_rng(seed)
+    network = CharacterNetwork.untrained(random)
+    if contexts:
+        characters, owners = encode([contexts[row] for row in np.flatnonzero(~unseen)])
+        train(network, characters, labels[~unseen][owners], random, _STEPS, rate=0.01, batch_rows=48)
+    logits = network.logits([contexts[row] for row in np.flatnonzero(unseen)])
+    temperature = fit_temperature(logits, labels[unseen])
+    chances = sigmoid(logits / temperature).round(4)
+    thresholds = {kind: recall_threshold(chances[(labels & (kinds == kind))[unseen]], min_recall) for kind in PROPOSALS}
+    return network.weights, temperature, thresholds
+
+
 def fit_secret_model(
     findings: DataFrame,
     min_recall: float = MIN_RECALL,
@@ -130,24 +154,10 @@ def fit_secret_model(
     if not 0 < min_recall <= 1:
         raise ValueError("min_recall must be above 0 and at most 1")
     usable = findings.select("kind", "before", "value", "after", "is_secret").dropna(subset=["value", "is_secret"])
-    order = F.expr(random_key("kind, before, value, after, is_secret", "findings", seed))
-    rows = usable.fillna("").distinct().orderBy(order).limit(max_training_rows).toArrow().to_pydict()
-    contexts = list(zip(rows["before"], rows["value"], rows["after"]))
-    kinds, labels = np.array(rows["kind"], str), np.array(rows["is_secret"], bool)
-    # All findings of one value fall on the same side, so the thresholds are set on values that are new.
-    numbers = {value: number for number, value in enumerate(dict.fromkeys(rows["value"]), 1)}
-    unseen = np.array([numbers[value] % _CALIBRATION_EVERY == 0 for value in rows["value"]], bool)
-
-    random = np.random.default_rng(seed)
-    network = CharacterNetwork(random)
-    if contexts:
-        characters, owners = encode([contexts[row] for row in np.flatnonzero(~unseen)])
-        train(network, characters, labels[~unseen][owners], random, _STEPS, rate=0.01, batch_rows=48)
-    logits = network.logits([contexts[row] for row in np.flatnonzero(unseen)])
-    temperature = fit_temperature(logits, labels[unseen])
-    chances = sigmoid(logits / temperature).round(4)
-    thresholds = {kind: recall_threshold(chances[(labels & (kinds == kind))[unseen]], min_recall) for kind in PROPOSALS}
-    return SecretModel(network, temperature, thresholds)
+    drawn = derive(usable.fillna("").distinct(), turn=random_key(", ".join(usable.columns), "findings", seed))
+    fit = partial(_fit_network, min_recall=min_recall, seed=seed)
+    weights, temperature, thresholds = fit_in_one_task(drawn.orderBy("turn").limit(max_training_rows), "turn", fit)
+    return SecretModel(CharacterNetwork(weights), temperature, thresholds)
 
 
 def secret_spans(model: SecretModel, text: Column | str = "text") -> Column:

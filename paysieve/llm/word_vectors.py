@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from paysieve.functions.arrow import to_matrix
+from paysieve.functions.literals import named
 from paysieve.llm.arrays import text_slices
 from paysieve.llm.words import Words, scramble
 from paysieve.runtime import ship_with_tasks
@@ -80,11 +82,12 @@ def fit_word_vectors(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch([seen, *sums[seen].T], names=names)
 
     per_task = docs.select("text").mapInArrow(add_up, ", ".join(f"{name} bigint" for name in names))
-    slots, *totals = (column.to_numpy() for column in per_task.groupBy("slot").sum(*names[1:]).toArrow().columns)
-    table = np.zeros((_WORD_SLOTS + _OUTLINE_SLOTS, DIMENSIONS))
-    table[slots] = _unit(np.column_stack(totals))
+    totals = f"CAST(array({', '.join(f'sum({name})' for name in names[1:])}) AS array<float>)"
+    found = per_task.groupBy("slot").agg(*named(totals=totals)).toArrow()
+    slots, table = found["slot"].to_numpy(), np.zeros((_WORD_SLOTS + _OUTLINE_SLOTS, DIMENSIONS), np.float32)
+    table[slots] = _unit(to_matrix(found["totals"]).reshape(-1, DIMENSIONS))
     table[slots] -= table.sum(axis=0) / max(len(slots), 1)
-    return _unit(table).astype(np.float32)
+    return _unit(table)
 
 
 def pool(table: np.ndarray, texts: pa.Array) -> np.ndarray:

@@ -91,7 +91,7 @@ def test_the_threshold_gives_up_no_more_secrets_than_the_recall_allows():
 
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(1)
-    network, labels = CharacterNetwork(random), np.array([1.0, 0.0])
+    network, labels = CharacterNetwork.untrained(random), np.array([1.0, 0.0])
     network.weights = {name: weight.astype(float) for name, weight in network.weights.items()}
     candidates = [("key = ", TOKEN, "\n"), ("a long ", "ordinaryword", " here")]
 
