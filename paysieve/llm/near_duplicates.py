@@ -66,21 +66,23 @@ def _with_group_facts(rows: DataFrame, key: list[str], having: str = "true", **f
     return rows.join(settle(rows.groupBy(*key).agg(*named(**facts)).where(having)), key)
 
 
-def _inverted_lists(sets: DataFrame, held: str, lacking: str) -> DataFrame:
-    """Each document under the rarest of its ``held`` values: one more than a similar document can be ``lacking``.
+def _inverted_lists(sets: DataFrame, lacking: str) -> DataFrame:
+    """Each document under the rarest of its values: one more than a similar document can be ``lacking``.
 
     ``skipped`` counts its values that are rarer still. Those that no other document holds need no list.
     """
-    values = sets.selectExpr("doc_id", "hash(fingerprint) AS variant", "n_shingles", "explode(shingles) AS value")
+    owner = "doc_id", "variant", "n_shingles", "held"
+    sized = derive(sets, variant="hash(fingerprint)", held="size(shingles)")
+    values = sized.selectExpr(*owner, "explode(shingles) AS value")
     ranked = (
         _with_group_facts(values, ["value"], "holders > 1", holders="count(*)")
         .repartition("doc_id", "variant")
-        .groupBy("doc_id", "variant", "n_shingles")
+        .groupBy(*owner)
         .agg(
             *named(
                 ranked="collect_list(struct(holders, value))",
-                unshared=f"{held} - count(*)",
-                typical=f"sum(ln(holders)) / {held}",
+                unshared="held - count(*)",
+                typical="sum(ln(holders)) / held",
             )
         )
     )
@@ -91,8 +93,7 @@ def _inverted_lists(sets: DataFrame, held: str, lacking: str) -> DataFrame:
 
 def _sketch_lists(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     by_size = f"n_shingles * {100 - similarity.percent} DIV {similarity.percent}"
-    held = f"least(n_shingles, {similarity.sketch_size})"
-    return _inverted_lists(sketches, held, f"least({similarity.allowed_misses}, {by_size})")
+    return _inverted_lists(sketches, f"least({similarity.allowed_misses}, {by_size})")
 
 
 def _block_count(block_documents: int, members: str = "true") -> str:
@@ -120,25 +121,34 @@ def _with_component(df: DataFrame, components: DataFrame, node: str, name: str)
 
 
 def _unsettled(lists: DataFrame, camps: DataFrame, components: DataFrame) -> DataFrame:
-    """``doc_id`` and component ``label`` for the lists whose documents are neither all connected nor all compared."""
+    """The documents of the lists that are neither all connected nor all compared, with one ``leader`` per list."""
     placed = lists.select("doc_id", "value").join(_with_component(camps, components, "doc_id", "label"), "doc_id")
     is_open = f"{_ARE_APART} AND (min(leader) != max(leader) OR max(blocks) > 1)"
-    still_open = _with_group_facts(settle(placed), ["value"], "is_open", is_open=is_open)
-    return settle(still_open.select("doc_id", "label").distinct())
+    facts = {"is_open": is_open, "chief": "max(struct(blocks, leader))"}
+    still_open = _with_group_facts(settle(placed), ["value"], "is_open", **facts)
+    return settle(still_open.select("doc_id", "chief.leader").distinct())
 
 
-def _possible_partners(sets: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Hosts and guests of meetings, such that any two similar documents with different labels share one.
+def _departures(unsettled: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each set as the shingles that its leader lacks, and a single value for all that it shares with the leader."""
+    leaders = sets.selectExpr("doc_id AS leader", "fingerprint AS original", "shingles AS common")
+    beside = unsettled.join(sets, "doc_id").join(leaders, "leader")
+    values = "transform(array_append(array_except(shingles, common), 0L), shingle -> xxhash64(original, shingle))"
+    departures = named(fingerprint="concat(fingerprint, original)", shingles=values)
+    return settle(beside.select("doc_id", "n_shingles", *departures))
 
-    Two documents meet at the rarest shingle that they share. What a document has skipped by then bounds
+
+def _possible_partners(departures: DataFrame, components: DataFrame, percent: int) -> DataFrame:
+    """Hosts and guests of meetings, such that any two similar documents of different components share one.
+
+    Two documents meet at the rarest value that they share. What a document has skipped by then bounds
     their overlap, and so the size of its partner: its ``reach``. The smaller of the two is the host. A
     list's main component hosts a meeting of its own, so that it never has to meet itself.
     """
-    labels = broadcast_if_few(labels)
-    lists = _inverted_lists(sets.join(labels, "doc_id", "semi"), "n_shingles", f"n_shingles * {100 - percent} DIV 100")
+    lists = _inverted_lists(departures, f"n_shingles * {100 - percent} DIV 100")
     reach = f"(n_shingles - skipped) * {100 + percent} DIV {percent} - n_shingles"
-    lists = derive(lists.join(labels, "doc_id"), reach=reach)
-    mixed = _with_group_facts(lists, ["value"], "apart", apart=_ARE_APART, main="max_by(label, typical)")
+    lists = derive(_with_component(lists, components, "doc_id", "label"), reach=reach)
+    mixed = _with_group_facts(lists, ["value"], "apart", apart=_ARE_APART, main="min_by(label, skipped)")
     roles = """stack(3,
         true, label = main, reach >= n_shingles,
         false, false, true,
@@ -194,7 +204,8 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_documents: int) -> D
     sets = settle(_hashed(candidates, similarity.shingle_words, None).dropDuplicates(["doc_id", "fingerprint"]))
     components = connected_components(_links(_seats_with_leaders(camps), sets, similarity))
     if (unsettled := _unsettled(lists, camps, components)).count():
-        seats = _seats_for_the_rest(_possible_partners(sets, unsettled, similarity.percent), block_documents)
+        partners = _possible_partners(_departures(unsettled, sets), components, similarity.percent)
+        seats = _seats_for_the_rest(partners, block_documents)
         components = connected_components(components.union(_links(seats, sets, similarity)))
 
     by_set = _with_component(sketches.select("fingerprint", "doc_id"), components, "doc_id", "component_id")
