@@ -48,19 +48,17 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
 
 
-def _buckets_at(words: Column, word: Column, place: Column, buckets: int) -> list[Column]:
+def _buckets(word: Column, following: Column, buckets: int) -> list[Column]:
     """The buckets of a word and of the pair that it opens; the last word pairs with the end of the text."""
-    following = F.coalesce(F.get(words, place + 1), F.lit(""))
-    return [F.pmod(F.hash(word), F.lit(buckets)), F.pmod(F.hash(word, following), F.lit(buckets))]
+    return [F.pmod(ngram, F.lit(buckets)) for ngram in (F.hash(word), F.hash(word, F.coalesce(following, F.lit(""))))]
 
 
 def _bucket_rows(docs: DataFrame, buckets: int, trusted: bool) -> DataFrame:
-    """One row for each n-gram of each text."""
-
-    def ngrams(words: Column) -> Column:
-        return F.flatten(F.transform(words, lambda word, place: F.array(*_buckets_at(words, word, place, buckets))))
-
-    return docs.select(F.explode(_bind(_words(), ngrams)).alias("bucket"), F.lit(trusted).alias("trusted"))
+    """One row for each n-gram of each text. Without a lambda, Spark compiles all of it with the count that follows."""
+    neighbours = "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, following)"
+    pairs = docs.select(_words().alias("words")).selectExpr(neighbours)
+    ngrams = F.array(*_buckets(pairs.word, pairs.following, buckets))
+    return pairs.select(F.explode(ngrams).alias("bucket"), F.lit(trusted).alias("trusted"))
 
 
 def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[int]:
@@ -86,7 +84,7 @@ def _log_ratio(words: Column, log_ratios: Sequence[int]) -> Column:
     table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<int>")
 
     def weigh(word: Column, place: Column) -> Column:
-        single, pair = _buckets_at(words, word, place, len(log_ratios))
+        single, pair = _buckets(word, F.get(words, place + 1), len(log_ratios))
         return table[single] + table[pair]
 
     return _total(F.transform(words, weigh)) / (2.0 * _UNITS_PER_NAT) / F.greatest(F.size(words), F.lit(1))
