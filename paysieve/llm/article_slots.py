@@ -8,16 +8,18 @@ from typing import NamedTuple
 
 import xxhash
 
-from paysieve.llm.html_tokens import ARTICLE, FURNITURE, HEADER, SUSPECT, TEXT, Token
+from paysieve.llm.html_tokens import ARTICLE, COMMENTS, FURNITURE, HEADER, HEADINGS, MAIN, SUSPECT, TEXT, Token
 from paysieve.llm.wrappers import Term
 from paysieve.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Elements that are running text, and those that arrange running text without setting it apart.
-_PROSE_TAGS = frozenset([TEXT, *"blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split()])
+_PROSE_TAGS = frozenset([TEXT, *HEADINGS, *"blockquote caption dd dt figcaption li p pre td th".split()])
 _FLOW_TAGS = _PROSE_TAGS - {"td"} | frozenset("dl figure ol ul".split())
 _UNBOXED_TAGS = _PROSE_TAGS | frozenset("tbody tfoot thead tr".split())
+_BOX_TAGS = frozenset("article div section".split())
+_DOUBTFUL_ROLES = (SUSPECT, COMMENTS)
 _MIN_FRESH_SHARE = 0.34
 _BOX_WEIGHT, _RECORD_WEIGHT = 0.5, 0.25
 _ARTICLE_BONUS, _TITLE_BONUS = 8, 2
@@ -27,37 +29,90 @@ class Guide(NamedTuple):
     """What a wrapper's term says about the tokens that it takes, and the same for its terms by key.
 
     ``weight`` is its mean amount of fresh text, which is neither template nor link text. Text in
-    inner boxes counts less, and least in repeated ones such as comments or teasers.
+    inner boxes counts less, and least in repeated ones such as teasers. ``is_thread`` marks the
+    readers' entries that follow an article.
     """
 
     weight: float
     is_template: bool
+    is_thread: bool
     inner: dict[str, list]
 
 
-def _weigh(term: Term) -> tuple[Guide, float, float, float]:
-    """A term's guide, and its weighted, fresh and whole text over all pages."""
+class _Tally(NamedTuple):
+    """A term's weighted, fresh and whole text over all pages, and the tags within that hold fresh text.
+
+    A repeated tag is listed a second time with a plus, so ``p+`` stands for running text.
+    """
+
+    guide: Guide
+    weighted: float
+    fresh: float
+    whole: float
+    fresh_tags: set[str]
+
+
+def _tag_of(term: Term) -> str:
+    return re.split("[.>]", term.key)[0]
+
+
+def _is_line(term: Term) -> bool:
+    return all(part.key == TEXT for part in term.terms)
+
+
+def _is_record(term: Term) -> bool:
+    """Whether a term looks like a reader's entry: an article, or a box that always has a byline beside its text."""
+    constant = [_tag_of(part) for part in term.terms if not part.optional]
+    is_signed = len(constant) > 1 and not set(constant) & {*HEADINGS[:3], "figure", "ol", "pre", "table", "ul"}
+    return _tag_of(term) == "article" or (_tag_of(term) == "div" and is_signed)
+
+
+def _is_thread(box: Term, guide: Guide) -> bool:
+    """Whether a box repeats one kind of entry: records, or anything that comes and goes under a fixed heading."""
+    entries = [term for term in box.terms if term.repeated]
+    if _tag_of(box) not in _BOX_TAGS or len(entries) != 1:
+        return False
+    first, entry = box.terms[0], entries[0]
+    is_headed = _tag_of(first) in HEADINGS and guide.inner[first.key].is_template
+    is_boxed = _tag_of(entry) in _BOX_TAGS and not _is_line(entry)
+    return _is_record(entry) or (is_headed and (is_boxed or entry.optional))
+
+
+def _weigh(term: Term) -> _Tally:
+    """Tally a term. Only what comes after a title and after all running text can be a thread."""
+    tallies = {child: _weigh(child) for child in term.terms}
+    threads = set()
+    for child, tally in reversed(tallies.items()):
+        if "h1" not in tally.fresh_tags and _is_thread(child, tally.guide):
+            threads.add(child)
+        elif _tag_of(child) in _FLOW_TAGS and tally.fresh_tags:
+            break
     weighted = fresh = (term.chars - term.link_chars) * term.novelty
-    whole, inner = term.chars, {}
-    for child in term.terms:
-        inner[child.key], child_weighted, child_fresh, child_whole = _weigh(child)
-        is_line = all(part.key == TEXT for part in child.terms) and (child.repeated or child.key.startswith("div>"))
-        flows = is_line or child.key == "section" or re.split("[.>]", child.key)[0] in _FLOW_TAGS
-        weighted += child_weighted * (1 if flows else _RECORD_WEIGHT if child.repeated else _BOX_WEIGHT)
-        fresh, whole = fresh + child_fresh, whole + child_whole
-    return Guide(round(weighted / term.seen, 2), fresh < _MIN_FRESH_SHARE * whole, inner), weighted, fresh, whole
+    whole, inner, fresh_tags = term.chars, {}, set()
+    for child, tally in tallies.items():
+        is_thread = child in threads and "p+" in fresh_tags and not fresh_tags.isdisjoint(HEADINGS[:2])
+        inner[child.key] = tally.guide._replace(is_thread=is_thread)
+        if not is_thread:
+            is_line = _is_line(child) and (child.repeated or child.key.startswith("div>"))
+            flows = is_line or child.key == "section" or _tag_of(child) in _FLOW_TAGS
+            weighted += tally.weighted * (1 if flows else _RECORD_WEIGHT if child.repeated else _BOX_WEIGHT)
+            fresh, whole, fresh_tags = fresh + tally.fresh, whole + tally.whole, fresh_tags | tally.fresh_tags
+    guide = Guide(round(weighted / term.seen, 2), fresh < _MIN_FRESH_SHARE * whole, False, inner)
+    if fresh and not guide.is_template:
+        fresh_tags |= {_tag_of(term), _tag_of(term) + "+" * term.repeated}
+    return _Tally(guide, weighted, fresh, whole, fresh_tags)
 
 
 def guide_of(wrapper: Term) -> Guide:
     """The part of a wrapper that extraction needs."""
-    return _weigh(wrapper)[0]
+    return _weigh(wrapper).guide
 
 
 def _texts(token: Token) -> Iterator[str]:
     if token.text:
         yield token.text
     for child in token.children:
-        if child.role not in (FURNITURE, SUSPECT) or child.has_landmark:
+        if child.role not in (FURNITURE, *_DOUBTFUL_ROLES) or child.landmarks:
             yield from _texts(child)
 
 
@@ -73,18 +128,26 @@ def own_guide(token: Token) -> Guide:
     return guide_of(wrapper)
 
 
+def _frames_page(box: Token, page: Token) -> bool:
+    """Whether a form, or a box with a misleading name, holds the page's title or its content beside furniture."""
+    if box.landmarks:
+        return box.landmarks == page.landmarks or 2 * box.chars > page.chars
+    content = sum(child.chars for child in box.children if child.role in (None, ARTICLE))
+    return box.role == SUSPECT and not page.landmarks and page.chars < 2 * content < 2 * box.chars
+
+
 class _Match:
     """A token of a page with the guide of the term that takes it."""
 
-    def __init__(self, token: Token, guide: Guide, parent: _Match | None, page_chars: int):
+    def __init__(self, token: Token, guide: Guide, parent: _Match | None, page: Token):
         self.token, self.guide, self.parent = token, guide, parent
-        # A form or a box with a misleading name may well hold the title and most of the page.
-        holds_page = token.role == SUSPECT and token.has_landmark and 2 * token.chars > page_chars
-        self.is_furniture = token.role in (FURNITURE, SUSPECT, HEADER) and not holds_page
+        is_doubtful = token.role in _DOUBTFUL_ROLES or guide.is_thread
+        is_closed = token.role == FURNITURE or (is_doubtful and not _frames_page(token, page))
+        self.is_furniture = is_closed or token.role == HEADER
         self.children = []
-        for child in () if self.is_furniture else token.children:
+        for child in () if is_closed else token.children:
             known = guide.inner.get(child.key)
-            self.children.append(_Match(child, Guide(*known) if known else own_guide(child), self, page_chars))
+            self.children.append(_Match(child, Guide(*known) if known else own_guide(child), self, page))
 
     def boxes(self) -> Iterator[_Match]:
         """The places that might hold the article, inner ones first."""
@@ -99,17 +162,27 @@ class _Match:
 
     def merit(self) -> float:
         """The term's weight, less what the page's furniture adds to it, and more where markup names the article."""
-        keys = {child.token.key: child.guide.weight for child in self.children if child.is_furniture}
+        aside = [child for child in self.children if child.is_furniture and not child.guide.is_thread]
+        keys = {child.token.key: child.guide.weight for child in aside}
         weight = max(self.guide.weight - _BOX_WEIGHT * sum(keys.values()), 0.01)
         if self.token.role == ARTICLE:
-            return _ARTICLE_BONUS * weight
+            return _ARTICLE_BONUS * weight * (_TITLE_BONUS if self.token.landmarks else 1)
         return weight * (_TITLE_BONUS if any(child.token.tag == "h1" for child in self.children) else 1)
 
+    def headings(self, tags: tuple[str, ...]) -> Iterator[_Match]:
+        """The headings within that are neither template nor links."""
+        if self.token.tag in tags and not self.guide.is_template:
+            yield self
+        else:
+            for child in self.children:
+                yield from child.headings(tags)
+
     def read(self, spared: list[_Match]) -> Iterator[str]:
         """The texts within, without furniture and without boxes of template text or links."""
         token = self.token
-        is_box = token.tag not in _UNBOXED_TAGS or (token.tag == "p" and token.key != "p")
-        if token.role == HEADER and any(match.token.role == ARTICLE for match in self.lineage()):
+        is_site_name = token.tag == "h1" and not self.parent.parent
+        is_box = token.tag not in _UNBOXED_TAGS or (token.tag == "p" and token.key != "p") or is_site_name
+        if token.role == HEADER and any(match.token.role in (ARTICLE, MAIN) for match in self.lineage()):
             yield from _titles(token)
         elif self in spared or not (self.is_furniture or (is_box and self.guide.is_template)):
             if token.text:
@@ -119,23 +192,37 @@ class _Match:
 
 
 def _titles(token: Token) -> Iterator[str]:
-    if token.tag in ("h1", "h2"):
+    if token.tag in HEADINGS[:2]:
         yield from _texts(token)
     else:
         for child in token.children:
             yield from _titles(child)
 
 
+def _title_before(body: _Match) -> list[_Match]:
+    """The title that stands just outside an article's body, if any. The page's own header never holds it."""
+    if body.token.landmarks or not body.parent:
+        return []
+    before = body.parent.children[: body.parent.children.index(body)]
+    if any(child.token.tag in HEADINGS for child in body.children[:1]):
+        before = [match for match in before if match.token.tag == "h1"]
+    elif not body.parent.parent:
+        before = [match for match in before if match.token.role != HEADER]
+    titles = [title for match in before for title in match.headings(("h1",))]
+    return titles[-1:] or [match for match in before[-1:] if match.token.tag == "h2" and not match.guide.is_template]
+
+
 def read_article(page: Token, guide: Guide) -> str:
     """The texts, in page order, of the weightiest term that the page has, or of the article around it.
 
-    A title that stands just outside is put in front.
+    Of several articles side by side, only those with a top heading count, if any has one. A title
+    that stands just outside is put in front.
     """
-    best = max(_Match(page, guide, None, page.chars).boxes(), key=_Match.merit)
+    best = max(_Match(page, guide, None, page).boxes(), key=_Match.merit)
     lineage = best.lineage()
     region = next((match for match in lineage if match.token.tag == "article"), best)
     siblings = region.parent.children if region.parent else [region]
     parts = [match for match in siblings if match.token.key == region.token.key]
-    if not region.token.has_landmark:
-        parts = [match for match in siblings[: siblings.index(parts[0])] if match.token.tag == "h1"][-1:] + parts
-    return " ".join(text for part in parts for text in part.read(lineage))
+    if region.token.tag == "article":
+        parts = [match for match in parts if match.token.landmarks] or parts
+    return " ".join(text for part in _title_before(parts[0]) + parts for text in part.read(lineage))

@@ -15,8 +15,10 @@ from paysieve.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 TEXT = "#text"
-# Roles: never content; probably not content; a header, which may hold the title; the article; the main area.
-FURNITURE, SUSPECT, HEADER, ARTICLE, MAIN = "furniture", "suspect", "header", "article", "main"
+# Roles: never content; probably not content; readers' comments; a header, which may hold the title; the article;
+# the main area.
+FURNITURE, SUSPECT, COMMENTS, HEADER, ARTICLE, MAIN = "furniture", "suspect", "comments", "header", "article", "main"
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Classes of HTML elements.
 _INLINE = frozenset(
@@ -45,6 +47,7 @@ _SUSPECT_WORDS = frozenset(
     menu modal nav navbar navigation newsletter notice pager pagination popup promo related share sharing sidebar
     social sponsor sponsored subscribe toolbar widget""".split()
 )
+_COMMENT_HEADING = re.compile(r"(\d+ |readers?'? )?(comments?|replies)( \(\d+\))?:?|\d+ responses?", re.IGNORECASE)
 _HEADER_WORDS = frozenset("header masthead".split())
 # Names like these tell what an element is about or stands beside, and not what it is.
 _DESCRIPTIVE_NAME = re.compile(r"\b(tag|category|has|with|no)-\S*")
@@ -59,13 +62,16 @@ _MAX_KNOWN_TAGS = 10_000
 
 
 class Token:
-    """A text, or a tag with the tokens up to its end tag. ``chars`` counts all text within."""
+    """A text, or a tag with the tokens up to its end tag.
+
+    ``chars`` counts all text within, and ``landmarks`` the top headings and main areas.
+    """
 
     def __init__(self, tag: str, key: str, role: str | None = None, text: str = "", link_chars: int = 0):
         self.tag, self.key, self.role, self.text, self.link_chars = tag, key, role, text, link_chars
         self.children: list[Token] = []
         self.chars = len(text)
-        self.has_landmark = tag == "h1" or role == MAIN
+        self.landmarks = int(tag == "h1" or role == MAIN)
 
 
 def _describe(tag: str, markup: str) -> tuple[str, str | None]:
@@ -78,15 +84,22 @@ def _describe(tag: str, markup: str) -> tuple[str, str | None]:
     key = ".".join([tag, *re.sub(r"\d+", "", names).split()[:1]])
     if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or is_hidden:
         return key, FURNITURE
-    if tag == "header" or (words & _HEADER_WORDS and not re.fullmatch("h[1-6]", tag)):
+    if tag == "header" or (words & _HEADER_WORDS and tag not in HEADINGS):
         return key, HEADER
-    if tag == "form" or words & _SUSPECT_WORDS or (words & _COMMENT_WORDS and tag not in _INLINE):
+    if words & _COMMENT_WORDS and tag not in _INLINE:
+        return key, COMMENTS
+    if tag == "form" or words & _SUSPECT_WORDS:
         return key, SUSPECT
     if "article" in (tag, role) or attributes.get("itemprop") == "articleBody":
         return key, ARTICLE
     return key, MAIN if "main" in (tag, role) else None
 
 
+def _announces_comments(first: Token) -> bool:
+    """Whether a box's first token is a heading such as "3 comments"."""
+    return first.tag in HEADINGS[1:] and any(_COMMENT_HEADING.fullmatch(part.text) for part in first.children)
+
+
 def _unescape(text: str) -> str:
     """Decode character references. Eight digits are already beyond Unicode, and Python refuses endless numbers."""
     return html.unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
@@ -166,9 +179,11 @@ class Tokenizer:
         token, seen = self._open.pop(), None
         for child in token.children:
             token.chars += child.chars
-            token.has_landmark |= child.has_landmark
+            token.landmarks += child.landmarks
             if child.key in _LAYOUT_TAGS and child.children:
                 seen, key = seen or Counter(), f"{child.tag}>{child.children[0].tag}"
                 seen[key] += 1
                 child.key = f"{key}:{min(seen[key], _MAX_ORDINAL)}"
+        if token.tag in ("div", "section") and token.children and _announces_comments(token.children[0]):
+            token.role = token.role or COMMENTS
         return token

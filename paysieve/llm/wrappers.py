@@ -72,11 +72,10 @@ class Term:
         for key in stream:
             if key not in known:
                 known.add(key)
-                term = Term(key, optional=self.seen > 0)
-                if cursor + 1 < len(keys) and self.terms[cursor + 1].joined:
-                    term.optional = term.repeated = term.joined = True
-                keys.insert(cursor + 1, key)
-                self.terms.insert(cursor + 1, term)
+                # A new term follows the current group, and joins it only if the stream leads back there.
+                behind = self._group_around(cursor, cursor)[1] + 1 if cursor >= 0 else 0
+                keys.insert(behind, key)
+                self.terms.insert(behind, Term(key, optional=self.seen > 0))
             place = cursor + 1 if keys[cursor + 1 : cursor + 2] == [key] else keys.index(key)
             if place <= cursor:
                 self._repeat(place, cursor)

@@ -28,6 +28,15 @@ LAYOUTS = {
         <div class="qg">{comments}</div></div><div class="qh">{teaser}</div>""",
     "bare": """<div>{menu}</div><div>{notice}</div><div><h2>{title}</h2>{body}</div><div>{advert}</div>""",
     "tables": """<table><tr><td>{menu}<td><h3>{title}</h3>{body}<td>{advert}<tr><td>{notice}</table>""",
+    "thread": """<div class="qa">{menu}</div><div class="qb"><h1>{title}</h1>{body}
+        <div class="qc"><h3>Have your say</h3>{comments}</div></div>""",
+    "nested": """<main><article><h1>{title}</h1>{body}<section>{letters}</section></article>{letters}</main>""",
+    "titled": """<div class="header"><h1>Site</h1></div><div class="post"><div class="post-header"><h1>{title}</h1>
+        </div><div class="post-body">{body}</div></div><div class="qa">{notice}</div>""",
+    "branded": """<h1>Site</h1><ul>{menu}</ul><div class="qa"><h2>{title}</h2><div class="qb">{body}</div></div>""",
+    "framed": """<div class="content-sidebar-wrap"><div class="content"><h2>{title}</h2>{body}</div>
+        <div class="sidebar">{teaser}</div></div>""",
+    "open": """<article class="post comments-open"><h1>{title}</h1>{body}</article><footer>{notice}</footer>""",
 }
 
 
@@ -42,6 +51,7 @@ def page(layout, number):
         notice=paragraph("notice", 300),
         advert=paragraph(f"advert{number % 3}", 30),
         teaser=paragraph(f"teaser{number}", 15),
+        letters="".join(f"<article><p>{paragraph(f'l{number}{at}', 60)}</article>" for at in range(number % 4)),
         comments="".join(f'<div class="qr"><p>{paragraph(f"c{number}{at}", 30)}</p></div>' for at in range(number % 7)),
     )
     return f"<!DOCTYPE html><html><head><title>x</title></head><body>{html}</body></html>", " ".join([title, *blocks])
@@ -72,6 +82,10 @@ def test_mismatches_become_optional_terms_and_repeated_groups():
     assert wrapper.expression() == "<h1>#text</>(<h2>#text</>)?<dl>(<dt>#text</><dd>#text</>)+</>"
 
 
+def test_a_term_after_an_unfinished_round_stays_outside_the_group():
+    assert wrapper_of("<x></x><y></y><x></x><z></z>").expression() == "(<x></>(<y></>)?)+<z></>"
+
+
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.lists(st.text("wxyz", max_size=6), min_size=1, max_size=3), min_size=1, max_size=3))
 def test_a_merged_wrapper_accepts_every_page_of_its_parts(teams):
@@ -92,12 +106,14 @@ def test_a_merged_wrapper_accepts_every_page_of_its_parts(teams):
         ("<article><p><b>open<br><p>next</p></div><svg><path/>no</svg>end", "open next end"),
         ("<nav>menu</nav><article></article><footer>a long footer</footer>", ""),
         ('<article class="post tag-ads"><h3 class="section-header">a</h3>b</article>', "a b"),
+        ("<article><h1>a</h1><p>b<div><h3>2 Comments</h3><p>no<p>no</div></article>", "a b"),
+        ("<article><h1>a</h1><p>b<p>c<div><div class=x><p>d</div><div class=x><p>e</div></div></article>", "a b c d e"),
         ("no markup", "no markup"),
         ("<p>cut off<a href='x", "cut off"),
         ("<div>" * 5000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";", "�"),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_a_page_alone_is_read_like_a_browser_would(html, text):
     tokens = Tokenizer().parse(html)
