@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paysieve.functions.literals import double, named
-from paysieve.llm.frames import with_fields
-from paysieve.llm.words import SPACED_WORD
+from paysieve.llm.frames import unused_name, with_fields
 from paysieve.runtime import materialize
 
 BUCKETS = 1 << 15
 
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WORDS = 3
+_PLACE_BITS = 31
 _UNITS_PER_NAT = 1000
 _PRIOR_PER_BUCKET = 10
 
@@ -41,24 +41,35 @@ def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPACED_WORD), 0)
+    """The words between ASCII white space. Splitting at one plain character is far faster than matching each word."""
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("bigint"), lambda so_far, number: so_far + number)
+def _after(entries: Column, steps: int = 1) -> Column:
+    return F.slice(entries, 1 + steps, F.size(entries))
 
 
-def _buckets(word: Column, following: Column, buckets: int) -> list[Column]:
-    """The buckets of a word and of the pair that it opens; the last word pairs with the end of the text."""
-    return [F.pmod(ngram, F.lit(buckets)) for ngram in (F.hash(word), F.hash(word, F.coalesce(following, F.lit(""))))]
+def _total(entries: Column, amount: Callable[[Column], Column]) -> Column:
+    return F.aggregate(entries, F.lit(0).cast("bigint"), lambda so_far, entry: so_far + amount(entry))
 
 
-def _bucket_rows(docs: DataFrame, buckets: int, trusted: bool) -> DataFrame:
-    """One row for each n-gram of each text. Without a lambda, Spark compiles all of it with the count that follows."""
-    neighbours = "inline(arrays_zip(words, slice(words, 2, size(words)))) AS (word, following)"
-    pairs = docs.select(_words().alias("words")).selectExpr(neighbours)
-    ngrams = F.array(*_buckets(pairs.word, pairs.following, buckets))
-    return pairs.select(F.explode(ngrams).alias("bucket"), F.lit(trusted).alias("trusted"))
+def _extended(ngram: Column, word: Column) -> Column:
+    """The hash of an n-gram with one more word, from the hashes of both."""
+    return F.shiftrightunsigned(ngram, 7).bitwiseXOR(word)
+
+
+def _bucket_counts(docs: DataFrame, buckets: int) -> DataFrame:
+    """The n-grams per bucket: each word, and its pair with the next word or with the end of the text.
+
+    Without a lambda, Spark compiles all of this into one loop. The outer explode keeps it from splitting
+    each text a second time to skip the empty ones.
+    """
+    worded = docs.select(_words().alias("words"))
+    placed = worded.selectExpr("words", "posexplode_outer(words) AS (place, word)").where("word IS NOT NULL")
+    word, following = F.xxhash64("word"), F.expr("xxhash64(coalesce(get(words, place + 1), ''))")
+    ngrams = placed.select(F.explode(F.array(word, _extended(word, following))).alias("ngram"))
+    return ngrams.groupBy(F.expr(f"int(pmod(ngram, {buckets})) AS bucket")).count()
 
 
 def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[int]:
@@ -67,8 +78,9 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
     Trusted counts are smoothed towards the raw distribution, so thin evidence gives ratios near 0,
     and with no trusted or no raw words all are 0. Whole numbers make every later sum exact.
     """
-    ngrams = _bucket_rows(raw, buckets, False).union(_bucket_rows(trusted, buckets, True))
-    counts = materialize(ngrams.groupBy("bucket").agg(*named(raw="count_if(NOT trusted)", good="count_if(trusted)")))
+    sides = _bucket_counts(raw, buckets).selectExpr("bucket", "count AS raw", "0L AS good")
+    sides = sides.union(_bucket_counts(trusted, buckets).selectExpr("bucket", "0L", "count"))
+    counts = materialize(sides.groupBy("bucket").agg(*named(raw="sum(raw)", good="sum(good)")))
     raw_total, good_total = counts.agg(F.sum("raw"), F.sum("good")).first()
     if not raw_total or not good_total:
         return [0] * buckets
@@ -80,53 +92,52 @@ def fit_log_ratios(raw: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -
     return [ratios.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _log_ratio(words: Column, log_ratios: Sequence[int]) -> Column:
-    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<int>")
+def _log_ratio(ngrams: Column, log_ratios: Sequence[int]) -> Column:
+    table = F.split(F.lit(",".join(map(str, log_ratios))), ",").cast("array<bigint>")
+    total = _total(ngrams, lambda ngram: table[F.pmod(ngram, F.lit(len(log_ratios)))])
+    return total / _UNITS_PER_NAT / F.greatest(F.size(ngrams), F.lit(1))
 
-    def weigh(word: Column, place: Column) -> Column:
-        single, pair = _buckets(word, F.get(words, place + 1), len(log_ratios))
-        return table[single] + table[pair]
 
-    return _total(F.transform(words, weigh)) / (2.0 * _UNITS_PER_NAT) / F.greatest(F.size(words), F.lit(1))
+def _sorted_windows(hashes: Column, pairs: Column) -> Column:
+    """Each window as one number, its hash above its place. Without nulls, Spark sorts them as primitives."""
 
+    def packed(third: Column, place: Column) -> Column:
+        return F.coalesce(F.shiftleft(_extended(pairs[place], third), _PLACE_BITS).bitwiseOR(place), F.lit(0))
 
-def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
-    """The entries whose key, which must lead their sort order, occurs more than once."""
+    return F.sort_array(F.transform(_after(hashes, 2), packed))
 
-    def twins(ordered: Column) -> Column:
-        def has_twin(entry: Column, at: Column) -> Column:
-            return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
 
-        return F.filter(ordered, has_twin)
+def _twins(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries of a sorted array, each once for every neighbour that has its key."""
+    spots = F.sequence(F.lit(0), F.size(ordered))
+    alike = F.filter(spots, lambda at: key(F.get(ordered, at)) == key(F.get(ordered, at + 1)))
+    return F.flatten(F.transform(alike, lambda at: F.array(ordered[at], ordered[at + 1])))
 
-    return _bind(F.sort_array(entries), twins)
 
+def _suspects(windows: Column, words: Column) -> Column:
+    """The windows that share their hash with another, spelled out and sorted, so that their words can decide."""
 
-def _repeat_words(words: Column) -> Column:
-    """The words inside windows that occur twice. Sorting hashes finds suspects, and sorting their words decides."""
+    def spelled(window: Column) -> Column:
+        place = window.bitwiseAND((1 << _PLACE_BITS) - 1).cast("int")
+        phrase = F.concat_ws(" ", *(words[place + step] for step in range(_REPEAT_WORDS)))
+        return F.struct(phrase.alias("phrase"), place.alias("place"))
 
-    def window(place: Column) -> list[Column]:
-        return [words[place + step] for step in range(_REPEAT_WORDS)]
+    twins = _twins(windows, lambda window: F.shiftright(window, _PLACE_BITS))
+    return F.sort_array(F.transform(F.array_distinct(twins), spelled))
 
-    def hashed(_: Column, place: Column) -> Column:
-        return F.shiftleft(F.hash(*window(place)).cast("bigint"), 32) + place
 
-    def spelled(suspect: Column) -> Column:
-        place = suspect.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(F.concat_ws(" ", *window(place)).alias("phrase"), place.alias("place"))
+def _repeat_words(suspects: Column) -> Column:
+    """The number of words inside windows that occur twice or more."""
 
     def covered(places: Column) -> Column:
-        gaps = F.transform(places, lambda place, at: F.least(place - F.get(places, at - 1), F.lit(_REPEAT_WORDS)))
-        return _total(gaps)
+        gaps = F.zip_with(places, _after(places), lambda place, following: following - place)
+        return _total(gaps, lambda gap: F.least(gap, F.lit(_REPEAT_WORDS)))
 
-    openers = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WORDS + 1, F.lit(0)))
-    suspects = _with_twins(F.transform(openers, hashed), lambda entry: F.shiftright(entry, 32))
-    repeats = _with_twins(F.transform(suspects, spelled), lambda entry: entry.phrase)
-    return _bind(F.sort_array(repeats.place), covered)
+    return _bind(F.sort_array(_twins(suspects, lambda suspect: suspect.phrase).place), covered)
 
 
 def _duplicate_lines(text: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
     return _bind(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded)))
 
 
@@ -141,20 +152,27 @@ def apply_quality_rules(docs: DataFrame, log_ratios: Sequence[int], limits: Limi
     A null text is empty: its measures are 0 and it fails. Each row is judged by its own text, so
     equal texts get equal verdicts. The added columns replace input columns of the same names.
     """
-    text = F.coalesce("text", F.lit(""))
-
-    def measure(words: Column) -> Column:
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
-            "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": _repeat_words(words),
-        }
-        fields = [count.cast("bigint").alias(name) for name, count in counts.items()]
-        return F.struct(*fields, _log_ratio(words, log_ratios).alias("log_ratio"))
-
-    # A generator's result is never inlined, so a later filter on the verdict does not measure again.
-    measured = with_fields(docs, F.explode(F.transform(F.array(_words()), measure)))
+    measured, working = docs, []
+
+    def step(value: Column) -> Column:
+        """A working column. A generator's result is never inlined, so no lambda or later filter computes it again."""
+        nonlocal measured
+        working.append(name := unused_name(measured, "step"))
+        measured = measured.withColumn(name, value).withColumn(name, F.explode(F.array(name)))
+        return F.col(name)
+
+    text, words = F.coalesce("text", F.lit("")), step(_words())
+    hashes = step(F.transform(words, lambda word: F.xxhash64(word)))
+    pairs = step(F.zip_with(hashes, _after(F.concat(hashes, F.array(F.xxhash64(F.lit(""))))), _extended))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
+        "n_dup_lines": _duplicate_lines(text),
+        "n_repeat_words": _repeat_words(step(_suspects(step(_sorted_windows(hashes, pairs)), words))),
+    }
+    fields = [count.cast("bigint").alias(name) for name, count in counts.items()]
+    record = step(F.struct(*fields, _log_ratio(F.concat(hashes, pairs), log_ratios).alias("log_ratio")))
+    measured = with_fields(measured, record).drop(*working)
     failed = F.expr(f"n_words < {limits.min_words} OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words")
     return measured.withColumns({"base_failed": failed, "kept": ~failed & (F.col("log_ratio") >= limits.min_log_ratio)})

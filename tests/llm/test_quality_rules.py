@@ -40,7 +40,8 @@ def test_the_score_is_the_mean_log_ratio_of_the_smoothed_multinomials(spark):
     texts, buckets = ["a b a c", "a a b", "c d c d c"], 7
 
     def hashed(word, after):
-        return spark.sql("SELECT pmod(hash(?), 7), pmod(hash(?, ?), 7)", [word, word, after]).first()
+        pair = "shiftrightunsigned(xxhash64(?), 7) ^ xxhash64(?)"
+        return spark.sql(f"SELECT pmod(xxhash64(?), 7), pmod({pair}, 7)", [word, word, after]).first()
 
     ngrams = [[bucket for pair in zip(own, [*own[1:], ""]) for bucket in hashed(*pair)] for own in map(split, texts)]
     raw, good = Counter(sum(ngrams, [])), Counter(ngrams[0])
@@ -70,7 +71,8 @@ def test_without_trusted_or_any_words_the_counts_decide(spark):
 
 
 def test_a_score_on_the_limit_is_kept_and_result_columns_replace_clashing_ones(spark):
-    docs = frame([(1, "a b", "old", "own", "own")], f"{DOCUMENTS}, kept string, record string, words string")
+    schema = f"{DOCUMENTS}, kept string, record string, words string, step string"
+    docs = frame([(1, "a b", "old", "own", "own", "own")], schema)
     judged = apply_quality_rules(docs, [-250], Limits(min_words=1, min_log_ratio=-0.25)).where("kept")
-    assert judged.select("kept", "record", "words", "log_ratio").collect() == [(True, "own", "own", -0.25)]
+    assert judged.select("kept", "record", "words", "step", "log_ratio").first() == (True, "own", "own", "own", -0.25)
     assert not any(step in plan(judged) for step in ("Python", "Exchange"))
