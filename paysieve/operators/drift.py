@@ -35,15 +35,20 @@ def shared_features(features: Sequence[str], *sides: DataFrame) -> list[str]:
     return shared
 
 
-def _numbered_values(wide: DataFrame, features: Sequence[str], keep: Sequence[str]) -> DataFrame:
+def _numbered_values(wide: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     values = array(f"double({name})" for name in features)
-    numbered = wide.selectExpr(*keep, f"posexplode({values}) AS (feature_no, value)").where(finite("value"))
-    return derive(numbered, feature=f"{array(map(text, features))}[feature_no]")
+    return wide.selectExpr(*keep, f"posexplode({values}) AS (feature_no, value)").where(finite("value"))
+
+
+def _with_names(numbered: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Put the ``feature`` in the place of its ``feature_no``."""
+    name = f"{array(map(text, features))}[feature_no] AS feature"
+    return numbered.selectExpr(*(name if column == "feature_no" else column for column in numbered.columns))
 
 
 def feature_values(wide: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """The finite values of some columns in long form: ``feature`` and ``value``."""
-    return _numbered_values(wide, features, keep).drop("feature_no")
+    return _with_names(_numbered_values(wide, features, keep), features)
 
 
 def _tag_sides(reference: DataFrame, current: DataFrame) -> DataFrame:
@@ -148,17 +153,25 @@ def compare_distributions(
 
 
 def feature_drift(
-    reference: DataFrame, current: DataFrame, features: Sequence[str] = TRACKED_FEATURES, binning: Binning = Binning()
+    reference: DataFrame,
+    current: DataFrame,
+    features: Sequence[str] = TRACKED_FEATURES,
+    binning: Binning = Binning(),
+    periods: Sequence[str] = (),
+    expected: DataFrame | None = None,
 ) -> DataFrame:
-    """One row of drift figures for each of the features that both tables have."""
+    """One row of drift figures for each of the features that both tables have, and each current period.
+
+    The periods listed in ``expected`` get their rows even without values. Features go through the
+    shuffles as numbers, and are named last.
+    """
     shared = shared_features(features, reference, current)
-    return compare_distributions(
-        feature_values(reference, shared),
-        feature_values(current, shared),
-        series=["feature"],
-        expected=listing(reference.sparkSession, feature=shared),
-        binning=binning,
-    )
+    if not periods:
+        expected = reference.sparkSession.range(1, numPartitions=1)
+    if expected is not None:
+        expected = expected.selectExpr(*periods, f"explode(sequence(0, {len(shared) - 1})) AS feature_no")
+    sides = _numbered_values(reference, shared), _numbered_values(current, shared, periods)
+    return _with_names(compare_distributions(*sides, ["feature_no"], periods, expected, binning), shared)
 
 
 @dataclass(frozen=True)
@@ -184,7 +197,8 @@ class Bins:
         """The finite values of the features' columns in long form: ``feature`` and ``bin_no``."""
         all_edges = array(map(double_array, self.edges.values()))
         values = derive(_numbered_values(wide, list(self.edges), keep), edges=f"{all_edges}[feature_no]")
-        return derive(values, bin_no=self.binning.bin_of("value", "edges")).drop("feature_no", "value", "edges")
+        binned = derive(values, bin_no=self.binning.bin_of("value", "edges")).drop("value", "edges")
+        return _with_names(binned, list(self.edges))
 
 
 def _bin_shares(reference: DataFrame, current: DataFrame, bins: Bins) -> DataFrame:

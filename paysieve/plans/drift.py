@@ -14,7 +14,7 @@ from paysieve.functions.stability import SIGNIFICANCE, Binning
 from paysieve.functions.times import day_of, week_of
 from paysieve.operators import drift
 from paysieve.operators.audit import KNOWN_VERSION, logged_amount_drift
-from paysieve.operators.drift import TRACKED_FEATURES, feature_values
+from paysieve.operators.drift import TRACKED_FEATURES
 from paysieve.operators.keyed import lookup_join
 from paysieve.operators.splits import IS_HELD_OUT, IS_TRAIN, split_by_time
 from paysieve.runtime import materialize, new_folder, spread
@@ -58,10 +58,8 @@ def daily_drift(
 ) -> DataFrame:
     """Each day of live requests against the history, to find the day on which drift began."""
     history, requests = _history_and_requests(spark, data_dir)
-    shared = drift.shared_features(features, history, requests)
-    by_day = feature_values(requests, shared, keep=[f"{day_of('sent_at')} AS sent_date"])
-    past = feature_values(history, shared)
-    report = drift.compare_distributions(past, by_day, ["feature"], ["sent_date"], binning=binning)
+    dated = derive(requests, sent_date=day_of("sent_at"))
+    report = drift.feature_drift(history, dated, features, binning, periods=["sent_date"])
     return derive(report, significant=f"ks_p_value < {double(SIGNIFICANCE)}")
 
 
@@ -77,17 +75,9 @@ def split_drift(
 ) -> DataFrame:
     """Every raw input in the validation and the test period against the train period."""
     split = spread(split_by_time(read_history(spark, data_dir)).payments.selectExpr("split_name", *features))
-    later = ("validation", "test")
-    return drift.compare_distributions(
-        feature_values(split.where(IS_TRAIN), features),
-        feature_values(split.where(IS_HELD_OUT), features, keep=["split_name"]),
-        series=["feature"],
-        periods=["split_name"],
-        expected=listing(
-            spark, split_name=[name for name in later for _ in features], feature=[*features] * len(later)
-        ),
-        binning=binning,
-    )
+    later = listing(spark, split_name=["validation", "test"])
+    sides = split.where(IS_TRAIN), split.where(IS_HELD_OUT)
+    return drift.feature_drift(*sides, features, binning, periods=["split_name"], expected=later)
 
 
 def audit_amount_drift(
