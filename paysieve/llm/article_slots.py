@@ -39,10 +39,11 @@ class Guide(NamedTuple):
     inner: dict[str, list]
 
 
-class _Tally(NamedTuple):
+class Tally(NamedTuple):
     """A term's weighted, fresh and whole text over all pages, and the tags within that hold fresh text.
 
-    A repeated tag is listed a second time with a plus, so ``p+`` stands for running text.
+    A repeated tag is listed a second time with a plus, so ``p+`` stands for running text. The flags
+    describe the term's shape, so that the term around it can be weighed from tallies alone.
     """
 
     guide: Guide
@@ -50,6 +51,9 @@ class _Tally(NamedTuple):
     fresh: float
     whole: float
     fresh_tags: set[str]
+    is_line: bool
+    is_record: bool
+    repeats_entries: bool
 
 
 def _tag_of(term: Term) -> str:
@@ -67,23 +71,23 @@ def _is_record(term: Term) -> bool:
     return _tag_of(term) == "article" or (_tag_of(term) == "div" and is_signed)
 
 
-def _is_thread(box: Term, guide: Guide) -> bool:
+def _repeats_entries(box: Term, tallies: dict[Term, Tally]) -> bool:
     """Whether a box repeats one kind of entry: records, or anything that comes and goes under a fixed heading."""
     entries = [term for term in box.terms if term.repeated]
     if _tag_of(box) not in _BOX_TAGS or len(entries) != 1:
         return False
     first, entry = box.terms[0], entries[0]
-    is_headed = _tag_of(first) in HEADINGS and guide.inner[first.key].is_template
-    is_boxed = _tag_of(entry) in _BOX_TAGS and not _is_line(entry)
-    return _is_record(entry) or (is_headed and (is_boxed or entry.optional))
+    is_headed = _tag_of(first) in HEADINGS and tallies[first].guide.is_template
+    is_boxed = _tag_of(entry) in _BOX_TAGS and not tallies[entry].is_line
+    return tallies[entry].is_record or (is_headed and (is_boxed or entry.optional))
 
 
-def _weigh(term: Term) -> _Tally:
-    """Tally a term. Only what comes after a title and after all running text can be a thread."""
-    tallies = {child: _weigh(child) for child in term.terms}
+def weigh(term: Term, within: list[Tally]) -> Tally:
+    """Tally a term from its terms' tallies. Only what comes after a title and all running text can be a thread."""
+    tallies = dict(zip(term.terms, within, strict=True))
     threads = set()
     for child, tally in reversed(tallies.items()):
-        if "h1" not in tally.fresh_tags and _is_thread(child, tally.guide):
+        if "h1" not in tally.fresh_tags and tally.repeats_entries:
             threads.add(child)
         elif _tag_of(child) in _FLOW_TAGS and tally.fresh_tags:
             break
@@ -93,19 +97,24 @@ def _weigh(term: Term) -> _Tally:
         is_thread = child in threads and "p+" in fresh_tags and not fresh_tags.isdisjoint(HEADINGS[:2])
         inner[child.key] = tally.guide._replace(is_thread=is_thread)
         if not is_thread:
-            is_line = _is_line(child) and (child.repeated or child.key.startswith("div>"))
+            is_line = tally.is_line and (child.repeated or child.key.startswith("div>"))
             flows = is_line or child.key == "section" or _tag_of(child) in _FLOW_TAGS
             weighted += tally.weighted * (1 if flows else _RECORD_WEIGHT if child.repeated else _BOX_WEIGHT)
             fresh, whole, fresh_tags = fresh + tally.fresh, whole + tally.whole, fresh_tags | tally.fresh_tags
     guide = Guide(round(weighted / term.seen, 2), fresh < _MIN_FRESH_SHARE * whole, False, inner)
     if fresh and not guide.is_template:
         fresh_tags |= {_tag_of(term), _tag_of(term) + "+" * term.repeated}
-    return _Tally(guide, weighted, fresh, whole, fresh_tags)
+    shape = _is_line(term), _is_record(term), _repeats_entries(term, tallies)
+    return Tally(guide, weighted, fresh, whole, fresh_tags, *shape)
+
+
+def _weigh_whole(term: Term) -> Tally:
+    return weigh(term, [_weigh_whole(child) for child in term.terms])
 
 
 def guide_of(wrapper: Term) -> Guide:
     """The part of a wrapper that extraction needs."""
-    return _weigh(wrapper).guide
+    return _weigh_whole(wrapper).guide
 
 
 def _texts(token: Token) -> Iterator[str]:

@@ -1,7 +1,8 @@
 """The main text of web pages, read with a wrapper that is inferred for each host from all its pages.
 
-Tasks align the pages that they hold, and only their wrappers are shuffled and merged, in two steps.
-A host with a third of all pages therefore costs no more than any other.
+Tasks align the pages that they hold and hand on a row per term, keyed by host and path. These rows are
+merged in two steps, and each page then looks up the terms that it has. No term is ever dropped, and
+no row holds a host's whole wrapper.
 """
 
 from __future__ import annotations
@@ -9,28 +10,32 @@ from __future__ import annotations
 import json
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import partial
 from itertools import groupby
 
+import numpy as np
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysieve.llm.article_slots import Guide, guide_of, own_guide, read_article, story_of
+from paysieve.llm.article_slots import Guide, own_guide, read_article, story_of, weigh
 from paysieve.llm.frames import map_rows, settle
-from paysieve.llm.html_tokens import Tokenizer
-from paysieve.llm.wrappers import Term
+from paysieve.llm.html_tokens import Token, Tokenizer
+from paysieve.llm.wrappers import Term, inner_path, merge_all
 from paysieve.operators.keyed import salted_join
 from paysieve.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MAX_TERMS = 1000
 MAX_BROADCAST_BYTES = 32 << 20
 
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 _TASKS_PER_MERGE = 256
 _TAGS_PER_FLUSH = 200_000
-_CACHED_GUIDES = 100
+_WIDTH_PER_FLUSH = 256
+_TERMS = "host string, path string, term string"
+_TEXTS = "page_id bigint, url string, text string"
+_GUIDE_COLUMNS = ("term_id", "weight", "is_template", "is_thread")
+_GUIDE_BYTES = 18
 
 
 def _with_host(pages: DataFrame) -> DataFrame:
@@ -39,71 +44,137 @@ def _with_host(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("bigint"), "url", html.alias("html"), host.alias("host"))
 
 
-def _task_wrappers(pages: Iterator[tuple], max_terms: int) -> Iterator[tuple]:
-    """A wrapper per host for a task's pages. They are handed on whenever enough tags have gone into them."""
+def _term_id(host: str, path: str) -> int:
+    return xxhash.xxh3_64_intdigest(f"{host}/{path}".encode()) - (1 << 63)
+
+
+def _task_terms(pages: Iterator[tuple]) -> Iterator[tuple]:
+    """The terms of a wrapper per host for a task's pages.
+
+    They are handed on whenever enough tags have gone into them, or a wrapper gets too wide to align quickly.
+    """
     tokenizer, wrappers, tags = Tokenizer(), defaultdict(Term), 0
 
-    def flush() -> Iterator[tuple]:
-        while wrappers:
-            host, wrapper = wrappers.popitem()
-            wrapper.prune(max_terms)
-            yield host, json.dumps(wrapper.to_data())
+    def flush(*hosts: str) -> Iterator[tuple]:
+        for host in hosts:
+            for path, term in wrappers.pop(host).split():
+                yield host, path, json.dumps(term.to_data())
 
     for host, html in pages:
         page = tokenizer.parse(html.decode(errors="replace"))
         wrappers[host].learn(page, story_of(page))
         tags += 1 + html.count(b"<")
-        if wrappers[host].seen % 64 == 0:
-            wrappers[host].prune(max_terms)
+        if wrappers[host].seen % 64 == 0 and any(len(term.terms) > _WIDTH_PER_FLUSH for term in wrappers[host].walk()):
+            yield from flush(host)
         if tags >= _TAGS_PER_FLUSH:
-            yield from flush()
+            yield from flush(*wrappers)
             tags = 0
-    yield from flush()
-
-
-def _merge_runs(rows: Iterator[tuple], max_terms: int) -> Iterator[tuple[str, Term]]:
-    """Merge neighbouring wrappers that agree in all other columns, of which the first is the host."""
-    for (host, *_), run in groupby(rows, key=lambda row: row[:-1]):
-        merged = Term()
-        for row in run:
-            merged.merge(Term.from_data(json.loads(row[-1])))
-            merged.prune(max_terms)
-        yield host, merged
-
-
-def infer_wrappers(pages: DataFrame, max_terms: int = MAX_TERMS) -> DataFrame:
-    """Per ``host``: its number of ``pages``, its wrapper's ``expression``, and the ``guide`` for extraction.
-
-    Pages whose url is null or names no host belong to no wrapper. A wrapper keeps its ``max_terms``
-    most common terms.
+    yield from flush(*wrappers)
+
+
+def _merge_runs(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Merge neighbouring terms that agree in all other columns, of which the first are the host and the path."""
+    for (host, path, *_), run in groupby(rows, key=lambda row: row[:-1]):
+        yield host, path, json.dumps(merge_all(Term.from_data(json.loads(row[-1])) for row in run).to_data())
+
+
+def _weigh_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Weigh terms that come inner ones first. Each is held only until the term around it arrives."""
+    waiting = {}
+    for host, path, data in rows:
+        term = Term.from_data(json.loads(data))
+        paths = [inner_path(path, child.key) for child in term.terms]
+        inner = [waiting.pop(place) for place in paths]
+        tally = weigh(term, [tally for tally, *_ in inner])
+        for place, (_, *described), guide in zip(paths, inner, tally.guide.inner.values()):
+            yield host, place, *described, _term_id(host, place), *guide[:-1]
+        tally.guide.inner.clear()
+        if path:
+            waiting[path] = tally, term.seen, term.expression()
+        else:
+            yield host, path, term.seen, term.expression(), _term_id(host, path), *tally.guide[:-1]
+
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
+    """A row for every term of every host's wrapper, by ``host`` and ``path``.
+
+    It tells how often the term was ``seen``, its ``expression`` down to the terms directly within, and
+    what extraction needs. The empty path stands for the whole page. Pages whose url is null or names no
+    host belong to no wrapper.
     """
 
-    def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((host, json.dumps(wrapper.to_data())) for host, wrapper in _merge_runs(rows, max_terms))
-
-    def finish(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for host, wrapper in _merge_runs(rows, max_terms):
-            yield host, wrapper.seen, wrapper.expression(), json.dumps(guide_of(wrapper), separators=(",", ":"))
-
-    def gathered(wrappers: DataFrame, *key: str) -> DataFrame:
-        return wrappers.select(*key, "wrapper").repartition(*key).sortWithinPartitions(*key, "wrapper")
+    def merged(terms: DataFrame, *key: str) -> DataFrame:
+        gathered = terms.select(*key, "term").repartition(*key).sortWithinPartitions(*key, "term")
+        return map_rows(gathered, _merge_runs, _TERMS)
 
-    hosted, schema = _with_host(pages).where("host != ''").select("host", "html"), "host string, wrapper string"
-    per_task = map_rows(hosted, partial(_task_wrappers, max_terms=max_terms), schema)
+    per_task = map_rows(_with_host(pages).where("host != ''").select("host", "html"), _task_terms, _TERMS)
     per_task = per_task.withColumn("team", F.expr(f"spark_partition_id() DIV {_TASKS_PER_MERGE}"))
-    per_team = map_rows(gathered(per_task, "host", "team"), merge, schema)
-    finished = "host string, pages bigint, expression string, guide string"
-    return settle(map_rows(gathered(per_team, "host"), finish, finished))
-
-
-def _articles(pages: Iterator[tuple]) -> Iterator[tuple]:
-    tokenizer, guides = Tokenizer(), {}
-    for page_id, url, html, host, guide in pages:
-        if guide and host not in guides:
-            guides = guides if len(guides) < _CACHED_GUIDES else {}
-            guides[host] = Guide(*json.loads(guide))
-        page = tokenizer.parse(html.decode(errors="replace"))
-        yield page_id, url, read_article(page, guides[host] if guide else own_guide(page))
+    terms = merged(merged(per_task, "host", "path", "team"), "host", "path")
+    inner_first = terms.repartition("host").sortWithinPartitions("host", F.desc("path"))
+    described = "host string, path string, seen bigint, expression string"
+    guide = "term_id bigint, weight double, is_template boolean, is_thread boolean"
+    return settle(map_rows(inner_first, _weigh_terms, f"{described}, {guide}"))
+
+
+def _terms_of(host: str, page: Token) -> dict[int, tuple[int | None, str]]:
+    """The ids of a page's terms, outer ones first, each with the id of the term around it and its own key."""
+    ids = {"": _term_id(host, "")}
+    terms, found = {ids[""]: (None, "")}, [("", page)]
+    for path, token in found:
+        for child in token.children:
+            place = inner_path(path, child.key)
+            if place not in ids:
+                ids[place] = _term_id(host, place)
+                terms[ids[place]] = ids[path], child.key
+            if child.children:
+                found.append((place, child))
+    return terms
+
+
+def _article(page: Token, terms: dict[int, tuple], known: Iterator[tuple]) -> str:
+    """A page's text, read with the guide rows that are ``known`` for its terms."""
+    guides = {term_id: Guide(*values, {}) for term_id, *values in known}
+    for term_id, (outer, key) in terms.items():
+        if term_id in guides and outer in guides:
+            guides[outer].inner[key] = guides[term_id]
+    return read_article(page, guides.get(next(iter(terms))) or own_guide(page))
+
+
+def _read_with_broadcast(pages: DataFrame, guides: DataFrame) -> DataFrame:
+    table = guides.toArrow().sort_by("term_id")
+    shipped = pages.sparkSession.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        tokenizer, columns = Tokenizer(), shipped.value
+        for page_id, url, html, host in rows:
+            page = tokenizer.parse(html.decode(errors="replace"))
+            terms = _terms_of(host, page)
+            low, high = (np.searchsorted(columns[0], list(terms), side) for side in ("left", "right"))
+            yield page_id, url, _article(page, terms, zip(*(column[low[low < high]].tolist() for column in columns)))
+
+    return map_rows(pages, read, _TEXTS)
+
+
+def _read_with_join(pages: DataFrame, guides: DataFrame) -> DataFrame:
+    def list_terms(rows: Iterator[tuple]) -> Iterator[tuple]:
+        tokenizer = Tokenizer()
+        for page_key, host, html in rows:
+            for term_id in _terms_of(host, tokenizer.parse(html.decode(errors="replace"))):
+                yield page_key, term_id
+
+    def read(rows: Iterator[tuple]) -> Iterator[tuple]:
+        tokenizer = Tokenizer()
+        for page_id, url, html, host, known in rows:
+            page = tokenizer.parse(html.decode(errors="replace"))
+            yield page_id, url, _article(page, _terms_of(host, page), (tuple(row.values()) for row in known or ()))
+
+    # Pages that share a key get each other's terms as well, and pass them over.
+    keyed = pages.withColumn("page_key", F.xxhash64("page_id", "url", "html"))
+    hosted = keyed.where("host != ''").select("page_key", "host", "html")
+    wanted = map_rows(hosted, list_terms, "page_key bigint, term_id bigint")
+    found = salted_join(settle(wanted), guides, ["term_id"], spread_by="page_key")
+    per_page = settle(found.groupBy("page_key").agg(F.collect_set(F.struct(*_GUIDE_COLUMNS)).alias("known")))
+    return map_rows(keyed.join(per_page.hint("merge"), "page_key", "left").drop("page_key"), read, _TEXTS)
 
 
 def extract_main_text(
@@ -116,12 +187,8 @@ def extract_main_text(
     A null, empty or article-less page gives an empty text. Where no wrapper covers a page or a part of
     it, that is judged by itself. Repeated rows each give a row, ids are only passed on, and other
     columns are ignored. ``wrappers`` may come from an earlier crawl; by default they are inferred here.
+    Beyond ``max_broadcast_bytes`` they are joined to the pages instead of broadcast, with the same result.
     """
-    guides = (infer_wrappers(pages) if wrappers is None else wrappers).select("host", "guide")
-    size = guides.selectExpr("sum(64 + octet_length(host) + octet_length(guide))").first()[0] or 0
-    if size <= max_broadcast_bytes:
-        guided = _with_host(pages).join(F.broadcast(guides), "host", "left")
-    else:
-        guided = salted_join(_with_host(pages), guides, ["host"], spread_by="page_id, url", how="left")
-    guided = guided.select("page_id", "url", "html", "host", "guide")
-    return map_rows(guided, _articles, "page_id bigint, url string, text string")
+    guides = (infer_wrappers(pages) if wrappers is None else wrappers).select(*_GUIDE_COLUMNS)
+    read = _read_with_broadcast if guides.count() * _GUIDE_BYTES <= max_broadcast_bytes else _read_with_join
+    return read(_with_host(pages), guides)

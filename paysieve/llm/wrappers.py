@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from copy import copy
 
 import xxhash
 
@@ -34,6 +35,11 @@ def _distinct(sketch: list[int]) -> float:
     return len(sketch) if len(sketch) < _SKETCH_SIZE else (_SKETCH_SIZE - 1) * _HASH_RANGE / sketch[-1]
 
 
+def inner_path(path: str, key: str) -> str:
+    """The path of a term within the one at ``path``. No key has a space, so sorting keeps a term's contents with it."""
+    return f"{path}{key} "
+
+
 class Term:
     """A text slot, or a tag around a sequence of terms with different keys.
 
@@ -102,11 +108,12 @@ class Term:
     def merge(self, other: Term) -> None:
         """Align with a wrapper from other pages, so as to accept whatever either accepts."""
         own = list(self._align(term.key for term in other.terms))
+        places = {term: place for place, term in enumerate(self.terms)}
         for place, (ours, theirs) in enumerate(zip(own, other.terms)):
             ours.optional |= theirs.optional
             ours.merge(theirs)
             if theirs.repeated and not theirs.joined:
-                members = [self.terms.index(term) for term in own[place : other._group_around(place, place)[1] + 1]]
+                members = [places[term] for term in own[place : other._group_around(place, place)[1] + 1]]
                 self._repeat(min(members), max(members))
         self.seen += other.seen
         self.chars += other.chars
@@ -121,13 +128,17 @@ class Term:
             found.extend(term.terms)
         return iter(found)
 
-    def prune(self, max_terms: int) -> None:
-        """Forget the rarest terms beyond ``max_terms``. Pages that have them are judged there by their own text."""
-        kept = set(sorted(self.walk(), key=lambda term: -min(term.seen, self.seen))[:max_terms])
-        for term in kept:
-            for dropped, following in zip(term.terms, term.terms[1:]):
-                following.joined &= dropped in kept or dropped.joined
-            term.terms = [inner for inner in term.terms if inner in kept]
+    def split(self) -> Iterator[tuple[str, Term]]:
+        """Each term by its path. Of the terms directly within, it keeps only the keys and how they are arranged."""
+        found = [("", self)]
+        while found:
+            path, term = found.pop()
+            found.extend((inner_path(path, inner.key), inner) for inner in term.terms)
+            level = copy(term)
+            level.terms = [Term(inner.key, inner.optional) for inner in term.terms]
+            for bare, inner in zip(level.terms, term.terms):
+                bare.repeated, bare.joined = inner.repeated, inner.joined
+            yield path, level
 
     @property
     def novelty(self) -> float:
@@ -154,3 +165,15 @@ class Term:
         term = cls()
         vars(term).update(zip(cls._FIELDS, data), terms=[cls.from_data(inner) for inner in data[-1]])
         return term
+
+
+def merge_all(terms: Iterable[Term]) -> Term:
+    """Merge one or more terms in pairs of like size, so that a wide one is not aligned anew with every small one."""
+    merged: list[Term] = []
+    for count, term in enumerate(terms, 1):
+        merged.append(term)
+        while len(merged) > count.bit_count():
+            merged[-2].merge(merged.pop())
+    while len(merged) > 1:
+        merged[-2].merge(merged.pop())
+    return merged[0]

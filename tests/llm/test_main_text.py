@@ -1,6 +1,7 @@
 """Wrappers accept all pages that they were inferred from, and lead to the article and nothing else."""
 
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -131,9 +132,24 @@ def test_odd_rows_and_copies_of_one_article_keep_their_text(spark):
     assert extract_main_text(frame([], PAGES)).collect() == []
 
 
-def test_wrappers_stay_bounded_when_every_page_has_its_own_names(spark):
+def test_wrappers_keep_every_term_when_every_page_has_its_own_names(spark):
     names = [paragraph(number, 3).replace(" ", "") for number in range(100)]
     rows = [(at, "//a.example", f'<nav>x</nav><div class="{name}"><p>{name}</div>') for at, name in enumerate(names)]
-    wrappers = infer_wrappers(frame(rows, PAGES), max_terms=10)
-    assert [(row.pages, row.expression.count("</>") < 10) for row in wrappers.collect()] == [(100, True)]
+    wrappers = infer_wrappers(frame(rows, PAGES))
+    assert [row.seen for row in wrappers.where("path = ''").collect()] == [100]
+    assert wrappers.count() == len(list(wrapper_of(*(row[2] for row in rows)).walk()))
     assert [row.text for row in extract_main_text(frame(rows, PAGES), wrappers).orderBy("page_id").collect()] == names
+
+
+@pytest.mark.parametrize(("partitions", "max_broadcast_bytes"), [(1, 1 << 20), (7, 1 << 20), (7, 0)])
+def test_a_host_with_thousands_of_recurring_terms_gives_exactly_its_articles(spark, partitions, max_broadcast_bytes):
+    templates = ["".join(letters) for letters in product("jkqvwxz", repeat=3)]
+    rows, articles = [], []
+    for number, template in enumerate(templates * 12):
+        html, article = page("bare", number)
+        rows.append((number, f"https://big.example/{number}", f'<div class="{template}">{html}</div>'))
+        articles.append(article)
+    assert sum(term.seen > 1 for term in wrapper_of(*(row[2] for row in rows)).walk()) > 4000
+    found = extract_main_text(frame(rows, PAGES).repartition(partitions), max_broadcast_bytes=max_broadcast_bytes)
+    found = found.orderBy("page_id").collect()
+    assert sum(row.text != article for row, article in zip(found, articles, strict=True)) == 0
