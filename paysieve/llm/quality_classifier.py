@@ -1,7 +1,8 @@
 """A quality classifier: pooled word vectors, a two-layer network and a calibrated temperature.
 
 The word vectors come from the whole corpus. The network is fitted in one task, on a bounded sample of
-labelled documents, and scoring is a scan without a shuffle. A score depends on the text alone.
+labelled documents. Scoring is a scan without a shuffle while the vectors can be broadcast, and a join
+beyond that. A score depends on the text alone.
 """
 
 from __future__ import annotations
@@ -17,9 +18,17 @@ from pyspark.sql import functions as F
 from paysieve.functions.arrow import to_matrix
 from paysieve.functions.draws import DEFAULT_SEED, random_key
 from paysieve.functions.literals import derive, named
-from paysieve.llm.frames import fit_in_one_task, per_text
+from paysieve.llm.frames import fit_in_one_task, per_text, unused_name
 from paysieve.llm.learning import Weights, fit_temperature, random_layer, sigmoid, train
-from paysieve.llm.word_vectors import POOLED_SIZE, fit_word_vectors, pool
+from paysieve.llm.word_vectors import (
+    MAX_BROADCAST_BYTES,
+    POOLED_SIZE,
+    StoredVectors,
+    WordTable,
+    fit_word_vectors,
+    pool,
+    with_pooled,
+)
 from paysieve.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -76,24 +85,27 @@ class TwoLayerNetwork:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted classifier of a fixed size, about 4.5 MB."""
+    """A fitted classifier. Its word vectors grow with the vocabulary and belong to the session that fitted them."""
 
-    word_vectors: np.ndarray
+    word_vectors: WordTable | StoredVectors
     network: TwoLayerNetwork
     temperature: float
 
-    def probabilities(self, texts: pa.Array) -> np.ndarray:
-        """The chance that each text is good. Rounding hides the last bits, which vary with the size of a batch."""
-        return sigmoid(self.network.logits(pool(self.word_vectors, texts)) / self.temperature).round(10)
 
+def _probabilities(network: TwoLayerNetwork, temperature: float, pooled: np.ndarray) -> np.ndarray:
+    """The chance that each text is good. Rounding hides the last bits, which vary with the size of a batch."""
+    return sigmoid(network.logits(pooled) / temperature).round(10)
 
-def _training_rows(docs: DataFrame, labels: DataFrame, word_vectors: np.ndarray, max_rows: int, seed: int) -> DataFrame:
+
+def _training_rows(
+    docs: DataFrame, labels: DataFrame, word_vectors: WordTable | StoredVectors, max_rows: int, seed: int
+) -> DataFrame:
     """The ``pooled`` vector and ``label`` of at most ``max_rows`` documents, each with a random ``turn``."""
     usable = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(*named(label="double(avg(quality))"))
     present = derive(usable.join(docs.select("doc_id"), "doc_id", "semi"), turn=random_key("doc_id", "training", seed))
     sample = materialize(present.orderBy("turn").limit(max_rows))
-    pooled = per_text(lambda texts: list(pool(word_vectors, texts).astype(np.float32)), "array<float>")("text")
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").withColumn("pooled", pooled)
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = with_pooled(rows, word_vectors, "pooled", lambda pooled: list(pooled.astype(np.float32)), "array<float>")
     return rows.groupBy("turn", "label").agg(*named(pooled="min(pooled)"))
 
 
@@ -113,26 +125,44 @@ def _fit_network(batches: list[pa.RecordBatch], seed: int) -> tuple[dict, float]
 
 
 def fit_quality_model(
-    docs: DataFrame, labels: DataFrame, max_training_rows: int = MAX_TRAINING_ROWS, seed: int = DEFAULT_SEED
+    docs: DataFrame,
+    labels: DataFrame,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+    seed: int = DEFAULT_SEED,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> QualityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``quality`` of 0 or 1).
 
     At most ``max_training_rows`` labelled documents are drawn; a fifth of them only set the temperature.
     Labels that are null, have another value or match no document are ignored, and several labels of
     one document are averaged. Of several texts with one id, one is used. Unless both classes are
-    present, every text gets the smoothed share of good labels, which is 0.5 without any.
+    present, every text gets the smoothed share of good labels, which is 0.5 without any. Word vectors
+    beyond ``max_broadcast_bytes`` are joined to the texts instead of broadcast, with the same scores.
     """
-    word_vectors = fit_word_vectors(docs)
+    word_vectors = fit_word_vectors(docs, max_broadcast_bytes)
     rows = _training_rows(docs, labels, word_vectors, max_training_rows, seed)
     network, temperature = fit_in_one_task(rows, "turn", partial(_fit_network, seed=seed))
     return QualityModel(word_vectors, TwoLayerNetwork(**network), temperature)
 
 
 def quality_score(model: QualityModel, text: Column | str = "text") -> Column:
-    """The calibrated chance, from 0 to 1, that a whole text is good. A null text scores as an empty one."""
-    return per_text(model.probabilities, "double")(text)
+    """The calibrated chance, from 0 to 1, that a whole text is good. A null text scores as an empty one.
+
+    A column can use only broadcast word vectors; ``with_quality_score`` takes any model.
+    """
+    table, probabilities = model.word_vectors, partial(_probabilities, model.network, model.temperature)
+    if not isinstance(table, WordTable):
+        raise TypeError("this model's word vectors are too large to broadcast; use with_quality_score")
+    return per_text(lambda texts: probabilities(pool(table, texts)), "double")(text)
+
+
+def with_quality_score(docs: DataFrame, model: QualityModel, name: str = "score") -> DataFrame:
+    """Add each text's ``quality_score`` as ``name``, in place of any such column, whatever the vocabulary's size."""
+    probabilities = partial(_probabilities, model.network, model.temperature)
+    return with_pooled(docs, model.word_vectors, name, probabilities, "double")
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The rows of ``docs``, with their columns unchanged, that score ``min_score`` or more."""
-    return docs.where(quality_score(model) >= min_score)
+    score = unused_name(docs, "score")
+    return with_quality_score(docs, model, score).where(F.col(score) >= min_score).drop(score)

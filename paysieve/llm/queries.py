@@ -17,7 +17,7 @@ from paysieve.llm.frames import broadcast_if_few, read_corpus, read_text_table
 from paysieve.llm.main_text import extract_main_text
 from paysieve.llm.mixing import Recipe, schedule, source_targets, take_stock
 from paysieve.llm.near_duplicates import group_near_duplicates
-from paysieve.llm.quality_classifier import MIN_SCORE, QualityModel, fit_quality_model, quality_score
+from paysieve.llm.quality_classifier import MIN_SCORE, QualityModel, fit_quality_model, with_quality_score
 from paysieve.llm.quality_rules import Limits, apply_quality_rules, fit_log_ratios
 from paysieve.llm.repeated_passages import remove_repeats
 from paysieve.llm.secret_labels import corpus_findings, starter_findings
@@ -150,6 +150,6 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE) -> DataFrame:
     """Each document's chance of being good, the class that follows, and whether its label was held out."""
     docs = read_corpus(spark, data_dir)
-    score = quality_score(learn_quality(docs, data_dir))
-    scored = docs.select("doc_id", *named(held_out=_HELD_OUT), score.alias("score"))
+    scored = with_quality_score(docs.select("doc_id", "text"), learn_quality(docs, data_dir))
+    scored = scored.select("doc_id", *named(held_out=_HELD_OUT), "score")
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))

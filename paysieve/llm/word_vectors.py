@@ -1,33 +1,45 @@
 """Word vectors by random indexing (Kanerva et al., 2000), and documents as pools of them.
 
 Every word has a sparse random index vector, given by its hash. A word's context vector is the sum
-of its neighbours' index vectors over the whole corpus. Words share a fixed number of slots, so the
-table does not grow with the corpus. A word's outline (its case and closing punctuation) has a context
-vector too, which gives rare words a meaning.
+of its neighbours' index vectors over the whole corpus. Every word has its own, keyed by its 64-bit hash.
+A word's outline (its case and closing punctuation) has a context vector too, which gives rare and
+unknown words a meaning.
 """
 
 from __future__ import annotations
 
+import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
-from paysieve.functions.arrow import to_matrix
-from paysieve.functions.literals import named
-from paysieve.llm.arrays import text_slices
+from paysieve.llm.arrays import slices, text_slices
+from paysieve.llm.context_sums import DIMENSIONS, Shard, Sums, by_shard, look_up, open_shard, pack_shard
+from paysieve.llm.frames import map_rows, per_text, settle, unused_name
 from paysieve.llm.words import Words, scramble
-from paysieve.runtime import ship_with_tasks
+from paysieve.runtime import ship_with_tasks, shuffle_width
 
 ship_with_tasks(__name__)
 
-DIMENSIONS = 64
 POOLED_SIZE = 3 * DIMENSIONS + 2
-
-_WORD_SLOTS = 1 << 14
-_OUTLINE_SLOTS = 1 << 10
+MAX_BROADCAST_BYTES = 256 << 20
+
+_MIN_SHARDS = 64
+_KEYS_PER_FLUSH = 1 << 20
+# A word adds at most four to a sum, so a task's sums stay within 32 bits.
+_WORDS_PER_FLUSH = 1 << 27
+_BLOCK_BYTES = 16 << 20
+_FIXED_POINT = 1 << 24
 _INDEX_ENTRIES = 2
 _WORDS_AT_ONCE = 2048
 _LETTER_KINDS = np.frombuffer(
@@ -39,78 +51,195 @@ _LETTER_KINDS = np.frombuffer(
 ).astype(np.uint64)
 
 
-def _slots(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The table rows of each word and of its outline."""
-    data, outlines = np.frombuffer(words.data, np.uint8), np.zeros(len(hashes), np.uint64)
+def _keys(words: Words) -> np.ndarray:
+    """The key of each word, followed by the key of each word's outline."""
+    data, outlines = np.frombuffer(words.data, np.uint8), np.zeros(len(words.starts), np.uint64)
     for places in (words.starts, np.maximum(words.starts, words.ends - 2), words.ends - 1):
         outlines = outlines << np.uint64(8) | _LETTER_KINDS[data[places]]
-    outline_slots = _WORD_SLOTS + (scramble(outlines).view(np.int64) & (_OUTLINE_SLOTS - 1))
-    return hashes.view(np.int64) & (_WORD_SLOTS - 1), outline_slots
+    return np.concatenate([words.hashes(), scramble(outlines)])
 
 
-def _add_contexts(sums: np.ndarray, texts: pa.Array) -> None:
-    words = Words(texts)
-    hashes = words.hashes()
-    adjacent = np.zeros(max(len(hashes) - 1, 0), np.int64)
+def _add_contexts(sums: Sums, words: Words) -> None:
+    keys = _keys(words)
+    hashes = keys[: len(words.starts)]
+    adjacent = np.zeros(max(len(hashes) - 1, 0), np.int32)
     adjacent[words.windows(2)[1]] = 1
-    rows = [slots * DIMENSIONS for slots in _slots(words, hashes)]
+    rows = np.split(sums.rows_for(keys) * DIMENSIONS, 2)
     for entry in range(_INDEX_ENTRIES):
         bits = hashes.view(np.int64) >> (32 + 8 * entry)
-        dimensions, signs = (bits >> 1) & (DIMENSIONS - 1), (bits & 1) * 2 - 1
+        dimensions, signs = (bits >> 1) & (DIMENSIONS - 1), (bits & 1).astype(np.int32) * 2 - 1
         for own, neighbour in ((slice(1, None), slice(-1)), (slice(-1), slice(1, None))):
             for row in rows:
-                np.add.at(sums.reshape(-1), row[own] + dimensions[neighbour], signs[neighbour] * adjacent)
+                np.add.at(sums.values.reshape(-1), row[own] + dimensions[neighbour], signs[neighbour] * adjacent)
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def fit_word_vectors(docs: DataFrame) -> np.ndarray:
-    """The table of context vectors from all texts, less what they have in common, at unit length.
+@dataclass(frozen=True)
+class WordTable:
+    """Context vectors that a task can look up by itself, in the shards that ``load`` gives by number."""
+
+    center: np.ndarray
+    shards: int
+    load: Callable[[], dict[int, Shard]]
+
+    def vectors(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's context vector, less what all have in common, at unit length. It is zero without a context."""
+        held, vectors = self.load(), np.zeros((len(keys), DIMENSIONS), np.float32)
+        for number, places in by_shard(keys, self.shards):
+            if number in held:
+                sums = look_up(held[number], keys[places]).astype(np.float32)
+                vectors[places] = _unit(_unit(sums) - self.center) * sums.any(axis=1, keepdims=True)
+        return vectors
+
+
+@dataclass(frozen=True)
+class StoredVectors:
+    """Context vectors that are too many to broadcast, as rows of ``shard`` and packed ``sums``."""
+
+    center: np.ndarray
+    shards: int
+    rows: DataFrame
+
+
+def _task_sums(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """A task's sums by shard. They are handed on whenever enough words have gone into them."""
 
-    The sums are whole numbers, so the table does not depend on the order or partitioning of the rows.
+    def flush(sums: Sums) -> Iterator[pa.RecordBatch]:
+        for number, rows in by_shard(sums.keys, shards):
+            yield pa.record_batch({"shard": [number], "sums": [pack_shard(sums.keys[rows], sums.values[rows])]})
+
+    sums, count = Sums(np.int32), 0
+    for batch in batches:
+        for rows in text_slices(batch["text"]):
+            words = Words(batch["text"][rows])
+            _add_contexts(sums, words)
+            count += len(words.starts)
+            if len(sums.keys) >= _KEYS_PER_FLUSH or count >= _WORDS_PER_FLUSH:
+                yield from flush(sums)
+                sums, count = Sums(np.int32), 0
+    yield from flush(sums)
+
+
+def _merge_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Each shard's sums, how many of its keys have a context, and the total of their unit vectors."""
+    for number, run in groupby(rows, key=lambda row: row[0]):
+        sums = Sums(np.int64)
+        for _, packed in run:
+            part = open_shard(packed)
+            places = sums.rows_for(part[0])
+            sums.values[places] += look_up(part, part[0])
+        order, count = np.argsort(sums.keys), int(sums.values.any(axis=1).sum())
+        total = np.rint(_unit(sums.values) * _FIXED_POINT).astype(np.int64).sum(axis=0)
+        yield number, pack_shard(sums.keys[order], sums.values[order]), count, total.tolist()
+
+
+def fit_word_vectors(docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> WordTable | StoredVectors:
+    """The context vectors of all words of all texts: broadcast if their measured size allows, else left in Spark.
+
+    The sums are whole numbers, so the vectors do not depend on the order or partitioning of the rows.
     """
-    names = ["slot", *(f"sum_{dimension}" for dimension in range(DIMENSIONS))]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((_WORD_SLOTS + _OUTLINE_SLOTS, DIMENSIONS), np.int64)
-        for batch in batches:
-            for rows in text_slices(batch["text"]):
-                _add_contexts(sums, batch["text"][rows])
-        seen = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([seen, *sums[seen].T], names=names)
-
-    per_task = docs.select("text").mapInArrow(add_up, ", ".join(f"{name} bigint" for name in names))
-    totals = f"CAST(array({', '.join(f'sum({name})' for name in names[1:])}) AS array<float>)"
-    found = per_task.groupBy("slot").agg(*named(totals=totals)).toArrow()
-    slots, table = found["slot"].to_numpy(), np.zeros((_WORD_SLOTS + _OUTLINE_SLOTS, DIMENSIONS), np.float32)
-    table[slots] = _unit(to_matrix(found["totals"]).reshape(-1, DIMENSIONS))
-    table[slots] -= table.sum(axis=0) / max(len(slots), 1)
-    return _unit(table)
-
-
-def pool(table: np.ndarray, texts: pa.Array) -> np.ndarray:
+    spark = docs.sparkSession
+    shards = max(_MIN_SHARDS, shuffle_width(spark))
+    per_task = docs.select("text").mapInArrow(partial(_task_sums, shards=shards), "shard bigint, sums binary")
+    gathered = per_task.repartition("shard").sortWithinPartitions("shard")
+    merged = settle(map_rows(gathered, _merge_shards, "shard bigint, sums binary, known bigint, total array<bigint>"))
+    found = sorted(merged.selectExpr("shard", "octet_length(sums) AS size", "known", "total").collect())
+    total = sum((np.array(row.total) for row in found), np.zeros(DIMENSIONS, np.int64))
+    center = (total / _FIXED_POINT / max(sum(row.known for row in found), 1)).astype(np.float32)
+    rows, sizes = merged.select("shard", "sums"), np.array([row.size for row in found], np.int64)
+    if sizes.sum() > max_broadcast_bytes:
+        return StoredVectors(center, shards, rows)
+    pieces = []
+    for part in slices(sizes, _BLOCK_BYTES):
+        piece = rows.where(F.col("shard").isin([row.shard for row in found[part]])).collect()
+        pieces.append(spark.sparkContext.broadcast({number: open_shard(packed) for number, packed in piece}))
+    return WordTable(center, shards, lambda: dict(item for piece in pieces for item in piece.value.items()))
+
+
+def pool(table: WordTable, texts: pa.Array) -> np.ndarray:
     """One row per text from all its word vectors.
 
     It holds their mean, their spread and the mean step between neighbours in each dimension, then the
-    share of different vectors and the text's brevity.
+    share of different words and the text's brevity.
     """
     words = Words(texts)
-    word_slots, outline_slots = _slots(words, words.hashes())
+    rows, keys = pd.factorize(_keys(words))
+    (word_rows, outline_rows), known = np.split(rows, 2), table.vectors(keys)
     sums, squares, steps = np.zeros((3, len(texts), DIMENSIONS))
     different = np.zeros((len(texts), 1))
     for text, (first, end) in enumerate(zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist())):
         for start in range(first, end, _WORDS_AT_ONCE):
             reach = slice(start, min(start + _WORDS_AT_ONCE + 1, end))
-            vectors = table.take(word_slots[reach], axis=0)
-            vectors += table.take(outline_slots[reach], axis=0)
+            vectors = known.take(word_rows[reach], axis=0)
+            vectors += known.take(outline_rows[reach], axis=0)
             own, moves = vectors[:_WORDS_AT_ONCE], np.abs(vectors[1:] - vectors[:-1])
             sums[text] += np.einsum("ij->j", own)
             squares[text] += np.einsum("ij,ij->j", own, own)
             steps[text] += np.einsum("ij->j", moves)
-            different[text] += len(set(word_slots[reach][:_WORDS_AT_ONCE].tolist()))
+            different[text] += len(set(word_rows[reach][:_WORDS_AT_ONCE].tolist()))
     counts = np.maximum(words.counts, 1)[:, None]
     means = sums / counts
     spreads = np.sqrt(np.maximum(squares / counts - means**2, 0))
     return np.hstack([means, spreads, steps / np.maximum(counts - 1, 1), different / counts, counts**-0.5])
+
+
+def _sums_per_block(texts: DataFrame, vectors: StoredVectors) -> DataFrame:
+    """For each ``block`` of texts and each ``shard``, the packed ``sums`` of the words that the block has."""
+    shards, schema = vectors.shards, "shard bigint, block bigint, sums binary"
+
+    def ask(block: pa.Table) -> pa.Table:
+        column = block["text"].combine_chunks()
+        keys = pd.unique(np.concatenate([pd.unique(_keys(Words(column[rows]))) for rows in text_slices(column)]))
+        wanted = {number: keys[places].tobytes() for number, places in by_shard(keys, shards)}
+        columns = [list(wanted), [block["block"][0].as_py()] * len(wanted), list(wanted.values())]
+        return pa.table(columns, schema=pa.schema({"shard": pa.int64(), "block": pa.int64(), "data": pa.binary()}))
+
+    def answer(rows: Iterator[tuple]) -> Iterator[tuple]:
+        held = {}
+        for number, block, data in rows:
+            if block is None:
+                held = {number: open_shard(data)}
+            elif number in held:
+                keys = np.frombuffer(data, np.uint64)
+                yield number, block, pack_shard(keys, look_up(held[number], keys))
+
+    # A shard has no block and so sorts before the requests to it, instead of being copied to each of them.
+    asked = texts.groupBy("block").applyInArrow(ask, "shard bigint, block bigint, data binary")
+    both = asked.union(vectors.rows.selectExpr("shard", "bigint(NULL)", "sums"))
+    return map_rows(both.repartition("shard").sortWithinPartitions("shard", "block"), answer, schema)
+
+
+def with_pooled(
+    docs: DataFrame,
+    vectors: WordTable | StoredVectors,
+    name: str,
+    function: Callable[[np.ndarray], Iterable],
+    result_type: str,
+) -> DataFrame:
+    """Add a column of what ``function`` makes of each text's row of ``pool``.
+
+    Stored vectors are joined to blocks of the distinct texts, and give the same values as broadcast ones.
+    """
+    if isinstance(vectors, WordTable):
+        return docs.withColumn(name, per_text(lambda texts: function(pool(vectors, texts)), result_type)("text"))
+    center, shards, arrow_type = vectors.center, vectors.shards, to_arrow_type(DataType.fromDDL(result_type))
+
+    def apply(block: pa.Table, found: pa.Table) -> pa.Table:
+        held = dict(zip(found["shard"].to_pylist(), map(open_shard, found["sums"].to_pylist())))
+        table, column = WordTable(center, shards, lambda: held), block["text"].combine_chunks()
+        values = [pa.array(function(pool(table, column[rows])), arrow_type) for rows in text_slices(column)]
+        return pa.table({"digest": block["digest"], "value": pa.concat_arrays(values)})
+
+    text = F.coalesce("text", F.lit(""))
+    size = docs.select(F.sum(F.octet_length(text) + 64)).first()[0] or 0
+    blocks = max(math.ceil(size / _BLOCK_BYTES), docs.sparkSession.sparkContext.defaultParallelism)
+    texts = docs.select(F.pmod(F.xxhash64(text), F.lit(blocks)).alias("block"), text.alias("text")).distinct()
+    texts = settle(texts.withColumn("digest", F.sha2("text", 256)))
+    paired = texts.groupBy("block").cogroup(_sums_per_block(texts, vectors).groupBy("block"))
+    own = unused_name(docs.withColumn(name, F.lit(None)), "pooled")
+    values = settle(paired.applyInArrow(apply, f"digest string, value {result_type}")).select(F.struct("*").alias(own))
+    joined = docs.join(values, F.sha2(text, 256) == F.col(own).digest, "left")
+    return joined.withColumn(name, F.col(own).value).drop(own)

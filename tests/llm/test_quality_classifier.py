@@ -4,8 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from paysieve.llm.context_sums import look_up, open_shard, pack_shard
 from paysieve.llm.learning import fit_temperature, sigmoid
-from paysieve.llm.quality_classifier import drop_low_quality, fit_quality_model, quality_score
+from paysieve.llm.quality_classifier import drop_low_quality, fit_quality_model, quality_score, with_quality_score
 from paysieve.llm.word_vectors import DIMENSIONS, fit_word_vectors, pool
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, junk, paragraph, plan
 from tests.support import frame
@@ -65,6 +66,28 @@ def test_words_with_the_same_neighbours_get_the_same_vector(spark):
     assert np.allclose(cat, dog) and np.linalg.norm(cat - fell) > 1
 
 
+def test_no_word_of_a_large_vocabulary_takes_on_the_contexts_of_another(spark):
+    cats, dogs = ([f"{kind}{number}xx" for number in range(20_000)] for kind in ("cat", "dog"))
+    table = fit_word_vectors(documents([f"{cat} purrs" for cat in cats] + [f"{dog} barks" for dog in dogs]))
+    of_cats, of_dogs = (np.unique(pool(table, pa.array(words))[:, :DIMENSIONS], axis=0) for words in (cats, dogs))
+    assert (len(of_cats), len(of_dogs)) == (1, 1)
+    assert np.linalg.norm(of_cats - of_dogs) > 1
+
+
+def test_joined_vectors_give_the_scores_of_broadcast_ones(model):
+    joined = fit_quality_model(documents(TEXTS).repartition(3), frame(TRUTH, LABELS), max_broadcast_bytes=0)
+    texts = [*TEXTS[390:420], *ODD_TEXTS, *ODD_TEXTS]
+    found = with_quality_score(documents(texts), joined).orderBy("doc_id").collect()
+    assert [row.score for row in found] == scores(model, texts)
+
+
+def test_packing_keeps_sums_of_any_size():
+    sums = np.zeros((3, DIMENSIONS), np.int64)
+    sums[0, :7], sums[2, -1] = [127, 128, -127, -128, -129, 1 << 40, 1], -(1 << 33)
+    shard = open_shard(pack_shard(np.array([2, 4, 6], np.uint64), sums))
+    assert np.array_equal(look_up(shard, np.array([6, 1, 2, 4, 9], np.uint64)), sums[[2, 1, 0, 1, 1]])
+
+
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(1)
     logits = random.normal(0, 2, 20_000)
