@@ -132,7 +132,7 @@ def starter_findings(spark: SparkSession, lines: int = STARTER_LINES, seed: int
 
 def _evident(texts: pa.Array) -> Iterator[list[tuple]]:
     findings = [[] for _ in texts]
-    for row, kind, _, _, (before, value, after) in find_candidates(texts):
+    for row, kind, _, _, (before, value, after), _ in find_candidates(texts):
         is_word = value.isalpha() and (value[1:].islower() or value.isupper()) and not value.startswith("AKIA")
         if kind == "access" or (kind == "assign" and sum(map(str.isdigit, value)) >= 3):
             findings[row].append((kind, before, value, after, True))

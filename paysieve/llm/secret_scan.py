@@ -55,13 +55,17 @@ _CALIBRATION_EVERY = 4
 
 
 class Candidate(NamedTuple):
-    """A match in text number ``row``, from code point ``start`` up to ``end``."""
+    """A value in text number ``row``, from code point ``start`` up to ``end``.
+
+    A rule's whole match, which includes the name of an assignment, begins at ``match_start``.
+    """
 
     row: int
     kind: str
     start: int
     end: int
     context: tuple[str, str, str]
+    match_start: int
 
 
 def find_candidates(texts: pa.Array) -> Iterator[Candidate]:
@@ -74,7 +78,7 @@ def find_candidates(texts: pa.Array) -> Iterator[Candidate]:
                 start, end = match.start(1), match.start(1) + len(value)
                 if len(value) >= least:
                     context = text[max(start - BEFORE_CHARS, 0) : start], value, text[end : end + AFTER_CHARS]
-                    yield Candidate(row, kind, start, end, context)
+                    yield Candidate(row, kind, start, end, context, match.start() if kind in RULES else start)
 
 
 @dataclass(frozen=True)
@@ -86,13 +90,13 @@ class SecretModel:
     thresholds: dict[str, float]
 
     def scan(self, texts: pa.Array) -> list[list[tuple]]:
-        """Per text: kind, start, end and probability of its findings, by start and then in the order of ``KINDS``."""
+        """Per text: its findings as in ``secret_spans``, by start and then in the order of ``KINDS``."""
         candidates = sorted(find_candidates(texts), key=lambda found: (found.start, KINDS.index(found.kind)))
         chances = sigmoid(self.network.logits([found.context for found in candidates]) / self.temperature).round(4)
         findings, reach = [[] for _ in texts], [0] * len(texts)
-        for (row, kind, start, end, _), chance in zip(candidates, chances.tolist()):
+        for (row, kind, start, end, _, match_start), chance in zip(candidates, chances.tolist()):
             if kind in RULES or (chance >= self.thresholds[kind] and end > reach[row]):
-                findings[row].append((kind, start, end, chance))
+                findings[row].append((kind, start, end, chance, match_start))
                 reach[row] = max(reach[row], end)
         return findings
 
@@ -161,13 +165,15 @@ def fit_secret_model(
 
 
 def secret_spans(model: SecretModel, text: Column | str = "text") -> Column:
-    """All findings in a whole text, as an array of ``kind``, ``start``, ``end`` and ``probability``.
+    """All findings in a whole text, as an array of ``kind``, ``start``, ``end``, ``probability`` and ``match_start``.
 
+    ``start`` is where the secret begins. ``match_start`` is the same, but for ``assign``, where its name begins.
     Places count code points from 0, and ``end`` is exclusive. Matches of the rules are always there; a
     proposal is added if it reaches its threshold and lies within no other finding. A null or empty
     text gives an empty array.
     """
-    return per_text(model.scan, "array<struct<kind: string, start: bigint, end: bigint, probability: double>>")(text)
+    span = "struct<kind: string, start: bigint, end: bigint, probability: double, match_start: bigint>"
+    return per_text(model.scan, f"array<{span}>")(text)
 
 
 def mask_secrets(docs: DataFrame, model: SecretModel, mask: str = MASK) -> DataFrame:

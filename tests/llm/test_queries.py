@@ -68,12 +68,22 @@ def test_the_classifier_is_right_on_held_out_labels_which_it_never_reads(spark,
 def test_secret_digests_are_those_of_the_rules_and_documents_without_credentials_have_no_spans(spark, realistic):
     found = by_key(queries.secret_findings(spark, realistic), "doc_id")
     for doc in table(realistic, "documents"):
-        row, spans = found[doc["doc_id"]], [":".join(map(str, span)) for span in rule_matches(doc["text"])]
+        row, spans = found[doc["doc_id"]], [":".join(map(str, span)) for span in rule_matches(doc["text"], whole=True)]
         assert row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert row["n_assign"] + row["n_access"] + row["n_hex"] == len(spans)
         assert set(spans) <= set(row["spans"].split(",")) and bool(spans) == bool(row["spans"])
 
 
+def test_an_assignment_is_reported_from_its_name_and_ordered_by_that_place(spark, tmp_path):
+    # The credentials are made up for the test.
+    texts = [(1, f'é😀 Token = "{"0f" * 16}"'), (2, f"SECRET={'0f' * 16}AKIAQ7Q7Q7Q7Q7Q7 token=short"), (3, None)]
+    frame(texts, "doc_id bigint, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_key(queries.secret_findings(spark, str(tmp_path)), "doc_id")
+    for doc_id, base in {1: "assign:3:44,hex:12:44", 2: "assign:0:55,hex:7:39,access:39:55", 3: ""}.items():
+        assert found[doc_id]["spans"] == base
+        assert found[doc_id]["base_sha256"] == hashlib.sha256(base.encode()).hexdigest()
+
+
 def test_page_texts_are_the_articles(spark, realistic):
     found = by_key(queries.page_texts(spark, realistic), "page_id")
     for page in table(realistic, "pages"):
