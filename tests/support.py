@@ -89,3 +89,13 @@ def average_precision(labels, scores) -> float:
     """The mean, over the frauds, of the precision at their own score."""
     labels, scores = np.asarray(labels), np.asarray(scores)
     return float(np.mean([labels[scores >= score].mean() for score in scores[labels == 1]]))
+
+
+def labelled_points(spark, n_rows, row_id="id"):
+    """Training rows with five features, of which the last has few values and the first three tell of fraud."""
+    draws = [f"pmod(xxhash64(id, {number}), 100000) / 1e5 AS x{number}" for number in range(5)]
+    return spark.range(0, n_rows, 1, 3).selectExpr("id", *draws).selectExpr(
+        f"{row_id} AS row_id",
+        "array(x0, x1 - 0.5, x2, x3, double(id % 3)) AS features",
+        "int(x0 + x1 * x2 + x4 > 1.8) AS is_fraud",
+    )
