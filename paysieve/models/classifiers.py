@@ -31,7 +31,7 @@ from paysieve.runtime import concurrently, materialize, new_folder, task_count
 # Spark ML's trees visit one row at a time. Larger tables get the same kind of trees from packed blocks of rows.
 MAX_UNPACKED_ROWS = 100_000
 
-_ROWS_PER_LIGHT_TASK = (18_000, 500_000)
+_ROWS_PER_LIGHT_TASK = (18_000, 100_000)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from paysieve.operators.features import AmountFigures, add_features, summarize_a
 from paysieve.operators.splits import IS_TRAIN, split_history
 from paysieve.runtime import materialize, spread, task_count
 
-_TRAIN_ROWS_PER_TASK = (4_000, 500_000)
+_TRAIN_ROWS_PER_TASK = (4_000, 200_000)
 
 
 @dataclass(frozen=True)
