@@ -11,7 +11,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from paysieve.columns import COMPONENTS, RAW_INPUTS, require_columns
-from paysieve.functions.literals import array, derive, double, double_array
+from paysieve.functions.literals import array, derive, double
 from paysieve.functions.numeric import denoise, finite, finite_or
 from paysieve.operators.selection import exact_quantiles
 from paysieve.runtime import concurrently
@@ -146,9 +146,10 @@ class Scaling:
     spreads: Sequence[float]
 
     def apply(self, features: str) -> str:
-        """SQL for the standardized array."""
-        scaled = f"(x - {double_array(self.centers)}[i]) / {double_array(self.spreads)}[i]"
-        return f"transform({features}, (x, i) -> {scaled})"
+        """SQL for the standardized array. It is spelled out entry by entry, because Spark compiles no lambda."""
+        scales = enumerate(zip(self.centers, self.spreads))
+        scaled = array(f"({features}[{i}] - {double(center)}) / {double(spread)}" for i, (center, spread) in scales)
+        return f"IF({features} IS NULL, NULL, {scaled})"
 
 
 def fit_scaling(rows: DataFrame) -> Scaling | None:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from paysieve.models.serving import respond
+from paysieve.operators.features import Scaling
 from paysieve.operators.splits import split_by_time
 from paysieve.plans import drift, evaluation, features, operations, outcomes, sampling, scoring
 from paysieve.settings import Policy
@@ -79,3 +80,10 @@ def test_scans_read_only_what_is_needed(spark, awkward, plan_of):
 
 def test_a_hot_transaction_shrinks_before_the_shuffle(spark, awkward, plan_of):
     assert "partial_max_by" in plan_of(operations.recent_transactions(spark, awkward))
+
+
+def test_features_are_standardized_in_compiled_code(spark, plan_of):
+    rows = spark.range(2).selectExpr("IF(id = 0, NULL, array(double(id), 8D)) AS features")
+    scaled = rows.selectExpr(Scaling([3.0, 2.0], [4.0, 0.5]).apply("features"))
+    assert [row[0] for row in scaled.collect()] == [None, [-0.5, 12.0]]
+    assert "lambdafunction" not in plan_of(scaled)
