@@ -4,7 +4,8 @@ import pytest
 
 from paysieve.models import classifiers
 from paysieve.models.classifiers import Boosted, Forest
-from paysieve.plans import experiments
+from paysieve.plans import experiments, training
+from paysieve.sources import releases
 from tests.support import defined, records
 
 LEARNERS = {"forest": Forest(trees=20, depth=3), "boosted": Boosted(trees=2, depth=3)}
@@ -22,3 +23,12 @@ def test_the_benchmark_measures_packed_fits_on_all_validation_rows(spark, realis
     n_rows = sum(row["split_name"] == "validation" for row in defined("time_split", realistic))
     assert {row["model_name"]: row["n_rows"] for row in table} == dict.fromkeys(LEARNERS, n_rows)
     assert all(row["roc_auc"] > 0.8 for row in table)
+
+
+def test_a_packed_winner_is_calibrated_on_all_folds_and_published(spark, awkward, tmp_path):
+    learners = {"boosted": LEARNERS["boosted"]}
+    training.train_and_publish(spark, awkward, str(tmp_path), learners=learners, detector_trees=3)
+    folds = releases.load_release(spark, f"{tmp_path}/release").classifiers
+    n_train = sum(row["split_name"] == "train" for row in defined("time_split", awkward))
+    assert [len(fold.trees) for fold in folds] == [2] * 3
+    assert sum(fold.trees[0].node_rows[0] for fold in folds) == 2 * n_train
