@@ -32,3 +32,11 @@ def test_a_packed_winner_is_calibrated_on_all_folds_and_published(spark, awkward
     n_train = sum(row["split_name"] == "train" for row in defined("time_split", awkward))
     assert [len(fold.trees) for fold in folds] == [2] * 3
     assert sum(fold.trees[0].node_rows[0] for fold in folds) == 2 * n_train
+
+
+def test_a_packed_forest_is_published_from_the_random_split(spark, realistic, tmp_path):
+    learners = {"forest": LEARNERS["forest"]}
+    training.train_and_publish_stratified(spark, realistic, str(tmp_path), learners=learners, detector_trees=3)
+    release = releases.load_release(spark, f"{tmp_path}/release")
+    assert [len(fold.trees) for fold in release.classifiers] == [20] * 3
+    assert release.metadata["split_method"] == "stratified" and release.metadata["test_metrics"]["roc_auc"] > 0.8
