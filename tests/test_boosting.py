@@ -1,5 +1,6 @@
 """Boosting on packed rows gives Spark ML's model, from all rows, however they are partitioned."""
 
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -48,3 +49,26 @@ def test_rows_that_no_split_separates_give_single_leaves(spark, monkeypatch):
     train = spark.range(16).selectExpr("id AS row_id", "array(1D) AS features", "int(id = 0) AS is_fraud")
     first, second = replace(LEARNER, trees=2).fit(train).trees
     assert (first.leaf_value.tolist(), second.node_rows.tolist()) == ([-1.0], [16])
+
+
+def test_a_pass_reads_every_row_from_small_dense_blocks(spark):
+    train = labelled_points(spark, 70_000).selectExpr("row_id", "array_repeat(features[0], 46) AS features", "is_fraud")
+    blocks = binning.binned_blocks(train, 70_000, [np.array([0.5])] * 46, boosting._ROWS_PER_TASK, 1).collect()
+    sizes = [len(pickle.dumps(boosting._unscored(block))) for block in blocks]
+    assert sum(len(labels) for _, labels, _ in blocks) == 70_000
+    assert max(sizes) < 1_500_000 and sum(sizes) < 46 * 70_000
+
+
+@pytest.mark.parametrize("n_features", [1, 2, 3, 4, 7, 46])
+def test_every_feature_is_counted_exactly_at_the_largest_gradient(monkeypatch, n_features):
+    monkeypatch.setattr(binning, "MAX_BLOCK_ROWS", 700)
+    monkeypatch.setattr(boosting, "_BLOCKS_PER_SUM", 3)
+    random = np.random.default_rng(1)
+    bins, labels = random.integers(32, size=(n_features, 5_000), dtype=np.uint8), random.integers(2, size=5_000)
+    blocks = [boosting._unscored(block)[0] for block in binning.in_full_blocks([(bins, labels, labels)])]
+    all_wrong = ((block, 50.0 - 100 * block[1]) for block in blocks)
+    root, targets = binning.Sapling.root(), boosting._Targets((), 1, 1.0, 1)
+    (sums,) = sum(boosting._class_sums(all_wrong, targets, root, root.open_nodes))
+    for feature, column in enumerate(bins):
+        counts = np.bincount(labels * 32 + column, minlength=64).reshape(2, 32)
+        assert np.array_equal(sums[feature], [counts, counts * [[-4], [4]]])
