@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from paysieve.functions.arrow import to_matrix
-from paysieve.models import bagging, classifiers
+from paysieve.models import bagging, binning, classifiers
 from paysieve.models.classifiers import Forest
 from paysieve.models.trees import LEAF
 from tests.support import labelled_points, roc_auc
@@ -54,3 +54,20 @@ def test_the_partitioning_changes_no_tree_of_a_forest(spark, monkeypatch):
     expected = learner.fit(train).to_record()
     monkeypatch.setattr(bagging, "_ROWS_PER_TASK", (2_000, 2_000))
     assert learner.fit(train.repartition(5)).to_record() == expected
+
+
+def test_the_size_of_the_blocks_changes_no_count_at_any_depth(monkeypatch):
+    monkeypatch.setattr(binning, "MAX_BLOCK_ROWS", 700)
+    random = np.random.default_rng(1)
+    bins, labels = (random.integers(top, size=size, dtype=np.uint8) for top, size in ((32, (4, 5_000)), (2, 5_000)))
+    keys, sapling = random.integers(2**32, size=5_000, dtype=np.uint32), binning.Sapling.root()
+    blocks = list(binning.in_full_blocks([(bins, labels, keys)]))
+    draws = np.searchsorted(bagging._DRAW_STEPS, binning.row_lots(keys, 1, 0), "right")
+    for level in range(9):
+        features = binning.draw_features(len(sapling.open_nodes), 4, 2, 1, 0, level)
+        places, expected = sapling.places(sapling.open_nodes, bins), np.zeros((2, len(features), 2, 32), int)
+        for row in np.flatnonzero(places >= 0):
+            expected[[0, 1], places[row], labels[row], bins[features[places[row]], row]] += draws[row]
+        assert np.array_equal(bagging._class_counts(blocks, sapling, level, features, 1, 0), expected)
+        legitimate, frauds = expected.swapaxes(0, 2)
+        sapling = sapling.split(np.stack([legitimate + frauds, legitimate + frauds, frauds]), features)
