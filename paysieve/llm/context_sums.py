@@ -1,6 +1,6 @@
 """Whole-number vectors by 64-bit key: adding them up, and keeping them without loss in sparse shards.
 
-Most words are rare and have few entries other than zero, so a word takes some tens of bytes.
+Most words are rare, and their sums are a few small steps from zero. Each step takes one byte.
 """
 
 from __future__ import annotations
@@ -19,12 +19,15 @@ ship_with_tasks(__name__)
 
 DIMENSIONS = 64
 
-# Sorted keys, where each key's entries begin, their dimensions, their values in one byte, and the places and
-# values of those that need more.
+# Sorted keys, the number of steps of each and those steps. Then, for the keys that would need too many steps, their
+# places, their whole rows at one byte a value, and the places and values of the sums that need more.
 Shard = tuple[np.ndarray, ...]
 
 _LARGE = -128
 
+# A step is the number of one of these sizes, times the number of dimensions, plus its dimension.
+_STEP_SIZES = np.array([1, 2, -1, -2])
+
 
 class Sums:
     """A table that grows by a row for each new key."""
@@ -49,28 +52,49 @@ def by_shard(keys: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def pack_shard(keys: np.ndarray, sums: np.ndarray) -> bytes:
-    """Sorted keys and their rows of sums, without the zeros."""
-    filled = sums != 0
-    values, dimensions = sums[filled], (np.flatnonzero(filled) % DIMENSIONS).astype(np.uint8)
-    is_large = np.abs(values) >= -_LARGE
-    small = np.where(is_large, _LARGE, values).astype(np.int8)
-    return pickle.dumps((keys, filled.sum(axis=1, dtype=np.uint8), dimensions, small, values[is_large]))
+    """Sorted keys and their rows of sums, each as steps or as a whole row, whichever is shorter."""
+    small = np.empty(sums.shape, np.int8)
+    np.clip(sums, _LARGE + 1, -_LARGE - 1, out=small, casting="unsafe")
+    needed = (np.abs(small).view(np.uint8) + 1) // 2
+    whole = np.flatnonzero(needed.sum(axis=1) >= DIMENSIONS)
+    needed[whole] = 0
+    cells = np.flatnonzero(needed > 0)
+    values, counts = small.take(cells), needed.take(cells)
+    steps = np.repeat((cells % DIMENSIONS + np.where(values < 0, 3, 1) * DIMENSIONS).astype(np.uint8), counts)
+    steps[np.cumsum(counts, dtype=np.int64)[values % 2 == 1] - 1] -= DIMENSIONS
+    rows, whole_sums = small[whole], sums[whole]
+    large_places = np.flatnonzero(rows != whole_sums)
+    rows.put(large_places, _LARGE)
+    lengths = needed.sum(axis=1, dtype=np.uint8)
+    return pickle.dumps((keys, lengths, steps, whole, rows, large_places, whole_sums.take(large_places)))
 
 
 def open_shard(packed: bytes) -> Shard:
     """A packed shard, ready for lookups."""
-    keys, lengths, dimensions, small, large = pickle.loads(packed)
-    bounds = np.insert(np.cumsum(lengths, dtype=np.int32), 0, 0)
-    return keys, bounds, dimensions, small, np.flatnonzero(small == _LARGE), large
+    return pickle.loads(packed)
+
+
+def _matches(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the wanted values that are among the sorted known ones, and their places there."""
+    places = np.searchsorted(known, wanted)
+    found = np.flatnonzero(places < len(known))
+    found = found[known[places[found]] == wanted[found]]
+    return found, places[found]
 
 
 def look_up(shard: Shard, wanted: np.ndarray) -> np.ndarray:
     """The sums of each wanted key, or zeros if the shard lacks it."""
-    keys, bounds, dimensions, small, large_places, large = shard
-    rows, entries = expand(bounds[np.searchsorted(keys, wanted)], bounds[np.searchsorted(keys, wanted, "right")])
-    values = small[entries].astype(np.int64)
-    is_large = values == _LARGE
-    values[is_large] = large[np.searchsorted(large_places, entries[is_large])]
+    keys, lengths, steps, whole, rows, large_places, large = shard
     sums = np.zeros((len(wanted), DIMENSIONS), np.int64)
-    sums[rows, dimensions[entries]] = values
+    found, places = _matches(keys, wanted)
+    ends = np.cumsum(lengths, dtype=np.int64)[places]
+    owners, entries = expand(ends - lengths[places], ends)
+    taken = steps[entries]
+    cells = found[owners] * DIMENSIONS + (taken & (DIMENSIONS - 1))
+    np.add.at(sums.reshape(-1), cells, _STEP_SIZES.take(taken // DIMENSIONS))
+    owners, numbers = _matches(whole, places)
+    found, small = found[owners], rows[numbers]
+    sums[found] = small
+    owners, dimensions = np.divmod(np.flatnonzero(small == _LARGE), DIMENSIONS)
+    sums[found[owners], dimensions] = large[np.searchsorted(large_places, numbers[owners] * DIMENSIONS + dimensions)]
     return sums

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from paysieve.llm.arrays import slices, text_slices
+from paysieve.llm.arrays import text_slices
 from paysieve.llm.context_sums import DIMENSIONS, Shard, Sums, by_shard, look_up, open_shard, pack_shard
 from paysieve.llm.frames import map_rows, per_text, settle, unused_name
 from paysieve.llm.words import Words, scramble
@@ -35,7 +35,8 @@ POOLED_SIZE = 3 * DIMENSIONS + 2
 MAX_BROADCAST_BYTES = 256 << 20
 
 _MIN_SHARDS = 64
-_KEYS_PER_FLUSH = 1 << 20
+# A task keeps a whole row for each key until it hands its sums on, which is 64 MB for this many.
+_KEYS_PER_FLUSH = 1 << 18
 # A word adds at most four to a sum, so a task's sums stay within 32 bits.
 _WORDS_PER_FLUSH = 1 << 27
 _BLOCK_BYTES = 16 << 20
@@ -132,7 +133,8 @@ def _merge_shards(rows: Iterator[tuple]) -> Iterator[tuple]:
             places = sums.rows_for(part[0])
             sums.values[places] += look_up(part, part[0])
         order, count = np.argsort(sums.keys), int(sums.values.any(axis=1).sum())
-        total = np.rint(_unit(sums.values) * _FIXED_POINT).astype(np.int64).sum(axis=0)
+        parts = np.array_split(sums.values, len(order) // _WORDS_AT_ONCE + 1)
+        total = sum(np.rint(_unit(part) * _FIXED_POINT).astype(np.int64).sum(axis=0) for part in parts)
         yield number, pack_shard(sums.keys[order], sums.values[order]), count, total.tolist()
 
 
@@ -149,14 +151,11 @@ def fit_word_vectors(docs: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_B
     found = sorted(merged.selectExpr("shard", "octet_length(sums) AS size", "known", "total").collect())
     total = sum((np.array(row.total) for row in found), np.zeros(DIMENSIONS, np.int64))
     center = (total / _FIXED_POINT / max(sum(row.known for row in found), 1)).astype(np.float32)
-    rows, sizes = merged.select("shard", "sums"), np.array([row.size for row in found], np.int64)
-    if sizes.sum() > max_broadcast_bytes:
+    rows = merged.select("shard", "sums")
+    if sum(row.size for row in found) > max_broadcast_bytes:
         return StoredVectors(center, shards, rows)
-    pieces = []
-    for part in slices(sizes, _BLOCK_BYTES):
-        piece = rows.where(F.col("shard").isin([row.shard for row in found[part]])).collect()
-        pieces.append(spark.sparkContext.broadcast({number: open_shard(packed) for number, packed in piece}))
-    return WordTable(center, shards, lambda: dict(item for piece in pieces for item in piece.value.items()))
+    pieces = {number: spark.sparkContext.broadcast(open_shard(packed)) for number, packed in rows.toLocalIterator()}
+    return WordTable(center, shards, lambda: {number: piece.value for number, piece in pieces.items()})
 
 
 def pool(table: WordTable, texts: pa.Array) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The classifier is right on unseen texts, calibrated, and a function of the text alone."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from paysieve.llm.context_sums import look_up, open_shard, pack_shard
 from paysieve.llm.learning import fit_temperature, sigmoid
 from paysieve.llm.quality_classifier import drop_low_quality, fit_quality_model, quality_score, with_quality_score
-from paysieve.llm.word_vectors import DIMENSIONS, fit_word_vectors, pool
+from paysieve.llm.word_vectors import DIMENSIONS, _task_sums, fit_word_vectors, pool
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, documents, junk, paragraph, plan
 from tests.support import frame
 
@@ -88,6 +90,33 @@ def test_packing_keeps_sums_of_any_size():
     assert np.array_equal(look_up(shard, np.array([6, 1, 2, 4, 9], np.uint64)), sums[[2, 1, 0, 1, 1]])
 
 
+def test_packing_keeps_sums_of_any_density():
+    random, keys = np.random.default_rng(1), np.arange(3_000, dtype=np.uint64)
+    sums = np.rint(random.normal(size=(3_000, DIMENSIONS)) * np.geomspace(0.1, 300, 3_000)[:, None]).astype(np.int32)
+    wanted = random.choice(keys, 9_000)
+    assert np.array_equal(look_up(open_shard(pack_shard(keys, sums)), wanted), sums[wanted])
+
+
+def test_a_word_seen_once_takes_little_more_memory_than_its_key():
+    sums = np.zeros((10_000, DIMENSIONS), np.int32)
+    sums[:, [3, 17, 40, 63]] = [1, -1, -1, 1]
+    shard = open_shard(pack_shard(np.arange(10_000, dtype=np.uint64), sums))
+    assert sum(field.nbytes for field in shard) <= 13 * 10_000
+
+
+def test_a_task_sums_a_large_vocabulary_in_bounded_memory():
+    texts = [" ".join(f"word{number:012}" for number in range(first, first + 900)) for first in range(0, 900_000, 900)]
+    batches = iter([pa.record_batch({"text": texts})])
+    tracemalloc.start()
+    try:
+        keys = [open_shard(part["sums"][0].as_py())[0] for part in _task_sums(batches, 64)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(np.unique(np.concatenate(keys))) == 900_000 + 1
+    assert peak < 200 << 20
+
+
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(1)
     logits = random.normal(0, 2, 20_000)
