@@ -2,7 +2,7 @@
 
 import pytest
 
-from paysieve.models import classifiers
+from paysieve.models import binning, boosting, classifiers
 from paysieve.models.classifiers import Boosted, Forest
 from paysieve.plans import experiments, training
 from paysieve.sources import releases
@@ -40,3 +40,14 @@ def test_a_packed_forest_is_published_from_the_random_split(spark, realistic, tm
     release = releases.load_release(spark, f"{tmp_path}/release")
     assert [len(fold.trees) for fold in release.classifiers] == [20] * 3
     assert release.metadata["split_method"] == "stratified" and release.metadata["test_metrics"]["roc_auc"] > 0.8
+
+
+def test_boosted_folds_of_the_random_split_keep_every_row_of_many_blocks(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(binning, "MAX_BLOCK_ROWS", 16)
+    monkeypatch.setattr(boosting, "_BLOCKS_PER_SUM", 3)
+    learners = {"boosted": LEARNERS["boosted"]}
+    report = training.train_and_publish_stratified(spark, awkward, str(tmp_path), learners=learners, detector_trees=3)
+    n_held_out = sum(row["n_rows"] for row in records(report) if row["model_name"] == "calibrated")
+    n_train = len(defined("time_split", awkward)) - n_held_out
+    folds = releases.load_release(spark, f"{tmp_path}/release").classifiers
+    assert [sum(fold.trees[number].node_rows[0] for fold in folds) for number in range(2)] == [2 * n_train] * 2
