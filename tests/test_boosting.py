@@ -1,5 +1,6 @@
 """Boosting on packed rows gives Spark ML's model, from all rows, however they are partitioned."""
 
+import gc
 import pickle
 from dataclasses import replace
 
@@ -72,3 +73,28 @@ def test_every_feature_is_counted_exactly_at_the_largest_gradient(monkeypatch, n
     for feature, column in enumerate(bins):
         counts = np.bincount(labels * 32 + column, minlength=64).reshape(2, 32)
         assert np.array_equal(sums[feature], [counts, counts * [[-4], [4]]])
+
+
+def test_sums_stay_exact_when_many_full_blocks_fall_into_one_bin():
+    n_rows, steps = 400_001, 2**19 - 1
+    frauds = np.ones(n_rows, np.uint8)
+    margin = np.log(4 / (steps * boosting._TARGET_STEP) - 1) / 2
+    blocks = map(boosting._unscored, binning.in_full_blocks([(np.tile(frauds, (3, 1)), frauds, frauds)]))
+    root, targets = binning.Sapling.root(), boosting._Targets((), 1, 1.0, 1)
+    scored = ((block, zeros + margin) for block, zeros in blocks)
+    sums = sum(boosting._class_sums(scored, targets, root, root.open_nodes))
+    assert sums[sums != 0].tolist() == [n_rows, n_rows * steps * boosting._TARGET_STEP] * 3
+
+
+def test_a_pass_leaves_its_worker_few_objects_to_search_for_garbage(spark, monkeypatch):
+    class_sums, tasks, slow_tasks = boosting._class_sums, *(spark.sparkContext.accumulator(0) for _ in range(2))
+
+    def watched(*args, **kwargs):
+        tasks.add(1)
+        slow_tasks.add(len(gc.get_objects()) > 25_000)
+        return class_sums(*args, **kwargs)
+
+    monkeypatch.setattr(classifiers, "MAX_UNPACKED_ROWS", 0)
+    monkeypatch.setattr(boosting, "_class_sums", watched)
+    replace(LEARNER, trees=2).fit(labelled_points(spark, 2_000))
+    assert (tasks.value, slow_tasks.value) == (6, 0)

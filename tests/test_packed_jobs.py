@@ -51,3 +51,19 @@ def test_boosted_folds_of_the_random_split_keep_every_row_of_many_blocks(spark,
     n_train = len(defined("time_split", awkward)) - n_held_out
     folds = releases.load_release(spark, f"{tmp_path}/release").classifiers
     assert [sum(fold.trees[number].node_rows[0] for fold in folds) for number in range(2)] == [2 * n_train] * 2
+
+
+def test_all_fits_of_the_random_split_read_one_cache_that_is_then_released(spark, awkward, tmp_path, monkeypatch):
+    fit, seen = Boosted.fit, []
+
+    def reads_cache(rows):
+        return "InMemoryRelation" in rows.select("is_fraud")._jdf.queryExecution().optimizedPlan().toString()
+
+    def watched(learner, train):
+        seen.append((train, reads_cache(train)))
+        return fit(learner, train)
+
+    monkeypatch.setattr(Boosted, "fit", watched)
+    learners = {"boosted": LEARNERS["boosted"]}
+    training.train_and_publish_stratified(spark, awkward, str(tmp_path), learners=learners, detector_trees=3)
+    assert [(during, reads_cache(train)) for train, during in seen] == [(True, False)] * 4
